@@ -1,0 +1,15 @@
+"""What a planning job tells its caller. A job that fails raises instead."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+
+@dataclass(frozen=True)
+class JobReport:
+    table: str
+    first_day: date
+    last_day: date
+    rows_written: int
+    series_set_aside: int = 0
