@@ -44,3 +44,15 @@ def ratio(part: Operand, whole: Operand) -> Column:
 def exact(value: Operand) -> Column:
     """A BIGINT as a decimal, for products that must neither overflow nor be rounded."""
     return column(value).cast("decimal(19, 0)")
+
+
+def share_of(supply: Operand, part: Operand, whole: Operand) -> tuple[Column, Column]:
+    """``supply * part / whole`` exactly, as its whole number and its remainder.
+
+    Decimal division is far slower than BIGINT division, so it is used only where the product overflows.
+    """
+    product, wide_product = F.try_multiply(column(supply).cast("bigint"), part), exact(supply) * exact(part)
+    return (
+        F.coalesce(div(product, whole), div(wide_product, exact(whole))),
+        F.coalesce(product % column(whole), (wide_product % exact(whole)).cast("bigint")),
+    )

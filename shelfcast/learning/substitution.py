@@ -43,37 +43,46 @@ def _index(sold: Column, usual: Column) -> Column:
     return (at_least_zero(sold) + _INDEX_PRIOR) / (at_least_zero(usual) + _INDEX_PRIOR)
 
 
-def expected_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
-    """Each series' day with units ``sold``, whether it ``is_sold_out``, and the units ``expected``.
+def _usual_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
+    """Each series' days with its ``usual`` sales for the weekday.
 
-    The expectation is the series' mean for the weekday while in stock, scaled by how the product
-    sold that day in the other stores, which takes out offers and holidays. ``shortfall`` is what a
-    sold-out day lacks of it, and ``surplus`` what a stocked day has beyond it.
+    These come from calm days, on which nothing of its family was sold out in the store. Any other
+    day has the very losses and gains in it that are to be measured.
     """
-    series, alike = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "dw")
-    level = F.avg("stocked_sales").over(series)
-    days = materialize(
+    series, alike = Window.partitionBy("family", *SERIES), Window.partitionBy("family", *SERIES, "dw")
+    level = F.coalesce(F.avg("calm_sales").over(series), F.avg("sold").over(series))
+    usual = (or_zero(F.sum("calm_sales").over(alike)) + F.col("level")) / (F.count("calm_sales").over(alike) + 1)
+    return (
         daily_figures(sale=sale.where("sale_count IS NOT NULL"), remain=remain.where("remain_count IS NOT NULL"))
         .selectExpr(*SERIES, "day", "coalesce(sold, 0) AS sold", "coalesce(counted <= 0, false) AS is_sold_out")
-        .withColumns({"dw": weekday("day"), "stocked_sales": F.expr("if(is_sold_out, NULL, sold)")})
+        .join(families, "product_id", "left")
+        .repartition("branch_id", "family")
+        .withColumn("is_calm", ~F.bool_or("is_sold_out").over(Window.partitionBy(*_SHELF)))
+        .withColumns({"dw": weekday("day"), "calm_sales": F.expr("if(is_calm, sold, NULL)")})
         .withColumn("level", level)
-        .withColumn(
-            "usual",
-            at_least_zero(
-                (or_zero(F.sum("stocked_sales").over(alike)) + F.col("level")) / (F.count("stocked_sales").over(alike) + 1)
-            ),
-        )
-        .drop("dw", "level", "stocked_sales")
+        .withColumn("usual", at_least_zero(usual))
+        .drop("dw", "level", "calm_sales")
     )
-    stocked_sold, stocked_usual = (F.expr(f"if(is_sold_out, 0, {name})") for name in ("sold", "usual"))
-    chain = days.groupBy("product_id", "day").agg(
-        F.sum(stocked_sold).alias("chain_sold"), F.sum(stocked_usual).alias("chain_usual")
+
+
+def expected_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
+    """Each series' day with units ``sold``, whether it ``is_sold_out``, and the units ``expected``.
+
+    The expectation is the series' usual sales, scaled by how the product sold that day in the other
+    stores, which takes out offers and holidays. ``shortfall`` is what a sold-out day lacks of it, and
+    ``surplus`` what a stocked day has beyond it.
+    """
+    days = materialize(_usual_sales(sale, remain, families))
+    calm_sold, calm_usual = (F.expr(f"if(is_calm, {name}, 0)") for name in ("sold", "usual"))
+    chain = materialize(
+        days.groupBy("product_id", "day").agg(
+            F.sum(calm_sold).alias("chain_sold"), F.sum(calm_usual).alias("chain_usual")
+        )
     )
-    elsewhere = _index(F.col("chain_sold") - stocked_sold, F.col("chain_usual") - stocked_usual)
+    elsewhere = _index(F.col("chain_sold") - calm_sold, F.col("chain_usual") - calm_usual)
     return (
         look_up(days, chain, ["product_id", "day"])
         .withColumn("expected", F.col("usual") * elsewhere)
-        .join(families, "product_id", "left")
         .selectExpr(
             *SERIES,
             "day",
@@ -95,14 +104,16 @@ def fit_substitution_rates(days: DataFrame) -> DataFrame:
     chance gets 0, and a product's own slope counts as far as its precision warrants.
     """
     shelves = days.groupBy(*_SHELF).agg(
-        F.sum("shortfall").alias("all_shortfall"), F.sum("surplus").alias("all_surplus"), F.sum("on_offer").alias("offered")
+        F.sum("shortfall").alias("all_shortfall"),
+        F.sum("surplus").alias("all_surplus"),
+        F.sum("on_offer").alias("offered"),
     )
     # The variance of a shelf's surplus is about its expected sales plus a part for their swings.
     weight = F.col("shortfall") / (1 + F.col("offered") + F.col("offered") * F.col("offered") / 20)
     products = (
         days.where("shortfall > 0")
         .join(shelves.where("all_shortfall > 0 AND offered > 0"), _SHELF)
-        .select("product_id", "family", (weight * F.col("all_surplus")).alias("y"), (weight * F.col("all_shortfall")).alias("x"))
+        .withColumns({"x": weight * F.col("all_shortfall"), "y": weight * F.col("all_surplus")})
         .groupBy("product_id", "family")
         .agg(
             F.count("*").alias("sell_outs"),

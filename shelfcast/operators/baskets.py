@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import whole_number
-from shelfcast.functions.arithmetic import div
 from shelfcast.functions.dates import plan_week_start
 from shelfcast.operators.series import stack
 from shelfcast.operators.skew import look_up
@@ -41,7 +40,7 @@ def _add_long_baskets(short_pairs: DataFrame, baskets: DataFrame, min_receipts:
 
     tiles = (
         items.where("recurs")
-        .withColumn("tile", div(F.expr("row_number() OVER (PARTITION BY basket ORDER BY product_id)"), F.lit(tile_size)))
+        .withColumn("tile", F.expr(f"row_number() OVER (PARTITION BY basket ORDER BY product_id) div {tile_size}"))
         .groupBy("basket", "receipts", "tile")
         .agg(F.collect_list("product_id").alias("products"))
     )

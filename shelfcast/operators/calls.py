@@ -14,7 +14,7 @@ from shelfcast.functions.arithmetic import total
 from shelfcast.functions.dates import read_day, weekday
 from shelfcast.operators.forecast import forecast_units, planning_week, weekday_tallies
 from shelfcast.operators.series import SERIES, daily_figures, stack
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.operators.stock import with_stock_on
 
 # A verdict's return code is its position.
@@ -87,7 +87,7 @@ def called_forecasts(calls: DataFrame, sale: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "call_id")
         .agg(*weekday_tallies())
     )
-    return calls.join(tallies, [*SERIES, "call_id"]).select(
+    return never_broadcast(calls).join(tallies, [*SERIES, "call_id"]).select(
         F.col("day").alias("sale_plan_date"),
         weekday("day").alias("dw"),
         *SERIES,
@@ -101,7 +101,7 @@ def called_needs(calls: DataFrame, sales_plan: DataFrame, remain: DataFrame, sal
     plan = daily_figures(sales_plan=sales_plan)
     demand = (
         calls.withColumnRenamed("day", "load_plan_date")
-        .join(plan, SERIES)
+        .join(never_broadcast(plan), SERIES)
         .where("datediff(day, load_plan_date) BETWEEN 0 AND day_count - 1")
         .groupBy("load_plan_date", *SERIES, "call_id")
         .agg(total("planned").alias("demand"))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import at_least_zero, div, exact, total
+from shelfcast.functions.arithmetic import at_least_zero, share_of, total
 from shelfcast.operators.series import SERIES, stack
+from shelfcast.operators.skew import never_broadcast
 from shelfcast.operators.warehouse import ration
 from shelfcast.sources.scratch import materialize, materialize_and_measure
 
@@ -33,16 +34,16 @@ def _supply(requests: DataFrame, held: DataFrame, room: DataFrame) -> DataFrame:
     pools = (
         requests.groupBy(*_SHELF)
         .agg(F.sum("ordered_boxes").alias("ordered"))
-        .join(held, _SHELF, "left")
+        .join(never_broadcast(held), _SHELF, "left")
         .join(room, _DOCK, "left")
         .withColumn("ready", F.least("ordered", at_least_zero("held")))
         .withColumns(
             {"ready_so_far": F.sum("ready").over(dock.orderBy("product_id")), "all_ready": F.sum("ready").over(dock)}
         )
     )
-    loaded, all_ready = exact(F.least("all_ready", at_least_zero("room"))), exact(F.greatest("all_ready", F.lit(1)))
-    through_this = div(loaded * exact("ready_so_far"), all_ready)
-    before_this = div(loaded * exact(F.col("ready_so_far") - F.col("ready")), all_ready)
+    loaded, all_ready = F.least("all_ready", at_least_zero("room")), F.greatest("all_ready", F.lit(1))
+    through_this, _ = share_of(loaded, "ready_so_far", all_ready)
+    before_this, _ = share_of(loaded, F.col("ready_so_far") - F.col("ready"), all_ready)
     return pools.select(*_SHELF, "ordered", (through_this - before_this).alias("supply"))
 
 
@@ -75,7 +76,8 @@ def distribute_over_centres(
         asking = materialize(still_open.join(routes.where(F.col("choice") == choice), "branch_id", "left"))
         unserved.append(asking.where("centre_id IS NULL"))
         requests = asking.where("centre_id IS NOT NULL")
-        pools = _supply(requests, _left(centre_stock, sent, _SHELF, "held"), _left(centre_capacity, sent, _DOCK, "room"))
+        held, room = _left(centre_stock, sent, _SHELF, "held"), _left(centre_capacity, sent, _DOCK, "room")
+        pools = materialize(_supply(requests, held, room))
         answered = materialize(ration(requests, pools, _SHELF, ["branch_id"]))
         sent.append(answered.where("granted_boxes > 0").withColumnRenamed("granted_boxes", "box_count"))
         still_open = answered.where("granted_boxes < ordered_boxes").selectExpr(

@@ -2,7 +2,7 @@
 
 A day's forecast is the mean, truncated toward zero, of the series' non-zero sales on the same
 stored weekday. Zero days are left out because they often mean an empty shelf, not a lack of demand.
-The rule lives in :func:`weekday_tallies` and :func:`forecast_units`, and nowhere else.
+The rule lives in :func:`weekday_tallies` and :func:`forecast_from`, and nowhere else.
 """
 
 from __future__ import annotations
@@ -30,14 +30,19 @@ def weekday_tallies() -> list[Column]:
     ]
 
 
-def weekday_mean(dw: Operand, units: Operand = "units", basis: Operand = "basis") -> Column:
-    """The mean for weekday ``dw`` from :func:`weekday_tallies`; null if it never sold."""
-    return truncated_mean(F.element_at(units, column(dw)), F.element_at(basis, column(dw)))
+def forecast_from(units: Column, basis: Column) -> Column:
+    """The forecast for one weekday's tally: its mean, or 0 if it never sold."""
+    return or_zero(truncated_mean(units, basis))
 
 
-def forecast_units(dw: Operand = "dw", units: Operand = "units", basis: Operand = "basis") -> Column:
-    """The forecast for weekday ``dw``: its mean, or 0 if it never sold."""
-    return or_zero(weekday_mean(dw, units, basis))
+def forecast_units(dw: Operand = "dw") -> Column:
+    """The forecast for weekday ``dw`` from the columns of :func:`weekday_tallies`."""
+    return forecast_from(F.element_at("units", column(dw)), F.element_at("basis", column(dw)))
+
+
+def weekday_mean(dw: Operand) -> Column:
+    """Like :func:`forecast_units`, but null for a weekday that never sold."""
+    return F.when(F.element_at("basis", column(dw)) > 0, forecast_units(dw))
 
 
 def planning_week(rows: DataFrame, first_plan_day: Operand) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import WHOLE_CHAIN, Day, Period, Scope, whole_number
-from shelfcast.functions.arithmetic import at_least_zero, div, or_zero, total
+from shelfcast.functions.arithmetic import at_least_zero, or_zero, total
 from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.functions.dates import each_weekday
 from shelfcast.operators.forecast import forecast_units, history, weekday_tallies
 from shelfcast.operators.packaging import round_to_boxes, shippable
-from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments, snapshots
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.series import SERIES, day_by_day, shipments, snapshots
+from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.operators.stock import stock_estimate, with_stock
 
 
@@ -70,7 +70,7 @@ def load_plan(
 def planned_day_needs(sales_plan: DataFrame, remain: DataFrame) -> DataFrame:
     """Each plan row's ``need`` over the count of the evening before; null if either is missing."""
     evening_before = snapshots(remain).selectExpr("date_add(day, 1) AS sale_plan_date", *SERIES, "counted")
-    return look_up(sales_plan, evening_before, ["sale_plan_date", *SERIES], "left").selectExpr(
+    return look_up(sales_plan, never_broadcast(evening_before), ["sale_plan_date", *SERIES], "left").selectExpr(
         "sale_plan_date", *SERIES, "bigint(sale_plan_count) - counted AS need"
     )
 
@@ -171,22 +171,23 @@ def load_plan_scenarios(
     )
 
 
-def _trade_one_day(state: Column, day: Column) -> Column:
-    """Top the shelf up to the padded plan in whole boxes, then sell as far as the stock reaches."""
-    # In hundredths of a unit, so that the margin is applied without rounding.
-    shortfall = at_least_zero(day["planned"]) * (F.col("margin_percent") + 100) - state["closing_stock"] * 100
-    box = F.col("count_of_units").cast("bigint") * 100
-    boxes = div(at_least_zero(shortfall) + box - 1, box)
-    left = state["closing_stock"] + boxes * F.col("count_of_units") - at_least_zero(day["sold"])
+def _close_day(tally: Column, left: Column) -> Column:
+    """Add the day that ``tally`` ends with to its totals; ``left`` is how the next one ends."""
     return F.struct(
-        (state["box_count"] + boxes).alias("box_count"),
-        (state["missed_units"] + at_least_zero(-left)).alias("missed_units"),
-        (state["short_days"] + (left < 0).cast("int")).alias("short_days"),
-        (state["held_units"] + at_least_zero(left)).alias("held_units"),
-        at_least_zero(left).alias("closing_stock"),
+        (tally["missed_units"] + at_least_zero(-tally["left"])).alias("missed_units"),
+        (tally["short_days"] + (tally["left"] < 0).cast("int")).alias("short_days"),
+        (tally["held_units"] + at_least_zero(tally["left"])).alias("held_units"),
+        left.alias("left"),
     )
 
 
+def _trade_one_day(tally: Column, day: Column) -> Column:
+    """Top the shelf up to the day's ``target`` in whole boxes, then sell; a negative ``left`` is missed."""
+    excess = at_least_zero(tally["left"]) - day["target"]
+    opening = day["target"] + F.when(excess < 0, F.pmod(excess, "count_of_units")).otherwise(excess)
+    return _close_day(tally, opening - day["sold"])
+
+
 def ordering_rule_backtest(
     sales_plan: DataFrame,
     sale: DataFrame,
@@ -200,24 +201,26 @@ def ordering_rule_backtest(
     Shelves start empty, and demand that finds no stock is missed for good.
     """
     margins = [whole_number(margin, "margin", at_least=0) for margin in margins]
-    days = daily_figures(
-        sale=sale.where(period.holds("sale_date")),
-        sales_plan=sales_plan.where(period.holds("sale_plan_date")).fillna(0, "sale_plan_count"),
-    )
-    by_date = F.map_from_entries(F.collect_list(F.struct("day", F.struct("planned", "sold"))))
-    dates = F.sequence(F.lit(period.first_day), F.lit(period.last_day))
-    series = (
-        days.repartition(*SERIES)
-        .groupBy(*SERIES)
-        .agg(by_date.alias("by_date"), F.count("planned").alias("planned_days"))
-        .where("planned_days > 0")
-        .select(*SERIES, F.transform(dates, lambda day: F.try_element_at("by_date", day)).alias("days"))
+    plan = _per_day(sales_plan, "sale_plan_date", "sale_plan_count", period, "planned")
+    sales = _per_day(sale, "sale_date", "sale_count", period, "sold")
+    runs = (
+        shippable(plan.join(sales, SERIES, "left"), product, box_type)
+        .withColumn("sold", F.expr("transform(planned, (units, day) -> greatest(get(sold, day), 0))"))
+        .withColumn("wanted", F.expr("aggregate(sold, 0L, (units, more) -> units + more)"))
+        .withColumn("margin_percent", F.explode(F.lit(margins)))
+        .withColumn("target", F.expr("transform(planned, p -> (greatest(p, 0) * (100 + margin_percent) + 99) div 100)"))
     )
-    empty_shelf = F.expr(
-        "struct(0L AS box_count, 0L AS missed_units, 0 AS short_days, 0L AS held_units, 0L AS closing_stock)"
+    empty_shelf = F.expr("struct(0L AS missed_units, 0 AS short_days, 0L AS held_units, 0L AS left)")
+    outcome = F.aggregate(
+        F.arrays_zip("target", "sold"), empty_shelf, _trade_one_day, lambda tally: _close_day(tally, tally["left"])
     )
-    return (
-        shippable(series, product, box_type)
-        .withColumn("margin_percent", F.explode(F.lit(margins)))
-        .select(*SERIES, "margin_percent", F.inline(F.array(F.aggregate("days", empty_shelf, _trade_one_day))))
+    return runs.select("*", F.inline(F.array(outcome))).selectExpr(
+        *SERIES,
+        "margin_percent",
+        # Every unit that arrived was either sold or is still there.
+        "(wanted - missed_units + greatest(left, 0)) div count_of_units AS box_count",
+        "missed_units",
+        "short_days",
+        "held_units",
+        "greatest(left, 0) AS closing_stock",
     )

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, Period, whole_number
-from shelfcast.functions.arithmetic import or_zero, ratio
+from shelfcast.functions.arithmetic import ratio
 from shelfcast.functions.dates import WEEKDAYS, each_weekday, plan_week_start, weekday
-from shelfcast.operators.forecast import forecast_units, history, weekday_tallies
+from shelfcast.operators.forecast import forecast_from, history, weekday_tallies
 from shelfcast.operators.series import SERIES, daily_figures, stack
 
 
@@ -46,22 +46,18 @@ def forecast_accuracy(sale: DataFrame, sales_plan: DataFrame) -> DataFrame:
     )
 
 
-def _trailing(tally: str, weeks: int) -> Column:
-    """A weekly tally added up over the series' preceding ``weeks`` weeks."""
+def _until(tally: str, weeks: int) -> Column:
+    """A weekly tally added up over all but the last ``weeks`` of the series' earlier weeks."""
     return each_weekday(
-        f"sum(element_at({tally}, {{dw}})) OVER (PARTITION BY branch_id, product_id "
-        f"ORDER BY week_start RANGE BETWEEN {7 * weeks} PRECEDING AND 7 PRECEDING)"
+        f"coalesce(sum(element_at({tally}, {{dw}})) OVER (PARTITION BY branch_id, product_id "
+        f"ORDER BY week_start RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * (weeks + 1)} PRECEDING), 0)"
     )
 
 
-def _week_error(weeks: int) -> Column:
-    """A week's summed absolute error when it is forecast from the preceding ``weeks`` weeks."""
-
-    def add_day(error: Column, dw: Column) -> Column:
-        forecast = forecast_units(dw, f"units_{weeks}", f"basis_{weeks}")
-        return error + or_zero(F.abs(F.element_at("actual", dw) - forecast))
-
-    error = F.aggregate(F.lit(list(WEEKDAYS)), F.lit(0).cast("bigint"), add_day)
+def _day_error(weeks: int) -> Column:
+    """The absolute error on weekday ``dw`` when it is forecast from the preceding ``weeks`` weeks."""
+    units, basis = (F.expr(f"{tally}_0[dw - 1] - {tally}_{weeks}[dw - 1]") for tally in ("units", "basis"))
+    error = F.abs(F.col("sold") - forecast_from(units, basis))
     return F.struct(F.lit(7 * weeks).alias("window_days"), error.alias("abs_error"))
 
 
@@ -77,16 +73,17 @@ def history_window_backtest(sale: DataFrame, window_weeks: Sequence[int] = (2, 5
         .groupBy(*SERIES, plan_week_start("sale_date").alias("week_start"))
         .agg(*weekday_tallies(), each_weekday("sum(if(true_dw = {dw}, sale_count, NULL))").alias("actual"))
     )
-    trailing = {f"{tally}_{weeks}": _trailing(tally, weeks) for weeks in window_weeks for tally in ("units", "basis")}
+    running = {f"{tally}_{weeks}": _until(tally, weeks) for weeks in (0, *window_weeks) for tally in ("units", "basis")}
     best_first = Window.partitionBy("product_id").orderBy("abs_error", "window_days")
     return (
-        weekly.withColumns(trailing)
+        weekly.withColumns(running)
         .where(F.col("week_start") >= first_origin)
-        .withColumn("test_days", F.size(F.array_compact("actual")))
-        .where("test_days > 0")
-        .select("product_id", "test_days", F.inline(F.array(*map(_week_error, window_weeks))))
+        .withColumn("dw", F.explode(F.lit(list(WEEKDAYS))))
+        .withColumn("sold", F.element_at("actual", F.col("dw")))
+        .where("sold IS NOT NULL")
+        .select("product_id", F.inline(F.array(*map(_day_error, window_weeks))))
         .groupBy("product_id", "window_days")
-        .agg(F.sum("test_days").alias("test_days"), F.sum("abs_error").alias("abs_error"))
+        .agg(F.count("*").alias("test_days"), F.sum("abs_error").alias("abs_error"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 

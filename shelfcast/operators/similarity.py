@@ -103,7 +103,8 @@ def _search_lines(mixes: DataFrame, lines: range, stores: int, blocks: int, peer
 
 def _search_exactly(askers: DataFrame, mixes: DataFrame, blocks: int, peers: int) -> DataFrame:
     """The true best peers of a bounded number of ``askers``, who visit every block."""
-    visitors = askers.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "answers": F.lit(False)})
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    visitors = askers.withColumns({"block": every_block, "answers": F.lit(False)})
     hosts = mixes.withColumns({"block": F.pmod(F.hash("branch_id"), F.lit(blocks)), "asks": F.lit(False)})
     return _best(stack([visitors, hosts]).groupBy("block").applyInArrow(_block_search(peers), _MATCH), peers)
 
@@ -116,7 +117,9 @@ def _fill_up(found: DataFrame, mixes: DataFrame, peers: int) -> DataFrame:
     short = mixes.join(found.where(F.col("place") == peers), "branch_id", "left_anti")
     if short.isEmpty():
         return found
-    sellers = mixes.selectExpr("branch_id AS peer_branch_id", "inline(arrays_zip(products, weights)) AS (product, weight)")
+    sellers = mixes.selectExpr(
+        "branch_id AS peer_branch_id", "inline(arrays_zip(products, weights)) AS (product, weight)"
+    )
     heaviest_first = Window.partitionBy("product").orderBy(F.desc("weight"), "peer_branch_id")
     top_sellers = sellers.withColumn("rank", F.row_number().over(heaviest_first)).where(F.col("rank") <= peers + 1)
     cosine = "aggregate(zip_with(products, weights, (p, w) -> w * coalesce(peer_mix[p], 0)), 0D, (sum, x) -> sum + x)"

@@ -22,6 +22,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the daily tables, as the other side does.
+
+    Those tables compress to a few bytes a row, so by file size Spark would take millions of rows for
+    small enough to broadcast.
+    """
+    return rows.hint("merge")
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Operand
 ) -> DataFrame:
@@ -51,7 +60,7 @@ def running_totals(
     )
     # Only the first group of a slice can have begun earlier: at most one row per partition.
     return (
-        sliced.join(F.broadcast(carried), [*group, "_slice"], "left")
+        look_up(sliced, F.broadcast(carried), [*group, "_slice"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in values})
         .drop("_slice", "_earlier_slices", "_carried")
     )

@@ -10,6 +10,7 @@ from shelfcast.functions.arithmetic import at_least_zero, div, or_zero, total, t
 from shelfcast.functions.dates import weekday
 from shelfcast.operators.packaging import shippable
 from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments, snapshots
+from shelfcast.operators.skew import never_broadcast
 from shelfcast.operators.stock import last_report_day, latest_stock
 
 
@@ -65,9 +66,8 @@ def stock_reconciliation(
     )
     return (
         shippable(intervals, product, box_type)
-        .selectExpr(
-            *SERIES, "from_date", "to_date", "opening", "closing", "boxes * count_of_units AS shipped_units", "sold_units"
-        )
+        .withColumn("shipped_units", F.col("boxes") * F.col("count_of_units"))
+        .select(*SERIES, "from_date", "to_date", "opening", "closing", "shipped_units", "sold_units")
         .withColumn("unexplained", F.expr("closing - (opening + shipped_units - sold_units)"))
         .where("unexplained <> 0")
     )
@@ -155,7 +155,7 @@ def stock_age(remain: DataFrame, load_plan: DataFrame, product: DataFrame, box_t
             struct(NULL AS load_plan_date, if(is_oldest, unassigned, 0) AS units_on_hand)))
     """
     return (
-        stock.join(deliveries, SERIES, "left")
+        stock.join(never_broadcast(deliveries), SERIES, "left")
         .withColumn("units", F.expr("if(day <= remain_date, boxes * count_of_units, 0)"))
         .withColumns(
             {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, whole_number
-from shelfcast.functions.arithmetic import at_least_zero, div, exact
+from shelfcast.functions.arithmetic import at_least_zero, div, share_of
 from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.operators.packaging import SHIPPABLE, shippable, with_box_size
 from shelfcast.operators.series import SERIES, daily_figures, shipments
@@ -76,10 +76,8 @@ def ration(requests: DataFrame, pools: DataFrame, pool_key: Sequence[str], tie_b
     ``pools`` has each pool's total ``ordered`` and its ``supply``, which is no greater. Everyone gets
     their exact share rounded down, and the boxes left over go to the largest fractions.
     """
-    scaled = exact("supply") * exact("ordered_boxes")
-    shares = look_up(requests, pools, pool_key).withColumns(
-        {"whole": div(scaled, exact("ordered")), "fraction": (scaled % exact("ordered")).cast("bigint")}
-    )
+    whole, fraction = share_of("supply", "ordered_boxes", "ordered")
+    shares = look_up(requests, pools, pool_key).withColumns({"whole": whole, "fraction": fraction})
     queued = running_totals(shares, pool_key, [F.desc("fraction"), *tie_break], place=F.lit(1))
     left_over = queued.groupBy(*pool_key).agg((F.max("supply") - F.sum("whole")).alias("left_over"))
     return look_up(queued, left_over, pool_key).selectExpr(
@@ -96,7 +94,7 @@ def short_supply_allocation(load_plan: DataFrame, supply_percent: int = 80) -> D
         shipments(load_plan)
         .groupBy(*pool_key)
         .agg(F.sum("load_plan_box_count").alias("ordered"))
-        .withColumn("supply", div(exact("ordered") * supply_percent, F.lit(100)))
+        .withColumn("supply", share_of("ordered", F.lit(supply_percent), F.lit(100))[0])
     )
     return ration(ordered_boxes(load_plan), pools, pool_key, ["branch_id"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.calls import called_forecasts, called_needs, check_calls, claims, last_calls
 from shelfcast.operators.packaging import round_to_boxes
 from shelfcast.operators.series import SERIES, stack
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import DECLARED
 from shelfcast.sources.scratch import materialize
@@ -38,10 +38,10 @@ def _run_calls(
     claimed = claims(checked, job)
 
     def apply(stored: DataFrame) -> DataFrame:
-        series = basis.select(SERIES).union(stored.select(SERIES)).distinct()
+        series = materialize(basis.select(SERIES).union(stored.select(SERIES)).distinct())
         calls = materialize(last_calls(claimed, series))
         wiped = calls.selectExpr(*SERIES, f"day AS {table.date_column}")
-        return stack([look_up(stored, wiped, wiped.columns, "left_anti"), compute(calls)])
+        return stack([look_up(stored, never_broadcast(wiped), wiped.columns, "left_anti"), compute(calls)])
 
     table.rewrite(distinct_dates(claimed, "day"), apply)
     return table

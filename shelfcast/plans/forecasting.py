@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, Period, Scope, whole_number
-from shelfcast.operators.feeds import book_sales, daily_sales
+from shelfcast.operators.feeds import book_sales, daily_sales, usable_lines
 from shelfcast.operators.forecast import history, past_sales_plans, sales_plan
 from shelfcast.operators.plan_review import plan_revision_diff
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up
+from shelfcast.plans.intake import not_yet_booked
 from shelfcast.plans.report import JobReport
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, INT, schema_of
@@ -55,16 +56,17 @@ def forecast_week(
 def refresh_for_late_lines(
     database: Database, *, first_plan_day: Day, first_analyze_day: Day | None = None, into: Table | None = None
 ) -> DataFrame:
-    """Redo a stored week's forecast for just the series whose history unbooked till lines correct.
+    """Redo a stored week's forecast for just the series whose history the lines in ``till_line`` correct.
 
-    Returns the plan days that changed, with their ``old_count`` and ``new_count``.
+    It makes no difference whether those lines have been booked yet. Returns the plan days that
+    changed, with their ``old_count`` and ``new_count``.
     """
     week = Period.week(first_plan_day)
-    old_history = history(database["sale"], week.first_day, first_analyze_day)
-    lines = database["till_line"].where(F.col("sold_at") < F.lit(week.first_day).cast("timestamp_ntz"))
-    late = materialize(history(daily_sales(lines), week.first_day, first_analyze_day))
+    sale = history(database["sale"], week.first_day, first_analyze_day)
+    lines = usable_lines(database["till_line"]).withColumn("sale_date", F.to_date("sold_at"))
+    late = materialize(history(lines, week.first_day, first_analyze_day))
     touched = late.select(SERIES).distinct()
-    new_history = book_sales(look_up(old_history, touched, SERIES, "left_semi"), late)
+    new_history = book_sales(look_up(sale, touched, SERIES, "left_semi"), daily_sales(not_yet_booked(database, late)))
     refreshed = materialize(sales_plan(new_history, week.first_day))
 
     table = into or database.table("stored_sales_plan")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.feeds import (
     REMAIN_KEY,
@@ -18,16 +20,17 @@ from shelfcast.operators.feeds import (
     usable_lines,
     valid_counts,
 )
-from shelfcast.operators.series import stack
+from shelfcast.operators.series import SERIES, stack
 from shelfcast.sources.database import Database
 from shelfcast.sources.ledger import Ledger
 from shelfcast.sources.schemas import DECLARED, STRING, extended
 from shelfcast.sources.table import Table
 
 
-def line_ledger(database: Database, name: str) -> Ledger:
-    """The till lines that one job has counted, by the date they were sold."""
-    return Ledger(database.spark, database.path_of(name), DECLARED["till_line"], "line_id", "sold_at")
+def line_ledger(database: Database, name: str, columns: Sequence[str] = (*SERIES, "quantity")) -> Ledger:
+    """The id, time and ``columns`` of the till lines that one job has counted, by the date they were sold."""
+    schema = StructType([DECLARED["till_line"][column] for column in ("line_id", "sold_at", *columns)])
+    return Ledger(database.spark, database.path_of(name), schema, "line_id", "sold_at")
 
 
 def feed_quarantine(database: Database, name: str, feed: str) -> Ledger:
@@ -57,6 +60,11 @@ def book_till_lines(database: Database, lines: DataFrame | None = None) -> Table
     return sale
 
 
+def not_yet_booked(database: Database, lines: DataFrame) -> DataFrame:
+    """The usable ``lines`` that :func:`book_till_lines` has not added to ``sale``."""
+    return line_ledger(database, "booked_lines").not_booked_in(database.table("sale"), usable_lines(lines))
+
+
 def merge_stock_counts(database: Database, messages: DataFrame | None = None) -> Table:
     """Merge stock messages, by default all of ``stock_message``, into the table ``remain``.
 

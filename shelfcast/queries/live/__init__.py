@@ -21,12 +21,12 @@ def stream_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's next shipment, replanned from its newest end-of-day count."""
-    return LiveLoadPlan(Database.trial(spark, data_dir)).catch_up().drop("received_at")
+    return LiveLoadPlan(Database.trial(spark, data_dir)).catch_up()
 
 
 def stream_live_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reported count of each store and product minus what the tills have sold since."""
-    return LiveStock(Database.trial(spark, data_dir)).catch_up().drop("received_at", "message_id")
+    return LiveStock(Database.trial(spark, data_dir)).catch_up()
 
 
 def stream_plan_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,14 @@ def stream_plan_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's chain-wide sales over the last hour, as of every quarter hour."""
-    return DemandWindows(Database.trial(spark, data_dir)).catch_up().drop("day")
+    return DemandWindows(Database.trial(spark, data_dir)).catch_up()
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's unbroken stretches of trading and the silences between them."""
-    return TradingSessions(Database.trial(spark, data_dir)).catch_up().drop("previous_sold_at", "day")
+    return TradingSessions(Database.trial(spark, data_dir)).catch_up()
 
 
 def stream_back_on_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each out-of-stock report with the product's next sale in that store, if within a day."""
-    return BackOnShelf(Database.trial(spark, data_dir)).catch_up().drop("day")
+    return BackOnShelf(Database.trial(spark, data_dir)).catch_up()

@@ -92,8 +92,9 @@ def shipment_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_plan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes needed if the coming days sell like the weakest, average or strongest such weekdays."""
     database = Database(spark, data_dir)
+    stock = _opening_stock(database)
     return loads.load_plan_scenarios(
-        database["sale"], _opening_stock(database), database["product"], database["box_type"], HORIZON, HISTORY.first_day
+        database["sale"], stock, database["product"], database["box_type"], HORIZON, HISTORY.first_day
     )
 
 

@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     # Joins and writes leave it to adaptive execution to split hot keys and big dates.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids and small counts take far more room in memory than on disk. Broadcasts should go by the former.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Recording a Python call site for each column expression slows plan building noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

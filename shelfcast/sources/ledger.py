@@ -39,13 +39,8 @@ class Ledger:
         """Store those of ``rows`` that were never seen as the next batch."""
         self.table.files.recover()
         number = self.table.files.change_count()
-        rows = rows.select(*self._columns, F.to_date(self._time).alias("day"))
-        if number > 0:
-            # The semi join keeps the ledger on the streamed side, where it needs no shuffle.
-            known = self.table.read(distinct_dates(rows, "day")).select(self._id)
-            resent = known.join(rows.select(self._id).distinct(), self._id, "left_semi")
-            rows = rows.distinct().join(resent, self._id, "left_anti")
-        self.table.put(rows.distinct().withColumn("batch", F.lit(number)))
+        fresh = self._not_in_batches_before(number, rows.select(*self._columns)).distinct()
+        self.table.put(fresh.withColumns({"day": F.to_date(self._time), "batch": F.lit(number)}))
 
     def unbooked(self, target: Table) -> Iterator[Batch]:
         """The batches, oldest first, for which ``target`` has no change under the batch's name.
@@ -53,12 +48,27 @@ class Ledger:
         This includes batches that a stopped run admitted but did not get to book.
         """
         target.files.recover()
-        first = end = self.table.files.change_count()
-        while first > 0 and not target.files.has_change(self._name(first - 1)):
-            first -= 1
-        for number in range(first, end):
+        for number in range(self._booked_count(target), self.table.files.change_count()):
             yield Batch(number, self._name(number), self.table.read(batch=number))
 
+    def not_booked_in(self, target: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that ``target`` does not hold yet."""
+        return self._not_in_batches_before(self._booked_count(target), rows)
+
+    def _booked_count(self, target: Table) -> int:
+        count = self.table.files.change_count()
+        while count > 0 and not target.files.has_change(self._name(count - 1)):
+            count -= 1
+        return count
+
+    def _not_in_batches_before(self, number: int, rows: DataFrame) -> DataFrame:
+        if number == 0:
+            return rows
+        known = self.table.read(distinct_dates(rows, F.to_date(self._time))).where(F.col("batch") < number)
+        # The semi join lets a small delivery be broadcast, so that the ledger needs no shuffle.
+        resent = known.select(self._id).join(rows.select(self._id).distinct(), self._id, "left_semi")
+        return rows.distinct().join(resent, self._id, "left_anti")
+
     @staticmethod
     def _name(number: int) -> str:
         return f"batch-{number}"

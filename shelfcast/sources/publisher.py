@@ -44,7 +44,7 @@ class Publisher:
         return self.folder.count(f"{_DONE}/*.json")
 
     def has_change(self, name: str) -> bool:
-        return self.folder.exists(f"{_DONE}/{name}.json")
+        return self.folder.exists(f"{_DONE}/{name}.json") or (self._pending() or {}).get("name") == name
 
     def locate(self, pattern: str | None = None) -> dict[str, list[str]]:
         """The current entries by the path they lie under, even while a change is half moved in."""

@@ -115,14 +115,13 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types; columns it lacks are null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) "
-                f"AS {field.name}"
-                for field in self.schema
-            )
-        )
+        present, columns = {field.name: field.dataType for field in rows.schema}, []
+        for field in self.schema:
+            name = "`{}`".format(field.name.replace("`", "``"))
+            if present.get(field.name) != field.dataType:
+                name = f"CAST({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
+            columns.append(name)
+        return rows.selectExpr(*columns)
 
     def _is_seeded(self) -> bool:
         return self._seed is not None and not self.files.is_published()

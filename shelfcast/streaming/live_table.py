@@ -28,6 +28,8 @@ class LiveTable(ABC):
     feeds: ClassVar[tuple[str, ...]]
     schema: ClassVar[StructType]
     split_by: ClassVar[tuple[str, ...]] = ()
+    # Stored columns that serve only the job itself.
+    bookkeeping: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, database: Database) -> None:
         self.database = database
@@ -54,7 +56,10 @@ class LiveTable(ABC):
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Work off the files that have arrived since the last run, and return the table."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*self.bookkeeping)
 
     def state(self, part: str) -> str:
         return f"streams/{self.name}/{part}"

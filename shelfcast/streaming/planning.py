@@ -17,6 +17,8 @@ from shelfcast.operators.skew import look_up
 from shelfcast.plans.intake import feed_quarantine
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, DECLARED, INT, MOMENT, schema_of
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.table import distinct_dates, is_on
 from shelfcast.streaming.live_table import LiveTable
 
 _SHIPMENT_KEY = ["load_plan_date", *SERIES]
@@ -79,6 +81,7 @@ class LiveLoadPlan(LiveTable):
         received_at=MOMENT,
     )
     split_by = ("load_plan_date",)
+    bookkeeping = ("received_at",)
 
     def __init__(self, database: Database, day_count: int = 3) -> None:
         super().__init__(database)
@@ -96,11 +99,12 @@ class LiveLoadPlan(LiveTable):
         )
 
     def _replan(self, counts: DataFrame) -> DataFrame:
-        horizon = counts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(self.day_count - 1)))).select(
-            *counts.columns, F.date_add("load_plan_date", "offset").alias("sale_plan_date")
+        counts = materialize(counts)
+        horizon = counts.withColumn(
+            "sale_plan_date", F.explode(F.sequence("load_plan_date", F.date_add("load_plan_date", self.day_count - 1)))
         )
-        earliest = counts.agg(F.min("load_plan_date")).scalar()
-        plan = self.database["stored_sales_plan"].where(F.col("sale_plan_date") >= earliest)
+        dates = distinct_dates(horizon, "sale_plan_date")
+        plan = self.database["stored_sales_plan"].where(is_on("sale_plan_date", dates))
         needs = (
             look_up(plan, horizon, ["sale_plan_date", *SERIES])
             .groupBy(*counts.columns)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import whole_number
 from shelfcast.operators.feeds import SALE_KEY, replace_keys, roll_up_lines, unusable_lines, usable_lines
 from shelfcast.operators.series import SERIES, daily_figures
-from shelfcast.operators.skew import look_up, running_totals
+from shelfcast.operators.skew import look_up, never_broadcast, running_totals
 from shelfcast.plans.intake import feed_quarantine, line_ledger
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, INT, MOMENT, schema_of
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import distinct_dates, is_on
 from shelfcast.streaming.live_table import LiveTable, adding
 
@@ -31,14 +32,14 @@ class LiveDailySales(LiveTable):
     def __init__(self, database: Database, cut_off_hour: int = 3) -> None:
         super().__init__(database)
         self.cut_off_hour = whole_number(cut_off_hour, "cut_off_hour", at_least=0)
-        self.ledger = line_ledger(database, self.state("lines"))
+        self.ledger = line_ledger(database, self.state("lines"), [*SERIES, "quantity", "received_at"])
         self.quarantine = feed_quarantine(database, self.name, "till_line")
 
     def update(self, batch_id: int, till_line: DataFrame) -> None:
         self.quarantine.admit(unusable_lines(till_line))
         self.ledger.admit(usable_lines(till_line))
-        hours_after_midnight = (F.datediff("received_at", "sold_at") - 1) * 24 + F.hour("received_at")
-        late = F.sum(F.when(hours_after_midnight >= self.cut_off_hour, F.col("quantity")).otherwise(0))
+        cut_off = F.expr(f"CAST(day AS TIMESTAMP_NTZ) + INTERVAL {24 + self.cut_off_hour} HOURS")
+        late = F.sum(F.when(F.col("received_at") >= cut_off, F.col("quantity")).otherwise(0))
         for batch in self.ledger.unbooked(self.table):
             totals = roll_up_lines(batch.rows, late.alias("late_count"))
             self.table.merge(totals, adding("sale_count", "late_count"), batch.name)
@@ -53,11 +54,12 @@ class DemandWindows(LiveTable):
         product_id=BIGINT, window_start=MOMENT, window_end=MOMENT, line_count=BIGINT, units=BIGINT, day=DATE
     )
     split_by = ("day",)
+    bookkeeping = ("day",)
 
     def __init__(self, database: Database, length: str = "60 minutes", step: str = "15 minutes") -> None:
         super().__init__(database)
         self.window = F.window("sold_at", length, step)
-        self.ledger = line_ledger(database, self.state("lines"))
+        self.ledger = line_ledger(database, self.state("lines"), ["product_id", "quantity"])
 
     def update(self, batch_id: int, till_line: DataFrame) -> None:
         self.ledger.admit(usable_lines(till_line))
@@ -65,7 +67,8 @@ class DemandWindows(LiveTable):
             windows = (
                 batch.rows.groupBy("product_id", self.window)
                 .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
-                .selectExpr("*", "window.start AS window_start", "window.end AS window_end", "date(window.start) AS day")
+                .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+                .withColumn("day", F.to_date("window_start"))
             )
             self.table.merge(windows, adding("line_count", "units"), batch.name)
 
@@ -74,10 +77,10 @@ def plan_overruns(distinct_lines: DataFrame, sales_plan: DataFrame, limit_percen
     """The series and days whose lines exceed ``limit_percent`` of the plan, and when they first did."""
     lines = distinct_lines.select(F.to_date("sold_at").alias("sale_date"), *SERIES, "sold_at", "quantity")
     planned = daily_figures(sales_plan=sales_plan).toDF(*SERIES, "sale_date", "planned_units")
-    overruns = (
+    overruns = materialize(
         lines.groupBy(*SERIES, "sale_date")
         .agg(F.sum("quantity").alias("sold_units"))
-        .join(planned, [*SERIES, "sale_date"])
+        .join(never_broadcast(planned), [*SERIES, "sale_date"])
         .where(f"planned_units > 0 AND sold_units * 100 > planned_units * {limit_percent}")
     )
     alert = [*SALE_KEY, "planned_units", "sold_units"]

@@ -69,11 +69,12 @@ class TradingSessions(LiveTable):
         day=DATE,
     )
     split_by = ("day",)
+    bookkeeping = ("previous_sold_at", "day")
 
     def __init__(self, database: Database, gap_minutes: int = 30) -> None:
         super().__init__(database)
         self.gap_minutes = whole_number(gap_minutes, "gap_minutes", at_least=1)
-        self.ledger = line_ledger(database, self.state("lines"))
+        self.ledger = line_ledger(database, self.state("lines"), ["branch_id"])
 
     def update(self, batch_id: int, till_line: DataFrame) -> None:
         self.ledger.admit(till_line.where("sold_at IS NOT NULL"))
@@ -93,9 +94,8 @@ class TradingSessions(LiveTable):
             if closed:
                 sessions = sessions.join(self._last_sales_before(stored, stretches, closed), "branch_id", "left")
                 sessions = sessions.withColumn("previous_sold_at", F.coalesce("previous_sold_at", "last_before"))
-            return sessions.withColumns(
-                {"silence_seconds": seconds_between("previous_sold_at", "first_sold_at"), "day": F.to_date("last_sold_at")}
-            )
+            silence = seconds_between("previous_sold_at", "first_sold_at")
+            return sessions.withColumns({"silence_seconds": silence, "day": F.to_date("last_sold_at")})
 
         self.table.rewrite(reopened, rebuild, batch.name)
 
@@ -105,7 +105,7 @@ class TradingSessions(LiveTable):
         A store's first reopened session remembers that. The closed dates are read only for stores
         without one, such as a store that opens again after a refit.
         """
-        remembered = reopened.groupBy("branch_id").agg(F.min_by("previous_sold_at", "first_sold_at").alias("last_before"))
+        remembered = reopened.groupBy("branch_id").agg(F.expr("min_by(previous_sold_at, first_sold_at) AS last_before"))
         returning = stretches.select("branch_id").distinct().join(remembered, "branch_id", "left_anti")
         if returning.isEmpty():
             return remembered

@@ -34,6 +34,7 @@ class LiveStock(LiveTable):
         received_at=MOMENT,
         message_id=BIGINT,
     )
+    bookkeeping = ("received_at", "message_id")
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
@@ -47,8 +48,9 @@ class LiveStock(LiveTable):
     def _advance(self, counts: DataFrame, batch: Batch) -> DataFrame:
         """A series with the same count as before adds the new lines; one with a newer count starts over."""
         # Arriving counts have a null sold_since, so a resent one loses to its own stored row.
+        newer = ["remain_date", "received_at", "message_id", "sold_since"]
         current, recounted = materialize_and_measure(
-            newest(stack([self.table.read(), counts]), SERIES, ["remain_date", "received_at", "message_id", "sold_since"]),
+            newest(stack([self.table.read(), counts]), SERIES, newer),
             earliest=F.min(F.when(F.col("sold_since").isNull(), F.col("remain_date"))),
         )
         lines = batch.rows
@@ -75,10 +77,11 @@ def with_next_sale(reports: DataFrame, sales: DataFrame, slot_minutes: int = 10)
     first sale of the later ones. So a busy series is neither paired off nor sorted in one task.
     """
     sales = look_up(sales, reports.select(SERIES).distinct(), SERIES, "left_semi")
-    events = stack([reports, sales.select(*SERIES, "sold_at").distinct()]).withColumn(
-        "moment", F.coalesce("received_at", "sold_at")
+    events = materialize(
+        stack([reports, sales.select(*SERIES, "sold_at").distinct()])
+        .withColumn("moment", F.coalesce("received_at", "sold_at"))
+        .withColumn("slot", clock_slot("moment", slot_minutes))
     )
-    events = events.withColumn("slot", clock_slot("moment", slot_minutes))
     # Backwards in time, a report comes before a sale of the very same moment and so does not see it.
     in_slot = Window.partitionBy(*SERIES, "slot").orderBy(F.desc("moment"), F.asc_nulls_first("sold_at"))
     later_slots = Window.partitionBy(*SERIES).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,10 +116,12 @@ class BackOnShelf(LiveTable):
         day=DATE,
     )
     split_by = ("day",)
+    bookkeeping = ("day",)
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
-        self.sales = self.journal("sales", schema_of(branch_id=BIGINT, product_id=BIGINT, sold_at=MOMENT, day=DATE), "day")
+        sale_moment = schema_of(branch_id=BIGINT, product_id=BIGINT, sold_at=MOMENT, day=DATE)
+        self.sales = self.journal("sales", sale_moment, "day")
 
     def update(self, batch_id: int, stock_message: DataFrame, till_line: DataFrame) -> None:
         sold = usable_lines(till_line).where("quantity > 0")
