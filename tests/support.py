@@ -104,3 +104,8 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> int:
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
+
+
+def data_files(folder: str) -> list[str]:
+    """The names of the data files that a table, or one date of it, consists of now."""
+    return sorted(path.name for path in Path(folder).rglob("part-*") if "_changes" not in path.parts)
