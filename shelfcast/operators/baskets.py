@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import whole_number
 from shelfcast.functions.dates import plan_week_start
 from shelfcast.operators.series import stack
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import look_up, spread
 from shelfcast.sources.scratch import materialize, materialize_and_measure
 
 _PAIR = ["product_a", "product_b"]
@@ -44,10 +44,11 @@ def _add_long_baskets(short_pairs: DataFrame, baskets: DataFrame, min_receipts:
         .groupBy("basket", "receipts", "tile")
         .agg(F.collect_list("product_id").alias("products"))
     )
-    later_tiles = tiles.selectExpr("basket", "products AS partners", "explode(sequence(0, tile)) AS tile")
+    later_tiles = tiles.selectExpr(
+        "basket", "tile AS later_tile", "products AS partners", "explode(sequence(0, tile)) AS tile"
+    )
     among_recurring = (
-        tiles.join(later_tiles, ["basket", "tile"])
-        .hint("rebalance")
+        spread(tiles.join(later_tiles, ["basket", "tile"]), "basket", "tile", "later_tile")
         .withColumn("product_a", F.explode("products"))
         .withColumn("product_b", F.explode("partners"))
         .where("product_a < product_b")

@@ -56,7 +56,7 @@ def _block_search(peers: int) -> Callable[[pa.Table], pa.Table]:
         candidates = np.flatnonzero(answers)[np.argsort(ids[answers])]
         cosines = mixes[asks] @ mixes[candidates].T
         cosines[ids[asks, None] == ids[candidates]] = 0
-        best = np.argsort(-cosines, axis=1)[:, :peers]
+        best = np.argpartition(-cosines, np.arange(min(peers, len(candidates))), axis=1)[:, :peers]
         return pa.table(
             {
                 "branch_id": np.repeat(ids[asks], best.shape[1]),
@@ -92,7 +92,7 @@ def _search_lines(mixes: DataFrame, lines: range, stores: int, blocks: int, peer
     drawn = mixes.withColumn("line", F.explode(F.lit(list(lines)))).select(
         "branch_id", "line", F.slice(F.expr(race), 1, _DRAWN_PRODUCTS).alias("draw")
     )
-    placed = running_totals(drawn, ["line"], ["draw", "branch_id"], position=F.lit(1))
+    placed = running_totals(materialize(drawn), ["line"], ["draw", "branch_id"], position=F.lit(1))
     return (
         placed.select("branch_id", "line", div((F.col("position") - 1) * blocks, F.lit(stores)).alias("block"))
         .join(mixes, "branch_id")

@@ -31,6 +31,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal few rows that are about to expand out to all cores; adaptive execution would merge them."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Operand
 ) -> DataFrame:

@@ -82,7 +82,7 @@ def refresh_for_late_lines(
 
 
 def backfill_sales_plans(database: Database, *, history_weeks: int = 5, weeks_per_step: int = 13) -> Table:
-    """Store the forecast of every past plan week, as it would have been made, in ``past_sales_plans``.
+    """Store the forecast of every past plan week, as it would have been made, in a table of its own.
 
     Weeks are stored ``weeks_per_step`` at a time, and those already there are skipped, so a stopped
     run picks up where it ended.
@@ -90,7 +90,7 @@ def backfill_sales_plans(database: Database, *, history_weeks: int = 5, weeks_pe
     whole_number(history_weeks, "history_weeks", at_least=1)
     whole_number(weeks_per_step, "weeks_per_step", at_least=1)
     sale = database["sale"]
-    table = database.output("past_sales_plans", PAST_PLANS, "sale_plan_date")
+    table = database.output(f"past_sales_plans_{history_weeks}_weeks", PAST_PLANS, "sale_plan_date")
     table.files.recover()
 
     sale_days = [date.fromisoformat(day) for day in distinct_dates(sale, "sale_date")]

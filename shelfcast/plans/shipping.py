@@ -87,7 +87,6 @@ def run_cycle(
     plan = database.output(f"{folder}/sales_plan", forecast.schema, "sale_plan_date")
     shipment = database.output(f"{folder}/load_plan", CYCLE_SHIPMENT, "load_plan_date")
     plan.files.recover()
-    shipment.files.recover()
     # Each shipment is stored under the number of the forecast that it was planned from.
     forecasts = plan.files.change_count()
     if forecasts == 0 or shipment.files.has_change(f"forecast-{forecasts}"):

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from shelfcast.arguments import WHOLE_CHAIN, Scope
 from shelfcast.functions.boxes import register_how_many_boxes
+from shelfcast.operators.loads import planned_day_needs
+from shelfcast.operators.packaging import with_box_size
 from shelfcast.operators.sales_stats import sales_summary
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import DECLARED
@@ -33,3 +37,20 @@ def register_for_sql(database: Database) -> None:
     register_sales_summary(database)
     register_how_many_boxes(database.spark)
     database.spark.sql(_PLANNING_WEEK)
+
+
+def round_planned_days(database: Database) -> DataFrame:
+    """Round every planned day's need to boxes with the SQL function ``how_many_boxes``.
+
+    The function refuses a capacity of zero or less, so such rows go to ``quarantine/empty_boxes``.
+    """
+    needs = planned_day_needs(database["stored_sales_plan"], database["remain"])
+    needs = with_box_size(needs, database["product"], database["box_type"]).drop("box_type_id")
+    plan = with_box_size(database["stored_sales_plan"], database["product"], database["box_type"])
+    database.save("quarantine/empty_boxes", plan.where("count_of_units <= 0"))
+    register_how_many_boxes(database.spark)
+    return database.spark.sql(
+        """SELECT *, how_many_boxes(need, count_of_units) AS box_count
+           FROM {needs} WHERE count_of_units IS NULL OR count_of_units > 0""",
+        needs=needs,
+    )

@@ -15,11 +15,16 @@ def sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.sales_plan(Database(spark, data_dir)["sale"], FIRST_DAY, HISTORY.first_day)
 
 
-def weekly_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weekly forecast job and return the week as it is stored afterwards."""
+def sales_plan_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored plan after the weekly forecast job: its week replaced, all other dates kept."""
     database = Database.trial(spark, data_dir)
     forecasting.forecast_week(database, first_plan_day=FIRST_DAY, first_analyze_day=HISTORY.first_day)
-    return database["stored_sales_plan"].where(WEEK.holds("sale_plan_date"))
+    return database["stored_sales_plan"]
+
+
+def weekly_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly forecast job and return the week as it is stored afterwards."""
+    return sales_plan_roundtrip(spark, data_dir).where(WEEK.holds("sale_plan_date"))
 
 
 def sales_plan_scoped(spark: SparkSession, data_dir: str) -> DataFrame:

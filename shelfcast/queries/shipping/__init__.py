@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.boxes import register_how_many_boxes
 from shelfcast.operators import forecast, loads, packaging
 from shelfcast.operators.stock import stock_estimate
-from shelfcast.plans import call_queue, shipping
+from shelfcast.plans import call_queue, forecasting, shipping, sql_access
 from shelfcast.queries.standard import BACKTEST, FIRST_DAY, HISTORY, HORIZON, REDONE_BRANCH, REDONE_PRODUCT, WEEK
 from shelfcast.sources.database import Database
 
@@ -33,16 +32,7 @@ def round_to_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_to_boxes_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned day's need, rounded to boxes by the SQL function ``how_many_boxes``."""
-    database = Database.trial(spark, data_dir)
-    needs = loads.planned_day_needs(database["stored_sales_plan"], database["remain"])
-    needs = packaging.with_box_size(needs, database["product"], database["box_type"]).drop("box_type_id")
-    database.save("quarantine/empty_boxes", needs.where("count_of_units <= 0"))
-    register_how_many_boxes(spark)
-    return spark.sql(
-        """SELECT *, how_many_boxes(need, count_of_units) AS box_count
-           FROM {needs} WHERE count_of_units IS NULL OR count_of_units > 0""",
-        needs=needs,
-    )
+    return sql_access.round_planned_days(Database.trial(spark, data_dir))
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +50,14 @@ def daily_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.table("stored_load_plan").read([FIRST_DAY]).drop("call_id")
 
 
+def load_plan_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored shipments after the weekly forecast job and then the shipment job that reads its plan."""
+    database = Database.trial(spark, data_dir)
+    forecasting.forecast_week(database, first_plan_day=FIRST_DAY, first_analyze_day=HISTORY.first_day)
+    shipping.plan_shipment(database, first_day=FIRST_DAY, day_count=HORIZON.day_count)
+    return database["stored_load_plan"]
+
+
 def load_plan_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored shipments after redoing the day for one product, and then for one store."""
     database = Database.trial(spark, data_dir)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from shelfcast.arguments import BadArgument
+from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.sources.folder import Folder
-from shelfcast.sources.schemas import DATE_COLUMN, DECLARED, MAINTAINED, check_schema
+from shelfcast.sources.schemas import DATE_COLUMN, DECLARED, MAINTAINED, MOMENT, check_schema, extended
 from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.table import Table
 
@@ -17,7 +17,11 @@ from shelfcast.sources.table import Table
 @lru_cache(maxsize=128)
 def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
     """The schema in the files. Reading it takes a Spark job, so it is kept until the path changes."""
-    return spark.read.parquet(path).schema
+    schema = spark.read.parquet(path).schema
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "true":
+        return schema
+    # Such a session reports zoneless timestamps as zoned ones.
+    return extended(schema, **{field.name: MOMENT for field in schema if field.dataType == TimestampType()})
 
 
 class Database:
@@ -51,25 +55,31 @@ class Database:
 
     def given(self, name: str) -> DataFrame:
         """The table as it lies in ``source``. A missing or mistyped column is an error."""
-        if name not in DECLARED:
-            raise BadArgument(f"unknown table {name!r}; the tables are {', '.join(DECLARED)}")
-        file_name = f"{name}.parquet"
-        path = self.source.path_of(file_name)
-        if not self.source.exists(file_name):
-            raise FileNotFoundError(f"table {name} is not at {path}")
-        check_schema(name, _stored_schema(self.spark, path, self.source.modified_at(file_name)))
-        return self.spark.read.schema(DECLARED[name]).parquet(path).selectExpr(*DECLARED[name].names)
+        self._check(name)
+        rows = self.spark.read.schema(DECLARED[name]).parquet(self.source.path_of(f"{name}.parquet"))
+        return rows.selectExpr(*DECLARED[name].names)
 
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""
+        location = f"{name}.parquet"
+        is_file = self.source.is_file(location)
+        if is_file or self.source.count(f"{location}/[^_.]*"):
+            self._check(name)
         reader = self.spark.readStream.schema(DECLARED[name])
         if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        file_name = f"{name}.parquet"
-        if self.source.is_file(file_name):
-            # A file stream takes a folder or a pattern, not a plain file name.
-            file_name = f"{{{file_name}}}"
-        return reader.parquet(self.source.path_of(file_name)).selectExpr(*DECLARED[name].names)
+            reader = reader.option("maxFilesPerTrigger", whole_number(files_per_batch, "files_per_batch", at_least=1))
+        # A file stream takes a folder or a pattern, not a plain file name.
+        rows = reader.parquet(self.source.path_of(f"{{{location}}}" if is_file else location))
+        return rows.selectExpr(*DECLARED[name].names)
+
+    def _check(self, name: str) -> None:
+        if name not in DECLARED:
+            raise BadArgument(f"unknown table {name!r}; the tables are {', '.join(DECLARED)}")
+        location = f"{name}.parquet"
+        path = self.source.path_of(location)
+        if not self.source.exists(location):
+            raise FileNotFoundError(f"table {name} is not at {path}")
+        check_schema(name, _stored_schema(self.spark, path, self.source.modified_at(location)))
 
     def path_of(self, name: str) -> str:
         if self.target is None:

@@ -1,12 +1,12 @@
 """Replacing parts of an output folder so that a stop at any moment loses nothing.
 
-Spark's own overwrite deletes a partition before the new one is in place, cannot empty one, and
-cannot safely rewrite the table it is reading. So a change is made in three steps:
+Spark's own overwrite deletes a partition before the new one is in place, and cannot empty one. So a
+change is made in three steps:
 
 1. Spark writes the new content to ``_changes/<id>/new``. A stop here leaves the output untouched.
-2. One rename puts ``_pending.json`` in place. From here on the change counts as made.
-3. The replaced entries move to ``_changes/<id>/old`` and the new ones move in. If this is cut
-   short, the next writer finishes it from the note.
+2. One rename puts a note in place as ``_pending.json``. From here on the change counts as made.
+3. The replaced entries move to ``_changes/<id>/old``, the new ones move in, and the note moves to
+   ``_log``. If this is cut short, the next writer finishes it from the note.
 
 What earlier runs wrote is kept under ``old``, never deleted. One writer per output is assumed.
 """
@@ -21,7 +21,7 @@ from datetime import UTC, datetime
 from shelfcast.sources.folder import Folder
 
 _PENDING = "_pending.json"
-_DONE = "_changes/done"
+_LOG = "_log"
 _VISIBLE = "[^_.]*"
 
 
@@ -31,20 +31,21 @@ class Publisher:
     def __init__(self, folder: Folder, pattern: str | None = None) -> None:
         self.folder = folder
         self.pattern = pattern or _VISIBLE
-        self._written_here: set[str] = set()
+        self._own_entries: set[str] = set()
         self._changes_seen = 0
 
     def entries(self) -> list[str]:
         return self.folder.glob(self.pattern)
 
     def is_published(self) -> bool:
-        return self.folder.exists(_DONE) or self.folder.exists(_PENDING)
+        """Whether the output was ever written, even if with no rows."""
+        return self.folder.exists(_LOG) or self.folder.exists(_PENDING) or bool(self.entries())
 
     def change_count(self) -> int:
-        return self.folder.count(f"{_DONE}/*.json")
+        return self.folder.count(f"{_LOG}/*.json") + self.folder.exists(_PENDING)
 
     def has_change(self, name: str) -> bool:
-        return self.folder.exists(f"{_DONE}/{name}.json") or (self._pending() or {}).get("name") == name
+        return self.folder.exists(f"{_LOG}/{name}.json") or (self._pending() or {}).get("name") == name
 
     def locate(self, pattern: str | None = None) -> dict[str, list[str]]:
         """The current entries by the path they lie under, even while a change is half moved in."""
@@ -53,7 +54,7 @@ class Publisher:
         note = self._pending()
         if note is None:
             return {self.folder.path: in_place}
-        outdated = set(note["replaced"]) - set(self.folder.glob(pattern, note["old"]))
+        outdated = self._not_moved_out(note)
         return {
             self.folder.path: [entry for entry in in_place if entry not in outdated],
             self.folder.path_of(note["new"]): self.folder.glob(pattern, note["new"]),
@@ -68,41 +69,49 @@ class Publisher:
         stands for all entries. A ``name`` lets :meth:`has_change` tell later that this was done.
         """
         self.recover()
-        if self._written_here and self.change_count() != self._changes_seen:
-            self._written_here.clear()
+        changes_before = self.change_count()
         change = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        new, old, draft = (f"_changes/{change}/{part}" for part in ("new", "old", "note.json"))
-        write(self.folder.path_of(new))
+        workplace = f"_changes/{change}"
+        note = {"name": name or change, "new": f"{workplace}/new", "old": f"{workplace}/old"}
+        write(self.folder.path_of(note["new"]))
+        if self.change_count() != changes_before:
+            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this one again")
 
-        written = self.folder.glob(self.pattern, new)
+        written = set(self.folder.glob(self.pattern, note["new"]))
         replaced = set(self.entries())
         if replacing is not None:
-            replaced &= {*replacing, *written}
-        note = {"name": name or change, "new": new, "old": old, "replaced": sorted(replaced)}
-        self.folder.write_text(draft, json.dumps(note))
-        self.folder.move(draft, _PENDING)
+            replaced &= written.union(replacing)
+        self.folder.write_text(f"{workplace}/note.json", json.dumps(note | {"replaced": sorted(replaced)}))
+        self.folder.move(f"{workplace}/note.json", _PENDING)
         self._swap(note, replaced, written)
 
-        # A stream rewrites the same dates all day long. Those interim versions, which this very
-        # object wrote, are not worth keeping.
-        for entry in replaced & self._written_here:
-            self.folder.remove(f"{old}/{entry}")
-        self._written_here = (self._written_here - replaced) | set(written)
-        self._changes_seen = self.change_count()
+        own = self._own_entries if self._changes_seen == changes_before else set()
+        self._discard_own(workplace, replaced, own)
+        self._own_entries, self._changes_seen = (own - replaced) | written, changes_before + 1
 
     def recover(self) -> None:
         """Finish the change that a stopped run left half moved in, if there is one."""
         note = self._pending()
         if note is not None:
-            outgoing = set(note["replaced"]) - set(self.folder.glob(self.pattern, note["old"]))
-            self._swap(note, outgoing, self.folder.glob(self.pattern, note["new"]))
+            self._swap(note, self._not_moved_out(note), self.folder.glob(self.pattern, note["new"]))
 
     def _pending(self) -> dict | None:
         return json.loads(self.folder.read_text(_PENDING)) if self.folder.exists(_PENDING) else None
 
+    def _not_moved_out(self, note: dict) -> set[str]:
+        return set(note["replaced"]) - set(self.folder.glob(self.pattern, note["old"]))
+
     def _swap(self, note: dict, outgoing: Iterable[str], incoming: Iterable[str]) -> None:
-        for entry in outgoing:
+        for entry in sorted(outgoing):
             self.folder.move(entry, f"{note['old']}/{entry}")
-        for entry in incoming:
+        for entry in sorted(incoming):
             self.folder.move(f"{note['new']}/{entry}", entry)
-        self.folder.move(_PENDING, f"{_DONE}/{note['name']}.json")
+        self.folder.move(_PENDING, f"{_LOG}/{note['name']}.json")
+
+    def _discard_own(self, workplace: str, replaced: set[str], own: set[str]) -> None:
+        """Remove the replaced entries that this very object wrote, as a stream does all day long."""
+        if replaced <= own:
+            self.folder.remove(workplace)
+            return
+        for entry in replaced & own:
+            self.folder.remove(f"{workplace}/old/{entry}")

@@ -38,7 +38,7 @@ def test_shuffled_deliveries_and_stops_give_the_same_table(database_with, stoppe
     job(database_with(**tables, **deliveries[0])).catch_up()
     with stopped_at(f"target/{job.name}/_pending"):
         job(database_with(**deliveries[1])).catch_up()
-    with stopped_at(f"target/{job.name}/_changes/done"):
+    with stopped_at(f"target/{job.name}/_log"):
         job(database_with(**deliveries[2])).catch_up()
     database = database_with(**deliveries[3])
     assert_matches_sql(job(database).catch_up(files_per_batch=1), name, database.source.path)

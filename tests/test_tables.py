@@ -71,6 +71,15 @@ def test_a_failing_task_leaves_the_table_as_it_was(open_table):
     assert rows_of(open_table().read()) == OLD
 
 
+def test_a_writer_that_was_overtaken_gives_up(open_table):
+    def slow_write(path: str) -> None:
+        redo_store(open_table())
+
+    with pytest.raises(RuntimeError, match="another job"):
+        open_table().files.publish(slow_write)
+    assert rows_of(open_table().read()) == NEW
+
+
 def test_a_run_discards_only_its_own_interim_versions(open_table):
     table = open_table()
     earlier_run = set(data_files(table.path))
