@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import whole_number
 from shelfcast.functions.dates import WEEKDAY_NAMES, weekday
 from shelfcast.sources.database import Database
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 _MAX_STARTS = 20
 
@@ -33,8 +33,8 @@ def weekday_shares(sale: DataFrame, branch: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, cluster_count: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` by k-means; none is empty. With too few distinct profiles, each is its own."""
     features = array_to_vector(F.array(*WEEKDAY_NAMES))
-    distinct, size = materialize_and_measure(profiles.groupBy(*WEEKDAY_NAMES).count(), profiles=F.count("*"))
-    if size["profiles"] <= cluster_count:
+    distinct = materialize(profiles.groupBy(*WEEKDAY_NAMES).count())
+    if distinct.count() <= cluster_count:
         return profiles.withColumn("cluster", F.xxhash64(*WEEKDAY_NAMES))
     for start in range(_MAX_STARTS):
         k_means = KMeans(

@@ -106,11 +106,11 @@ def fit_stockout_model(cases: DataFrame) -> GeneralizedLinearRegressionModel:
 def risk_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, mean risk and share sold out of the labelled cases.
 
-    Risks are counted in steps of 0.0001, so the curve is at most 10,001 rows at any scale.
+    Risks are counted in a thousand steps, finer toward 0, so the curve is that short at any scale.
     """
     steps = (
         scored.where("label IS NOT NULL")
-        .groupBy(F.round("risk", 4).alias("step"))
+        .groupBy(F.round(F.sqrt("risk"), 3).alias("step"))
         .agg(F.sum("label").alias("out"), F.sum(1 - F.col("label")).alias("fine"), F.sum("risk").alias("risk"))
     )
     return steps.withColumn("fine_below", F.sum("fine").over(Window.orderBy("step")) - F.col("fine") / 2).selectExpr(

@@ -18,14 +18,14 @@ from shelfcast.functions.arithmetic import div, or_zero
 from shelfcast.operators.components import connected_components, relabel
 from shelfcast.operators.series import SERIES
 from shelfcast.operators.skew import look_up
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 _PRODUCTS_PER_CLASS = 12
 
 
 def _ranges(sale: DataFrame, branch: DataFrame) -> DataFrame:
     """The ``products`` that each known store has sold, rarest first."""
-    carried = sale.where("sale_count > 0").select(SERIES).distinct()
+    carried = materialize(sale.where("sale_count > 0").select(SERIES).distinct())
     rarity = carried.groupBy("product_id").agg(F.count("*").alias("stores"))
     return (
         look_up(carried, rarity, ["product_id"])
@@ -108,21 +108,19 @@ def assortment_groups(sale: DataFrame, branch: DataFrame, percent: int = 80, cro
     if not 67 <= whole_number(percent, "percent") <= 100:
         raise BadArgument(f"percent must be from 67 to 100, not {percent}")
     ranges = materialize(_ranges(sale, branch))
-    nodes = ranges.groupBy("products").agg(F.min("branch_id").alias("node"))
+    nodes = materialize(ranges.groupBy("products").agg(F.min("branch_id").alias("node")))
 
     signed = _signatures(nodes, percent)
     shared = signed.groupBy("signature").agg(F.count("*").alias("signers"), F.min("node").alias("pivot"))
-    signed, found = materialize_and_measure(
-        look_up(signed, shared.where("signers > 1"), ["signature"]), crowded=F.count_if(F.col("signers") > crowd)
-    )
-    stores = look_up(ranges, nodes, ["products"]).selectExpr("branch_id", "size(products) AS product_count", "node")
+    signed = materialize(look_up(signed, shared.where("signers > 1"), ["signature"]))
+    stars = signed.where(F.col("signers") > crowd).selectExpr("pivot AS a", "node AS b")
     known = nodes.selectExpr("node", "node AS label").limit(0)
-    if found["crowded"]:
-        stars = signed.where(F.col("signers") > crowd).selectExpr("pivot AS a", "node AS b")
+    if not stars.isEmpty():
         known = materialize(connected_components(_linked(stars, nodes, percent)))
     links = _linked(_undecided(signed, known), nodes, percent)
     joined = connected_components(relabel(relabel(links, "a", known), "b", known))
 
+    stores = look_up(ranges, nodes, ["products"]).selectExpr("branch_id", "size(products) AS product_count", "node")
     members = materialize(
         branch.join(relabel(relabel(stores, "node", known), "node", joined), "branch_id", "left").select(
             "branch_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.arguments import Period
 from shelfcast.operators.series import SERIES, stack
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 
 class NotSettled(RuntimeError):
@@ -50,14 +50,13 @@ def plan_balancing(
     try:
         fitted = _fit_stores(by_store.withColumn("product_factor", F.lit(1.0)))
         for _ in range(max_sweeps):
-            products, worst = materialize_and_measure(
+            products = materialize(
                 fitted.groupBy("product_id").agg(
                     F.max("product_factor").alias("product_factor"),
                     (F.sum("balanced_units") / F.sum("sold_units")).alias("excess"),
-                ),
-                unsettled=F.count_if(F.abs(F.col("excess") - 1) > tolerance),
+                )
             )
-            if not worst["unsettled"]:
+            if products.where(F.abs(F.col("excess") - 1) > tolerance).isEmpty():
                 return fitted
             factors = products.selectExpr("product_id", "product_factor / excess AS product_factor")
             fitted = _fit_stores(by_store.join(factors, "product_id"))

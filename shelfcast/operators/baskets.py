@@ -9,7 +9,7 @@ from shelfcast.arguments import whole_number
 from shelfcast.functions.dates import plan_week_start
 from shelfcast.operators.series import stack
 from shelfcast.operators.skew import look_up, spread
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 _PAIR = ["product_a", "product_b"]
 
@@ -75,23 +75,21 @@ def companion_products(lines: DataFrame, min_receipts: int = 5, short_basket: in
     """
     whole_number(min_receipts, "min_receipts", at_least=1)
     whole_number(short_basket, "short_basket", at_least=1)
-    baskets, overall = materialize_and_measure(
+    baskets = materialize(
         lines.where("product_id IS NOT NULL AND quantity > 0")
         .groupBy("receipt_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         .groupBy("products")
-        .agg(F.min("receipt_id").alias("basket"), F.count("*").alias("receipts")),
-        receipts=F.sum("receipts"),
-        long_baskets=F.count_if(F.size("products") > short_basket),
+        .agg(F.min("receipt_id").alias("basket"), F.count("*").alias("receipts"))
     )
     pairs = _pairs_in_short_baskets(baskets.where(F.size("products") <= short_basket))
-    if overall["long_baskets"]:
-        long_baskets = baskets.where(F.size("products") > short_basket)
+    long_baskets = baskets.where(F.size("products") > short_basket)
+    if not long_baskets.isEmpty():
         pairs = _add_long_baskets(materialize(pairs), long_baskets, min_receipts, short_basket)
 
     held = baskets.select(F.explode("products").alias("product"), "receipts").groupBy("product").sum("receipts")
     frequent = pairs.where(F.col("receipts") >= min_receipts).withColumnRenamed("receipts", "together")
-    all_receipts = F.lit(overall["receipts"]).cast("double")
+    all_receipts = baskets.agg(F.sum("receipts").cast("double")).scalar()
     return (
         frequent.join(held.toDF("product_a", "receipts_a"), "product_a")
         .join(held.toDF("product_b", "receipts_b"), "product_b")

@@ -23,7 +23,7 @@ VERDICTS = ["ok", "unknown_job", "bad_first_day", "bad_history", "bad_day_count"
 
 def check_calls(plan_call: DataFrame) -> DataFrame:
     """Each call with its arguments read (``job`` and two dates), a ``verdict`` and a ``return_code``."""
-    job_name = F.lower(F.trim("job_name"))
+    job = F.coalesce(*(F.when(F.col("job_name").rlike(rf"(?i)\A *{name} *\z"), name) for name in ("plan", "load")))
     verdict = """
         CASE WHEN job IS NULL THEN 'unknown_job'
              WHEN first_date IS NULL THEN 'bad_first_day'
@@ -35,7 +35,7 @@ def check_calls(plan_call: DataFrame) -> DataFrame:
     return (
         plan_call.withColumns(
             {
-                "job": F.when(job_name.isin("plan", "load"), job_name),
+                "job": job,
                 "first_date": read_day("first_day"),
                 "first_analyze_date": read_day("first_analyze_day"),
             }
@@ -79,20 +79,23 @@ def last_calls(claimed: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def called_forecasts(calls: DataFrame, sale: DataFrame) -> DataFrame:
-    """The plan rows that :func:`last_calls` ask for, each from its own call's history."""
-    runs = calls.select(*SERIES, "call_id", "first_date", "first_analyze_date").distinct()
+    """The plan rows that :func:`last_calls` ask for, each from its own call's history.
+
+    ``days_won`` has a bit for each day of a call's week that no later call took over.
+    """
+    runs = calls.groupBy(*SERIES, "call_id", "first_date", "first_analyze_date").agg(
+        F.expr("bit_or(shiftleft(1, datediff(day, first_date))) AS days_won")
+    )
+    in_history = "sale_date < first_date AND (first_analyze_date IS NULL OR sale_date >= first_analyze_date)"
     tallies = (
-        look_up(sale, runs, SERIES)
-        .where("sale_date < first_date AND (first_analyze_date IS NULL OR sale_date >= first_analyze_date)")
-        .groupBy(*SERIES, "call_id")
+        look_up(sale, never_broadcast(runs), SERIES, where=in_history)
+        .groupBy(*SERIES, "call_id", "first_date", "days_won")
         .agg(*weekday_tallies())
     )
-    return never_broadcast(calls).join(tallies, [*SERIES, "call_id"]).select(
-        F.col("day").alias("sale_plan_date"),
-        weekday("day").alias("dw"),
-        *SERIES,
-        forecast_units(weekday("day")).alias("sale_plan_count"),
-        "call_id",
+    return (
+        planning_week(tallies, "first_date")
+        .where("bit_get(days_won, datediff(sale_plan_date, first_date)) = 1")
+        .select("sale_plan_date", "dw", *SERIES, forecast_units().alias("sale_plan_count"), "call_id")
     )
 
 

@@ -11,7 +11,7 @@ from shelfcast.functions.arithmetic import at_least_zero, share_of, total
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import never_broadcast
 from shelfcast.operators.warehouse import ration
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 _ORDER = ["load_plan_date", *SERIES]
 _DOCK = ["load_plan_date", "centre_id"]
@@ -63,16 +63,16 @@ def distribute_over_centres(
     ``choice`` is 1 for the nearest centre.
     """
     nearest_first = Window.partitionBy("branch_id").orderBy(F.asc_nulls_last("distance"), "centre_id")
-    routes, most = materialize_and_measure(
+    routes = materialize(
         routes.where("centre_id IS NOT NULL")
         .groupBy("branch_id", "centre_id")
         .agg(F.min("distance").alias("distance"))
-        .select("branch_id", "centre_id", F.row_number().over(nearest_first).alias("choice")),
-        choices=F.max("choice"),
+        .select("branch_id", "centre_id", F.row_number().over(nearest_first).alias("choice"))
     )
+    choices = routes.agg(F.max("choice")).first()[0] or 1
     still_open = orders.where("ordered_boxes > 0").select(*_ORDER, "ordered_boxes")
     sent, unserved = [], []
-    for choice in range(1, (most["choices"] or 1) + 1):
+    for choice in range(1, choices + 1):
         asking = materialize(still_open.join(routes.where(F.col("choice") == choice), "branch_id", "left"))
         unserved.append(asking.where("centre_id IS NULL"))
         requests = asking.where("centre_id IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import look_up
-from shelfcast.sources.scratch import materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 
 def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -24,16 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     merges = []
-    links, size = materialize_and_measure(links.select("a", "b").where("a <> b"), links=F.count("*"))
-    while size["links"]:
+    links = materialize(links.select("a", "b").where("a <> b"))
+    while not links.isEmpty():
         neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         draws = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("label")) for end in "ab")
         merge = neighbours.groupBy("node").agg(F.min(F.least(*draws))["label"].alias("label"))
         merges.append(merge)
         contracted = relabel(relabel(links, "a", merge), "b", merge).where("a <> b")
-        links, size = materialize_and_measure(
-            contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), links=F.count("*")
-        )
+        links = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = merges.pop() if merges else links.toDF("node", "label").limit(0)
     for merge in reversed(merges):

@@ -54,7 +54,7 @@ def book_sales(sale: DataFrame, additions: DataFrame) -> DataFrame:
     """
     if "outcome" not in sale.columns:
         sale = sale.withColumn("outcome", F.lit(None).cast("string"))
-    earlier = look_up(sale, additions.select(SALE_KEY), SALE_KEY, "left_semi")
+    earlier, untouched = (look_up(sale, additions.select(SALE_KEY), SALE_KEY, how) for how in ("semi", "anti"))
     was_there = F.expr("bool_or(outcome IS DISTINCT FROM 'inserted')")
     booked = (
         stack([earlier, additions.withColumn("outcome", F.lit("inserted"))])
@@ -65,7 +65,7 @@ def book_sales(sale: DataFrame, additions: DataFrame) -> DataFrame:
         )
         .withColumn("dw", weekday("sale_date"))
     )
-    return replace_keys(sale, booked, SALE_KEY)
+    return stack([untouched, booked])
 
 
 def _checked_messages(messages: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def weekday_mean(dw: Operand) -> Column:
 
 def planning_week(rows: DataFrame, first_plan_day: Operand) -> DataFrame:
     """Repeat each row for the seven dates from ``first_plan_day``, as ``sale_plan_date`` and ``dw``."""
-    dates = F.transform(F.sequence(F.lit(0), F.lit(6)), lambda offset: F.date_add(first_plan_day, offset))
+    dates = F.array(*(F.date_add(first_plan_day, offset) for offset in range(7)))
     return rows.withColumn("sale_plan_date", F.explode(dates)).withColumn("dw", weekday("sale_plan_date"))
 
 

@@ -10,7 +10,7 @@ from shelfcast.functions.arithmetic import exact, ratio, total, truncated_mean
 from shelfcast.functions.dates import WEEKDAY_NAMES, WEEKDAYS, plan_week_start, weekday
 from shelfcast.operators.forecast import weekday_mean, weekday_tallies
 from shelfcast.operators.series import SERIES, day_totals
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import look_up, repeat_rows
 
 
 def sales_summary(sale: DataFrame, scope: Scope = WHOLE_CHAIN) -> DataFrame:
@@ -112,14 +112,15 @@ def _histogram_median(histogram: DataFrame, group: WindowSpec, value: str, name:
 def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5) -> DataFrame:
     """Sale rows more than ``threshold`` median deviations from their series' usual such weekday.
 
-    Medians are taken over distinct counts, so repeated rows cost nothing to sort.
+    Medians are taken over distinct rows with their number of copies, so repeats cost nothing to sort.
     """
-    rows = sale.where("sale_count <> 0").withColumn("dw", weekday("sale_date"))
-    key = [*SERIES, "dw", "sale_count"]
+    row = ["sale_date", *SERIES, "sale_count"]
     group = Window.partitionBy(*SERIES, "dw")
     histogram = (
-        rows.groupBy(*key)
+        sale.where("sale_count <> 0")
+        .groupBy(*row)
         .agg(F.count("*").alias("copies"))
+        .withColumn("dw", weekday("sale_date"))
         .withColumn("group_rows", F.sum("copies").over(group))
         .where(F.col("group_rows") >= min_rows)
     )
@@ -129,7 +130,7 @@ def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5) ->
     outlying = _histogram_median(distances, group, "distance", "deviation").where(
         F.col("distance") > F.greatest("deviation", F.lit(1.0)) * threshold
     )
-    return look_up(rows, outlying, key).select("sale_date", *SERIES, "sale_count", "median_count", "deviation")
+    return repeat_rows(outlying.select(*row, "median_count", "deviation", "copies"))
 
 
 def special_day_index(sale: DataFrame) -> DataFrame:

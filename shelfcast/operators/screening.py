@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import SERIES
-from shelfcast.operators.skew import spread
+from shelfcast.operators.skew import repeat_rows
 from shelfcast.sources.schemas import DATE_COLUMN
 
 _BAD_VALUE = {
@@ -28,7 +28,6 @@ _BAD_VALUE = {
     "stored_sales_plan": "dw <> weekday(sale_plan_date) + 1",
     "stored_load_plan": "load_plan_box_count < 0",
 }
-_COPIES_PER_CHUNK = 100_000
 
 
 def screen(table_name: str, rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,16 +55,8 @@ def screen(table_name: str, rows: DataFrame, dimensions: Mapping[str, DataFrame]
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
     """Every input row behind ``screened`` that is not loaded, copies included, with its verdict."""
-    rejected = screened.withColumns(
-        {
-            "copies": F.expr("copies - int(verdict = 'loaded')"),
-            "verdict": F.expr("if(verdict = 'loaded', 'repeat', verdict)"),
-        }
-    ).where("copies > 0")
-    # In chunks, so that a row sent a billion times is not written out by a single task.
-    chunks = rejected.withColumn("done", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK}))"))
-    return (
-        spread(chunks, *chunks.columns)
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies - done, {_COPIES_PER_CHUNK})))"))
-        .drop("copies", "done", "copy")
-    )
+    rejected = {
+        "copies": F.expr("copies - int(verdict = 'loaded')"),
+        "verdict": F.expr("if(verdict = 'loaded', 'repeat', verdict)"),
+    }
+    return repeat_rows(screened.withColumns(rejected))

@@ -22,7 +22,7 @@ def seasonal_smoothing_forecast(
     first_plan_day = parse_day(first_plan_day, "first_plan_day")
 
     def learn(state: Column, day: Column) -> Column:
-        slot = F.weekday(day["day"])
+        slot = day["slot"]
         error = day["sold"] - state["level"] - F.get(state["effects"], slot)
         effects = F.transform(
             state["effects"],
@@ -36,7 +36,7 @@ def seasonal_smoothing_forecast(
         day_totals(history(sale, first_plan_day))
         .repartition(*SERIES)
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("day", "sold"))).alias("days"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", F.weekday("day").alias("slot"), "sold"))).alias("days"))
         .select(*SERIES, F.inline(F.array(F.aggregate("days", start, learn))))
     )
     return planning_week(fitted, F.lit(first_plan_day)).selectExpr(

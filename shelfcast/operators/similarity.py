@@ -8,6 +8,7 @@ a fixed size. An exact search for a sample of stores then tells whether more lin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,7 +20,7 @@ from shelfcast.arguments import whole_number
 from shelfcast.functions.arithmetic import div, total
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up, running_totals
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 _MATCH = "branch_id BIGINT, peer_branch_id BIGINT, similarity DOUBLE"
 _DRAWN_PRODUCTS = 6
@@ -148,9 +149,9 @@ def similar_branches(
     """
     whole_number(peers, "peers", at_least=1)
     whole_number(block_size, "block_size", at_least=2)
-    mixes, size = materialize_and_measure(sales_mix(sale, branch), stores=F.count("*"))
-    mixes = mixes.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-    blocks = -(-size["stores"] // block_size)
+    mixes = materialize(sales_mix(sale, branch)).withColumns({"asks": F.lit(True), "answers": F.lit(True)})
+    stores = mixes.count()
+    blocks = math.ceil(stores / block_size)
     if blocks <= 1:
         return _search_exactly(mixes, mixes, 1, peers)
 
@@ -163,7 +164,7 @@ def similar_branches(
     kept = []
     for step in range(_MAX_STEPS):
         lines = range(step * _LINES_PER_STEP, (step + 1) * _LINES_PER_STEP)
-        found = _best(stack([*kept, _search_lines(mixes, lines, size["stores"], blocks, peers)]), peers)
+        found = _best(stack([*kept, _search_lines(mixes, lines, stores, blocks, peers)]), peers)
         found = _fill_up(materialize(found), mixes, peers)
         if score(found) >= quality * best_possible * (1 - 1e-9):
             return found

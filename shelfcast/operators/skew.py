@@ -11,15 +11,25 @@ from shelfcast.functions.arithmetic import Operand, or_zero
 from shelfcast.sources.scratch import materialize
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: str | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key; null matches null.
 
+    ``where`` is a further SQL condition on a match. Filtering on the lookup's columns afterwards
+    gives the same rows, but lets Spark broadcast ``rows`` if their files look small.
+
     Adaptive execution splits a hot key only if the join has shuffles of its own. A plain join next
     to an aggregation on the same columns shares that aggregation's shuffle and cannot be split.
     Packing the keys into a struct keeps the two apart.
     """
-    packed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    key, packed_key = F.struct(*keys), F.col("_key")
+    packed = lookup.withColumn("_key", key).drop(*keys)
+    matches = key == packed_key if where is None else (key == packed_key) & F.expr(where)
+    if how != "inner":
+        return rows.join(packed, matches, how).drop("_key")
+    # Of a left join, only the right side can be broadcast.
+    return rows.join(packed, matches, "left").where(key.eqNullSafe(packed_key)).drop("_key")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -36,6 +46,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def repeat_rows(rows: DataFrame, copies: str = "copies", chunk: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``copies`` says; no task gets more than a ``chunk`` of them at a time."""
+    chunks = rows.where(f"{copies} > 0").withColumn("_done", F.expr(f"explode(sequence(0, {copies} - 1, {chunk}))"))
+    return (
+        spread(chunks, *chunks.columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least({copies} - _done, {chunk})))"))
+        .drop(copies, "_done", "_copy")
+    )
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Operand
 ) -> DataFrame:

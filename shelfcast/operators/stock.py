@@ -27,7 +27,8 @@ def last_report_day(remain: DataFrame) -> Column:
 
 def latest_stock(remain: DataFrame, first_day: Day | None = None) -> DataFrame:
     """Each series' last known count before ``first_day`` (None: of any date), the lowest on a tie."""
-    counts = remain.where("remain_count IS NOT NULL")
+    # Joins would add the id filters anyway. With them here, all uses of the result share one shuffle.
+    counts = remain.where("remain_count IS NOT NULL AND branch_id IS NOT NULL AND product_id IS NOT NULL")
     if first_day is not None:
         counts = counts.where(F.col("remain_date") < parse_day(first_day, "first_day"))
     # Date and count share one BIGINT that sorts as "latest, then lowest". Its maximum is a hash
@@ -49,9 +50,11 @@ def stock_estimate(remain: DataFrame, sale: DataFrame, first_day: Day) -> DataFr
     first_day = parse_day(first_day, "first_day")
     latest = latest_stock(remain, first_day)
     stale = latest.where(F.col("remain_date") < first_day - timedelta(1))
+    # No sale before the oldest of those counts matters, so a date-split table is read only from there.
+    since_oldest = F.col("sale_date") > stale.agg(F.min("remain_date")).scalar()
+    sales = sale.where(since_oldest & (F.col("sale_date") < first_day)).where("sale_count <> 0")
     sold = (
-        look_up(sale.where(F.col("sale_date") < first_day).where("sale_count <> 0"), stale, SERIES)
-        .where("sale_date > remain_date")
+        look_up(sales, stale, SERIES, where="sale_date > remain_date")
         .groupBy(*SERIES)
         .agg(F.sum("sale_count").alias("sold"))
     )

@@ -15,7 +15,7 @@ from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, with_box_size
 from shelfcast.plans.report import JobReport
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, schema_of
-from shelfcast.sources.scratch import materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,10 @@ def _box_needs(database: Database, plan: DataFrame, horizon: Period, scope: Scop
     Series whose product has no usable box go to ``quarantine/unshippable`` with the need left open.
     """
     needs = net_requirement(plan, database["remain"], database["sale"], horizon, scope)
-    needs, counts = materialize_and_measure(
-        with_box_size(needs, database["product"], database["box_type"]),
-        rows_written=F.count_if(F.expr(SHIPPABLE)),
-        series_set_aside=F.count_if(F.expr(UNSHIPPABLE)),
-    )
+    needs = materialize(with_box_size(needs, database["product"], database["box_type"]))
     needs = needs.withColumn("load_plan_date", F.lit(horizon.first_day))
+    tally = needs.selectExpr(f"count_if({SHIPPABLE}) AS rows_written", f"count_if({UNSHIPPABLE}) AS series_set_aside")
+    counts = tally.first().asDict()
     quarantine = database.output("quarantine/unshippable", needs.schema, "load_plan_date")
     quarantine.replace([horizon.first_day], needs.where(UNSHIPPABLE), scope)
     if counts["series_set_aside"]:

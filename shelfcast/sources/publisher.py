@@ -78,9 +78,7 @@ class Publisher:
             raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this one again")
 
         written = set(self.folder.glob(self.pattern, note["new"]))
-        replaced = set(self.entries())
-        if replacing is not None:
-            replaced &= written.union(replacing)
+        replaced = set(self.entries() if replacing is None else filter(self.folder.exists, written.union(replacing)))
         self.folder.write_text(f"{workplace}/note.json", json.dumps(note | {"replaced": sorted(replaced)}))
         self.folder.move(f"{workplace}/note.json", _PENDING)
         self._swap(note, replaced, written)

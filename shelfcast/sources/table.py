@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[str]:
 
 def is_on(date_column: str, dates: Iterable[Day]) -> Column:
     """A filter for the given dates that Spark can push into the scan."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(map(str, dates)))
     return F.expr(f"{date_column} IN ({listed})") if listed else F.lit(False)
 
 
@@ -55,19 +55,20 @@ class Table:
 
     def dates(self) -> list[str]:
         """The dates that have a folder."""
-        return sorted({self._date_of(entry) for entries in self.files.locate().values() for entry in entries})
+        located = self.files.locate(f"{self.date_column}=*")
+        return sorted({entry.partition("=")[2] for entries in located.values() for entry in entries})
 
-    def read(self, dates: Iterable[Day] | None = None, **folder_values: object) -> DataFrame:
-        """The table's rows. With ``dates`` or other ``split_by`` values, only their folders are opened."""
-        wanted = None if dates is None else {str(day) for day in dates}
+    def read(self, dates: Collection[Day] | None = None, **folder_values: object) -> DataFrame:
+        """The table's rows. With ``dates`` or other ``split_by`` values, only their folders are listed."""
         if self._is_seeded():
             rows = self._conform(self._seed())
-            return rows if wanted is None else rows.where(is_on(self.date_column, wanted))
-        parts = []
-        for base, entries in self.files.locate(self._pattern(**folder_values)).items():
-            paths = [f"{base}/{entry}" for entry in entries if wanted is None or self._date_of(entry) in wanted]
-            if paths:
-                parts.append(self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths))
+            return rows if dates is None else rows.where(is_on(self.date_column, dates))
+        reader = self.spark.read.schema(self.schema)
+        parts = [
+            reader.option("basePath", base).parquet(*(f"{base}/{entry}" for entry in entries))
+            for base, entries in self.files.locate(self._pattern(dates, **folder_values)).items()
+            if entries
+        ]
         return self._conform(reduce(DataFrame.union, parts) if parts else self.spark.range(1).limit(0))
 
     def overwrite(self, rows: DataFrame, name: str | None = None) -> None:
@@ -79,17 +80,16 @@ class Table:
         self._publish(rows, (), None)
 
     def rewrite(
-        self, dates: Iterable[Day], change: Callable[[DataFrame], DataFrame], name: str | None = None
+        self, dates: Collection[Day], change: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> None:
         """Replace the rows of ``dates`` by what ``change`` makes of them. Other dates stay untouched."""
         self.files.recover()
-        dates = {str(day) for day in dates}
         rows = change(self.read(dates))
         if self._is_seeded():
             rows = self._conform(rows).union(self.read().where(~is_on(self.date_column, dates)))
-        self._publish(rows, [entry for entry in self.files.entries() if self._date_of(entry) in dates], name)
+        self._publish(rows, self.files.folder.glob(self._pattern(dates)), name)
 
-    def replace(self, dates: Iterable[Day], rows: DataFrame, scope: Scope = WHOLE_CHAIN) -> None:
+    def replace(self, dates: Collection[Day], rows: DataFrame, scope: Scope = WHOLE_CHAIN) -> None:
         """Put ``rows`` in place of the scope's rows on ``dates``; no rows just clears the scope."""
         self.rewrite(dates, lambda stored: stored.where(~scope.condition()).union(self._conform(rows)))
 
@@ -126,9 +126,8 @@ class Table:
     def _is_seeded(self) -> bool:
         return self._seed is not None and not self.files.is_published()
 
-    def _pattern(self, **values: object) -> str:
+    def _pattern(self, dates: Collection[Day] | None = None, **values: object) -> str:
+        """A glob for the innermost folders, limited to ``dates`` and ``values`` where given."""
+        if dates is not None:
+            values[self.date_column] = "{" + ",".join(sorted(set(map(str, dates)))) + "}"
         return "/".join(f"{name}={values.get(name, '*')}" for name in self.split_by)
-
-    @staticmethod
-    def _date_of(entry: str) -> str:
-        return entry.split("/")[0].split("=")[1]

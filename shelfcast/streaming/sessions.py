@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shelfcast.plans.intake import line_ledger
 from shelfcast.sources.database import Database
 from shelfcast.sources.ledger import Batch
 from shelfcast.sources.schemas import BIGINT, DATE, MOMENT, schema_of
-from shelfcast.sources.scratch import materialize_and_measure
+from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.live_table import LiveTable
 
 
@@ -84,10 +86,11 @@ class TradingSessions(LiveTable):
     def _book(self, batch: Batch) -> None:
         stretches, reopened, closed = bursts(batch.rows, self.gap_minutes), [], []
         if stored_dates := self.table.dates():
-            reach = F.to_date(F.min("first_sold_at") - F.expr(f"INTERVAL {self.gap_minutes} MINUTES"))
-            stretches, earliest = materialize_and_measure(stretches, day=reach.cast("string"))
-            for day in stored_dates:
-                (reopened if earliest["day"] is not None and day >= earliest["day"] else closed).append(day)
+            stretches = materialize(stretches)
+            reach = stretches.selectExpr(f"string(date(min(first_sold_at) - INTERVAL {self.gap_minutes} MINUTES))")
+            earliest = reach.first()[0]
+            cut = len(stored_dates) if earliest is None else bisect_left(stored_dates, earliest)
+            closed, reopened = stored_dates[:cut], stored_dates[cut:]
 
         def rebuild(stored: DataFrame) -> DataFrame:
             sessions = unite(stack([stored, stretches]), self.gap_minutes)

@@ -9,12 +9,12 @@ from shelfcast.functions.arithmetic import at_least_zero, or_zero
 from shelfcast.functions.dates import clock_slot, seconds_between
 from shelfcast.operators.feeds import newest, usable_lines, valid_counts
 from shelfcast.operators.series import SERIES, stack
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.plans.intake import line_ledger
 from shelfcast.sources.database import Database
 from shelfcast.sources.ledger import Batch
 from shelfcast.sources.schemas import BIGINT, DATE, INT, MOMENT, schema_of
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import distinct_dates
 from shelfcast.streaming.live_table import LiveTable
 
@@ -49,17 +49,15 @@ class LiveStock(LiveTable):
         """A series with the same count as before adds the new lines; one with a newer count starts over."""
         # Arriving counts have a null sold_since, so a resent one loses to its own stored row.
         newer = ["remain_date", "received_at", "message_id", "sold_since"]
-        current, recounted = materialize_and_measure(
-            newest(stack([self.table.read(), counts]), SERIES, newer),
-            earliest=F.min(F.when(F.col("sold_since").isNull(), F.col("remain_date"))),
-        )
+        current = materialize(newest(stack([self.table.read(), counts]), SERIES, newer))
         lines = batch.rows
-        if recounted["earliest"] is not None and batch.number > 0:
-            later_dates = [day for day in self.ledger.table.dates() if day > str(recounted["earliest"])]
+        if batch.number > 0:
+            oldest_recount = current.where("sold_since IS NULL").selectExpr("string(min(remain_date))").first()[0]
+            later_dates = [day for day in self.ledger.table.dates() if oldest_recount and day > oldest_recount]
             lines = lines.union(self.ledger.table.read(later_dates).where(F.col("batch") < batch.number))
+        not_yet_counted = f"day > remain_date AND (batch = {batch.number} OR sold_since IS NULL)"
         sold = (
-            look_up(lines, current.select(*SERIES, "remain_date", "sold_since"), SERIES)
-            .where(f"day > remain_date AND (batch = {batch.number} OR sold_since IS NULL)")
+            look_up(lines, current.select(*SERIES, "remain_date", "sold_since"), SERIES, where=not_yet_counted)
             .groupBy(*SERIES)
             .agg(F.sum("quantity").alias("newly_sold"))
         )
@@ -93,7 +91,7 @@ def with_next_sale(reports: DataFrame, sales: DataFrame, slot_minutes: int = 10)
     return (
         events.withColumn("next_in_slot", F.min("sold_at").over(in_slot))
         .where("received_at IS NOT NULL")
-        .join(beyond, [*SERIES, "slot"])
+        .join(never_broadcast(beyond), [*SERIES, "slot"])
         .select(*reports.columns, F.coalesce("next_in_slot", "first_beyond").alias("next_sold_at"))
     )
 

@@ -44,6 +44,15 @@ def test_the_latest_count_is_found_without_sorting(spark):
     assert "Sort" not in plan_of(latest_stock(Database(spark, data_dir("sf0.001"))["remain"]))
 
 
+def test_a_stock_estimate_scans_each_table_once(spark):
+    database = Database(spark, data_dir("sf0.001"))
+    estimate = stock_estimate(database["remain"], database["sale"], "2020-02-06")
+    estimate.collect()
+    plan = estimate._jdf.queryExecution().executedPlan().executedPlan().toString()
+    final_plans = re.sub(r"(?ms)^( *[: ]*)\+- == Initial Plan ==.*?FileScan.*?$", "", plan)
+    assert len(re.findall(r"FileScan parquet \[remain_date", final_plans)) == 1
+
+
 def test_a_series_with_a_third_of_all_sales_is_split_over_tasks(spark, settings):
     settings(EAGER_SKEW_SPLITTING)
     sale = spark.range(90_000, numPartitions=8).selectExpr(
@@ -58,6 +67,12 @@ def test_a_series_with_a_third_of_all_sales_is_split_over_tasks(spark, settings)
     assert "skew=true" in plan_of(estimate)
 
 
+def test_look_up_never_broadcasts_the_rows(spark):
+    few, many = spark.range(10), spark.range(10**9).withColumn("value", F.col("id") * 2)
+    assert "Broadcast" not in plan_of(look_up(few, many, ["id"], where="value > id"))
+    assert "Broadcast" in plan_of(look_up(many, few, ["id"]))
+
+
 def test_look_up_matches_null_keys(spark):
     rows = frame(spark, "key INT", [(None,), (1,), (2,)])
     lookup = frame(spark, "key INT, value STRING", [(None, "none"), (1, "one")])
