@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.arguments import BadArgument
 from shelfcast.learning import clusters, demand, listings, stockout, substitution
-from shelfcast.plans import call_queue, exports, forecasting, intake, loading, shipping
-from shelfcast.plans.report import JobReport
+from shelfcast.plans import call_queue, exports, forecasting, intake, loading, reporting, shipping
+from shelfcast.plans.outcome import Outcome
 from shelfcast.plans.sql_access import register_for_sql
 from shelfcast.queries import all_queries
 from shelfcast.session import start_session
@@ -77,6 +77,10 @@ JOBS: dict[str, Callable] = {
     "daily-sales": intake.store_daily_sales,
     "book-sales": intake.book_till_lines,
     "merge-stock": intake.merge_stock_counts,
+    "sales-report": reporting.sales_report,
+    "stock-report": reporting.stock_report,
+    "weekday-report": reporting.weekday_report,
+    "planning-sheet": reporting.publish_planning_sheet,
     "delivery-notes": exports.export_delivery_notes,
     "learn-forecast": demand.learn_sales_forecast,
     "learn-ceiling": demand.learn_demand_ceiling,
@@ -97,6 +101,9 @@ OPTIONS = {
     "day_count": {"type": int, "help": "number of days to cover"},
     "product_id": {"type": int, "help": "only this product"},
     "branch_id": {"type": int, "help": "only this store"},
+    "dw": {"type": int, "help": "only this weekday, Monday 1 to Sunday 7"},
+    "date_from": {"help": "first day of forecast to list"},
+    "date_to": {"help": "last day of forecast to list"},
     "dates": {"nargs": "+", "help": "only these shipment dates"},
     "history_weeks": {"type": int, "help": "weeks of history behind each forecast"},
     "quantile": {"type": float, "help": "share of days that the ceiling should cover"},
@@ -132,11 +139,11 @@ def _run(spark: SparkSession, job: str, source: str, target: str, **options: obj
     """Run a job and say where its result is; a returned DataFrame is stored under ``results``."""
     database = Database(spark, source, target)
     result = JOBS[job](database, **options)
-    if isinstance(result, JobReport):
+    if isinstance(result, Outcome):
         return dataclasses.asdict(result)
     if isinstance(result, DataFrame):
         name = f"results/{options.get('query', job)}"
-        return {"table": database.path_of(name), "rows_written": database.save(name, result).count()}
+        return {"table": database.path_of(name), "rows_written": database.save(name, result).read().count()}
     return {"table": result.path if isinstance(result, Table) else result}
 
 

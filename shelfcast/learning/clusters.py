@@ -58,7 +58,7 @@ def cluster_branches(database: Database, *, cluster_count: int = 5, seed: int =
         F.count("*").alias("branch_count"),
         *(F.avg(name).alias(name) for name in WEEKDAY_NAMES),
     )
-    centres = database.save("models/weekday_clusters", centres)
+    centres = database.save("models/weekday_clusters", centres).read()
     distance = F.sqrt(F.expr(" + ".join(f"pow({name} - centre.{name}, 2)" for name in WEEKDAY_NAMES)))
     # One row per cluster.
     by_cluster = F.broadcast(centres.select("cluster", "cluster_id", F.struct(*WEEKDAY_NAMES).alias("centre")))

@@ -197,7 +197,7 @@ def learn_demand_ceiling(
     examples = materialize(demand_examples(sale, week.first_day, training_weeks))
     predicted = predict_demand(save_model(database, "demand_ceiling", fit_demand_model(examples)), examples)
     headroom = database.save("models/demand_ceiling_headroom", fit_headroom(predicted, quantile))
-    ceiling = predict_ceiling(headroom, predicted.where("weeks_back = 0"))
+    ceiling = predict_ceiling(headroom.read(), predicted.where("weeks_back = 0"))
 
     def loss(estimate: str) -> Column:
         miss = F.col("actual") - F.col(estimate)

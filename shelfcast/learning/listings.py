@@ -6,7 +6,7 @@ the store. A store or product that the model has never seen simply has the facto
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, Period, parse_day, whole_number
@@ -66,7 +66,7 @@ def learn_new_listing_demand(database: Database, *, first_day: Day, history_days
     """
     first_day = parse_day(first_day, "first_day")
 
-    def rate_where(condition):
+    def rate_where(condition: Column) -> Column:
         mean = F.avg(F.when(condition, F.col("sold")))
         return F.when(mean < 0, 0.0).otherwise(mean)
 
@@ -82,7 +82,8 @@ def learn_new_listing_demand(database: Database, *, first_day: Day, history_days
         .join(database["product"].select("product_id"), "product_id")
     )
     known = series.where("rate IS NOT NULL")
-    predicted = predict_listings(database.save("models/new_listing", fit_listing_model(known)), series.where("is_new"))
+    model = database.save("models/new_listing", fit_listing_model(known))
+    predicted = predict_listings(model.read(), series.where("is_new"))
 
     product_means = known.groupBy("product_id").agg(F.avg(F.log1p("rate")).alias("product_mean"))
     quality = (

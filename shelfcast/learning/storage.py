@@ -26,6 +26,6 @@ def save_model(database: Database, name: str, model: M) -> M:
 
 def report_quality(database: Database, name: str, measures: DataFrame) -> dict:
     """Store and log one row of quality measures."""
-    figures = database.save(f"quality/{name}", measures).first().asDict()
+    figures = database.save(f"quality/{name}", measures).read().first().asDict()
     log.info("quality of %s: %s", name, figures)
     return figures

@@ -18,6 +18,7 @@ from shelfcast.operators.series import SERIES, daily_figures
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.table import Table
 
 _SHELF = ["branch_id", "day", "family"]
 # Units that pull a day's index toward 1 where few were sold.
@@ -171,7 +172,7 @@ def clean_history(days: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def learn_substitution(database: Database, families: DataFrame | None = None) -> DataFrame:
+def learn_substitution(database: Database, families: DataFrame | None = None) -> Table:
     """Store the rates in ``models/substitution`` and the cleaned history in ``clean_sales``.
 
     ``families`` maps each ``product_id`` to one ``family``; by default it is read from the names.
@@ -179,7 +180,7 @@ def learn_substitution(database: Database, families: DataFrame | None = None) ->
     families = families_from_names(database["product"]) if families is None else families
     days = expected_sales(database["sale"], database["remain"], families)
     rates = database.save("models/substitution", fit_substitution_rates(days))
-    cleaned = database.save("clean_sales", clean_history(days, rates), "sale_date")
+    cleaned = database.save("clean_sales", clean_history(days, rates.read()), "sale_date")
     totals = (total(name).alias(name) for name in ("sale_count", "lost_units", "moved_units", "gained_units"))
-    report_quality(database, "substitution", cleaned.agg(*totals))
+    report_quality(database, "substitution", cleaned.read().agg(*totals))
     return cleaned

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import total
-from shelfcast.functions.dates import read_day, weekday
+from shelfcast.functions.dates import read_day
 from shelfcast.operators.forecast import forecast_units, planning_week, weekday_tallies
 from shelfcast.operators.series import SERIES, daily_figures, stack
 from shelfcast.operators.skew import look_up, never_broadcast

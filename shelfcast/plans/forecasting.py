@@ -14,7 +14,7 @@ from shelfcast.operators.plan_review import plan_revision_diff
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up
 from shelfcast.plans.intake import not_yet_booked
-from shelfcast.plans.report import JobReport
+from shelfcast.plans.outcome import Outcome
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, INT, schema_of
 from shelfcast.sources.scratch import materialize
@@ -40,7 +40,7 @@ def forecast_week(
     product_id: int | None = None,
     branch_id: int | None = None,
     into: Table | None = None,
-) -> JobReport:
+) -> Outcome:
     """Forecast the seven days from ``first_plan_day`` and store them in place of the scope's old plan.
 
     History runs from ``first_analyze_day`` (None: the beginning) up to the plan. Other dates,
@@ -50,7 +50,7 @@ def forecast_week(
     rows = sales_plan(database["sale"], week.first_day, first_analyze_day, scope)
     table = into or database.table("stored_sales_plan")
     table.replace(week.dates(), rows, scope)
-    return JobReport(table.path, week.first_day, week.last_day, scope.narrow(table.read(week.dates())).count())
+    return Outcome(table.path, week.first_day, week.last_day, scope.narrow(table.read(week.dates())).count())
 
 
 def refresh_for_late_lines(

@@ -39,7 +39,7 @@ def feed_quarantine(database: Database, name: str, feed: str) -> Ledger:
     return Ledger(database.spark, database.path_of(f"quarantine/{name}"), schema, schema.names[0], "received_at")
 
 
-def store_daily_sales(database: Database) -> DataFrame:
+def store_daily_sales(database: Database) -> Table:
     """Roll all till lines up into the table ``daily_sales``, setting unusable lines aside."""
     lines = database["till_line"]
     database.save("quarantine/daily_sales", unusable_lines(lines).distinct())

@@ -18,7 +18,7 @@ from shelfcast.sources.scratch import materialize
 
 def _load_table(database: Database, dimensions: dict[str, DataFrame], name: str) -> DataFrame:
     screened = materialize(screen(name, database.given(name), dimensions))
-    rejected = database.save(f"quarantine/{name}", rejected_rows(screened))
+    rejected = database.save(f"quarantine/{name}", rejected_rows(screened)).read()
     table = database.table(name)
     table.overwrite(screened.where("verdict = 'loaded'"))
     verdicts = table.read().select(F.lit("loaded").alias("verdict")).union(rejected.select("verdict"))

@@ -12,10 +12,11 @@ from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.loads import as_load_plan, net_requirement
 from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, with_box_size
-from shelfcast.plans.report import JobReport
+from shelfcast.plans.outcome import ShipmentOutcome
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, schema_of
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.table import distinct_dates
 
 log = logging.getLogger(__name__)
 
@@ -54,16 +55,22 @@ def plan_shipment(
     day_count: int,
     product_id: int | None = None,
     branch_id: int | None = None,
-) -> JobReport:
+) -> ShipmentOutcome:
     """Plan the delivery that goes on sale on ``first_day`` and must last ``day_count`` days.
 
-    It takes the place of the scope's rows of that date in ``stored_load_plan``.
+    It takes the place of the scope's rows of that date in ``stored_load_plan``. Days that the
+    sales plan does not reach add no demand, so the outcome and the log tell how many there are.
     """
     horizon, scope = Period(first_day, day_count), Scope(branch_id, product_id)
-    table = database.table("stored_load_plan")
-    boxes, counts = _box_needs(database, database["stored_sales_plan"], horizon, scope)
+    plan, table = database["stored_sales_plan"], database.table("stored_load_plan")
+    planned_days = distinct_dates(scope.narrow(plan).where(horizon.holds("sale_plan_date")), "sale_plan_date")
+    if days_without_plan := day_count - len(planned_days):
+        log.warning("%d of the %d days to cover have no sales plan", days_without_plan, day_count)
+    boxes, counts = _box_needs(database, plan, horizon, scope)
     table.replace([horizon.first_day], as_load_plan(boxes, horizon), scope)
-    return JobReport(table.path, horizon.first_day, horizon.last_day, **counts)
+    return ShipmentOutcome(
+        table.path, horizon.first_day, horizon.last_day, days_without_plan=days_without_plan, **counts
+    )
 
 
 def run_cycle(

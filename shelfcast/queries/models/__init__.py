@@ -50,4 +50,4 @@ def learned_new_listing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history with demand that moved to other products put back where it belongs."""
-    return substitution.learn_substitution(Database.trial(spark, data_dir))
+    return substitution.learn_substitution(Database.trial(spark, data_dir)).read()

@@ -2,34 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import reports
-from shelfcast.plans import exports
+from shelfcast.plans import exports, reporting
 from shelfcast.queries.standard import HORIZON, REPORT_PRODUCT
 from shelfcast.sources.database import Database
 
 
 def sales_vs_plan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One product's actual and forecast sales, stacked by store and weekday."""
-    database = Database(spark, data_dir)
-    return reports.sales_vs_plan_report(
-        database["sale"], database["stored_sales_plan"], database["product"], database["branch"], REPORT_PRODUCT
-    )
+    return reporting.sales_report(Database(spark, data_dir), product_id=REPORT_PRODUCT)
 
 
 def stock_plan_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One product's stock, forecast and planned shipments, stacked by store."""
-    database = Database(spark, data_dir)
-    tables = ("remain", "stored_sales_plan", "stored_load_plan", "product", "branch", "box_type")
-    return reports.stock_plan_load_report(
-        *(database[name] for name in tables), REPORT_PRODUCT, HORIZON.first_day, HORIZON.last_day
+    return reporting.stock_report(
+        Database(spark, data_dir), product_id=REPORT_PRODUCT, date_from=HORIZON.first_day, date_to=HORIZON.last_day
     )
 
 
 def planning_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored sheet of sales, plan, stock and shipment for every store, product and day."""
-    database = Database.trial(spark, data_dir)
-    tables = ("sale", "remain", "stored_sales_plan", "stored_load_plan", "product", "branch", "box_type")
-    return database.save("planning_sheet", reports.planning_sheet(*(database[name] for name in tables)), "sheet_date")
+    return reporting.publish_planning_sheet(Database.trial(spark, data_dir)).read()
 
 
 def delivery_notes_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and receipts per product, by day and by week, estimated from stored daily sketches."""
     database = Database.trial(spark, data_dir)
-    return baskets.product_reach(database.save("reach_sketches", baskets.reach_sketches(database["till_line"]), "day"))
+    sketches = database.save("reach_sketches", baskets.reach_sketches(database["till_line"]), "day")
+    return baskets.product_reach(sketches.read())
 
 
 def companion_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def rolling_load_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = loads.rolling_load_schedule(
         database["stored_sales_plan"], _opening_stock(database), database["product"], database["box_type"], WEEK
     )
-    return database.save("load_schedule", schedule, "load_plan_date")
+    return database.save("load_schedule", schedule, "load_plan_date").read()
 
 
 def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def stock_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored stock history without gaps: the opening stock of every store and product on every day."""
     database = Database.trial(spark, data_dir)
-    return database.save("opening_stock", stock.daily_opening_stock(database["remain"], database["sale"]), "stock_date")
+    history = stock.daily_opening_stock(database["remain"], database["sale"])
+    return database.save("opening_stock", history, "stock_date").read()
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

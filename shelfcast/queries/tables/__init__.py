@@ -33,7 +33,7 @@ def product_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till lines rolled up to units per store, product and day."""
-    return intake.store_daily_sales(Database.trial(spark, data_dir))
+    return intake.store_daily_sales(Database.trial(spark, data_dir)).read()
 
 
 def sale_booking_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Ids and small counts take far more room in memory than on disk. Broadcasts should go by the former.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Streams run the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each column expression slows plan building noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -96,8 +96,8 @@ class Database:
         """Any other table in ``target``."""
         return Table(self.spark, self.path_of(name), schema, split_by)
 
-    def save(self, name: str, rows: DataFrame, *split_by: str) -> DataFrame:
-        """Make ``rows`` the whole of the output table ``name`` and return it as stored."""
+    def save(self, name: str, rows: DataFrame, *split_by: str) -> Table:
+        """Make ``rows`` the whole of the output table ``name``."""
         table = self.output(name, rows.schema, *split_by)
         table.overwrite(rows)
-        return table.read()
+        return table

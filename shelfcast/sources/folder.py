@@ -47,6 +47,9 @@ class Folder:
             raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
     def remove(self, name: str) -> None:
+        """Delete something inside the folder. Callers pass only what they made in this run."""
+        if not name:
+            raise ValueError("the folder itself is never removed")
         self._files.delete(self._at(name), True)
 
     def write_text(self, name: str, text: str) -> None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.folder import Folder
 
 _RUN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
+_current_folder = ContextVar("scratch folder", default=_RUN_FOLDER)
 
 
 @cache
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_current_folder.get()}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch tables made inside the block are removed at its end, so that a stream piles none up."""
+    folder = f"{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    token = _current_folder.set(folder)
+    try:
+        yield
+    finally:
+        _current_folder.reset(token)
+        Folder(spark, shared_folder(spark)).remove(folder)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder this process made. DataFrames that read from it stop working."""
     Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)

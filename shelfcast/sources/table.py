@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast.arguments import WHOLE_CHAIN, Day, Scope
 from shelfcast.sources.folder import Folder
@@ -115,13 +115,16 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types; columns it lacks are null."""
-        present, columns = {field.name: field.dataType for field in rows.schema}, []
-        for field in self.schema:
-            name = "`{}`".format(field.name.replace("`", "``"))
-            if present.get(field.name) != field.dataType:
-                name = f"CAST({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
-            columns.append(name)
-        return rows.selectExpr(*columns)
+        types = {field.name: field.dataType for field in rows.schema}
+
+        def expression(field: StructField) -> str:
+            quoted = "`" + field.name.replace("`", "``") + "`"
+            if types.get(field.name) == field.dataType:
+                return quoted
+            value = quoted if field.name in types else "NULL"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted}"
+
+        return rows.selectExpr(*map(expression, self.schema))
 
     def _is_seeded(self) -> bool:
         return self._seed is not None and not self.files.is_published()

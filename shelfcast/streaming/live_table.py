@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.operators.series import stack
 from shelfcast.sources.database import Database
-from shelfcast.sources.schemas import BIGINT, DECLARED, extended
+from shelfcast.sources.schemas import BIGINT, extended
+from shelfcast.sources.scratch import short_lived_scratch
 from shelfcast.sources.table import Table
 
 
@@ -25,7 +26,8 @@ class LiveTable(ABC):
     """
 
     name: ClassVar[str]
-    feeds: ClassVar[tuple[str, ...]]
+    # The columns to read of each feed. Spark cannot prune them across a micro-batch boundary.
+    feeds: ClassVar[Mapping[str, Sequence[str]]]
     schema: ClassVar[StructType]
     split_by: ClassVar[tuple[str, ...]] = ()
     # Stored columns that serve only the job itself.
@@ -42,7 +44,8 @@ class LiveTable(ABC):
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files ``every`` so often, such as "15 minutes"; None stops once caught up."""
         streams = (
-            self.database.feed(feed, files_per_batch).withColumn("feed", F.lit(feed)) for feed in self.feeds
+            self.database.feed(feed, files_per_batch).select(*columns, F.lit(feed).alias("feed"))
+            for feed, columns in self.feeds.items()
         )
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
@@ -69,8 +72,9 @@ class LiveTable(ABC):
         return self.database.output(self.state(part), extended(schema, batch=BIGINT), date_column, "batch")
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = {feed: rows.where(F.col("feed") == feed).selectExpr(*DECLARED[feed].names) for feed in self.feeds}
-        self.update(batch_id, **arrived)
+        arrived = {feed: rows.where(F.col("feed") == feed).select(*columns) for feed, columns in self.feeds.items()}
+        with short_lived_scratch(self.database.spark):
+            self.update(batch_id, **arrived)
 
 
 def adding(*measures: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -32,7 +32,7 @@ class RollingForecast(LiveTable):
     """
 
     name = "rolling_forecast"
-    feeds = ("sale",)
+    feeds = {"sale": DECLARED["sale"].names}
     schema = DECLARED["stored_sales_plan"]
     split_by = ("sale_plan_date",)
 
@@ -69,7 +69,7 @@ class LiveLoadPlan(LiveTable):
     """
 
     name = "live_load_plan"
-    feeds = ("stock_message",)
+    feeds = {"stock_message": DECLARED["stock_message"].names}
     schema = schema_of(
         load_plan_date=DATE,
         branch_id=BIGINT,

@@ -13,7 +13,7 @@ from shelfcast.operators.series import SERIES, daily_figures
 from shelfcast.operators.skew import look_up, never_broadcast, running_totals
 from shelfcast.plans.intake import feed_quarantine, line_ledger
 from shelfcast.sources.database import Database
-from shelfcast.sources.schemas import BIGINT, DATE, INT, MOMENT, schema_of
+from shelfcast.sources.schemas import BIGINT, DATE, DECLARED, INT, MOMENT, schema_of
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import distinct_dates, is_on
 from shelfcast.streaming.live_table import LiveTable, adding
@@ -23,7 +23,7 @@ class LiveDailySales(LiveTable):
     """Units per series and day. ``late_count`` is the part that arrived after the nightly cut-off."""
 
     name = "live_daily_sales"
-    feeds = ("till_line",)
+    feeds = {"till_line": DECLARED["till_line"].names}
     schema = schema_of(
         sale_date=DATE, dw=INT, branch_id=BIGINT, product_id=BIGINT, sale_count=BIGINT, late_count=BIGINT
     )
@@ -49,7 +49,7 @@ class DemandWindows(LiveTable):
     """Each product's chain-wide lines and units over the last hour, as of every quarter hour."""
 
     name = "demand_windows"
-    feeds = ("till_line",)
+    feeds = {"till_line": ["line_id", "sold_at", "product_id", "quantity"]}
     schema = schema_of(
         product_id=BIGINT, window_start=MOMENT, window_end=MOMENT, line_count=BIGINT, units=BIGINT, day=DATE
     )
@@ -101,7 +101,7 @@ class PlanOverruns(LiveTable):
     """
 
     name = "plan_overruns"
-    feeds = ("till_line",)
+    feeds = {"till_line": ["line_id", "sold_at", *SERIES, "quantity"]}
     schema = schema_of(
         sale_date=DATE, branch_id=BIGINT, product_id=BIGINT, planned_units=BIGINT, sold_units=BIGINT, crossed_at=MOMENT
     )

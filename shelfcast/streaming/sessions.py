@@ -60,7 +60,7 @@ class TradingSessions(LiveTable):
     """
 
     name = "trading_sessions"
-    feeds = ("till_line",)
+    feeds = {"till_line": ["line_id", "sold_at", "branch_id"]}
     schema = schema_of(
         branch_id=BIGINT,
         first_sold_at=MOMENT,

@@ -23,7 +23,10 @@ class LiveStock(LiveTable):
     """Each series' last reported count, less what the tills have sold on the days since."""
 
     name = "live_stock"
-    feeds = ("stock_message", "till_line")
+    feeds = {
+        "stock_message": ["message_id", *SERIES, "remain_day", "remain_count", "received_at"],
+        "till_line": ["line_id", "sold_at", *SERIES, "quantity"],
+    }
     schema = schema_of(
         branch_id=BIGINT,
         product_id=BIGINT,
@@ -103,7 +106,10 @@ class BackOnShelf(LiveTable):
     """
 
     name = "back_on_shelf"
-    feeds = ("stock_message", "till_line")
+    feeds = {
+        "stock_message": ["message_id", *SERIES, "remain_count", "received_at"],
+        "till_line": ["sold_at", *SERIES, "quantity"],
+    }
     schema = schema_of(
         message_id=BIGINT,
         branch_id=BIGINT,

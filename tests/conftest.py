@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,7 +12,7 @@ from shelfcast.session import start_session
 from shelfcast.sources.folder import Folder
 from tests.awkward_chain import awkward_tables
 from tests.small_chain import SMALL_CHAIN
-from tests.support import add_files
+from tests.support import MANY_PARTITIONS, add_files
 
 
 @pytest.fixture(scope="session")
@@ -68,20 +69,19 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def many_partitions(settings) -> None:
-    """Makes small inputs take the paths of large ones: no broadcasts and no merged partitions."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(MANY_PARTITIONS)
 
 
 @pytest.fixture
 def stopped_at(monkeypatch: pytest.MonkeyPatch):
-    """A context whose job must die just before its ``occurrence``-th file move to a path with ``fragment``."""
+    """A context whose job must die just before its ``occurrence``-th file move to a path like ``pattern``."""
 
     @contextmanager
-    def stop(fragment: str, occurrence: int = 1) -> Iterator[None]:
+    def stop(pattern: str, occurrence: int = 1) -> Iterator[None]:
         move, seen = Folder.move, []
 
         def failing_move(folder: Folder, name: str, new_name: str) -> None:
-            if fragment in folder.path_of(new_name):
+            if re.search(pattern, folder.path_of(new_name)):
                 seen.append(new_name)
                 if len(seen) >= occurrence:
                     raise OSError("stopped by the test")

@@ -18,6 +18,16 @@ from pyspark.sql.types import StructType
 from shelfcast.queries import expected_sql
 from shelfcast.sources.schemas import DECLARED
 
+# Makes small inputs take the paths of large ones: no broadcasts and no merged partitions.
+MANY_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -1,22 +1,38 @@
 """Every query that has a SQL statement of its result, held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.queries import all_queries, expected_sql
-from tests.support import assert_matches_sql, data_dir
+from tests.support import MANY_PARTITIONS, assert_matches_sql, data_dir, plan_of
 
 QUERIES = {name: query for name, query in all_queries().items() if expected_sql(name) is not None}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_typical_tables(spark, name):
-    folder = data_dir("sf0.001")
+def compare(spark, folder: str, name: str) -> None:
     result = QUERIES[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
-    assert_matches_sql(result, name, folder)
+    assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert assert_matches_sql(result, name, folder) > 0
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons side by side, since on small tables each keeps just one core busy."""
+    as_if_large = spark.newSession()
+    for key, value in MANY_PARTITIONS.items():
+        as_if_large.conf.set(key, value)
+    inputs = {"typical": (spark, data_dir("sf0.001")), "awkward": (as_if_large, awkward_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(compare, *inputs[case["tables"]], case["name"])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables(spark, awkward_dir, many_partitions, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
+def test_the_result_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

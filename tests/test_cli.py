@@ -17,11 +17,15 @@ def run(small_chain, capsys):
     return command
 
 
-def test_forecast_then_ship_then_ask_in_sql(spark, run):
+def test_forecast_then_ship_then_report(spark, run):
     code, report = run("forecast", "--first-plan-day", "20200206", "--first-analyze-day", "2020-01-02")
     assert (code, report["status"], report["rows_written"]) == (0, "ok", 42)
     code, report = run("ship", "--first-day", "2020-02-06", "--day-count", "3", "--product-id", "2")
     assert (code, report["rows_written"]) == (0, 3)
+    assert run("sales-report", "--product-id", "2")[1]["rows_written"] == 25
+    dates = "--date-from", "20200206", "--date-to", "20200208"
+    assert run("stock-report", "--product-id", "2", *dates)[1]["rows_written"] == 15
+    assert run("weekday-report", "--branch-id", "3", "--product-id", "6")[1]["rows_written"] == 6
     statement = """
         SELECT dw, load_plan_box_count, how_many_boxes(max_dw_count, 27) AS peak_boxes
         FROM stored_load_plan

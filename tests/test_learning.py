@@ -182,7 +182,7 @@ def test_planted_substitution_is_found_and_cleaned_out(spark, database_with):
     names = ["Aa oat drink 1", "Bb oat drink 2", "Cc oat drink 3", "Aa pea soup 1", "Bb pea soup 2"]
     database = database_with(sale=sale, remain=remain, product=[(at, name, 1) for at, name in enumerate(names)])
 
-    cleaned = learn_substitution(database).toArrow().to_pandas()
+    cleaned = learn_substitution(database).read().toArrow().to_pandas()
     rates = spark.read.parquet(database.path_of("models/substitution")).select("product_id", "substitution_rate")
     assert dict(rows_of(rates)) == pytest.approx({0: 0.6, 3: 0}, abs=0.06)
     truth = [true_demand[key] for key in cleaned.iloc[:, :3].itertuples(index=False, name=None)]

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import Database, Scope
@@ -11,7 +11,7 @@ from shelfcast.operators.screening import rejected_rows
 from shelfcast.operators.skew import look_up, running_totals
 from shelfcast.operators.stock import latest_stock, stock_estimate
 from shelfcast.queries.reports import stock_plan_load_report
-from tests.support import data_dir, frame, rows_of
+from tests.support import data_dir, frame, plan_of, rows_of
 
 EAGER_SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,10 +21,6 @@ EAGER_SKEW_SPLITTING = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_forecast_is_one_shuffle_over_a_filtered_scan(spark, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     sale = Database(spark, data_dir("sf0.001"))["sale"]

@@ -1,9 +1,11 @@
 """The live tables must not depend on arrival order, batch boundaries or restarts."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shelfcast import Database
 from shelfcast.streaming.planning import LiveLoadPlan, RollingForecast
 from shelfcast.streaming.sales import DemandWindows, LiveDailySales, PlanOverruns
 from shelfcast.streaming.sessions import TradingSessions
@@ -21,27 +23,45 @@ JOBS = {
     "stream_trading_sessions": TradingSessions,
     "stream_back_on_shelf": BackOnShelf,
 }
+TIME_OF = {
+    "sale": lambda row: row[0],
+    "till_line": lambda row: row[5] or row[6],
+    "stock_message": lambda row: row[6],
+}
 
 
 def line(line_id: int, sold_at: str, quantity: int | None = 1, received_at: str = "2020-02-20 12:00") -> tuple:
     return (line_id, line_id, 1, 2, quantity, sold_at, received_at)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_deliveries_and_stops_give_the_same_table(database_with, stopped_at, name):
-    job, tables, rng = JOBS[name], awkward_tables(seed=1), random.Random(name)
-    deliveries = [{feed: [] for feed in job.feeds} for _ in range(4)]
-    for feed in job.feeds:
-        for row in tables.pop(feed):
-            rng.choice(deliveries)[feed].append(row)
-
-    job(database_with(**tables, **deliveries[0])).catch_up()
-    with stopped_at(f"target/{job.name}/_pending"):
-        job(database_with(**deliveries[1])).catch_up()
-    with stopped_at(f"target/{job.name}/_log"):
-        job(database_with(**deliveries[2])).catch_up()
+def catch_up_all(database: Database, files_per_batch: int | None = None) -> None:
+    """Run all jobs side by side. Either all must finish or all must fail, with the first error raised."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        runs = [pool.submit(job(database).catch_up, files_per_batch) for job in JOBS.values()]
+    failed = [name for name, run in zip(JOBS, runs, strict=True) if run.exception()]
+    assert len(failed) in (0, len(JOBS)), failed
+    runs[0].result()
+
+
+@pytest.mark.parametrize("order", ["shuffled", "mostly in time"])
+def test_any_deliveries_and_stops_give_the_same_tables(database_with, stopped_at, order):
+    tables, rng = awkward_tables(seed=1), random.Random(0)
+    deliveries = [{feed: [] for feed in TIME_OF} for _ in range(4)]
+    for feed, time_of in TIME_OF.items():
+        rows = sorted(tables.pop(feed), key=time_of)
+        for position, row in enumerate(rows):
+            strays = order == "shuffled" or rng.random() < 0.01
+            deliveries[rng.randrange(4) if strays else 4 * position // len(rows)][feed].append(row)
+
+    catch_up_all(database_with(**tables, **deliveries[0]))
+    with stopped_at(r"target/\w+/_pending"):
+        catch_up_all(database_with(**deliveries[1]))
+    with stopped_at(r"target/\w+/_log"):
+        catch_up_all(database_with(**deliveries[2]))
     database = database_with(**deliveries[3])
-    assert_matches_sql(job(database).catch_up(files_per_batch=1), name, database.source.path)
+    catch_up_all(database, files_per_batch=1)
+    for name, job in JOBS.items():
+        assert_matches_sql(job(database).read(), name, database.source.path)
 
 
 def test_a_running_stream_picks_up_files_and_rewrites_only_their_dates(spark, database_with):
@@ -61,6 +81,13 @@ def test_a_running_stream_picks_up_files_and_rewrites_only_their_dates(spark, da
     assert rows_of(job.quarantine.table.read().select("line_id", "reason")) == [(3, "missing_quantity")]
 
 
+def test_a_stream_leaves_no_scratch_tables_behind(spark, database_with):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    BackOnShelf(database_with(till_line=[line(1, "2020-02-13 10:00")], stock_message=[])).catch_up()
+    assert data_files(shared) == before
+
+
 def test_the_forecast_moves_on_and_forgets_series_that_aged_out(database_with):
     RollingForecast(database_with(sale=[("2020-01-01", 3, 1, 1, 9), ("2020-01-02", 4, 1, 2, 8)])).catch_up()
     forecast = RollingForecast(database_with(sale=[("2020-02-05", 3, 1, 2, 4)])).catch_up()
