@@ -17,7 +17,7 @@ from shelfcast.functions.arithmetic import at_least_zero, div, or_zero
 from shelfcast.functions.dates import each_weekday, weekday
 from shelfcast.learning.storage import report_quality, save_model
 from shelfcast.operators.forecast import planning_week
-from shelfcast.operators.series import SERIES, day_totals
+from shelfcast.operators.series import SERIES, daily_figures
 from shelfcast.operators.skew import never_broadcast
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize
@@ -161,7 +161,8 @@ def predict_ceiling(headroom: DataFrame, predicted: DataFrame) -> DataFrame:
 
 def _with_outcome(predicted: DataFrame, sale: DataFrame, week: Period) -> DataFrame:
     """The plan week's predictions for which the ``actual`` total is known by now."""
-    outcomes = day_totals(sale.where(week.holds("sale_date"))).toDF(*SERIES, "sale_plan_date", "actual")
+    known = sale.where(week.holds("sale_date")).where("sale_count IS NOT NULL")
+    outcomes = daily_figures(sale=known).toDF(*SERIES, "sale_plan_date", "actual")
     return predicted.drop("actual").join(never_broadcast(outcomes), [*SERIES, "sale_plan_date"])
 
 

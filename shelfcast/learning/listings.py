@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import Day, Period, parse_day, whole_number
 from shelfcast.functions.arithmetic import at_least_zero, or_zero
 from shelfcast.learning.storage import report_quality
-from shelfcast.operators.series import SERIES, day_totals, stack
+from shelfcast.operators.series import SERIES, stack, timelines
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize
@@ -71,7 +71,7 @@ def learn_new_listing_demand(database: Database, *, first_day: Day, history_days
         return F.when(mean < 0, 0.0).otherwise(mean)
 
     series = materialize(
-        day_totals(database["sale"])
+        timelines(sale=database["sale"])
         .groupBy(*SERIES)
         .agg(
             (F.min("day") >= first_day).alias("is_new"),

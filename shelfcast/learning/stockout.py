@@ -46,10 +46,13 @@ def stockout_cases(
     Features use counts and sales up to the evening before, and what is planned for the day itself.
     ``label`` is 1 if that day ended sold out, 0 if not, and null if nobody counted.
     """
-    span = Period(period.first_day - timedelta(_TRACK_RECORD_DAYS), period.day_count + _TRACK_RECORD_DAYS)
+
+    def with_lead_in(day_count: int) -> Period:
+        return Period(period.first_day - timedelta(day_count), period.day_count + day_count)
+
     days = daily_figures(
-        remain=remain.where(span.holds("remain_date")),
-        sale=sale.where(span.holds("sale_date")),
+        remain=remain.where(with_lead_in(_TRACK_RECORD_DAYS).holds("remain_date")),
+        sale=sale.where(with_lead_in(_RECENT_DAYS).holds("sale_date")),
         sales_plan=sales_plan.where(period.holds("sale_plan_date")),
         load_plan=shipments(load_plan).where(period.holds("load_plan_date")),
     )

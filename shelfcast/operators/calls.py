@@ -83,14 +83,18 @@ def called_forecasts(calls: DataFrame, sale: DataFrame) -> DataFrame:
 
     ``days_won`` has a bit for each day of a call's week that no later call took over.
     """
-    runs = calls.groupBy(*SERIES, "call_id", "first_date", "first_analyze_date").agg(
-        F.expr("bit_or(shiftleft(1, datediff(day, first_date))) AS days_won")
+    runs = (
+        calls.repartition(*SERIES)
+        .groupBy(*SERIES, "call_id", "first_date", "first_analyze_date")
+        .agg(F.expr("bit_or(shiftleft(1, datediff(day, first_date))) AS days_won"))
     )
+    distinct_sales = sale.groupBy(*SERIES, "sale_date", "dw", "sale_count").count()
     in_history = "sale_date < first_date AND (first_analyze_date IS NULL OR sale_date >= first_analyze_date)"
     tallies = (
-        look_up(sale, never_broadcast(runs), SERIES, where=in_history)
+        distinct_sales.join(never_broadcast(runs), SERIES)
+        .where(in_history)
         .groupBy(*SERIES, "call_id", "first_date", "days_won")
-        .agg(*weekday_tallies())
+        .agg(*weekday_tallies(copies="count"))
     )
     return (
         planning_week(tallies, "first_date")

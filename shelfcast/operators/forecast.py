@@ -22,11 +22,15 @@ from shelfcast.operators.skew import look_up
 PLAN_COLUMNS = ["sale_plan_date", "dw", *SERIES, "sale_plan_count"]
 
 
-def weekday_tallies() -> list[Column]:
-    """Aggregates over sale rows: per weekday, the ``units`` sold and the ``basis`` of non-zero rows."""
+def weekday_tallies(copies: str | None = None) -> list[Column]:
+    """Aggregates over sale rows: per weekday, the ``units`` sold and the ``basis`` of non-zero rows.
+
+    ``copies`` names a column that tells how many equal rows each one stands for.
+    """
+    units, rows = (f"sale_count * {copies}", copies) if copies else ("sale_count", "1")
     return [
-        each_weekday("sum(if(dw = {dw}, sale_count, 0))").alias("units"),
-        each_weekday("count_if(dw = {dw} AND sale_count <> 0)").alias("basis"),
+        each_weekday(f"sum(if(dw = {{dw}}, {units}, 0))").alias("units"),
+        each_weekday(f"sum(if(dw = {{dw}} AND sale_count <> 0, {rows}, 0))").alias("basis"),
     ]
 
 

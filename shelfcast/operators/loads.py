@@ -13,7 +13,7 @@ from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.functions.dates import each_weekday
 from shelfcast.operators.forecast import forecast_units, history, weekday_tallies
 from shelfcast.operators.packaging import round_to_boxes, shippable
-from shelfcast.operators.series import SERIES, day_by_day, shipments, snapshots
+from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments
 from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.operators.stock import stock_estimate, with_stock
 
@@ -69,7 +69,7 @@ def load_plan(
 
 def planned_day_needs(sales_plan: DataFrame, remain: DataFrame) -> DataFrame:
     """Each plan row's ``need`` over the count of the evening before; null if either is missing."""
-    evening_before = snapshots(remain).selectExpr("date_add(day, 1) AS sale_plan_date", *SERIES, "counted")
+    evening_before = daily_figures(remain=remain).selectExpr("date_add(day, 1) AS sale_plan_date", *SERIES, "counted")
     return look_up(sales_plan, never_broadcast(evening_before), ["sale_plan_date", *SERIES], "left").selectExpr(
         "sale_plan_date", *SERIES, "bigint(sale_plan_count) - counted AS need"
     )

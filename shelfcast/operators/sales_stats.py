@@ -9,7 +9,7 @@ from shelfcast.arguments import WHOLE_CHAIN, Scope, whole_number
 from shelfcast.functions.arithmetic import exact, ratio, total, truncated_mean
 from shelfcast.functions.dates import WEEKDAY_NAMES, WEEKDAYS, plan_week_start, weekday
 from shelfcast.operators.forecast import weekday_mean, weekday_tallies
-from shelfcast.operators.series import SERIES, day_totals
+from shelfcast.operators.series import SERIES, timelines
 from shelfcast.operators.skew import look_up, repeat_rows
 
 
@@ -138,7 +138,7 @@ def special_day_index(sale: DataFrame) -> DataFrame:
     alike = Window.partitionBy(*SERIES, weekday("day"))
     baseline = truncated_mean(F.sum("sold").over(alike) - F.col("sold"), F.count("*").over(alike) - 1)
     return (
-        day_totals(sale)
+        timelines(sale=sale)
         .withColumn("baseline", baseline)
         .where("baseline IS NOT NULL")
         .groupBy("product_id", F.col("day").alias("sale_date"))
@@ -158,7 +158,7 @@ def abc_xyz_classes(sale: DataFrame) -> DataFrame:
     mean and Y by at most the mean. The limits are tested on whole numbers, free of rounding.
     """
     series = (
-        day_totals(sale)
+        timelines(sale=sale)
         .groupBy(*SERIES)
         .agg(
             F.sum("sold").alias("units"),

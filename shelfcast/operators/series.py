@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import each_weekday, weekday
+
 SERIES = ["branch_id", "product_id"]
 
 
+@dataclass(frozen=True)
+class _Figure:
+    name: str
+    combine: str
+    count: str
+    day: str
+
+
+_FIGURES = {
+    "sale": _Figure("sold", "sum", "sale_count", "sale_date"),
+    "remain": _Figure("counted", "min", "remain_count", "remain_date"),
+    "sales_plan": _Figure("planned", "sum", "sale_plan_count", "sale_plan_date"),
+    "load_plan": _Figure("boxes", "sum", "load_plan_box_count", "load_plan_date"),
+}
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that one of them lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
@@ -21,40 +40,53 @@ def day_by_day() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("day")
 
 
-def daily_figures(
-    *,
-    sale: DataFrame | None = None,
-    remain: DataFrame | None = None,
-    sales_plan: DataFrame | None = None,
-    load_plan: DataFrame | None = None,
-) -> DataFrame:
+def _stacked_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        rows.selectExpr(*SERIES, f"{_FIGURES[kind].day} AS day", f"{_FIGURES[kind].count} AS {_FIGURES[kind].name}")
+        for kind, rows in tables.items()
+    )
+
+
+def daily_figures(**tables: DataFrame) -> DataFrame:
     """One row per series and ``day`` found in any of the given tables, in a single shuffle.
 
-    ``sold``, ``planned`` and ``boxes`` add up a day's rows. ``counted`` is the lowest stock count,
-    the cautious reading when a store sent several. A figure is null without a non-null count.
+    The tables ``sale``, ``sales_plan`` and ``load_plan`` give ``sold``, ``planned`` and ``boxes``,
+    which add up a day's rows. ``remain`` gives ``counted``, the lowest count, as the cautious reading
+    when a store sent several. A figure is null without a non-null count.
+    """
+    aggregates = (F.expr(f"{figure.combine}({figure.name})").alias(figure.name) for figure in map(_FIGURES.get, tables))
+    return _stacked_counts(tables).groupBy(*SERIES, "day").agg(*aggregates)
+
+
+def weekly_figures(**tables: DataFrame) -> DataFrame:
+    """:func:`daily_figures` packed into one row per series and ``monday``, each figure an array of seven."""
+    aggregates = (
+        each_weekday(f"{figure.combine}(if(dw = {{dw}}, {figure.name}, NULL))").alias(figure.name)
+        for figure in map(_FIGURES.get, tables)
+    )
+    return (
+        _stacked_counts(tables)
+        .withColumn("dw", weekday("day"))
+        .groupBy(*SERIES, F.expr("day - dw + 1 AS monday"))
+        .agg(*aggregates)
+    )
+
+
+def timelines(**tables: DataFrame) -> DataFrame:
+    """:func:`daily_figures` with each series in one partition, for windows and aggregates per series.
+
+    The days travel packed as weeks, which saves up to half the shuffled bytes. It pays for dense
+    tables such as sales, not for sparse ones. Days on which all figures are null are left out.
     """
-    figures = [
-        (sale, "sale_date", "sale_count", "sold", F.sum),
-        (remain, "remain_date", "remain_count", "counted", F.min),
-        (sales_plan, "sale_plan_date", "sale_plan_count", "planned", F.sum),
-        (load_plan, "load_plan_date", "load_plan_box_count", "boxes", F.sum),
-    ]
-    parts, aggregates = [], []
-    for table, date_column, count_column, name, combine in figures:
-        if table is not None:
-            parts.append(table.selectExpr(*SERIES, f"{date_column} AS day", f"{count_column} AS {name}"))
-            aggregates.append(combine(name).alias(name))
-    return stack(parts).groupBy(*SERIES, "day").agg(*aggregates)
-
-
-def day_totals(sale: DataFrame) -> DataFrame:
-    """Units ``sold`` per series and ``day``, for the days with a known count."""
-    return daily_figures(sale=sale.where("sale_count IS NOT NULL"))
-
-
-def snapshots(remain: DataFrame) -> DataFrame:
-    """Closing stock ``counted`` per series and ``day``, for the days with a known count."""
-    return daily_figures(remain=remain.where("remain_count IS NOT NULL"))
+    names = [_FIGURES[kind].name for kind in tables]
+    return (
+        weekly_figures(**tables)
+        .repartition(*SERIES)
+        .sortWithinPartitions(*SERIES, "monday")
+        .selectExpr("*", "explode(sequence(0, 6)) AS offset")
+        .selectExpr(*SERIES, "monday + offset AS day", *(f"{name}[offset] AS {name}" for name in names))
+        .dropna("all", subset=names)
+    )
 
 
 def shipments(load_plan: DataFrame) -> DataFrame:

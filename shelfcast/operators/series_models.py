@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import Day, Period, parse_day, whole_number
 from shelfcast.functions.arithmetic import exact, ratio
 from shelfcast.operators.forecast import history, planning_week
-from shelfcast.operators.series import SERIES, daily_figures, day_by_day, day_totals
+from shelfcast.operators.series import SERIES, day_by_day, timelines
 
 
 def seasonal_smoothing_forecast(
@@ -33,8 +33,7 @@ def seasonal_smoothing_forecast(
     # The level starts as the first total, so learning from that first day changes nothing.
     start = F.expr("struct(double(days[0].sold) AS level, array_repeat(0D, 7) AS effects)")
     fitted = (
-        day_totals(history(sale, first_plan_day))
-        .repartition(*SERIES)
+        timelines(sale=history(sale, first_plan_day))
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("day", F.weekday("day").alias("slot"), "sold"))).alias("days"))
         .select(*SERIES, F.inline(F.array(F.aggregate("days", start, learn))))
@@ -51,7 +50,7 @@ def slow_mover_forecast(sale: DataFrame, first_plan_day: Day, gain: float = 0.1)
     would plan a sale for every day and overstock these products.
     """
     first_plan_day = parse_day(first_plan_day, "first_plan_day")
-    days = daily_figures(sale=history(sale, first_plan_day))
+    days = timelines(sale=history(sale, first_plan_day).fillna(0, "sale_count"))
     series, in_order = Window.partitionBy(*SERIES), day_by_day()
     selling = (
         days.withColumn("first_row", F.min("day").over(series))
@@ -77,7 +76,7 @@ def series_trend(sale: DataFrame, period: Period) -> DataFrame:
     flat series is told from a nearly flat one.
     """
     sums = (
-        day_totals(sale.where(period.holds("sale_date")))
+        timelines(sale=sale.where(period.holds("sale_date")))
         .select(*SERIES, (F.datediff("day", F.lit(period.last_day)) - 1).cast("bigint").alias("x"), "sold")
         .groupBy(*SERIES)
         .agg(
@@ -111,7 +110,7 @@ def level_shift(sale: DataFrame, min_days: int = 7) -> DataFrame:
     series = Window.partitionBy(*SERIES)
     earlier = day_by_day().rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        day_totals(sale)
+        timelines(sale=sale)
         .withColumns(
             {
                 "k": F.count("*").over(earlier),

@@ -11,25 +11,19 @@ from shelfcast.functions.arithmetic import Operand, or_zero
 from shelfcast.sources.scratch import materialize
 
 
-def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: str | None = None
-) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key; null matches null.
 
-    ``where`` is a further SQL condition on a match. Filtering on the lookup's columns afterwards
-    gives the same rows, but lets Spark broadcast ``rows`` if their files look small.
-
     Adaptive execution splits a hot key only if the join has shuffles of its own. A plain join next
     to an aggregation on the same columns shares that aggregation's shuffle and cannot be split.
     Packing the keys into a struct keeps the two apart.
     """
     key, packed_key = F.struct(*keys), F.col("_key")
     packed = lookup.withColumn("_key", key).drop(*keys)
-    matches = key == packed_key if where is None else (key == packed_key) & F.expr(where)
     if how != "inner":
-        return rows.join(packed, matches, how).drop("_key")
-    # Of a left join, only the right side can be broadcast.
-    return rows.join(packed, matches, "left").where(key.eqNullSafe(packed_key)).drop("_key")
+        return rows.join(packed, key == packed_key, how).drop("_key")
+    # A true inner join would let Spark broadcast ``rows`` whenever their files look small.
+    return rows.join(packed, key == packed_key, "left").where(key.eqNullSafe(packed_key)).drop("_key")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

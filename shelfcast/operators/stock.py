@@ -6,15 +6,13 @@ rolled forward with the sales since. Deliveries are not added, as a planned one
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, parse_day
-from shelfcast.functions.arithmetic import at_least_zero, or_zero
-from shelfcast.operators.series import SERIES, daily_figures, day_by_day, stack
-from shelfcast.operators.skew import look_up
+from shelfcast.functions.arithmetic import at_least_zero, or_zero, total
+from shelfcast.operators.series import SERIES, daily_figures, day_by_day, stack, timelines, weekly_figures
+from shelfcast.operators.skew import never_broadcast
 
 _INT_MAX = 2**31 - 1
 _LOW_HALF = 2**32 - 1
@@ -46,23 +44,23 @@ def latest_stock(remain: DataFrame, first_day: Day | None = None) -> DataFrame:
 
 
 def stock_estimate(remain: DataFrame, sale: DataFrame, first_day: Day) -> DataFrame:
-    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it."""
+    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it.
+
+    Sales meet the counts as one row per series and week, however many rows a series has.
+    """
     first_day = parse_day(first_day, "first_day")
     latest = latest_stock(remain, first_day)
-    stale = latest.where(F.col("remain_date") < first_day - timedelta(1))
-    # No sale before the oldest of those counts matters, so a date-split table is read only from there.
-    since_oldest = F.col("sale_date") > stale.agg(F.min("remain_date")).scalar()
-    sales = sale.where(since_oldest & (F.col("sale_date") < first_day)).where("sale_count <> 0")
-    sold = (
-        look_up(sales, stale, SERIES, where="sale_date > remain_date")
-        .groupBy(*SERIES)
-        .agg(F.sum("sale_count").alias("sold"))
-    )
-    return latest.join(sold, SERIES, "left").select(
-        *SERIES,
-        "remain_date",
-        or_zero("sold").alias("sold_since"),
-        at_least_zero(F.col("remain_count") - or_zero("sold")).alias("stock"),
+    # No sale up to the oldest count matters, so a date-split table is read only from there.
+    oldest_count = latest.agg(F.min("remain_date")).scalar()
+    recent = sale.where((F.col("sale_date") > oldest_count) & (F.col("sale_date") < first_day))
+    weeks = weekly_figures(sale=recent.where("sale_count <> 0"))
+    after_the_count = " + ".join(f"if(monday + {day} > remain_date, coalesce(sold[{day}], 0), 0)" for day in range(7))
+    return (
+        latest.join(never_broadcast(weeks), SERIES, "left")
+        .groupBy(*latest.columns)
+        .agg(total(F.expr(after_the_count)).alias("sold_since"))
+        .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
+        .drop("remain_count")
     )
 
 
@@ -95,7 +93,7 @@ def with_stock_on(rows: DataFrame, date_column: str, remain: DataFrame, sale: Da
 
 def daily_opening_stock(remain: DataFrame, sale: DataFrame) -> DataFrame:
     """The opening stock of each series on every day after its first count, through the next morning."""
-    days = daily_figures(sale=sale.where("sale_count <> 0"), remain=remain)
+    days = timelines(sale=sale.where("sale_count <> 0"), remain=remain)
     return (
         _roll_forward(days)
         .withColumn("next_change", F.lead("day").over(day_by_day()))

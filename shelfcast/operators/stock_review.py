@@ -9,7 +9,7 @@ from shelfcast.arguments import Day, parse_day, whole_number
 from shelfcast.functions.arithmetic import at_least_zero, div, or_zero, total, truncated_mean
 from shelfcast.functions.dates import weekday
 from shelfcast.operators.packaging import shippable
-from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments, snapshots
+from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments, timelines
 from shelfcast.operators.skew import never_broadcast
 from shelfcast.operators.stock import last_report_day, latest_stock
 
@@ -17,7 +17,7 @@ from shelfcast.operators.stock import last_report_day, latest_stock
 def snapshot_gaps(remain: DataFrame, sale: DataFrame) -> DataFrame:
     """Each stretch of days without a stock count since a series' first one, and what sold meanwhile."""
     last_day = last_report_day(remain)
-    days = daily_figures(remain=remain, sale=sale.where("sale_count <> 0").where(F.col("sale_date") <= last_day))
+    days = timelines(remain=remain, sale=sale.where("sale_count <> 0").where(F.col("sale_date") <= last_day))
     in_order = day_by_day()
     reports = days.withColumns(
         {
@@ -77,7 +77,7 @@ def stockout_spells(remain: DataFrame) -> DataFrame:
     """Each unbroken run of days that ended with an empty shelf, and the day stock was next seen."""
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("day"))
     return (
-        snapshots(remain)
+        daily_figures(remain=remain)
         .withColumn("back_date", F.min(F.when(F.col("counted") > 0, F.col("day"))).over(newest_first))
         .where("counted <= 0")
         # Date plus position is constant exactly along consecutive dates.
@@ -98,10 +98,9 @@ def lost_sales(remain: DataFrame, sale: DataFrame) -> DataFrame:
     alike = Window.partitionBy(*SERIES, "dw")
     usual = truncated_mean(F.sum("sold_in_stock").over(alike), F.count("sold_in_stock").over(alike))
     return (
-        daily_figures(remain=remain, sale=sale.where("sale_count <> 0"))
+        timelines(remain=remain, sale=sale.where("sale_count <> 0"))
         .where("counted IS NOT NULL")
         .select(*SERIES, weekday("day").alias("dw"), F.expr("counted <= 0 AS is_out"), or_zero("sold").alias("sold"))
-        .repartition(*SERIES)
         .withColumn("sold_in_stock", F.when(~F.col("is_out"), F.col("sold")))
         .withColumn("loss", F.when(F.col("is_out"), at_least_zero(usual - F.col("sold"))))
         .groupBy(*SERIES)

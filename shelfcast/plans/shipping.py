@@ -31,17 +31,19 @@ CYCLE_SHIPMENT = schema_of(
 )
 
 
-def _box_needs(database: Database, plan: DataFrame, horizon: Period, scope: Scope) -> tuple[DataFrame, dict]:
-    """Work out each planned series' boxes, and count those that got some and those set aside.
+def _box_needs(
+    database: Database, plan: DataFrame, horizon: Period, scope: Scope, quarantine_name: str
+) -> tuple[DataFrame, dict]:
+    """Each shippable series' boxes, with the numbers of series planned and set aside.
 
-    Series whose product has no usable box go to ``quarantine/unshippable`` with the need left open.
+    Series whose product has no usable box go to the table ``quarantine_name`` with their open need.
     """
     needs = net_requirement(plan, database["remain"], database["sale"], horizon, scope)
     needs = materialize(with_box_size(needs, database["product"], database["box_type"]))
     needs = needs.withColumn("load_plan_date", F.lit(horizon.first_day))
     tally = needs.selectExpr(f"count_if({SHIPPABLE}) AS rows_written", f"count_if({UNSHIPPABLE}) AS series_set_aside")
     counts = tally.first().asDict()
-    quarantine = database.output("quarantine/unshippable", needs.schema, "load_plan_date")
+    quarantine = database.output(quarantine_name, needs.schema, "load_plan_date")
     quarantine.replace([horizon.first_day], needs.where(UNSHIPPABLE), scope)
     if counts["series_set_aside"]:
         log.warning("%d series have no usable box; see %s", counts["series_set_aside"], quarantine.path)
@@ -66,7 +68,7 @@ def plan_shipment(
     planned_days = distinct_dates(scope.narrow(plan).where(horizon.holds("sale_plan_date")), "sale_plan_date")
     if days_without_plan := day_count - len(planned_days):
         log.warning("%d of the %d days to cover have no sales plan", days_without_plan, day_count)
-    boxes, counts = _box_needs(database, plan, horizon, scope)
+    boxes, counts = _box_needs(database, plan, horizon, scope, "quarantine/unshippable")
     table.replace([horizon.first_day], as_load_plan(boxes, horizon), scope)
     return ShipmentOutcome(
         table.path, horizon.first_day, horizon.last_day, days_without_plan=days_without_plan, **counts
@@ -98,6 +100,6 @@ def run_cycle(
         plan.overwrite(forecast)
         forecasts += 1
 
-    boxes, _ = _box_needs(database, plan.read(), horizon, Scope())
+    boxes, _ = _box_needs(database, plan.read(), horizon, Scope(), f"{folder}/unshippable")
     shipment.overwrite(boxes.withColumn("unit_count", F.expr("box_count * count_of_units")), f"forecast-{forecasts}")
     return shipment.read()

@@ -60,7 +60,10 @@ class LiveStock(LiveTable):
             lines = lines.union(self.ledger.table.read(later_dates).where(F.col("batch") < batch.number))
         not_yet_counted = f"day > remain_date AND (batch = {batch.number} OR sold_since IS NULL)"
         sold = (
-            look_up(lines, current.select(*SERIES, "remain_date", "sold_since"), SERIES, where=not_yet_counted)
+            lines.groupBy(*SERIES, "day", "batch")
+            .agg(F.sum("quantity").alias("quantity"))
+            .join(never_broadcast(current), SERIES)
+            .where(not_yet_counted)
             .groupBy(*SERIES)
             .agg(F.sum("quantity").alias("newly_sold"))
         )

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import Database, Scope
 from shelfcast.operators.forecast import sales_plan
+from shelfcast.operators.sales_stats import weekday_sales_stats
 from shelfcast.operators.screening import rejected_rows
 from shelfcast.operators.skew import look_up, running_totals
 from shelfcast.operators.stock import latest_stock, stock_estimate
@@ -49,23 +51,37 @@ def test_a_stock_estimate_scans_each_table_once(spark):
     assert len(re.findall(r"FileScan parquet \[remain_date", final_plans)) == 1
 
 
-def test_a_series_with_a_third_of_all_sales_is_split_over_tasks(spark, settings):
-    settings(EAGER_SKEW_SPLITTING)
-    sale = spark.range(90_000, numPartitions=8).selectExpr(
+@pytest.fixture
+def skewed_sale(spark):
+    """90,000 sales, a third of them of one series on one day."""
+    return spark.range(90_000, numPartitions=8).selectExpr(
         "DATE '2020-02-04' AS sale_date",
+        "2 AS dw",
         "if(id % 3 = 0, 0, id % 300) AS branch_id",
         "2L AS product_id",
         "int(id % 1000 + 1) AS sale_count",
     )
+
+
+def test_the_stock_estimate_shrinks_a_hot_series_before_any_join(spark, settings, skewed_sale):
+    settings(EAGER_SKEW_SPLITTING)
     remain = frame(spark, "remain", [("2020-02-01", branch, 2, 10) for branch in range(300)])
-    estimate = stock_estimate(remain, sale, "2020-02-06")
+    estimate = stock_estimate(remain, skewed_sale, "2020-02-06")
+    steps = re.findall(r"Exchange|HashAggregate|Join|Range \(", plan_of(estimate))
+    assert steps[steps.index("Range (") - 1] == "HashAggregate"
     assert sum(row.sold_since for row in estimate.collect()) == 90 * 500_500
-    assert "skew=true" in plan_of(estimate)
+
+
+def test_a_hot_series_whose_rows_must_be_kept_is_split_over_tasks(settings, skewed_sale):
+    settings(EAGER_SKEW_SPLITTING)
+    stats = weekday_sales_stats(skewed_sale)
+    assert len(stats.collect()) == 90_000
+    assert "skew=true" in plan_of(stats)
 
 
 def test_look_up_never_broadcasts_the_rows(spark):
     few, many = spark.range(10), spark.range(10**9).withColumn("value", F.col("id") * 2)
-    assert "Broadcast" not in plan_of(look_up(few, many, ["id"], where="value > id"))
+    assert "Broadcast" not in plan_of(look_up(few, many, ["id"]))
     assert "Broadcast" in plan_of(look_up(many, few, ["id"]))
 
 
