@@ -55,11 +55,12 @@ def _signatures(nodes: DataFrame, percent: int) -> DataFrame:
         nodes.withColumn(
             "classes", F.explode(F.array_distinct(F.array(_class_count(size), _class_count(smallest_partner))))
         )
-        .select("node", "classes", rarest.alias("rarest"), F.expr("explode(sequence(0, classes - 1)) AS class"))
-        .selectExpr("node", "classes", "filter(rarest, product -> pmod(xxhash64(product), classes) = class) AS peers")
-        .selectExpr("*", "posexplode(peers) AS (first_at, first)")
-        .selectExpr("*", "posexplode(slice(peers, first_at + 2, size(peers))) AS (second_at, second)")
-        .selectExpr("*", "explode(slice(peers, first_at + second_at + 3, size(peers))) AS third")
+        .select("node", "classes", F.explode(rarest).alias("product"))
+        .groupBy("node", "classes", F.pmod(F.xxhash64("product"), "classes"))
+        .agg(F.sort_array(F.collect_list("product")).alias("members"))
+        .selectExpr("*", "posexplode(members) AS (first_at, first)")
+        .selectExpr("*", "posexplode(slice(members, first_at + 2, size(members))) AS (second_at, second)")
+        .selectExpr("*", "explode(slice(members, first_at + second_at + 3, size(members))) AS third")
         .select(F.xxhash64("classes", "first", "second", "third").alias("signature"), "node")
     )
 

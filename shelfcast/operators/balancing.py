@@ -45,8 +45,9 @@ def plan_balancing(
         .agg(F.sum("sale_plan_count").alias("planned_units"), F.sum("sale_count").alias("sold_units"))
         .where("planned_units > 0 AND sold_units > 0")
     )
-    # Kept by store, so that a sweep shuffles only partial sums per product.
-    by_store = cells.repartition("branch_id").persist()
+    # Kept by store, so that a sweep shuffles only partial sums per product. Adaptive execution does
+    # not size cached partitions, but it has just sized the files.
+    by_store = cells.repartition(max(len(cells.inputFiles()), 1), "branch_id").persist()
     try:
         fitted = _fit_stores(by_store.withColumn("product_factor", F.lit(1.0)))
         for _ in range(max_sweeps):

@@ -27,10 +27,15 @@ _DRAWN_PRODUCTS = 6
 _LINES_PER_STEP = 8
 _MAX_STEPS = 16
 _CHECKED_STORES = 256
+_PRODUCTS_AT_A_TIME = 2048
 
 
 def sales_mix(sale: DataFrame, branch: DataFrame) -> DataFrame:
     """Each known store's positive sales as a unit vector: ``products`` and their ``weights``."""
+    weights = """
+        aggregate(mix.units, 0D, (squares, units) -> squares + units * units,
+                  squares -> transform(mix.units, units -> units / sqrt(squares)))
+    """
     return (
         sale.where("sale_count > 0")
         .groupBy(*SERIES)
@@ -38,8 +43,7 @@ def sales_mix(sale: DataFrame, branch: DataFrame) -> DataFrame:
         .groupBy("branch_id")
         .agg(F.sort_array(F.collect_list(F.struct("product_id", "units"))).alias("mix"))
         .join(branch.select("branch_id"), "branch_id")
-        .withColumn("length", F.expr("sqrt(aggregate(mix.units, 0D, (squares, units) -> squares + units * units))"))
-        .selectExpr("branch_id", "mix.product_id AS products", "transform(mix.units, u -> u / length) AS weights")
+        .selectExpr("branch_id", "mix.product_id AS products", f"{weights} AS weights")
     )
 
 
@@ -50,12 +54,16 @@ def _block_search(peers: int) -> Callable[[pa.Table], pa.Table]:
         ids, asks, answers = (block[name].to_numpy() for name in ("branch_id", "asks", "answers"))
         products = block["products"].combine_chunks()
         known, columns = np.unique(products.flatten().to_numpy(), return_inverse=True)
-        mixes = np.zeros((len(ids), len(known)))
         rows = np.repeat(np.arange(len(ids)), products.value_lengths().to_numpy())
-        mixes[rows, columns] = block["weights"].combine_chunks().flatten().to_numpy()
+        weights = block["weights"].combine_chunks().flatten().to_numpy()
 
         candidates = np.flatnonzero(answers)[np.argsort(ids[answers])]
-        cosines = mixes[asks] @ mixes[candidates].T
+        cosines = np.zeros((asks.sum(), len(candidates)))
+        for start in range(0, len(known), _PRODUCTS_AT_A_TIME):
+            mixes = np.zeros((len(ids), min(_PRODUCTS_AT_A_TIME, len(known) - start)))
+            part = (columns >= start) & (columns < start + _PRODUCTS_AT_A_TIME)
+            mixes[rows[part], columns[part] - start] = weights[part]
+            cosines += mixes[asks] @ mixes[candidates].T
         cosines[ids[asks, None] == ids[candidates]] = 0
         best = np.argpartition(-cosines, np.arange(min(peers, len(candidates))), axis=1)[:, :peers]
         return pa.table(
@@ -123,17 +131,16 @@ def _fill_up(found: DataFrame, mixes: DataFrame, peers: int) -> DataFrame:
     )
     heaviest_first = Window.partitionBy("product").orderBy(F.desc("weight"), "peer_branch_id")
     top_sellers = sellers.withColumn("rank", F.row_number().over(heaviest_first)).where(F.col("rank") <= peers + 1)
-    cosine = "aggregate(zip_with(products, weights, (p, w) -> w * coalesce(peer_mix[p], 0)), 0D, (sum, x) -> sum + x)"
+    maps = mixes.select("branch_id", F.map_from_arrays("products", "weights"))
+    terms = "map_values(map_zip_with(mix, peer_mix, (product, mine, theirs) -> coalesce(mine * theirs, 0)))"
+    cosine = f"aggregate({terms}, 0D, (sum, term) -> sum + term)"
     more = (
         look_up(short.selectExpr("branch_id", "explode(products) AS product"), top_sellers, ["product"])
         .where("branch_id <> peer_branch_id")
         .select("branch_id", "peer_branch_id")
         .distinct()
-        .join(mixes, "branch_id")
-        .join(
-            mixes.selectExpr("branch_id AS peer_branch_id", "map_from_arrays(products, weights) AS peer_mix"),
-            "peer_branch_id",
-        )
+        .join(maps.toDF("branch_id", "mix"), "branch_id")
+        .join(maps.toDF("peer_branch_id", "peer_mix"), "peer_branch_id")
         .selectExpr("branch_id", "peer_branch_id", f"least({cosine}, 1D) AS similarity")
     )
     return _best(stack([found, more]), peers)
