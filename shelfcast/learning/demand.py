@@ -7,13 +7,15 @@ to blend such estimates by replaying past weeks.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, Day, Period, whole_number
-from shelfcast.functions.arithmetic import at_least_zero, div, or_zero
+from shelfcast.functions.arithmetic import at_least_zero, div, or_zero, ratio
 from shelfcast.functions.dates import each_weekday, weekday
 from shelfcast.learning.storage import report_quality, save_model
 from shelfcast.operators.forecast import planning_week
@@ -32,32 +34,30 @@ _FEATURES = {
     "recent": "recent_level * weekday_index",
     # Peaks fade sooner than slumps do.
     "cautious": "least(typical_level, recent_level) * weekday_index",
-    "own_weekday": "greatest((units + level * weekday_index) / (days + 1), 0D)",
+    "own_weekday": "(units + level * weekday_index) / (days + 1)",
 }
 # Units that pull the weekday index of a store with few sales toward 1.
 _INDEX_PRIOR = 50
 
 
-def demand_examples(sale: DataFrame, first_plan_day: Day, training_weeks: int = 4) -> DataFrame:
-    """One row per series and day of the plan week and of ``training_weeks`` weeks before it.
-
-    ``weeks_back`` is 0 for the plan week. A row's features, and the two simple rules ``weekday_mean``
-    and ``weekday_max``, use only the five weeks before its own week. ``actual`` is the day's total
-    where known; sales from ``first_plan_day`` on are never read.
-    """
-    whole_number(training_weeks, "training_weeks", at_least=1)
-    first_day = F.lit(Period.week(first_plan_day).first_day)
-    weekly = (
-        sale.where(Period.before(first_plan_day, 7 * (training_weeks + HISTORY_WEEKS)).holds("sale_date"))
+def _weeks_before(sale: DataFrame, first_day: date, week_count: int) -> DataFrame:
+    """Per series and week, the seven day ``totals`` and their mean; ``age`` is 1 for the last week."""
+    age = div(F.datediff(F.lit(first_day), "sale_date") + 6, F.lit(7)).cast("int")
+    return (
+        sale.where(Period.before(first_day, 7 * week_count).holds("sale_date"))
         .where("sale_count IS NOT NULL")
         .withColumn("dw", weekday("sale_date"))
-        .groupBy(*SERIES, div(F.datediff(first_day, "sale_date") + 6, F.lit(7)).cast("int").alias("age"))
+        .groupBy(*SERIES, age.alias("age"))
         .agg(each_weekday("sum(if(dw = {dw}, sale_count, NULL))").alias("totals"), F.sum("sale_count").alias("sold"))
         .withColumn("week_mean", F.expr("greatest(sold / size(array_compact(totals)), 0D)"))
     )
+
+
+def _histories(weekly: DataFrame, training_weeks: int) -> DataFrame:
+    """Per series and ``weeks_back``, that week's ``actual`` totals and a summary of the weeks before it."""
     past = "if(lag > 0, element_at(totals, {dw}), NULL)"
     week_means = ", ".join(f"max(if(lag = {lag}, week_mean, NULL))" for lag in range(1, HISTORY_WEEKS + 1))
-    origins = (
+    return (
         weekly.repartition(*SERIES)
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_WEEKS))))
         .withColumn("weeks_back", F.col("age") - F.col("lag"))
@@ -75,21 +75,40 @@ def demand_examples(sale: DataFrame, first_plan_day: Day, training_weeks: int =
         )
         .where("level IS NOT NULL")
         .withColumn("typical_level", F.expr("(means[(size(means) - 1) div 2] + means[size(means) div 2]) / 2"))
-        .withColumn("recent_level", F.col("faded_sales") / F.col("faded_weeks"))
     )
+
+
+def demand_examples(sale: DataFrame, first_plan_day: Day, training_weeks: int = 4) -> DataFrame:
+    """One row per series and day of the plan week and of ``training_weeks`` weeks before it.
+
+    ``weeks_back`` is 0 for the plan week. A row's features, and the two simple rules ``weekday_mean``
+    and ``weekday_max``, use only the five weeks before its own week. ``actual`` is the day's total
+    where known; sales from ``first_plan_day`` on are never read.
+    """
+    whole_number(training_weeks, "training_weeks", at_least=1)
+    first_day = Period.week(first_plan_day).first_day
+    histories = _histories(_weeks_before(sale, first_day, training_weeks + HISTORY_WEEKS), training_weeks)
+    week_start = F.date_sub(F.lit(first_day), F.col("weeks_back") * 7)
+    # Means are held near the median, so that one wild count cannot sway its series or its whole store.
+    believable = {
+        "level": F.expr("least(level, 2 * typical_level + 3)"),
+        "recent_level": F.expr("least(faded_sales / faded_weeks, 2 * typical_level + 3)"),
+        "units": F.expr("least(greatest(units, 0), days * (4 * typical_level + 3))"),
+    }
     store_day = "OVER (PARTITION BY branch_id, weeks_back, dw)"
-    index = f"(sum(greatest(units, 0)) {store_day} + {_INDEX_PRIOR}) / (sum(days * level) {store_day} + {_INDEX_PRIOR})"
+    index = f"(sum(units) {store_day} + {_INDEX_PRIOR}) / (sum(days * level) {store_day} + {_INDEX_PRIOR})"
     return (
-        planning_week(origins.repartition("branch_id", "weeks_back"), F.date_sub(first_day, F.col("weeks_back") * 7))
+        planning_week(histories.repartition("branch_id", "weeks_back"), week_start)
         .withColumns({name: F.element_at(name, F.col("dw")) for name in ("units", "days", "highest", "actual")})
-        .withColumn("units", or_zero("units"))
+        .withColumn("weekday_mean", or_zero(ratio("units", "days")))
+        .withColumns(believable)
         .withColumn("weekday_index", F.expr(index))
         .selectExpr(
             "weeks_back",
             "sale_plan_date",
             *SERIES,
             *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
-            "coalesce(try_divide(units, days), 0D) AS weekday_mean",
+            "weekday_mean",
             "coalesce(highest, 0) AS weekday_max",
             "actual",
         )

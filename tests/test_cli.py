@@ -1,9 +1,10 @@
 import json
+import shlex
 
 import pytest
 
 from shelfcast.cli import JOBS, main
-from tests.support import rows_of
+from tests.support import data_dir, rows_of
 
 
 @pytest.fixture
@@ -37,6 +38,51 @@ def test_forecast_then_ship_then_report(spark, run):
     assert rows_of(spark.read.parquet(report["table"])) == [(4, 6, 19)]
 
 
+def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys):
+    week = "--first-plan-day 2020-02-20"
+    commands = [
+        "load",
+        "daily-sales",
+        "check-calls",
+        "forecast-calls",
+        "load-calls",
+        "book-sales",
+        "merge-stock",
+        f"forecast {week}",
+        f"refresh {week}",
+        "ship --first-day 2020-02-20 --day-count 2",
+        "cycle --first-day 2020-02-20 --day-count 2",
+        "delivery-notes --dates 2020-02-20",
+        "sales-report --product-id 2",
+        "stock-report --product-id 2 --date-from 20200220 --date-to 20200221",
+        "weekday-report --dw 4",
+        "planning-sheet",
+        "backfill --history-weeks 2",
+        f"learn-forecast {week}",
+        f"learn-ceiling {week} --quantile 0.95",
+        "learn-stockouts --first-day 2020-02-20 --day-count 1",
+        "learn-listings --first-day 2020-02-06",
+        "learn-substitution",
+        "cluster-stores --cluster-count 2",
+        "stream --stream live_load_plan",
+        "query --query dead_stock",
+        "sql --statement 'TABLE sales_summary'",
+    ]
+    reports = {}
+    for command in commands:
+        code = main([*shlex.split(command), "--source", data_dir("sf0.001"), "--target", str(tmp_path)])
+        report = json.loads(capsys.readouterr().out)
+        assert code == 0, report
+        reports[report["job"]] = report
+    assert set(reports) == set(JOBS)
+    # The forecast had seen the booked lines, so the refresh is the only job left with nothing to say.
+    assert [job for job, report in reports.items() if report.get("rows_written") == 0] == ["refresh"]
+
+    shipped, cycled = (spark.read.parquet(reports[job]["table"]) for job in ("ship", "cycle"))
+    shipped = shipped.where("load_plan_date = '2020-02-20'").select("branch_id", "product_id", "load_plan_box_count")
+    assert rows_of(shipped) == rows_of(cycled.select("branch_id", "product_id", "box_count"))
+
+
 def test_sql_results_need_no_column_aliases(spark, run):
     _, report = run("sql", "--statement", "SELECT count(*), max(sale_count) * 1.5 FROM sale")
     assert rows_of(spark.read.parquet(report["table"])) == [(19, 1498.5)]

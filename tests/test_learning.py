@@ -85,6 +85,13 @@ def test_demand_examples_never_see_the_plan_week(spark, awkward_dir):
     assert_same_rows(rows_of(demand_examples(sale, FIRST_DAY)), rows_of(demand_examples(known_then, FIRST_DAY)))
 
 
+def test_one_wild_count_does_not_sway_the_rest_of_its_store(spark):
+    days = Period.before(FIRST_DAY, 35).dates()
+    sale = [(day, None, 1, product, 10) for day in days for product in range(20)] + [(days[-3], None, 1, 0, 10**9)]
+    others = demand_examples(frame(spark, "sale", sale), FIRST_DAY).where("weeks_back = 0 AND product_id > 0")
+    assert np.allclose(rows_of(others.select("typical", "recent", "cautious", "own_weekday")), 10, rtol=0.15)
+
+
 def test_the_ceiling_covers_nine_days_in_ten(chain):
     days = beside(learn_demand_ceiling(chain, first_plan_day=FIRST_DAY), chain.source.path, PLAN_DAYS).dropna()
     misses = [days.actual - days[name] for name in ("upper_units", "weekday_max")]
