@@ -9,29 +9,40 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.arguments import BadArgument
 from shelfcast.operators.screening import rejected_rows, screen
 from shelfcast.operators.series import stack
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import DIMENSIONS, MAINTAINED
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.table import Table
 
 
 def _load_table(database: Database, dimensions: dict[str, DataFrame], name: str) -> DataFrame:
     screened = materialize(screen(name, database.given(name), dimensions))
     rejected = database.save(f"quarantine/{name}", rejected_rows(screened)).read()
     table = database.table(name)
-    table.overwrite(screened.where("verdict = 'loaded'"))
+    table.overwrite(screened.where("verdict = 'loaded'"), f"load-{table.files.change_count()}")
     verdicts = table.read().select(F.lit("loaded").alias("verdict")).union(rejected.select("verdict"))
     return verdicts.withColumn("table_name", F.lit(name))
 
 
+def _refuse_to_undo_other_jobs(table: Table) -> None:
+    changes = table.files.change_count()
+    if changes and not table.files.has_change(f"load-{changes - 1}"):
+        raise BadArgument(f"other jobs have changed {table.path}; load into a new target folder")
+
+
 def load_database(database: Database) -> DataFrame:
     """Store the good rows of the seven planning tables, and the others under ``quarantine/<table>``.
 
     Later jobs on the same database read the clean tables. Returns the ``row_count`` per
-    ``table_name`` and ``verdict``, counted from what was written.
+    ``table_name`` and ``verdict``, counted from what was written. Once another job has changed one of
+    the tables, loading is refused, as it would throw away plans and booked sales.
     """
     given = {name: database.given(name) for name in MAINTAINED}
+    for name in given:
+        _refuse_to_undo_other_jobs(database.table(name))
     load = partial(_load_table, database, {name: given[name] for name in DIMENSIONS})
     # The tables don't depend on one another, so the small ones load in the shadow of the big ones.
     with ThreadPoolExecutor(len(given)) as pool:
