@@ -52,13 +52,23 @@ class Folder:
             raise ValueError("the folder itself is never removed")
         self._files.delete(self._at(name), True)
 
-    def write_text(self, name: str, text: str) -> None:
+    def make_until_exit(self, name: str) -> None:
+        """Make a subfolder that is removed when the process ends. Callers pass a name unique to this run."""
+        if not name:
+            raise ValueError("the folder itself is never removed")
+        self._files.mkdirs(self._at(name))
+        self._files.deleteOnExit(self._at(name))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,24 +16,23 @@ _RUN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
 _current_folder = ContextVar("scratch folder", default=_RUN_FOLDER)
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="shelfcast-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without."""
+    """The folder named by ``spark.checkpoint.dir``, or else ``_scratch`` in the session's warehouse."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch").rstrip("/")
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_current_folder.get()}/{uuid.uuid4().hex}"
+    """An unused path inside this run's part of the shared folder, which goes when the process ends."""
+    shared = _open_run_folder(spark, shared_folder(spark))
+    return shared.path_of(f"{_current_folder.get()}/{uuid.uuid4().hex}")
+
+
+@lru_cache(maxsize=4)
+def _open_run_folder(spark: SparkSession, path: str) -> Folder:
+    shared = Folder(spark, path)
+    shared.make_until_exit(_RUN_FOLDER)
+    return shared
 
 
 def materialize(rows: DataFrame) -> DataFrame:
