@@ -2,8 +2,8 @@
 
 Every store sells the staples, so sharing a product narrows nothing down. Instead the stores are
 lined up several times, each time by a different random draw among their heaviest products. Similar
-stores tend to draw alike and stand close together, so each line is searched only within blocks of
-a fixed size. An exact search for a sample of stores then tells whether more lines are needed.
+stores tend to draw alike and stand close together, so each line is searched only within small
+blocks. An exact search for a sample of stores then tells whether more lines are needed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from shelfcast.operators.skew import look_up, running_totals
 from shelfcast.sources.scratch import materialize
 
 _MATCH = "branch_id BIGINT, peer_branch_id BIGINT, similarity DOUBLE"
+_BLOCK_GROWTH = 2.5
 _DRAWN_PRODUCTS = 6
 _LINES_PER_STEP = 8
 _MAX_STEPS = 16
@@ -152,16 +153,14 @@ def similar_branches(
     """Each store's ``peers`` nearly most similar stores, with the true cosine of their sales mixes.
 
     The search widens until, for the checked sample, the similarities found add up to ``quality``
-    times the best possible, and fails if it cannot get there.
+    times the best possible, and fails if it cannot get there. Blocks grow with the root of the number
+    of stores, up to ``block_size``.
     """
     whole_number(peers, "peers", at_least=1)
     whole_number(block_size, "block_size", at_least=2)
     mixes = materialize(sales_mix(sale, branch)).withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-    stores = mixes.count()
-    blocks = math.ceil(stores / block_size)
-    if blocks <= 1:
-        return _search_exactly(mixes, mixes, 1, peers)
-
+    stores = max(mixes.count(), 1)
+    blocks = math.ceil(stores / min(block_size, _BLOCK_GROWTH * math.sqrt(stores)))
     checked = materialize(mixes.orderBy(F.xxhash64("branch_id"), "branch_id").limit(_CHECKED_STORES))
 
     def score(matches: DataFrame) -> float:
