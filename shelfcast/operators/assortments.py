@@ -3,9 +3,11 @@
 The result is exact, yet no step compares all stores, or all the stores that share a product:
 
 1. Stores with identical ranges become one node.
-2. Nodes are candidates only if they share a signature: three of their rarest products.
+2. Nodes are candidates only if they share a signature: some of their rarest products.
 3. Where many nodes share a signature, all are first compared with just one of them. Nodes that
    this connects are never compared with each other, which keeps a flood of near-copies linear.
+4. A signature that many unconnected nodes still share is lengthened by further products until few do.
+   So a signature gives each of its nodes a bounded number of candidates, however many stores there are.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.functions.arithmetic import div, or_zero
 from shelfcast.operators.components import connected_components, relabel
-from shelfcast.operators.series import SERIES
+from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.scratch import materialize
 
@@ -40,31 +42,50 @@ def _class_count(size: Column) -> Column:
     return F.pow(F.lit(2), F.floor(F.log2(F.greatest(size / _PRODUCTS_PER_CLASS, F.lit(1.0))))).cast("int")
 
 
-def _signatures(nodes: DataFrame, percent: int) -> DataFrame:
-    """Signatures of which any two linked nodes share at least one.
+def _empty_signatures(nodes: DataFrame, percent: int) -> DataFrame:
+    """One signature without products for each node and class, with the ``rest`` that it may take on.
 
-    A node has at most ``slack`` products that a linked node lacks. So their 2m + 1 rarest common
-    products are among the first slack + 2m + 1 of each, and when products are hashed into m classes,
-    three of those fall into the same class. m goes by the smaller node; each node therefore signs
-    both for its own m and for that of its smallest possible partner.
+    Products are hashed into classes, and two linked nodes share ``percent`` of their products in at least
+    one of them. There, each ``skips`` a bounded number of products that the other lacks. The number of
+    classes goes by the smaller node, so each node also signs for that of its smallest possible partner.
     """
     size = F.size("products")
     smallest_partner = div(size * percent + 99, F.lit(100)).cast("int")
-    rarest = F.slice("products", F.lit(1), size - smallest_partner + F.col("classes") * 2 + 1)
     return (
         nodes.withColumn(
             "classes", F.explode(F.array_distinct(F.array(_class_count(size), _class_count(smallest_partner))))
         )
-        .select("node", "classes", F.explode(rarest).alias("product"))
-        .groupBy("node", "classes", F.pmod(F.xxhash64("product"), "classes"))
-        .agg(F.sort_array(F.collect_list("product")).alias("members"))
-        .selectExpr("*", "posexplode(members) AS (first_at, first)")
-        .selectExpr("*", "posexplode(slice(members, first_at + 2, size(members))) AS (second_at, second)")
-        .selectExpr("*", "explode(slice(members, first_at + second_at + 3, size(members))) AS third")
-        .select(F.xxhash64("classes", "first", "second", "third").alias("signature"), "node")
+        .select("node", "size", "classes", F.posexplode("products").alias("rarity", "product"))
+        .groupBy("node", "size", F.xxhash64("classes", F.pmod(F.xxhash64("product"), "classes")).alias("signature"))
+        .agg(F.sort_array(F.collect_list(F.struct("rarity", "product")))["product"].alias("members"))
+        .selectExpr(
+            "signature",
+            "node",
+            "size",
+            "concat(members, array(NULL)) AS rest",
+            f"int(size(members) * {100 - percent} div 100) AS skips",
+        )
     )
 
 
+def _lengthened(signed: DataFrame, products: int) -> DataFrame:
+    """The signatures that several nodes share once each has taken on ``products`` more, in every possible way.
+
+    Two linked nodes that have signed with their first common products will both take on the next one, or
+    the null that closes ``rest``. So no link is lost.
+    """
+    for _ in range(products):
+        signed = signed.selectExpr("*", "posexplode_outer(slice(rest, 1, skips + 1)) AS (skipped, product)").selectExpr(
+            "xxhash64(signature, product) AS signature",
+            "node",
+            "size",
+            "if(product IS NULL, NULL, slice(rest, skipped + 2, size(rest))) AS rest",
+            "skips - skipped AS skips",
+        )
+    shared = signed.groupBy("signature").agg(F.count("*").alias("signers"), F.min("node").alias("pivot"))
+    return materialize(look_up(signed, shared.where("signers > 1"), ["signature"]))
+
+
 def _linked(candidates: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The candidates (``a``, ``b``) that share ``percent`` of the products either has."""
     shared = F.size(F.array_intersect("products_a", "products_b"))
@@ -78,47 +99,63 @@ def _linked(candidates: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _undecided(signed: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that share a signature and are not yet ``known`` to be connected.
-
-    One of the two must lie outside the signature's largest known component, so only those outsiders
-    are joined to the rest.
-    """
-    members = relabel(signed.selectExpr("signature", "node", "node AS component"), "component", known)
-    largest = (
+def _with_components(signed: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each node's ``known`` ``component``, its signature's ``largest``, and how many signers lie outside that."""
+    members = relabel(signed.withColumn("component", F.col("node")), "component", known)
+    signatures = (
         members.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("sum(count) - max(count) AS outsiders"))
     )
-    outsiders = look_up(members, largest, ["signature", "component"], "left_anti")
+    return look_up(members, signatures, ["signature"])
+
+
+def _undecided(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of like size that share a signature and are not yet known to be connected.
+
+    One of the two must lie outside the signature's largest component, so only those are joined to the rest.
+    """
+    columns = ["signature", "node", "component", "size"]
+    outsiders = members.where("component <> largest").select(columns).toDF("signature", "b", "component_b", "size_b")
     return (
-        members.toDF("signature", "a", "component_a")
-        .join(outsiders.toDF("signature", "b", "component_b"), "signature")
-        .where("component_a <> component_b")
+        members.select(columns)
+        .toDF("signature", "a", "component_a", "size_a")
+        .join(outsiders, "signature")
+        .where(f"component_a <> component_b AND 100L * least(size_a, size_b) >= {percent}L * greatest(size_a, size_b)")
     )
 
 
+def _candidates(nodes: DataFrame, percent: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The components that crowded signatures reveal, and the pairs that remain to be compared."""
+    known, candidates = nodes.selectExpr("node", "node AS label").limit(0), []
+    signed = _lengthened(_empty_signatures(nodes, percent), 3)
+    while True:
+        signed = _lengthened(signed, 2)
+        stars = signed.where(F.col("signers") > crowd).selectExpr("pivot AS a", "node AS b")
+        if stars.isEmpty():
+            return known, stack([*candidates, _undecided(_with_components(signed, known), percent)])
+        known = materialize(connected_components(_linked(stars, nodes, percent).union(known.select("node", "label"))))
+        members = materialize(_with_components(signed, known))
+        contested = (F.col("outsiders") > crowd) & F.col("rest").isNotNull()
+        candidates.append(_undecided(members.where(~contested), percent))
+        signed = members.where(contested)
+
+
 def assortment_groups(sale: DataFrame, branch: DataFrame, percent: int = 80, crowd: int = 16) -> DataFrame:
     """Group stores that share ``percent`` of their joint range, directly or through other stores.
 
     A group is named after its lowest ``branch_id``. ``crowd`` is the number of nodes on a signature
-    from which step 3 above pays off; it does not affect the result.
+    from which steps 3 and 4 above pay off; it does not affect the result.
     """
-    # Below two thirds, two different ranges could be linked without three products in common.
+    # Below two thirds, a node could skip so many products that it would have thousands of signatures.
     if not 67 <= whole_number(percent, "percent") <= 100:
         raise BadArgument(f"percent must be from 67 to 100, not {percent}")
     ranges = materialize(_ranges(sale, branch))
-    nodes = materialize(ranges.groupBy("products").agg(F.min("branch_id").alias("node")))
+    nodes = materialize(ranges.groupBy("products").agg(F.min("branch_id").alias("node"), F.size("products").alias("size")))
 
-    signed = _signatures(nodes, percent)
-    shared = signed.groupBy("signature").agg(F.count("*").alias("signers"), F.min("node").alias("pivot"))
-    signed = materialize(look_up(signed, shared.where("signers > 1"), ["signature"]))
-    stars = signed.where(F.col("signers") > crowd).selectExpr("pivot AS a", "node AS b")
-    known = nodes.selectExpr("node", "node AS label").limit(0)
-    if not stars.isEmpty():
-        known = materialize(connected_components(_linked(stars, nodes, percent)))
-    links = _linked(_undecided(signed, known), nodes, percent)
+    known, candidates = _candidates(nodes, percent, crowd)
+    links = _linked(candidates, nodes, percent)
     joined = connected_components(relabel(relabel(links, "a", known), "b", known))
 
     stores = look_up(ranges, nodes, ["products"]).selectExpr("branch_id", "size(products) AS product_count", "node")
