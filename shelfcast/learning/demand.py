@@ -2,7 +2,7 @@
 
 Five same-weekday sales are a noisy basis for a forecast. A series' level is better taken from all
 its recent days, and its weekday pattern from everything its store sells. A linear model learns how
-to blend such estimates by replaying past weeks.
+to blend such estimates by replaying all past weeks, of which recent ones count most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.arguments import BadArgument, Day, Period, whole_number
+from shelfcast.arguments import BadArgument, Day, Period
 from shelfcast.functions.arithmetic import at_least_zero, div, or_zero, ratio
 from shelfcast.functions.dates import each_weekday, weekday
 from shelfcast.learning.storage import report_quality, save_model
@@ -40,11 +40,11 @@ _FEATURES = {
 _INDEX_PRIOR = 50
 
 
-def _weeks_before(sale: DataFrame, first_day: date, week_count: int) -> DataFrame:
+def _weeks_before(sale: DataFrame, first_day: date) -> DataFrame:
     """Per series and week, the seven day ``totals`` and their mean; ``age`` is 1 for the last week."""
     age = div(F.datediff(F.lit(first_day), "sale_date") + 6, F.lit(7)).cast("int")
     return (
-        sale.where(Period.before(first_day, 7 * week_count).holds("sale_date"))
+        sale.where(F.col("sale_date") < first_day)
         .where("sale_count IS NOT NULL")
         .withColumn("dw", weekday("sale_date"))
         .groupBy(*SERIES, age.alias("age"))
@@ -53,7 +53,7 @@ def _weeks_before(sale: DataFrame, first_day: date, week_count: int) -> DataFram
     )
 
 
-def _histories(weekly: DataFrame, training_weeks: int) -> DataFrame:
+def _histories(weekly: DataFrame) -> DataFrame:
     """Per series and ``weeks_back``, that week's ``actual`` totals and a summary of the weeks before it."""
     past = "if(lag > 0, element_at(totals, {dw}), NULL)"
     week_means = ", ".join(f"max(if(lag = {lag}, week_mean, NULL))" for lag in range(1, HISTORY_WEEKS + 1))
@@ -61,7 +61,7 @@ def _histories(weekly: DataFrame, training_weeks: int) -> DataFrame:
         weekly.repartition(*SERIES)
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_WEEKS))))
         .withColumn("weeks_back", F.col("age") - F.col("lag"))
-        .where(F.col("weeks_back").between(0, training_weeks))
+        .where("weeks_back >= 0")
         .groupBy(*SERIES, "weeks_back")
         .agg(
             each_weekday(f"sum({past})").alias("units"),
@@ -78,16 +78,15 @@ def _histories(weekly: DataFrame, training_weeks: int) -> DataFrame:
     )
 
 
-def demand_examples(sale: DataFrame, first_plan_day: Day, training_weeks: int = 4) -> DataFrame:
-    """One row per series and day of the plan week and of ``training_weeks`` weeks before it.
+def demand_examples(sale: DataFrame, first_plan_day: Day) -> DataFrame:
+    """One row per series and day of the plan week and of every week before it.
 
     ``weeks_back`` is 0 for the plan week. A row's features, and the two simple rules ``weekday_mean``
     and ``weekday_max``, use only the five weeks before its own week. ``actual`` is the day's total
     where known; sales from ``first_plan_day`` on are never read.
     """
-    whole_number(training_weeks, "training_weeks", at_least=1)
     first_day = Period.week(first_plan_day).first_day
-    histories = _histories(_weeks_before(sale, first_day, training_weeks + HISTORY_WEEKS), training_weeks)
+    histories = _histories(_weeks_before(sale, first_day))
     week_start = F.date_sub(F.lit(first_day), F.col("weeks_back") * 7)
     # Means are held near the median, so that one wild count cannot sway its series or its whole store.
     believable = {
@@ -115,6 +114,11 @@ def demand_examples(sale: DataFrame, first_plan_day: Day, training_weeks: int =
     )
 
 
+def _recency() -> Column:
+    """The weight of a past week: 1 for the last, and never 0 however old."""
+    return 1 / F.col("weeks_back")
+
+
 def _with_features(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.array(*_FEATURES)))
 
@@ -127,7 +131,7 @@ def fit_demand_model(examples: DataFrame) -> LinearRegressionModel:
         # Mistyped counts and offers cannot be foreseen and should not steer the fit.
         F.least(at_least_zero("actual"), level * 1.5 + F.sqrt(level) * 3 + 1).alias("label"),
         # The inverse of a count's variance, which grows with its level.
-        (1 / (1 + level + level * level / 100)).alias("weight"),
+        (_recency() / (1 + level + level * level / 100)).alias("weight"),
     )
     # One faint example per feature, so that with little or no history the model is just `typical`.
     prior = examples.sparkSession.range(len(_FEATURES), numPartitions=1).selectExpr(
@@ -164,9 +168,9 @@ def fit_headroom(predicted: DataFrame, quantile: float) -> DataFrame:
     return (
         predicted.where("actual IS NOT NULL")
         .groupBy(_band().alias("band"), error.alias("error"))
-        .count()
+        .agg(F.sum(F.ceil(_recency() * 100)).alias("weight"))
         .groupBy("band")
-        .agg(F.percentile("error", quantile, F.col("count")).alias("headroom"))
+        .agg(F.percentile("error", quantile, F.col("weight")).alias("headroom"))
     )
 
 
@@ -185,13 +189,13 @@ def _with_outcome(predicted: DataFrame, sale: DataFrame, week: Period) -> DataFr
     return predicted.drop("actual").join(never_broadcast(outcomes), [*SERIES, "sale_plan_date"])
 
 
-def learn_sales_forecast(database: Database, *, first_plan_day: Day, training_weeks: int = 4) -> DataFrame:
+def learn_sales_forecast(database: Database, *, first_plan_day: Day) -> DataFrame:
     """Train and save the demand model, and forecast the plan week from the saved copy.
 
     Where the week's sales are already in, its error is reported beside that of weekday means.
     """
     week, sale = Period.week(first_plan_day), database["sale"]
-    examples = materialize(demand_examples(sale, week.first_day, training_weeks))
+    examples = materialize(demand_examples(sale, week.first_day))
     model = save_model(database, "sales_forecast", fit_demand_model(examples))
     forecast = predict_demand(model, examples.where("weeks_back = 0"))
     quality = _with_outcome(forecast, sale, week).selectExpr(
@@ -203,9 +207,7 @@ def learn_sales_forecast(database: Database, *, first_plan_day: Day, training_we
     return forecast.select("sale_plan_date", *SERIES, "forecast")
 
 
-def learn_demand_ceiling(
-    database: Database, *, first_plan_day: Day, quantile: float = 0.9, training_weeks: int = 4
-) -> DataFrame:
+def learn_demand_ceiling(database: Database, *, first_plan_day: Day, quantile: float = 0.9) -> DataFrame:
     """The level that each series' daily sales stay within on a share ``quantile`` of days.
 
     Where the week's sales are already in, the share covered and the pinball loss are reported
@@ -214,7 +216,7 @@ def learn_demand_ceiling(
     if not 0 < quantile < 1:
         raise BadArgument(f"quantile must lie between 0 and 1, not {quantile}")
     week, sale = Period.week(first_plan_day), database["sale"]
-    examples = materialize(demand_examples(sale, week.first_day, training_weeks))
+    examples = materialize(demand_examples(sale, week.first_day))
     predicted = predict_demand(save_model(database, "demand_ceiling", fit_demand_model(examples)), examples)
     headroom = database.save("models/demand_ceiling_headroom", fit_headroom(predicted, quantile))
     ceiling = predict_ceiling(headroom.read(), predicted.where("weeks_back = 0"))

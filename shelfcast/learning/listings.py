@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.arguments import Day, Period, parse_day, whole_number
+from shelfcast.arguments import Day, parse_day, whole_number
 from shelfcast.functions.arithmetic import at_least_zero, or_zero
 from shelfcast.learning.storage import report_quality
 from shelfcast.operators.series import SERIES, stack, timelines
@@ -22,30 +22,51 @@ _RATE_FLOOR = 0.1
 # Imaginary average series that pull a thinly evidenced effect toward 0. Products differ far more
 # than stores do, so theirs is the weaker pull.
 _SHRINKAGE = {"product_id": 0.2, "branch_id": 2.0}
+# A day of this age counts a quarter as much toward its series' rate as the last one.
+_FADING_DAYS = 21
+_BASELINE_DAYS = 35
 
 
-def _effects(residuals: DataFrame, key: str, other: DataFrame | None) -> DataFrame:
+def _effects(residuals: DataFrame, key: str, other: DataFrame) -> DataFrame:
     """The ``effect`` of each ``key`` on what the effects of the ``other`` key leave unexplained."""
-    unexplained = F.col("residual")
-    if other is not None:
-        residuals, unexplained = look_up(residuals, other, other.columns[:1]), unexplained - F.col("effect")
-    return residuals.groupBy(key).agg((F.sum(unexplained) / (F.count("*") + _SHRINKAGE[key])).alias("effect"))
+    unexplained = F.sum(F.col("residual") - or_zero("effect"))
+    return (
+        look_up(residuals, other, other.columns[:1], "left")
+        .groupBy(key)
+        .agg((unexplained / (F.count("*") + _SHRINKAGE[key])).alias("effect"))
+    )
+
+
+def _best_shift() -> Column:
+    """Aggregate: the amount to move from all store effects to all product effects.
+
+    Such a move changes no prediction, only the shrinkage, so sweeps alone would make it very slowly.
+    """
+    is_store = F.col("branch_id").isNotNull()
+    pull = F.when(is_store, _SHRINKAGE["branch_id"]).otherwise(-_SHRINKAGE["product_id"])
+    return or_zero(F.sum(pull * F.col("effect")) / F.sum(F.abs(pull)))
 
 
-def fit_listing_model(rates: DataFrame, sweeps: int = 3) -> DataFrame:
+def fit_listing_model(rates: DataFrame, tolerance: float = 0.002, max_sweeps: int = 200) -> DataFrame:
     """Fit log effects to each series' daily ``rate`` by alternating least squares.
 
-    The model is a table of ``effect``: per ``product_id``, per ``branch_id``, and one row with
-    neither id for the chain.
+    It sweeps until no store's effect moves by more than ``tolerance``, and fails after ``max_sweeps``. The
+    model is a table of ``effect``: per ``product_id``, per ``branch_id``, and one row with neither id for the chain.
     """
     logs = rates.select(*SERIES, F.ln(F.col("rate") + _RATE_FLOOR).alias("log_rate"))
     usual = logs.agg(or_zero(F.avg("log_rate"))).first()[0]
     residuals = logs.withColumn("residual", F.col("log_rate") - usual)
-    stores = None
-    for _ in range(whole_number(sweeps, "sweeps", at_least=1)):
+    stores = residuals.selectExpr("branch_id", "0D AS effect").limit(0)
+    for _ in range(whole_number(max_sweeps, "max_sweeps", at_least=1)):
         products = _effects(residuals, "product_id", stores)
-        stores = _effects(residuals, "branch_id", products)
-    return stack([products, stores, rates.sparkSession.range(1, numPartitions=1).select(F.lit(usual).alias("effect"))])
+        moved = _effects(residuals, "branch_id", products).join(stores.toDF("branch_id", "before"), "branch_id", "left")
+        model = materialize(stack([products, moved.withColumn("change", F.abs(F.col("effect") - or_zero("before")))]))
+        change, shift = model.agg(or_zero(F.max("change")), _best_shift()).first()
+        if change <= tolerance:
+            chain = rates.sparkSession.range(1, numPartitions=1).select(F.lit(usual).alias("effect"))
+            return stack([model.drop("before", "change"), chain])
+        stores = model.where("branch_id IS NOT NULL").select("branch_id", (F.col("effect") - shift).alias("effect"))
+    raise RuntimeError(f"the listing model did not settle in {max_sweeps} sweeps")
 
 
 def predict_listings(model: DataFrame, series: DataFrame) -> DataFrame:
@@ -59,15 +80,16 @@ def predict_listings(model: DataFrame, series: DataFrame) -> DataFrame:
     return rows.select(*series.columns, F.log1p(at_least_zero(rate)).alias("predicted_score"))
 
 
-def learn_new_listing_demand(database: Database, *, first_day: Day, history_days: int = 35) -> DataFrame:
-    """Predict, from the ``history_days`` before ``first_day``, the series that first appear from then on.
+def learn_new_listing_demand(database: Database, *, first_day: Day) -> DataFrame:
+    """Predict, from all sales before ``first_day``, the series that first appear from then on.
 
-    The error on them is reported beside that of the product's mean over the other stores.
+    The error on them is reported beside that of the product's mean over the other stores' last five weeks.
     """
     first_day = parse_day(first_day, "first_day")
+    age = F.datediff(F.lit(first_day), "day")
 
-    def rate_where(condition: Column) -> Column:
-        mean = F.avg(F.when(condition, F.col("sold")))
+    def rate(weight: Column) -> Column:
+        mean = F.sum(weight * F.col("sold")) / F.sum(weight)
         return F.when(mean < 0, 0.0).otherwise(mean)
 
     series = materialize(
@@ -75,8 +97,9 @@ def learn_new_listing_demand(database: Database, *, first_day: Day, history_days
         .groupBy(*SERIES)
         .agg(
             (F.min("day") >= first_day).alias("is_new"),
-            rate_where(Period.before(first_day, history_days).holds("day")).alias("rate"),
-            rate_where(F.col("day") >= first_day).alias("later_rate"),
+            rate(F.when(age > 0, F.pow(1 + age / _FADING_DAYS, -2))).alias("rate"),
+            rate(F.when(age.between(1, _BASELINE_DAYS), 1.0)).alias("recent_rate"),
+            rate(F.when(age <= 0, 1.0)).alias("later_rate"),
         )
         .join(database["branch"].select("branch_id"), "branch_id")
         .join(database["product"].select("product_id"), "product_id")
@@ -85,10 +108,10 @@ def learn_new_listing_demand(database: Database, *, first_day: Day, history_days
     model = database.save("models/new_listing", fit_listing_model(known))
     predicted = predict_listings(model.read(), series.where("is_new"))
 
-    product_means = known.groupBy("product_id").agg(F.avg(F.log1p("rate")).alias("product_mean"))
+    product_means = known.groupBy("product_id").agg(F.avg(F.log1p("recent_rate")).alias("product_mean"))
     quality = (
         look_up(predicted, product_means, ["product_id"], "left")
-        .withColumn("baseline", F.coalesce("product_mean", known.agg(F.avg(F.log1p("rate"))).scalar()))
+        .withColumn("baseline", F.coalesce("product_mean", known.agg(F.avg(F.log1p("recent_rate"))).scalar()))
         .selectExpr(
             "count(*) AS new_series",
             "avg(abs(predicted_score - log1p(later_rate))) AS model_error",
