@@ -62,6 +62,10 @@ class Period:
         whole_number(day_count, "day_count", at_least=1)
         return cls(parse_day(day) - timedelta(day_count), day_count)
 
+    @classmethod
+    def through(cls, first_day: date, last_day: date) -> Period:
+        return cls(first_day, (last_day - first_day).days + 1)
+
     @property
     def last_day(self) -> date:
         return self.first_day + timedelta(min(self.day_count - 1, (date.max - self.first_day).days))

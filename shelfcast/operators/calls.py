@@ -7,14 +7,18 @@ off in one pass however long it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.arguments import Period
 from shelfcast.functions.arithmetic import total
 from shelfcast.functions.dates import read_day
-from shelfcast.operators.forecast import forecast_units, planning_week, weekday_tallies
+from shelfcast.operators.forecast import forecast_units, history, planning_week, weekday_tallies
 from shelfcast.operators.series import SERIES, daily_figures, stack
-from shelfcast.operators.skew import look_up, never_broadcast
+from shelfcast.operators.skew import KeyFilter, look_up, never_broadcast
 from shelfcast.operators.stock import with_stock_on
 
 # A verdict's return code is its position.
@@ -59,6 +63,45 @@ def claims(checked: DataFrame, job: str) -> DataFrame:
     return accepted.withColumn("day", F.col("first_date"))
 
 
+@dataclass(frozen=True)
+class Reach:
+    """What a queue's calls can need of the daily tables, as filters that Spark applies in the scans."""
+
+    first_days: Period
+    first_analyze_day: date | None
+    longest_horizon: int
+    in_scope: Column
+
+    @classmethod
+    def of(cls, claimed: DataFrame) -> Reach | None:
+        """None if nothing is claimed."""
+        earliest, latest, first_analyze_day, longest, chain_wide = claimed.selectExpr(
+            "min(first_date)",
+            "max(first_date)",
+            "if(every(first_analyze_date IS NOT NULL), min(first_analyze_date), NULL)",
+            "greatest(max(day_count), 1)",
+            "bool_or(branch_id IS NULL AND product_id IS NULL)",
+        ).first()
+        if earliest is None:
+            return None
+        scopes, unset = KeyFilter(claimed.select(SERIES)), F.lit(None)
+        named = scopes.passes(*SERIES) | scopes.passes("branch_id", unset) | scopes.passes(unset, "product_id")
+        return cls(Period.through(earliest, latest), first_analyze_day, longest, F.lit(True) if chain_wide else named)
+
+    def sale_days(self, sale: DataFrame) -> DataFrame:
+        """The history that forecast calls may use, with one row per series, date and stored weekday."""
+        return (
+            history(sale.where(self.in_scope), self.first_days.last_day, self.first_analyze_day)
+            .groupBy(*SERIES, "sale_date", F.expr("if(dw BETWEEN 1 AND 7, dw, NULL) AS dw"))
+            .agg(F.sum("sale_count").alias("sale_count"), F.expr("count_if(sale_count <> 0) AS nonzero_rows"))
+        )
+
+    def plan_days(self, sales_plan: DataFrame) -> DataFrame:
+        """The units ``planned`` per series and ``day`` that shipment calls may have to cover."""
+        covered = Period(self.first_days.first_day, self.first_days.day_count + self.longest_horizon - 1)
+        return daily_figures(sales_plan=sales_plan.where(self.in_scope & covered.holds("sale_plan_date")))
+
+
 def last_calls(claimed: DataFrame, series: DataFrame) -> DataFrame:
     """For each of ``series`` and each ``day`` claimed for it, the last call and its arguments.
 
@@ -78,23 +121,20 @@ def last_calls(claimed: DataFrame, series: DataFrame) -> DataFrame:
     return stack(covering).groupBy(*SERIES, "day").agg(F.max("call").alias("call")).select(*SERIES, "day", "call.*")
 
 
-def called_forecasts(calls: DataFrame, sale: DataFrame) -> DataFrame:
+def called_forecasts(calls: DataFrame, sale_days: DataFrame) -> DataFrame:
     """The plan rows that :func:`last_calls` ask for, each from its own call's history.
 
     ``days_won`` has a bit for each day of a call's week that no later call took over.
     """
-    runs = (
-        calls.repartition(*SERIES)
-        .groupBy(*SERIES, "call_id", "first_date", "first_analyze_date")
-        .agg(F.expr("bit_or(shiftleft(1, datediff(day, first_date))) AS days_won"))
+    runs = calls.groupBy(*SERIES, "call_id", "first_date", "first_analyze_date").agg(
+        F.expr("bit_or(shiftleft(1, datediff(day, first_date))) AS days_won")
     )
-    distinct_sales = sale.groupBy(*SERIES, "sale_date", "dw", "sale_count").count()
     in_history = "sale_date < first_date AND (first_analyze_date IS NULL OR sale_date >= first_analyze_date)"
     tallies = (
-        distinct_sales.join(never_broadcast(runs), SERIES)
+        sale_days.join(never_broadcast(runs), SERIES)
         .where(in_history)
         .groupBy(*SERIES, "call_id", "first_date", "days_won")
-        .agg(*weekday_tallies(copies="count"))
+        .agg(*weekday_tallies("nonzero_rows"))
     )
     return (
         planning_week(tallies, "first_date")
@@ -103,14 +143,15 @@ def called_forecasts(calls: DataFrame, sale: DataFrame) -> DataFrame:
     )
 
 
-def called_needs(calls: DataFrame, sales_plan: DataFrame, remain: DataFrame, sale: DataFrame) -> DataFrame:
+def called_needs(calls: DataFrame, reach: Reach, plan_days: DataFrame, remain: DataFrame, sale: DataFrame) -> DataFrame:
     """The ``need`` of each planned series that :func:`last_calls` cover, over its own call's horizon."""
-    plan = daily_figures(sales_plan=sales_plan)
     demand = (
         calls.withColumnRenamed("day", "load_plan_date")
-        .join(never_broadcast(plan), SERIES)
+        .join(never_broadcast(plan_days), SERIES)
         .where("datediff(day, load_plan_date) BETWEEN 0 AND day_count - 1")
         .groupBy("load_plan_date", *SERIES, "call_id")
         .agg(total("planned").alias("demand"))
     )
-    return with_stock_on(demand, "load_plan_date", remain, sale).withColumn("need", F.expr("demand - stock"))
+    remain, sale = remain.where(reach.in_scope), sale.where(reach.in_scope)
+    stocked = with_stock_on(demand, "load_plan_date", reach.first_days, remain, sale)
+    return stocked.withColumn("need", F.expr("demand - stock"))

@@ -22,15 +22,14 @@ from shelfcast.operators.skew import look_up
 PLAN_COLUMNS = ["sale_plan_date", "dw", *SERIES, "sale_plan_count"]
 
 
-def weekday_tallies(copies: str | None = None) -> list[Column]:
+def weekday_tallies(nonzero_rows: str = "if(sale_count <> 0, 1, 0)") -> list[Column]:
     """Aggregates over sale rows: per weekday, the ``units`` sold and the ``basis`` of non-zero rows.
 
-    ``copies`` names a column that tells how many equal rows each one stands for.
+    If the rows are already sums, ``nonzero_rows`` names the column that counts the non-zero ones in each.
     """
-    units, rows = (f"sale_count * {copies}", copies) if copies else ("sale_count", "1")
     return [
-        each_weekday(f"sum(if(dw = {{dw}}, {units}, 0))").alias("units"),
-        each_weekday(f"sum(if(dw = {{dw}} AND sale_count <> 0, {rows}, 0))").alias("basis"),
+        each_weekday("sum(if(dw = {dw}, sale_count, 0))").alias("units"),
+        each_weekday(f"sum(if(dw = {{dw}}, {nonzero_rows}, 0))").alias("basis"),
     ]
 
 

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import Operand, or_zero
+from shelfcast.functions.arithmetic import Operand, column, or_zero
 from shelfcast.sources.scratch import materialize
 
+# The most 64-bit words in a key filter: 16 MB.
+_FILTER_WORDS = 1 << 21
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key; null matches null.
@@ -26,6 +29,34 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(packed, key == packed_key, "left").where(key.eqNullSafe(packed_key)).drop("_key")
 
 
+class KeyFilter:
+    """A bitmap of ``keys``, rows of whole numbers, to thin out a large table in its scan, before any shuffle.
+
+    It passes every row with one of the keys and about one in thirty others, so an exact join must follow.
+    Its size is bounded; beyond four million keys it merely passes more.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        hashes = keys.select(self._hash(keys.columns).alias("hash"))
+        size = hashes.agg(F.expr(f"least(count(*) div 2 + 1, {_FILTER_WORDS}) AS size"))
+        self._size = size.scalar()
+        blank = size.selectExpr("explode(sequence(0, size - 1)) AS word", "0L AS bits")
+        marked = hashes.select(self._word(F.col("hash")), F.expr("shiftleft(1L, int(hash & 63))"))
+        words = blank.union(marked).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        self._bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+
+    def passes(self, *key: Operand) -> Column:
+        hashed = self._hash(key)
+        return F.bit_get(F.get(self._bitmap, self._word(hashed)), hashed.bitwiseAND(63)) == 1
+
+    @staticmethod
+    def _hash(key: Sequence[Operand]) -> Column:
+        return F.xxhash64(*(column(part).cast("bigint") for part in key))
+
+    def _word(self, hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 6) % self._size
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the daily tables, as the other side does.
 

@@ -6,13 +6,15 @@ rolled forward with the sales since. Deliveries are not added, as a planned one
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.arguments import Day, parse_day
+from shelfcast.arguments import Day, Period, parse_day
 from shelfcast.functions.arithmetic import at_least_zero, or_zero, total
 from shelfcast.operators.series import SERIES, daily_figures, day_by_day, stack, timelines, weekly_figures
-from shelfcast.operators.skew import never_broadcast
+from shelfcast.operators.skew import KeyFilter, never_broadcast
 
 _INT_MAX = 2**31 - 1
 _LOW_HALF = 2**32 - 1
@@ -43,22 +45,43 @@ def latest_stock(remain: DataFrame, first_day: Day | None = None) -> DataFrame:
     )
 
 
-def stock_estimate(remain: DataFrame, sale: DataFrame, first_day: Day) -> DataFrame:
-    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it.
+def _sales_in_gaps(latest: DataFrame, sale: DataFrame, first_day: date) -> DataFrame:
+    """All sales between each series' ``latest`` count and ``first_day``, and few others; filtered in the scan.
 
-    Sales meet the counts as one row per series and week, however many rows a series has.
+    Days fall into bands whose age doubles, and a series asks only for the bands that its gap reaches. So one
+    counted last night asks for none, and one long unheard of does not drag the others' history along.
     """
-    first_day = parse_day(first_day, "first_day")
-    latest = latest_stock(remain, first_day)
+
+    def band(day: Column) -> Column:
+        return F.floor(F.log2(F.datediff(F.lit(first_day), day)))
+
+    gap_start = F.date_add("remain_date", 1)
+    asked = latest.where(gap_start < first_day).select(*SERIES, F.explode(F.sequence(F.lit(0), band(gap_start))))
     # No sale up to the oldest count matters, so a date-split table is read only from there.
     oldest_count = latest.agg(F.min("remain_date")).scalar()
-    recent = sale.where((F.col("sale_date") > oldest_count) & (F.col("sale_date") < first_day))
-    weeks = weekly_figures(sale=recent.where("sale_count <> 0"))
+    return (
+        sale.where((F.col("sale_date") > oldest_count) & (F.col("sale_date") < first_day))
+        .where("sale_count <> 0")
+        .where(KeyFilter(asked).passes(*SERIES, band(F.col("sale_date"))))
+    )
+
+
+def _with_sales_since(remain: DataFrame, sale: DataFrame, first_day: date) -> DataFrame:
+    """:func:`latest_stock` with the units ``sold_since``. Sales meet it as one row per series and week."""
+    latest = latest_stock(remain, first_day)
+    weeks = weekly_figures(sale=_sales_in_gaps(latest, sale, first_day))
     after_the_count = " + ".join(f"if(monday + {day} > remain_date, coalesce(sold[{day}], 0), 0)" for day in range(7))
     return (
         latest.join(never_broadcast(weeks), SERIES, "left")
         .groupBy(*latest.columns)
         .agg(total(F.expr(after_the_count)).alias("sold_since"))
+    )
+
+
+def stock_estimate(remain: DataFrame, sale: DataFrame, first_day: Day) -> DataFrame:
+    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it."""
+    return (
+        _with_sales_since(remain, sale, parse_day(first_day, "first_day"))
         .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
         .drop("remain_count")
     )
@@ -84,11 +107,19 @@ def _roll_forward(days: DataFrame) -> DataFrame:
     )
 
 
-def with_stock_on(rows: DataFrame, date_column: str, remain: DataFrame, sale: DataFrame) -> DataFrame:
-    """Add the opening ``stock`` of each row's series on its own date; 0 if it was never counted."""
+def with_stock_on(rows: DataFrame, date_column: str, span: Period, remain: DataFrame, sale: DataFrame) -> DataFrame:
+    """Add the opening ``stock`` of each row's series on its own date in ``span``; 0 if it was never counted.
+
+    All that happened before the span is summed up first, as one count on its eve.
+    """
     asked = rows.withColumns({"day": F.date_sub(date_column, 1), "asked": F.lit(True)})
-    days = stack([daily_figures(sale=sale.where("sale_count <> 0"), remain=remain), asked])
-    return _roll_forward(days).where("asked").select(*rows.columns, "stock")
+    eve = _with_sales_since(remain, sale, span.first_day).select(
+        *SERIES, F.date_sub(F.lit(span.first_day), 1).alias("day"), F.expr("remain_count - sold_since AS counted")
+    )
+    within = daily_figures(
+        sale=sale.where(span.holds("sale_date")).where("sale_count <> 0"), remain=remain.where(span.holds("remain_date"))
+    )
+    return _roll_forward(stack([eve, within, asked])).where("asked").select(*rows.columns, "stock")
 
 
 def daily_opening_stock(remain: DataFrame, sale: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calls import called_forecasts, called_needs, check_calls, claims, last_calls
+from shelfcast.operators.calls import Reach, called_forecasts, called_needs, check_calls, claims, last_calls
 from shelfcast.operators.packaging import round_to_boxes
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up, never_broadcast
@@ -30,18 +30,29 @@ def validate_calls(database: Database) -> DataFrame:
 
 
 def _run_calls(
-    database: Database, job: str, table: Table, basis: DataFrame, compute: Callable[[DataFrame], DataFrame]
+    database: Database,
+    job: str,
+    table: Table,
+    read_basis: Callable[[Reach], DataFrame],
+    compute: Callable[[DataFrame, Reach, DataFrame], DataFrame],
 ) -> Table:
-    """Apply the accepted calls of ``job`` to ``table``; new rows can arise for the series in ``basis``."""
+    """Apply the accepted calls of ``job`` to ``table``.
+
+    The basis is read once, as far as the calls reach. New rows can arise only for the series in it.
+    """
     checked = check_calls(database["plan_call"]).where(F.col("job") == job)
     _set_aside(database, f"{job}_calls", checked)
     claimed = claims(checked, job)
 
     def apply(stored: DataFrame) -> DataFrame:
+        if (reach := Reach.of(claimed)) is None:
+            return stored
+        basis = materialize(read_basis(reach))
         series = materialize(basis.select(SERIES).union(stored.select(SERIES)).distinct())
         calls = materialize(last_calls(claimed, series))
         wiped = calls.selectExpr(*SERIES, f"day AS {table.date_column}")
-        return stack([look_up(stored, never_broadcast(wiped), wiped.columns, "left_anti"), compute(calls)])
+        kept = look_up(stored, never_broadcast(wiped), wiped.columns, "left_anti")
+        return stack([kept, compute(calls, reach, basis)])
 
     table.rewrite(distinct_dates(claimed, "day"), apply)
     return table
@@ -49,9 +60,12 @@ def _run_calls(
 
 def run_forecast_calls(database: Database) -> Table:
     """Leave ``stored_sales_plan`` as if each accepted forecast call had run in turn."""
-    sale = database["sale"]
     return _run_calls(
-        database, "plan", database.table("stored_sales_plan"), sale, lambda calls: called_forecasts(calls, sale)
+        database,
+        "plan",
+        database.table("stored_sales_plan"),
+        lambda reach: reach.sale_days(database["sale"]),
+        lambda calls, _, sale_days: called_forecasts(calls, sale_days),
     )
 
 
@@ -59,10 +73,10 @@ def run_load_calls(database: Database) -> Table:
     """Leave ``stored_load_plan`` as if each accepted shipment call had run in turn."""
     plan = database["stored_sales_plan"]
 
-    def boxes(calls: DataFrame) -> DataFrame:
-        needs = called_needs(calls, plan, database["remain"], database["sale"])
+    def boxes(calls: DataFrame, reach: Reach, plan_days: DataFrame) -> DataFrame:
+        needs = called_needs(calls, reach, plan_days, database["remain"], database["sale"])
         return round_to_boxes(needs, database["product"], database["box_type"]).selectExpr(
             "load_plan_date", *SERIES, "box_count AS load_plan_box_count", "call_id"
         )
 
-    return _run_calls(database, "load", database.table("stored_load_plan"), plan, boxes)
+    return _run_calls(database, "load", database.table("stored_load_plan"), lambda reach: reach.plan_days(plan), boxes)

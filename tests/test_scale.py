@@ -7,10 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import Database, Scope
+from shelfcast.operators import stock
+from shelfcast.operators.calls import Reach, check_calls, claims
 from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.sales_stats import weekday_sales_stats
 from shelfcast.operators.screening import rejected_rows
-from shelfcast.operators.skew import look_up, running_totals
+from shelfcast.operators.skew import KeyFilter, look_up, running_totals
 from shelfcast.operators.stock import latest_stock, stock_estimate
 from shelfcast.queries.reports import stock_plan_load_report
 from tests.support import data_dir, frame, plan_of, rows_of
@@ -47,8 +49,13 @@ def test_a_stock_estimate_scans_each_table_once(spark):
     estimate = stock_estimate(database["remain"], database["sale"], "2020-02-06")
     estimate.collect()
     plan = estimate._jdf.queryExecution().executedPlan().executedPlan().toString()
-    final_plans = re.sub(r"(?ms)^( *[: ]*)\+- == Initial Plan ==.*?FileScan.*?$", "", plan)
-    assert len(re.findall(r"FileScan parquet \[remain_date", final_plans)) == 1
+    scans, superseded_below = 0, None
+    for line in filter(None, plan.splitlines()):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if superseded_below is None or depth < superseded_below:
+            superseded_below = depth if "== Initial Plan ==" in line else None
+            scans += "FileScan parquet [remain_date" in line
+    assert scans == 1
 
 
 @pytest.fixture
@@ -72,6 +79,45 @@ def test_the_stock_estimate_shrinks_a_hot_series_before_any_join(spark, settings
     assert sum(row.sold_since for row in estimate.collect()) == 90 * 500_500
 
 
+def test_one_very_old_count_does_not_pull_in_the_other_series_history(spark, monkeypatch):
+    sale = spark.range(100 * 200).selectExpr(
+        "DATE '2020-02-05' - int(id div 100) AS sale_date", "id % 100 AS branch_id", "2L AS product_id", "1 AS sale_count"
+    )
+    last_counts = ["2019-01-01", "2020-02-03", *["2020-02-05"] * 98]
+    remain = frame(spark, "remain", [(day, branch, 2, 500) for branch, day in enumerate(last_counts)])
+    aggregated, weekly_figures = [], stock.weekly_figures
+    monkeypatch.setattr(stock, "weekly_figures", lambda sale: aggregated.append(sale) or weekly_figures(sale=sale))
+    assert [row[3] for row in rows_of(stock_estimate(remain, sale, "2020-02-06"))] == [200, 2, *[0] * 98]
+    assert aggregated[0].count() < 0.06 * sale.count() and "Join" not in plan_of(aggregated[0])
+
+
+def reach_of(spark, job: str, *scopes: tuple) -> Reach:
+    calls = [(at, "2020-02-01 10:00", job, "2020-02-06", "2020-01-09", 3, *scope) for at, scope in enumerate(scopes)]
+    return Reach.of(claims(check_calls(frame(spark, "plan_call", calls)), job))
+
+
+def test_call_queues_read_only_their_dates_and_scopes(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    database = Database(spark, data_dir("sf0.01"))
+    sale_days = reach_of(spark, "plan", (3, None), (4, 2)).sale_days(database["sale"])
+    plan_days = reach_of(spark, "load", (None, 6)).plan_days(database["stored_sales_plan"])
+    assert all(bound in plan_of(sale_days) for bound in ("Equal(sale_date,2020-01-09)", "Than(sale_date,2020-02-06)"))
+    assert all(f"OrEqual(sale_plan_date,2020-02-0{day})" in plan_of(plan_days) for day in (6, 8))
+    assert 0 < sale_days.count() < 0.1 * database["sale"].count()
+
+
+def test_a_hot_series_with_many_distinct_counts_shrinks_before_it_meets_the_calls(spark, skewed_sale):
+    hot = reach_of(spark, "plan", (None, None)).sale_days(skewed_sale).where("branch_id = 0")
+    assert rows_of(hot.select("nonzero_rows")) == [(30_000,)]
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(60_000).selectExpr("int(id) AS id")
+    passed = rows.where(KeyFilter(spark.range(10_000)).passes("id"))
+    assert passed.where("id < 10000").count() == 10_000 and passed.count() < 12_000
+    assert rows.where(KeyFilter(spark.range(0)).passes("id")).count() == 0
+
+
 def test_a_hot_series_whose_rows_must_be_kept_is_split_over_tasks(settings, skewed_sale):
     settings(EAGER_SKEW_SPLITTING)
     stats = weekday_sales_stats(skewed_sale)
