@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import at_least_zero, or_zero, ratio, total
 from shelfcast.functions.dates import weekday
 from shelfcast.learning.storage import report_quality
-from shelfcast.operators.series import SERIES, daily_figures
+from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize
@@ -44,6 +44,24 @@ def _index(sold: Column, usual: Column) -> Column:
     return (at_least_zero(sold) + _INDEX_PRIOR) / (at_least_zero(usual) + _INDEX_PRIOR)
 
 
+def _shelf_days(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
+    """Each series' days. ``sold`` is 0 on a day without sale rows, but null if they all lack their count.
+
+    A product without a family is one of its own.
+    """
+    sales = sale.selectExpr(*SERIES, "sale_date AS day", "sale_count", "1 AS sale_row")
+    return (
+        stack([sales, remain.selectExpr(*SERIES, "remain_date AS day", "remain_count").dropna()])
+        .groupBy(*SERIES, "day")
+        .agg(
+            F.expr("if(count(sale_row) > 0, sum(sale_count), 0) AS sold"),
+            F.expr("coalesce(min(remain_count) <= 0, false) AS is_sold_out"),
+        )
+        .join(families, "product_id", "left")
+        .withColumn("family", F.expr("coalesce(string(family), concat('product ', product_id))"))
+    )
+
+
 def _usual_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
     """Each series' days with its ``usual`` sales for the weekday.
 
@@ -54,9 +72,7 @@ def _usual_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> Dat
     level = F.coalesce(F.avg("calm_sales").over(series), F.avg("sold").over(series))
     usual = (or_zero(F.sum("calm_sales").over(alike)) + F.col("level")) / (F.count("calm_sales").over(alike) + 1)
     return (
-        daily_figures(sale=sale.where("sale_count IS NOT NULL"), remain=remain.where("remain_count IS NOT NULL"))
-        .selectExpr(*SERIES, "day", "coalesce(sold, 0) AS sold", "coalesce(counted <= 0, false) AS is_sold_out")
-        .join(families, "product_id", "left")
+        _shelf_days(sale, remain, families)
         .repartition("branch_id", "family")
         .withColumn("is_calm", ~F.bool_or("is_sold_out").over(Window.partitionBy(*_SHELF)))
         .withColumns({"dw": weekday("day"), "calm_sales": F.expr("if(is_calm, sold, NULL)")})
@@ -71,10 +87,10 @@ def expected_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> D
 
     The expectation is the series' usual sales, scaled by how the product sold that day in the other
     stores, which takes out offers and holidays. ``shortfall`` is what a sold-out day lacks of it, and
-    ``surplus`` what a stocked day has beyond it.
+    ``surplus`` what a stocked day has beyond it; both are null if its sales are unknown.
     """
     days = materialize(_usual_sales(sale, remain, families))
-    calm_sold, calm_usual = (F.expr(f"if(is_calm, {name}, 0)") for name in ("sold", "usual"))
+    calm_sold, calm_usual = (F.expr(f"if(is_calm AND sold IS NOT NULL, {name}, 0)") for name in ("sold", "usual"))
     chain = materialize(
         days.groupBy("product_id", "day").agg(
             F.sum(calm_sold).alias("chain_sold"), F.sum(calm_usual).alias("chain_usual")
@@ -91,9 +107,9 @@ def expected_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> D
             "sold",
             "is_sold_out",
             "expected",
-            "if(is_sold_out, greatest(expected - sold, 0), 0) AS shortfall",
-            "if(is_sold_out, 0, sold - expected) AS surplus",
-            "if(is_sold_out OR family IS NULL, 0, expected) AS on_offer",
+            "if(is_sold_out, greatest(expected, sold), sold) - sold AS shortfall",
+            "sold - if(is_sold_out, sold, expected) AS surplus",
+            "if(is_sold_out, 0, expected) AS on_offer",
         )
     )
 
@@ -102,18 +118,20 @@ def fit_substitution_rates(days: DataFrame) -> DataFrame:
     """Per product that ever sold out beside a stocked relative, the share of its shortfall that moved.
 
     Weighted least squares gives a slope per family and per product. A family whose slope could be
-    chance gets 0, and a product's own slope counts as far as its precision warrants.
+    chance gets 0, and a product's own slope counts as far as its precision warrants. A shelf with any
+    unknown sales is left out for that day.
     """
     shelves = days.groupBy(*_SHELF).agg(
         F.sum("shortfall").alias("all_shortfall"),
         F.sum("surplus").alias("all_surplus"),
         F.sum("on_offer").alias("offered"),
+        F.expr("every(sold IS NOT NULL) AS is_known"),
     )
     # The variance of a shelf's surplus is about its expected sales plus a part for their swings.
     weight = F.col("shortfall") / (1 + F.col("offered") + F.col("offered") * F.col("offered") / 20)
     products = (
         days.where("shortfall > 0")
-        .join(shelves.where("all_shortfall > 0 AND offered > 0"), _SHELF)
+        .join(shelves.where("is_known AND all_shortfall > 0 AND offered > 0"), _SHELF)
         .withColumns({"x": weight * F.col("all_shortfall"), "y": weight * F.col("all_surplus")})
         .groupBy("product_id", "family")
         .agg(
@@ -148,7 +166,8 @@ def clean_history(days: DataFrame, rates: DataFrame) -> DataFrame:
     """Each day's ``demand_units``: sales plus ``lost_units`` to an empty shelf, minus ``gained_units``.
 
     ``moved_units`` is the part of the loss that went to relatives. They share it in proportion to
-    their expected sales, but none is taken to have gained more than it sold.
+    their expected sales, but none is taken to have gained more than it sold. Unknown sales stay null,
+    and so do all these figures.
     """
     shelf = Window.partitionBy(*_SHELF)
     gained = F.sum("moved").over(shelf) * or_zero(ratio("on_offer", "offered"))
@@ -156,8 +175,8 @@ def clean_history(days: DataFrame, rates: DataFrame) -> DataFrame:
         days.join(rates.select("product_id", "substitution_rate"), "product_id", "left")
         .fillna(0.0, "substitution_rate")
         .withColumn("offered", F.sum("on_offer").over(shelf))
-        .withColumn("moved", F.expr("if(offered > 0, shortfall * substitution_rate, 0)"))
-        .withColumn("gained", F.least(gained, at_least_zero("sold")))
+        .withColumn("moved", F.expr("shortfall * if(offered > 0, substitution_rate, 0)"))
+        .withColumn("gained", F.when(F.col("sold").isNotNull(), F.least(gained, at_least_zero("sold"))))
         .selectExpr(
             "day AS sale_date",
             *SERIES,
@@ -172,15 +191,36 @@ def clean_history(days: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _families(database: Database) -> DataFrame:
+    if "product_family" in database:
+        return database["product_family"].withColumnRenamed("family_id", "family")
+    return families_from_names(database["product"])
+
+
+def _learn(database: Database, days: DataFrame, model_name: str, table_name: str) -> Table:
+    rates = database.save(f"models/{model_name}", fit_substitution_rates(days))
+    cleaned = database.save(table_name, clean_history(days, rates.read()), "sale_date")
+    totals = (total(name).alias(name) for name in ("sale_count", "lost_units", "moved_units", "gained_units"))
+    report_quality(database, model_name, cleaned.read().agg(*totals))
+    return cleaned
+
+
 def learn_substitution(database: Database, families: DataFrame | None = None) -> Table:
     """Store the rates in ``models/substitution`` and the cleaned history in ``clean_sales``.
 
-    ``families`` maps each ``product_id`` to one ``family``; by default it is read from the names.
+    ``families`` maps each ``product_id`` to one ``family``. By default that is the table ``product_family``,
+    or without it what the names say.
     """
-    families = families_from_names(database["product"]) if families is None else families
-    days = expected_sales(database["sale"], database["remain"], families)
-    rates = database.save("models/substitution", fit_substitution_rates(days))
-    cleaned = database.save("clean_sales", clean_history(days, rates.read()), "sale_date")
-    totals = (total(name).alias(name) for name in ("sale_count", "lost_units", "moved_units", "gained_units"))
-    report_quality(database, "substitution", cleaned.read().agg(*totals))
-    return cleaned
+    days = expected_sales(database["sale"], database["remain"], _families(database) if families is None else families)
+    return _learn(database, days, "substitution", "clean_sales")
+
+
+def learn_from_shelf_study(database: Database) -> Table:
+    """Learn substitution from the daily reports in ``shelf_day``, and store them cleaned as ``clean_shelf_sales``.
+
+    A report that was sent again is no further sale.
+    """
+    study = database["shelf_day"]
+    sale = study.groupBy(*SERIES, F.col("shelf_date").alias("sale_date")).agg(F.max("sale_count").alias("sale_count"))
+    days = expected_sales(sale, study.withColumnRenamed("shelf_date", "remain_date"), _families(database))
+    return _learn(database, days, "shelf_substitution", "clean_shelf_sales")

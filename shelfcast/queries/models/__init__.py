@@ -51,3 +51,8 @@ def learned_new_listing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history with demand that moved to other products put back where it belongs."""
     return substitution.learn_substitution(Database.trial(spark, data_dir)).read()
+
+
+def shelf_study_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shelf study's daily sales with demand that moved to other products put back."""
+    return substitution.learn_from_shelf_study(Database.trial(spark, data_dir)).read()

@@ -69,6 +69,12 @@ DECLARED = {
         branch_id=BIGINT,
         product_id=BIGINT,
     ),
+    "centre": schema_of(centre_id=BIGINT, name=STRING),
+    "centre_route": schema_of(branch_id=BIGINT, centre_id=BIGINT, distance_km=INT),
+    "centre_stock": schema_of(stock_date=DATE, centre_id=BIGINT, product_id=BIGINT, on_hand_boxes=INT),
+    "centre_capacity": schema_of(capacity_date=DATE, centre_id=BIGINT, limit_boxes=INT),
+    "product_family": schema_of(product_id=BIGINT, family_id=BIGINT),
+    "shelf_day": schema_of(shelf_date=DATE, branch_id=BIGINT, product_id=BIGINT, sale_count=INT, remain_count=INT),
 }
 
 DIMENSIONS = ("box_type", "product", "branch")

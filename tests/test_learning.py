@@ -10,10 +10,10 @@ from shelfcast import Database, Period
 from shelfcast.learning.demand import demand_examples, learn_demand_ceiling, learn_sales_forecast, predict_demand
 from shelfcast.learning.listings import fit_listing_model, learn_new_listing_demand, predict_listings
 from shelfcast.learning.stockout import learn_stockout_risk, stockout_cases
-from shelfcast.learning.substitution import families_from_names, learn_substitution
+from shelfcast.learning.substitution import families_from_names, learn_from_shelf_study, learn_substitution
 from shelfcast.queries import expected_sql, models
 from shelfcast.sources.schemas import DECLARED
-from tests.support import assert_same_rows, data_dir, duck, frame, rows_of
+from tests.support import add_files, assert_same_rows, data_dir, duck, frame, rows_of
 
 FIRST_DAY = "2020-02-06"
 KEY = ["sale_plan_date", "branch_id", "product_id"]
@@ -134,6 +134,24 @@ def test_new_listings_beat_the_product_mean(spark):
     assert quality(database, "new_listing") == pytest.approx((len(listed), *errors))
 
 
+@pytest.mark.parametrize(
+    "query", [models.learned_sales_forecast, models.learned_demand_ceiling, models.learned_new_listing_demand]
+)
+def test_the_oldest_of_twenty_weeks_affects_the_fit(spark, tmp_path, query):
+    days, totals = Period.before(FIRST_DAY, 140).dates(), []
+    for oldest in (5, 40):
+        sale = [(day, None, 1, 1, oldest if day < days[7] else 10 + day.day % 5) for day in days]
+        tables = {"sale": [*sale, (FIRST_DAY, None, 2, 1, 1)], "branch": [(1, ""), (2, "")], "product": [(1, "", 1)]}
+        totals.append(sum(row[-1] for row in query(spark, add_files(tmp_path / str(oldest), **tables)).collect()))
+    assert totals[0] != pytest.approx(totals[1], rel=1e-5)
+
+
+def test_a_listing_fit_that_does_not_settle_fails(spark):
+    rates = frame(spark, "branch_id BIGINT, product_id BIGINT, rate DOUBLE", [(1, 1, 1.0), (2, 1, 90.0)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_listing_model(rates, max_sweeps=1)
+
+
 def test_the_listing_model_scores_unseen_stores_and_products(spark):
     rates = [(store, product, (store + 1.0) * (product + 1)) for store in range(8) for product in range(60)]
     held_out = rates.pop()
@@ -200,5 +218,30 @@ def test_planted_substitution_is_found_and_cleaned_out(spark, database_with):
 def test_cleaning_keeps_every_sold_unit_of_awkward_tables(spark, awkward_dir):
     cleaned = models.learned_substitution_effects(spark, awkward_dir).toPandas()
     assert cleaned.sale_count.sum() == duck(awkward_dir).sql("SELECT sum(sale_count) FROM sale").fetchall()[0][0]
-    assert cleaned.notna().all(axis=None) and cleaned.substitution_rate.between(0, 1).all()
-    assert (cleaned.lost_units[~cleaned.is_sold_out] == 0).all()
+    unknown = "SELECT sale_date, branch_id, product_id FROM sale GROUP BY ALL HAVING count(sale_count) = 0"
+    blank, known = cleaned[cleaned.sale_count.isna()], cleaned[cleaned.sale_count.notna()]
+    assert len(blank) == len(duck(awkward_dir).sql(unknown).fetchall()) > 0
+    assert blank.loc[:, "lost_units":].isna().all(axis=None)
+    assert known.notna().all(axis=None) and cleaned.substitution_rate.between(0, 1).all()
+    assert (known.lost_units[~known.is_sold_out] == 0).all()
+
+
+def test_neither_unknown_sales_nor_unrelated_products_change_what_is_usual(database_with):
+    """Products 1 and 2 have no family, and product 2 is always sold out."""
+    days = ["2020-01-02", "2020-01-09", "2020-01-16", "2020-01-23"]
+    database = database_with(
+        sale=[(day, 4, 1, 1, sold) for day, sold in zip(days, (10, None, 10, 4), strict=True)],
+        remain=[(day, 1, product, int(product == 1 and day != days[-1])) for day in days for product in (1, 2)],
+        product_family=[(1, None)],
+    )
+    cleaned = learn_substitution(database).read().where("product_id = 1").select("sale_date", "demand_units")
+    assert rows_of(cleaned) == list(zip(days, (10, None, 10, 10), strict=True))
+
+
+def test_the_shelf_study_shows_substitution_in_some_families_and_counts_resent_reports_once(chain):
+    cleaned = learn_from_shelf_study(chain).read().selectExpr("sum(sale_count)", "sum(moved_units) / sum(lost_units)")
+    reports = "SELECT DISTINCT shelf_date, branch_id, product_id, sale_count FROM shelf_day"
+    sold, moved_share = cleaned.first()
+    assert [(sold,)] == duck(chain.source.path).sql(f"SELECT sum(sale_count) FROM ({reports})").fetchall()
+    rates = chain.spark.read.parquet(chain.path_of("models/shelf_substitution")).toPandas().substitution_rate
+    assert 0.05 < moved_share < 0.9 and rates.min() == 0 and rates.max() > 0.4
