@@ -1,4 +1,4 @@
-"""Spreading each day's orders over several distribution centres."""
+"""Spreading each day's orders over several distribution centres, and planning what these must buy."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.arguments import Period
 from shelfcast.functions.arithmetic import at_least_zero, share_of, total
 from shelfcast.operators.series import SERIES, stack
-from shelfcast.operators.skew import never_broadcast
+from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.operators.warehouse import ration
 from shelfcast.sources.scratch import materialize
 
@@ -18,6 +19,19 @@ _DOCK = ["load_plan_date", "centre_id"]
 _SHELF = [*_DOCK, "product_id"]
 
 
+def known_routes(centre_route: DataFrame, centre: DataFrame) -> DataFrame:
+    """The routes that lead from a known centre, with their ``distance``."""
+    routes = centre_route.withColumnRenamed("distance_km", "distance")
+    return look_up(routes, centre.select("centre_id"), ["centre_id"], "left_semi")
+
+
+def believed_limits(centre_stock: DataFrame, centre_capacity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables as :func:`distribute_over_centres` takes them. Of several figures for a day the lowest holds."""
+    stock = centre_stock.groupBy(F.col("stock_date").alias("load_plan_date"), "centre_id", "product_id")
+    capacity = centre_capacity.groupBy(F.col("capacity_date").alias("load_plan_date"), "centre_id")
+    return stock.agg(F.min("on_hand_boxes").alias("box_count")), capacity.agg(F.min("limit_boxes").alias("box_count"))
+
+
 def _left(limits: DataFrame, sent: Sequence[DataFrame], key: Sequence[str], name: str) -> DataFrame:
     """What remains of each ``key``'s limit after the boxes ``sent`` so far."""
     taken = (rows.selectExpr(*key, "-box_count AS box_count") for rows in sent)
@@ -85,3 +99,41 @@ def distribute_over_centres(
         )
     unserved = [rows.withColumnRenamed("ordered_boxes", "box_count") for rows in (*unserved, still_open)]
     return stack([*sent, *unserved]).select(*_ORDER, "centre_id", "choice", "box_count")
+
+
+def purchase_plan(orders: DataFrame, routes: DataFrame, centre_stock: DataFrame, week: Period) -> DataFrame:
+    """The fewest and latest purchases with which each centre fills the ``week``'s orders of its nearest stores.
+
+    ``orders`` are shipment rows with their ``count_of_units``. Stores without a route of known length share
+    a null centre. A centre starts from its last stock figure up to the first day; later ones do not matter.
+    """
+    homes = routes.dropna().groupBy("branch_id").agg(F.expr("min(struct(distance, centre_id)).centre_id AS centre_id"))
+    first_stock = (
+        centre_stock.where(F.col("stock_date") <= week.first_day)
+        .dropna()
+        .groupBy("centre_id", "product_id")
+        .agg(F.expr("max_by(on_hand_boxes, struct(stock_date, -bigint(on_hand_boxes))) AS first_stock"))
+    )
+    ordered_on = (total(F.when(F.col("load_plan_date") == day, F.col("load_plan_box_count"))) for day in week.dates())
+    weeks = (
+        look_up(orders.where(week.holds("load_plan_date")), homes, ["branch_id"], "left")
+        .groupBy("centre_id", "product_id", "count_of_units")
+        .agg(F.array(*ordered_on).alias("days"))
+    )
+    ordered_before = F.expr("aggregate(slice(days, 1, day), 0L, (boxes, more) -> boxes + more)")
+    return (
+        weeks.join(first_stock, ["centre_id", "product_id"], "left")
+        .selectExpr("*", "posexplode(days) AS (day, ordered_boxes)")
+        .withColumn("opening_boxes", at_least_zero(F.col("first_stock") - ordered_before))
+        .withColumn("purchase_boxes", at_least_zero(F.col("ordered_boxes") - F.col("opening_boxes")))
+        .select(
+            F.date_add(F.lit(week.first_day), "day").alias("load_plan_date"),
+            "centre_id",
+            "product_id",
+            "opening_boxes",
+            "ordered_boxes",
+            "purchase_boxes",
+            F.expr("purchase_boxes * count_of_units AS purchase_units"),
+            F.expr("opening_boxes + purchase_boxes - ordered_boxes AS closing_boxes"),
+        )
+    )

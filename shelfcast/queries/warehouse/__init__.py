@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import warehouse
+from shelfcast.plans import centres
 from shelfcast.queries.shipping import net_requirement
+from shelfcast.queries.standard import FIRST_DAY
 from shelfcast.sources.database import Database
 
 
@@ -28,3 +30,13 @@ def surplus_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole boxes that stores can spare, matched to the stores that need them."""
     database = Database(spark, data_dir)
     return warehouse.surplus_transfers(net_requirement(spark, data_dir), database["product"], database["box_type"])
+
+
+def centre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders spread over the centres, nearest first, within what each holds and can send."""
+    return centres.distribute_shipments(Database.trial(spark, data_dir)).read()
+
+
+def centre_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each centre must receive, day by day, to fill the week's orders of its nearest stores."""
+    return centres.plan_purchases(Database.trial(spark, data_dir), first_day=FIRST_DAY).read()

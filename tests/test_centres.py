@@ -2,8 +2,11 @@ import itertools
 import random
 from collections import Counter
 
+from shelfcast import Database
 from shelfcast.operators.centres import distribute_over_centres
-from tests.support import frame, rows_of
+from shelfcast.plans.centres import distribute_shipments
+from shelfcast.queries import expected_sql
+from tests.support import data_dir, duck, frame, rows_of
 
 DAY = "2020-02-06"
 
@@ -62,3 +65,42 @@ def test_limits_hold_and_nothing_that_could_be_sent_is_left(spark, many_partitio
     assert set(orders.values()) == {0} and min(stock.values()) == 0 and min(room.values()) == 0
     for day, store, product, *_ in (row for row in result if row[3] is None):
         assert not any(stock[day, centre, product] and room[day, centre] for centre in reach[store])
+
+
+def test_the_job_replaces_its_dates_and_sets_unshippable_orders_aside(spark, database_with):
+    next_day = "2020-02-07"
+    database = database_with(
+        stored_load_plan=[(DAY, 1, 5, 4), (DAY, 1, 5, 1), (DAY, 1, 6, 2), (DAY, 77, 5, 3), (next_day, 1, 5, 2)],
+        branch=[(1, None)],
+        product=[(5, None, 1), (6, None, None)],
+        box_type=[(1, 10)],
+        centre=[(10, None)],
+        centre_route=[(1, 10, 8), (1, 99, 1)],
+        centre_stock=[(DAY, 10, 5, 3), (DAY, 10, 5, 50), (DAY, 99, 5, 50), (next_day, 10, 5, 9)],
+        centre_capacity=[(DAY, 10, 100), (DAY, 10, None), (DAY, 99, 100)],
+    )
+    first_day = [(DAY, 1, 5, None, None, 2), (DAY, 1, 5, 10, 1, 3)]
+    assert rows_of(distribute_shipments(database).read()) == [*first_day, (next_day, 1, 5, None, None, 2)]
+    redone = distribute_shipments(database_with(centre_capacity=[(next_day, 10, 5)]), dates=[next_day])
+    assert rows_of(redone.read()) == [*first_day, (next_day, 1, 5, 10, 1, 2)]
+    refused = spark.read.parquet(database.path_of("quarantine/centre_orders"))
+    assert rows_of(refused) == [(1, 6, 2, "no_usable_box", DAY), (77, 5, 3, "unknown_store", DAY)]
+
+
+def test_every_stored_box_is_accounted_for_within_all_limits(spark):
+    database, tables = Database.trial(spark, data_dir("sf0.01")), duck(data_dir("sf0.01"))
+    tables.register("result", distribute_shipments(database).read().toArrow())
+    tables.register("refused", spark.read.parquet(database.path_of("quarantine/centre_orders")).toArrow())
+    tables.execute("CREATE VIEW sent AS FROM result WHERE centre_id IS NOT NULL")
+    violations = [
+        f"""FROM ({expected_sql("ordered_boxes")})
+            EXCEPT SELECT load_plan_date, branch_id, product_id, sum(box_count) FROM result GROUP BY ALL
+            EXCEPT SELECT load_plan_date, branch_id, product_id, ordered_boxes FROM refused""",
+        "FROM sent ANTI JOIN centre_route USING (branch_id, centre_id)",
+        """FROM (SELECT load_plan_date AS stock_date, centre_id, product_id, sum(box_count) AS boxes FROM sent GROUP BY ALL)
+           JOIN centre_stock USING (stock_date, centre_id, product_id) WHERE boxes > on_hand_boxes""",
+        """FROM (SELECT load_plan_date AS capacity_date, centre_id, sum(box_count) AS boxes FROM sent GROUP BY ALL)
+           JOIN centre_capacity USING (capacity_date, centre_id) WHERE boxes > limit_boxes""",
+    ]
+    assert [tables.sql(sql).fetchall() for sql in violations] == [[]] * 4
+    assert tables.sql("FROM sent WHERE choice > 1").fetchall()
