@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.schemas import BIGINT, DATE, extended
 from shelfcast.sources.table import Table, distinct_dates
 
+# Every so many batches, the closed days that have so many folders are compacted.
+COMPACT_FROM = 8
+
 
 class Batch(NamedTuple):
     """Rows that the ledger admitted together. ``name`` is for the change that books them."""
@@ -45,11 +49,31 @@ class Ledger:
     def unbooked(self, target: Table) -> Iterator[Batch]:
         """The batches, oldest first, for which ``target`` has no change under the batch's name.
 
-        This includes batches that a stopped run admitted but did not get to book.
+        This includes batches that a stopped run admitted but did not get to book. Once all are booked,
+        the ledger may compact itself.
         """
         target.files.recover()
-        for number in range(self._booked_count(target), self.table.files.change_count()):
-            yield Batch(number, self._name(number), self.table.read(batch=number))
+        count = self.table.files.change_count()
+        for number in range(self._booked_count(target), count):
+            if not self.table.files.has_change(f"compaction-{number}"):
+                yield Batch(number, self._name(number), self.table.read(batch=number))
+        if count % COMPACT_FROM == 0:
+            self.compact(target)
+
+    def compact(self, target: Table) -> None:
+        """Merge the many folders of each closed day: one that only batches before the last booked one touched.
+
+        Its rows are filed under batch 0, since all that matters of them now is that they came earlier.
+        """
+        self.table.files.recover()
+        batches, last_booked = defaultdict(list), self._booked_count(target) - 1
+        for entry in self.table.files.entries():
+            day, batch = (part.partition("=")[2] for part in entry.split("/"))
+            batches[day].append(int(batch))
+        closed = [day for day, numbers in batches.items() if len(numbers) >= COMPACT_FROM and max(numbers) < last_booked]
+        if closed:
+            name = f"compaction-{self.table.files.change_count()}"
+            self.table.rewrite(closed, lambda rows: rows.withColumn("batch", F.lit(0)), name)
 
     def not_booked_in(self, target: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that ``target`` does not hold yet."""

@@ -6,7 +6,8 @@ change is made in three steps:
 1. Spark writes the new content to ``_changes/<id>/new``. A stop here leaves the output untouched.
 2. One rename puts a note in place as ``_pending.json``. From here on the change counts as made.
 3. The replaced entries move to ``_changes/<id>/old``, the new ones move in, and the note moves to
-   ``_log``. If this is cut short, the next writer finishes it from the note.
+   ``_log``. If this is cut short, the next writer finishes it from the note. The one file in ``_log/count``
+   is named after the number of changes, so that the log need never be listed.
 
 What earlier runs wrote is kept under ``old``, never deleted. One writer per output is assumed.
 """
@@ -22,6 +23,7 @@ from shelfcast.sources.folder import Folder
 
 _PENDING = "_pending.json"
 _LOG = "_log"
+_COUNT = "_log/count"
 _VISIBLE = "[^_.]*"
 
 
@@ -42,7 +44,11 @@ class Publisher:
         return self.folder.exists(_LOG) or self.folder.exists(_PENDING) or bool(self.entries())
 
     def change_count(self) -> int:
-        return self.folder.count(f"{_LOG}/*.json") + self.folder.exists(_PENDING)
+        note = self._pending()
+        if note is not None and "number" in note:
+            return note["number"]
+        marks = self.folder.glob("*", _COUNT)
+        return int(marks[0]) if marks else self.folder.count(f"{_LOG}/*.json") + (note is not None)
 
     def has_change(self, name: str) -> bool:
         return self.folder.exists(f"{_LOG}/{name}.json") or (self._pending() or {}).get("name") == name
@@ -72,7 +78,8 @@ class Publisher:
         changes_before = self.change_count()
         change = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         workplace = f"_changes/{change}"
-        note = {"name": name or change, "new": f"{workplace}/new", "old": f"{workplace}/old"}
+        note = {"name": name or change, "number": changes_before + 1}
+        note |= {"new": f"{workplace}/new", "old": f"{workplace}/old"}
         write(self.folder.path_of(note["new"]))
         if self.change_count() != changes_before:
             raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this one again")
@@ -91,6 +98,7 @@ class Publisher:
         """Finish the change that a stopped run left half moved in, if there is one."""
         note = self._pending()
         if note is not None:
+            note["number"] = self.change_count()
             self._swap(note, self._not_moved_out(note), self.folder.glob(self.pattern, note["new"]))
 
     def _pending(self) -> dict | None:
@@ -104,8 +112,16 @@ class Publisher:
             self.folder.move(entry, f"{note['old']}/{entry}")
         for entry in sorted(incoming):
             self.folder.move(f"{note['new']}/{entry}", entry)
+        self._mark_count(str(note["number"]))
         self.folder.move(_PENDING, f"{_LOG}/{note['name']}.json")
 
+    def _mark_count(self, count: str) -> None:
+        marks = self.folder.glob("*", _COUNT)
+        if not marks:
+            self.folder.write_text(f"{_COUNT}/{count}", "")
+        elif marks != [count]:
+            self.folder.move(f"{_COUNT}/{marks[0]}", f"{_COUNT}/{count}")
+
     def _discard_own(self, workplace: str, replaced: set[str], own: set[str]) -> None:
         """Remove the replaced entries that this very object wrote, as a stream does all day long."""
         if replaced <= own:

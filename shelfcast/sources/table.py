@@ -30,8 +30,9 @@ def is_on(date_column: str, dates: Iterable[Day]) -> Column:
 class Table:
     """A Parquet table, split into folders by the columns ``split_by``, of which the first is a date.
 
-    Until it is first written it holds the rows of ``seed``, if there is one; the first change
-    then stores the untouched dates too. Every change is all or nothing.
+    A table without dates and ``seed`` may use a bucket number in the date's place. Until it is first
+    written a table holds the rows of ``seed``, if there is one; the first change then stores the untouched
+    dates too. Every change is all or nothing.
     """
 
     def __init__(

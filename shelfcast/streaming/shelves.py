@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import at_least_zero, or_zero
@@ -18,9 +20,15 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import distinct_dates
 from shelfcast.streaming.live_table import LiveTable
 
+# Changing this calls for a new live stock table.
+STORE_BUCKETS = 64
+
 
 class LiveStock(LiveTable):
-    """Each series' last reported count, less what the tills have sold on the days since."""
+    """Each series' last reported count, less what the tills have sold on the days since.
+
+    The table has one folder per bucket of stores, and a batch rewrites only the buckets that it has rows for.
+    """
 
     name = "live_stock"
     feeds = {
@@ -36,8 +44,10 @@ class LiveStock(LiveTable):
         stock=BIGINT,
         received_at=MOMENT,
         message_id=BIGINT,
+        store_bucket=INT,
     )
-    bookkeeping = ("received_at", "message_id")
+    split_by = ("store_bucket",)
+    bookkeeping = ("received_at", "message_id", "store_bucket")
 
     def __init__(self, database: Database) -> None:
         super().__init__(database)
@@ -45,14 +55,16 @@ class LiveStock(LiveTable):
 
     def update(self, batch_id: int, stock_message: DataFrame, till_line: DataFrame) -> None:
         self.ledger.admit(usable_lines(till_line))
+        counts = valid_counts(stock_message)
         for batch in self.ledger.unbooked(self.table):
-            self.table.overwrite(self._advance(valid_counts(stock_message), batch), batch.name)
+            touched = distinct_dates(counts.select("branch_id").union(batch.rows.select("branch_id")), _store_bucket())
+            self.table.rewrite(touched, partial(self._advance, counts=counts, batch=batch), batch.name)
 
-    def _advance(self, counts: DataFrame, batch: Batch) -> DataFrame:
+    def _advance(self, stored: DataFrame, counts: DataFrame, batch: Batch) -> DataFrame:
         """A series with the same count as before adds the new lines; one with a newer count starts over."""
         # Arriving counts have a null sold_since, so a resent one loses to its own stored row.
         newer = ["remain_date", "received_at", "message_id", "sold_since"]
-        current = materialize(newest(stack([self.table.read(), counts]), SERIES, newer))
+        current = materialize(newest(stack([stored, counts]), SERIES, newer))
         lines = batch.rows
         if batch.number > 0:
             oldest_recount = current.where("sold_since IS NULL").selectExpr("string(min(remain_date))").first()[0]
@@ -71,9 +83,14 @@ class LiveStock(LiveTable):
             current.join(sold, SERIES, "left")
             .withColumn("sold_since", or_zero("sold_since") + or_zero("newly_sold"))
             .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
+            .withColumn("store_bucket", _store_bucket())
         )
 
 
+def _store_bucket() -> Column:
+    return F.pmod(F.hash("branch_id"), F.lit(STORE_BUCKETS))
+
+
 def with_next_sale(reports: DataFrame, sales: DataFrame, slot_minutes: int = 10) -> DataFrame:
     """Add ``next_sold_at``: the first of the series' ``sales`` strictly after the report's ``received_at``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import BadArgument, Database, Scope
 from shelfcast.queries.tables import table_preview
+from shelfcast.sources.folder import Folder
 from shelfcast.sources.ledger import Ledger
 from shelfcast.sources.schemas import BIGINT, DECLARED, MOMENT, SchemaMismatch, schema_of
 from shelfcast.sources.scratch import materialize, shared_folder
@@ -101,6 +102,32 @@ def test_the_ledger_hands_out_each_row_once(spark, tmp_path, open_table):
     assert [batch.number for batch in ledger.unbooked(target)] == [1, 2]
 
 
+def test_changes_are_counted_without_listing_the_log(open_table, monkeypatch):
+    table = open_table()
+    monkeypatch.delattr(Folder, "count")
+    redo_store(table)
+    assert open_table().files.change_count() == 2
+
+
+def test_closed_ledger_days_are_compacted_without_losing_ids(spark, tmp_path, open_table, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.ledger.COMPACT_FROM", 2)
+    ledger, target = Ledger(spark, str(tmp_path / "ledger"), schema_of(id=BIGINT, at=MOMENT), "id", "at"), open_table()
+
+    def book(*rows: tuple) -> list[list[tuple]]:
+        ledger.admit(frame(spark, "id BIGINT, at TIMESTAMP_NTZ", rows))
+        booked = []
+        for batch in ledger.unbooked(target):
+            booked.append(rows_of(batch.rows.select("id")))
+            target.rewrite([], lambda stored: stored, batch.name)
+        return booked
+
+    first_day = [(number, "2020-02-01 10:00") for number in range(4)]
+    for row in [*first_day[:3], (9, "2020-02-02 10:00")]:
+        assert book(row) == [[row[:1]]]
+    assert ledger.table.files.entries() == ["day=2020-02-01/batch=0", "day=2020-02-02/batch=3"]
+    assert book(*first_day) == [[(3,)]]
+
+
 @pytest.mark.parametrize("schema", ["branch_id BIGINT", "branch_id STRING, name STRING"])
 def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path, schema):
     frame(spark, schema, []).write.parquet(str(tmp_path / "branch.parquet"))
@@ -130,7 +157,7 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///warehouse/_scratch"
