@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.arguments import BadArgument
 from shelfcast.learning import clusters, demand, listings, stockout, substitution
-from shelfcast.plans import call_queue, exports, forecasting, intake, loading, reporting, shipping
+from shelfcast.plans import call_queue, centres, exports, forecasting, intake, loading, reporting, shipping
 from shelfcast.plans.outcome import Outcome
 from shelfcast.plans.sql_access import register_for_sql
 from shelfcast.queries import all_queries
@@ -24,7 +24,7 @@ from shelfcast.session import start_session
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import release_scratch
 from shelfcast.sources.table import Table
-from shelfcast.streaming.planning import LiveLoadPlan, RollingForecast
+from shelfcast.streaming.planning import LiveLoadPlan, NextShipment, RollingForecast
 from shelfcast.streaming.sales import DemandWindows, LiveDailySales, PlanOverruns
 from shelfcast.streaming.sessions import TradingSessions
 from shelfcast.streaming.shelves import BackOnShelf, LiveStock
@@ -37,6 +37,7 @@ STREAMS = {
         LiveDailySales,
         RollingForecast,
         LiveLoadPlan,
+        NextShipment,
         LiveStock,
         PlanOverruns,
         DemandWindows,
@@ -69,6 +70,8 @@ JOBS: dict[str, Callable] = {
     "forecast": forecasting.forecast_week,
     "ship": shipping.plan_shipment,
     "cycle": shipping.run_cycle,
+    "distribute": centres.distribute_shipments,
+    "plan-purchases": centres.plan_purchases,
     "refresh": forecasting.refresh_for_late_lines,
     "backfill": forecasting.backfill_sales_plans,
     "check-calls": call_queue.validate_calls,
@@ -87,6 +90,7 @@ JOBS: dict[str, Callable] = {
     "learn-stockouts": stockout.learn_stockout_risk,
     "learn-listings": listings.learn_new_listing_demand,
     "learn-substitution": substitution.learn_substitution,
+    "learn-shelf-study": substitution.learn_from_shelf_study,
     "cluster-stores": clusters.cluster_branches,
     "stream": _stream,
     "query": _query,
@@ -106,6 +110,7 @@ OPTIONS = {
     "date_to": {"help": "last day of forecast to list"},
     "dates": {"nargs": "+", "help": "only these shipment dates"},
     "history_weeks": {"type": int, "help": "weeks of history behind each forecast"},
+    "training_days": {"type": int, "help": "days of labelled mornings to fit the classifier on"},
     "quantile": {"type": float, "help": "share of days that the ceiling should cover"},
     "cluster_count": {"type": int, "help": "number of clusters"},
     "stream": {"choices": STREAMS, "help": "the live table to keep"},

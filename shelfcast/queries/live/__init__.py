@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.database import Database
-from shelfcast.streaming.planning import LiveLoadPlan, RollingForecast
+from shelfcast.streaming.planning import LiveLoadPlan, NextShipment, RollingForecast
 from shelfcast.streaming.sales import DemandWindows, LiveDailySales, PlanOverruns
 from shelfcast.streaming.sessions import TradingSessions
 from shelfcast.streaming.shelves import BackOnShelf, LiveStock
@@ -47,3 +47,8 @@ def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_back_on_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each out-of-stock report with the product's next sale in that store, if within a day."""
     return BackOnShelf(Database.trial(spark, data_dir)).catch_up()
+
+
+def stream_feeds_to_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next day's shipment, from sales and stock into which both feeds are booked as they arrive."""
+    return NextShipment(Database.trial(spark, data_dir)).catch_up()

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.arguments import Period, whole_number
+from shelfcast.arguments import BadArgument, Period, whole_number
 from shelfcast.functions.arithmetic import total
-from shelfcast.operators.feeds import invalid_messages, newest, replace_keys, valid_counts
+from shelfcast.functions.boxes import how_many_boxes
+from shelfcast.operators.feeds import invalid_messages, newest, replace_keys, usable_lines, valid_counts
 from shelfcast.operators.forecast import sales_plan
-from shelfcast.operators.packaging import round_to_boxes
+from shelfcast.operators.loads import net_requirement
+from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, round_to_boxes, with_box_size
 from shelfcast.operators.series import SERIES
-from shelfcast.operators.skew import look_up
-from shelfcast.plans.intake import feed_quarantine
+from shelfcast.operators.skew import KeyFilter, look_up
+from shelfcast.plans.intake import book_till_lines, feed_quarantine, merge_stock_counts
 from shelfcast.sources.database import Database
-from shelfcast.sources.schemas import BIGINT, DATE, DECLARED, INT, MOMENT, schema_of
+from shelfcast.sources.schemas import BIGINT, DATE, DECLARED, INT, MOMENT, extended, schema_of
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.table import distinct_dates, is_on
+from shelfcast.sources.table import Table, distinct_dates, is_on
 from shelfcast.streaming.live_table import LiveTable
 
+log = logging.getLogger(__name__)
+
 _SHIPMENT_KEY = ["load_plan_date", *SERIES]
 
 
@@ -112,3 +117,57 @@ class LiveLoadPlan(LiveTable):
             .withColumn("need", F.col("demand") - F.col("stock"))
         )
         return round_to_boxes(needs, self.database["product"], self.database["box_type"])
+
+
+class NextShipment(LiveTable):
+    """The whole run, live: book both feeds, forecast from the booked sales, and plan the next day's shipment.
+
+    It keeps ``sale``, ``remain`` and ``next_forecast`` in the target, besides its own table. A batch that
+    brings a new latest day of sales replans everything. Any other replans only the series that it has rows for.
+    """
+
+    name = "next_shipment"
+    feeds = {feed: DECLARED[feed].names for feed in ("till_line", "stock_message")}
+    schema = schema_of(
+        load_plan_date=DATE, branch_id=BIGINT, product_id=BIGINT, demand=BIGINT, stock=BIGINT, box_count=BIGINT
+    )
+    split_by = ("load_plan_date",)
+
+    def __init__(self, database: Database, history_days: int = 35, day_count: int = 3) -> None:
+        super().__init__(database)
+        self.history_days = whole_number(history_days, "history_days", at_least=1)
+        self.day_count = whole_number(day_count, "day_count", at_least=1)
+        if day_count > 7:
+            raise BadArgument(f"day_count {day_count} is longer than the week that is forecast")
+        plan_row = extended(DECLARED["stored_sales_plan"], sale_plan_count=BIGINT)
+        self.forecast = database.output("next_forecast", plan_row, "sale_plan_date")
+        self.unshippable = database.output(f"quarantine/{self.name}", self.schema[:-1], "load_plan_date")
+
+    def update(self, batch_id: int, till_line: DataFrame, stock_message: DataFrame) -> None:
+        sale, remain = book_till_lines(self.database, till_line), merge_stock_counts(self.database, stock_message)
+        if not (sale_dates := sale.dates()):
+            return
+        week = Period.week(date.fromisoformat(sale_dates[-1]) + timedelta(1))
+        # The shipment is written last, so if it is for this day then so are the other two tables.
+        moves_on = self.table.dates() != [str(week.first_day)]
+        sales, counts = sale.read(), remain.read()
+        if not moves_on:
+            arrived = usable_lines(till_line).select(SERIES).union(valid_counts(stock_message).select(SERIES))
+            touched = KeyFilter(materialize(arrived.distinct())).passes(*SERIES)
+            sales, counts = sales.where(touched), counts.where(touched)
+
+        def store(table: Table, rows: DataFrame) -> None:
+            if moves_on:
+                table.overwrite(rows)
+            else:
+                table.merge(rows, lambda stored, redone: replace_keys(stored, redone, [table.date_column, *SERIES]))
+
+        plan = materialize(sales_plan(sales, week.first_day, week.first_day - timedelta(self.history_days)))
+        store(self.forecast, plan)
+        needs = net_requirement(plan, counts, sales, Period(week.first_day, self.day_count))
+        needs = materialize(with_box_size(needs, self.database["product"], self.database["box_type"]))
+        needs = needs.withColumn("load_plan_date", F.lit(week.first_day))
+        store(self.unshippable, needs.where(UNSHIPPABLE))
+        if set_aside := needs.where(UNSHIPPABLE).count():
+            log.warning("%d series have no usable box; see %s", set_aside, self.unshippable.path)
+        store(self.table, needs.where(SHIPPABLE).withColumn("box_count", how_many_boxes("need")))

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast import Database
-from shelfcast.streaming.planning import LiveLoadPlan, RollingForecast
+from shelfcast.streaming.planning import LiveLoadPlan, NextShipment, RollingForecast
 from shelfcast.streaming.sales import DemandWindows, LiveDailySales, PlanOverruns
 from shelfcast.streaming.sessions import TradingSessions
 from shelfcast.streaming.shelves import BackOnShelf, LiveStock
@@ -22,6 +22,7 @@ JOBS = {
     "stream_demand_windows": DemandWindows,
     "stream_trading_sessions": TradingSessions,
     "stream_back_on_shelf": BackOnShelf,
+    "stream_feeds_to_shipment": NextShipment,
 }
 TIME_OF = {
     "sale": lambda row: row[0],
@@ -115,3 +116,43 @@ def test_live_stock_when_the_feeds_arrive_one_at_a_time(database_with):
     assert after(stock_message=[(1, 1, 2, "20200212", 10, None, "2020-02-14 11:00")]) == [("2020-02-12", 5, 5)]
     assert after(till_line=[line(3, "2020-02-14 12:00", 9)]) == [("2020-02-12", 14, 0)]
     assert after(stock_message=[(2, 1, 2, "20200213", 20, None, "2020-02-14 09:00")]) == [("2020-02-13", 12, 8)]
+
+
+def test_a_one_store_batch_leaves_the_other_stores_live_stock_files_alone(database_with):
+    messages = [(store, store, 2, "20200212", 10, None, "2020-02-13 08:00") for store in range(12)]
+    job = LiveStock(database_with(stock_message=messages, till_line=[]))
+    job.catch_up()
+    before = set(data_files(job.table.path))
+    stock = LiveStock(database_with(till_line=[line(1, "2020-02-13 10:00", 4)])).catch_up()
+    assert rows_of(stock.select("branch_id", "stock")) == [(store, 6 if store == 1 else 10) for store in range(12)]
+    assert len(before) > 6 and len(before - set(data_files(job.table.path))) == 1
+
+
+def test_replanning_sets_each_invalid_message_aside_once(database_with):
+    faults = [(None, "20200212", 1), (2, "20200212", None), (2, "20200212", -1), (2, "12.02.2020", 1), (2, "20200212", 1)]
+    messages = [(number, 1, *fault, None, "2020-02-13 08:00") for number, fault in enumerate(faults)]
+    database_with(stored_sales_plan=[], product=[], box_type=[])
+    for _ in range(2):
+        job = LiveLoadPlan(database_with(stock_message=messages))
+        job.catch_up()
+    reasons = ["missing_product_id", "missing_remain_count", "negative_remain_count", "unreadable_remain_day"]
+    assert rows_of(job.quarantine.table.read().select("message_id", "reason")) == list(enumerate(reasons))
+
+
+def test_the_live_run_follows_late_counts_and_sets_aside_what_it_cannot_use(spark, database_with):
+    sale = [("2020-02-06", 4, store, product, 30) for store, product in ((1, 2), (5, 2), (1, 9))]
+    database = database_with(
+        sale=sale,
+        remain=[],
+        product=[(2, None, 1)],
+        box_type=[(1, 10)],
+        till_line=[line(1, "2020-02-12 10:00"), line(2, "2020-02-12 10:00", quantity=None)],
+        stock_message=[(1, 1, 2, "yesterday", 5, None, "2020-02-12 08:00")],
+    )
+    assert rows_of(NextShipment(database).catch_up()) == [("2020-02-13", store, 2, 30, 0, 3) for store in (1, 5)]
+
+    job = NextShipment(database_with(stock_message=[(2, 1, 2, "20200211", 16, None, "2020-02-12 23:00")]))
+    assert rows_of(job.catch_up()) == [("2020-02-13", 1, 2, 30, 15, 2), ("2020-02-13", 5, 2, 30, 0, 3)]
+    assert job.forecast.read().count() == 21 and rows_of(job.unshippable.read()) == [("2020-02-13", 1, 9, 30, 0)]
+    for name, reason in (("booking", "missing_quantity"), ("stock_counts", "unreadable_remain_day")):
+        assert rows_of(spark.read.parquet(database.path_of(f"quarantine/{name}")).select("reason")) == [(reason,)]
