@@ -55,7 +55,7 @@ def _empty_signatures(nodes: DataFrame, percent: int) -> DataFrame:
         nodes.withColumn(
             "classes", F.explode(F.array_distinct(F.array(_class_count(size), _class_count(smallest_partner))))
         )
-        .select("node", "size", "classes", F.posexplode("products").alias("rarity", "product"))
+        .select("node", size.alias("size"), "classes", F.posexplode("products").alias("rarity", "product"))
         .groupBy("node", "size", F.xxhash64("classes", F.pmod(F.xxhash64("product"), "classes")).alias("signature"))
         .agg(F.sort_array(F.collect_list(F.struct("rarity", "product")))["product"].alias("members"))
         .selectExpr(
@@ -106,7 +106,10 @@ def _with_components(signed: DataFrame, known: DataFrame) -> DataFrame:
         members.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("sum(count) - max(count) AS outsiders"))
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+        )
     )
     return look_up(members, signatures, ["signature"])
 
@@ -152,7 +155,7 @@ def assortment_groups(sale: DataFrame, branch: DataFrame, percent: int = 80, cro
     if not 67 <= whole_number(percent, "percent") <= 100:
         raise BadArgument(f"percent must be from 67 to 100, not {percent}")
     ranges = materialize(_ranges(sale, branch))
-    nodes = materialize(ranges.groupBy("products").agg(F.min("branch_id").alias("node"), F.size("products").alias("size")))
+    nodes = materialize(ranges.groupBy("products").agg(F.min("branch_id").alias("node")))
 
     known, candidates = _candidates(nodes, percent, crowd)
     links = _linked(candidates, nodes, percent)

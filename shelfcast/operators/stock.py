@@ -116,9 +116,7 @@ def with_stock_on(rows: DataFrame, date_column: str, span: Period, remain: DataF
     eve = _with_sales_since(remain, sale, span.first_day).select(
         *SERIES, F.date_sub(F.lit(span.first_day), 1).alias("day"), F.expr("remain_count - sold_since AS counted")
     )
-    within = daily_figures(
-        sale=sale.where(span.holds("sale_date")).where("sale_count <> 0"), remain=remain.where(span.holds("remain_date"))
-    )
+    within = daily_figures(sale=sale.where(span.holds("sale_date")), remain=remain.where(span.holds("remain_date")))
     return _roll_forward(stack([eve, within, asked])).where("asked").select(*rows.columns, "stock")
 
 

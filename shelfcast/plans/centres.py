@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, Period, parse_day
 from shelfcast.operators.centres import believed_limits, distribute_over_centres, known_routes, purchase_plan

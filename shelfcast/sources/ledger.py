@@ -70,7 +70,7 @@ class Ledger:
         for entry in self.table.files.entries():
             day, batch = (part.partition("=")[2] for part in entry.split("/"))
             batches[day].append(int(batch))
-        closed = [day for day, numbers in batches.items() if len(numbers) >= COMPACT_FROM and max(numbers) < last_booked]
+        closed = [day for day, own in batches.items() if len(own) >= COMPACT_FROM and max(own) < last_booked]
         if closed:
             name = f"compaction-{self.table.files.change_count()}"
             self.table.rewrite(closed, lambda rows: rows.withColumn("batch", F.lit(0)), name)

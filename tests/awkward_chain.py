@@ -121,7 +121,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         # Centres borrow the ids of the stores, so the unknown store doubles as an unknown centre.
         "centre": [(centre, None) for centre in BRANCHES],
         "centre_route": [
-            (branch, rng.choice([*BRANCHES, UNKNOWN_BRANCH]), rng.choice([None, 0, 5, 5])) for branch in BRANCHES[1:] * 3
+            (branch, rng.choice([*BRANCHES, UNKNOWN_BRANCH]), rng.choice([None, 0, 5, 5]))
+            for branch in BRANCHES[1:] * 3
         ],
         "centre_stock": _daily_rows(rng, -5, 6, [None, -2, 0, 1, 3, 9], with_dw=False),
     }

@@ -97,7 +97,8 @@ def test_every_stored_box_is_accounted_for_within_all_limits(spark):
             EXCEPT SELECT load_plan_date, branch_id, product_id, sum(box_count) FROM result GROUP BY ALL
             EXCEPT SELECT load_plan_date, branch_id, product_id, ordered_boxes FROM refused""",
         "FROM sent ANTI JOIN centre_route USING (branch_id, centre_id)",
-        """FROM (SELECT load_plan_date AS stock_date, centre_id, product_id, sum(box_count) AS boxes FROM sent GROUP BY ALL)
+        """FROM (SELECT load_plan_date AS stock_date, centre_id, product_id, sum(box_count) AS boxes
+                 FROM sent GROUP BY ALL)
            JOIN centre_stock USING (stock_date, centre_id, product_id) WHERE boxes > on_hand_boxes""",
         """FROM (SELECT load_plan_date AS capacity_date, centre_id, sum(box_count) AS boxes FROM sent GROUP BY ALL)
            JOIN centre_capacity USING (capacity_date, centre_id) WHERE boxes > limit_boxes""",

@@ -81,7 +81,10 @@ def test_the_stock_estimate_shrinks_a_hot_series_before_any_join(spark, settings
 
 def test_one_very_old_count_does_not_pull_in_the_other_series_history(spark, monkeypatch):
     sale = spark.range(100 * 200).selectExpr(
-        "DATE '2020-02-05' - int(id div 100) AS sale_date", "id % 100 AS branch_id", "2L AS product_id", "1 AS sale_count"
+        "DATE '2020-02-05' - int(id div 100) AS sale_date",
+        "id % 100 AS branch_id",
+        "2L AS product_id",
+        "1 AS sale_count",
     )
     last_counts = ["2019-01-01", "2020-02-03", *["2020-02-05"] * 98]
     remain = frame(spark, "remain", [(day, branch, 2, 500) for branch, day in enumerate(last_counts)])

@@ -129,7 +129,8 @@ def test_a_one_store_batch_leaves_the_other_stores_live_stock_files_alone(databa
 
 
 def test_replanning_sets_each_invalid_message_aside_once(database_with):
-    faults = [(None, "20200212", 1), (2, "20200212", None), (2, "20200212", -1), (2, "12.02.2020", 1), (2, "20200212", 1)]
+    day = "20200212"
+    faults = [(None, day, 1), (2, day, None), (2, day, -1), (2, "12.02.2020", 1), (2, day, 1)]
     messages = [(number, 1, *fault, None, "2020-02-13 08:00") for number, fault in enumerate(faults)]
     database_with(stored_sales_plan=[], product=[], box_type=[])
     for _ in range(2):
