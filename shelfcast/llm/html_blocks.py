@@ -145,7 +145,8 @@ class _Reader:
             role = heading_role = max(declared, role)
         if role != parent.role:
             self.end_block()
-        self._open.append(_Element(tag, parent.slot if tag in _INLINE else crc32(step, parent.slot), role, heading_role))
+        slot = parent.slot if tag in _INLINE else crc32(step, parent.slot)
+        self._open.append(_Element(tag, slot, role, heading_role))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -45,7 +45,7 @@ class QualityModel:
     def fit(
         cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, training_rows: int = 8000
     ) -> QualityModel:
-        """Fit the label model on all of ``docs`` (``doc_id``, ``text``), and the scorer on ``training_rows`` of them."""
+        """Fit the label model on all of ``docs``, and the scorer on a random ``training_rows`` of them."""
         whole_number(training_rows, "training_rows", at_least=1)
         if not 1 <= len(labellers) <= _MAX_LABELLERS:
             raise BadArgument(f"there must be 1 to {_MAX_LABELLERS} labellers")

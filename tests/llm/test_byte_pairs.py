@@ -28,7 +28,8 @@ def test_the_stored_documents_encode_as_in_tiktoken_and_decode_to_themselves(spa
     expected = []
     for doc_id, text in stored_rows("sf0.001", "documents", "doc_id", "text"):
         ids = loaded()[1].encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(raw).hexdigest() for raw in (packed_ids(ids), text.encode()))))
+        digests = (hashlib.sha256(raw).hexdigest() for raw in (packed_ids(ids), text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     result = byte_pair_round_trip(spark, data_dir("sf0.001"))
     assert rows_of(result) == sorted(expected) and "Exchange" not in plan_of(result)
 

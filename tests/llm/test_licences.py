@@ -56,7 +56,7 @@ def test_notices_match_despite_small_changes_but_not_without_their_key_phrases(s
         "unencumbered " + "word " * 30 + "This is free and software released into the public domain": [],
     }
     found = scan_licences(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
-    assert [[(match.label, match.word, match.score == 1) for match in row.matches] for row in found] == [*cases.values()]
+    assert [[(one.label, one.word, one.score == 1) for one in row.matches] for row in found] == [*cases.values()]
 
 
 def test_every_template_matches_its_own_text(spark):

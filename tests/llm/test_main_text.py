@@ -71,7 +71,8 @@ def test_markup_removes_what_a_single_page_cannot_show_by_repetition(spark):
           <div class="inline-ad">Buy</div><p hidden>Secret<p>Last <span class="share">Share</span></p>
           <form><label>Mail</label></form><section id="comments"><article><p>First!</article></section>
         </article><aside>More</aside><div>Unmarked extra</div></div><footer>&copy; Site</footer>"""
-    assert extracted(spark, [("http://c.example", markup)]) == ["Fish & chips\n\nOne bold line goes on\n\n1 < 2 <b>\n\nLast"]
+    (text,) = extracted(spark, [("http://c.example", markup)])
+    assert text.split("\n\n") == ["Fish & chips", "One bold line goes on", "1 < 2 <b>", "Last"]
 
 
 def test_odd_rows(spark):

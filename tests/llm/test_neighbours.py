@@ -43,7 +43,8 @@ def test_calibration_holds_for_other_queries_and_a_common_vector_is_spread_out(s
     rows = list(enumerate(points.tolist()))
     vectors = frame(spark, VECTORS, rows)
     index = VectorIndex.build(vectors, sample_rows=1500, shard_rows=200)
-    assert index.rows.count() == 4500 and max(row["count"] for row in index.rows.groupBy("shard").count().collect()) < 500
+    shard_sizes = [size for _, size in index.rows.groupBy("shard").count().collect()]
+    assert sum(shard_sizes) == 4500 and max(shard_sizes) < 500
 
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 30)
     visits, measured = index.calibrate(vectors.where("vec_id % 10 = 1"), probes=150)

@@ -51,7 +51,7 @@ def contents(plan):
 def fewest_bins(sizes, capacity):
     states = {()}
     for size in sizes:
-        grown = ((*loads[:at], sum(loads[at : at + 1]) + size, *loads[at + 1 :]) for loads in states for at in range(11))
+        grown = ((*old[:at], sum(old[at : at + 1]) + size, *old[at + 1 :]) for old in states for at in range(11))
         states = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
     return min(map(len, states))
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.queries import read_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.support import documents, edited, prose
@@ -56,3 +57,8 @@ def test_the_stored_documents_go_through_all_stages(spark):
     labels = read_table(spark, data_dir("sf0.001"), "labels").toPandas()
     survival = labels.doc_id.isin(pieces.doc_id).groupby((labels.quality == 1) & (labels.toxic == 0)).mean()
     assert list(pieces) == PIECE_COLUMNS and survival[True] > 0.8 and survival[False] < 0.2
+
+
+def test_the_command_line_stores_a_query(spark, tmp_path):
+    main(["licence_labels", "--source", data_dir("sf0.001"), "--target", str(tmp_path / "labels")])
+    assert spark.read.parquet(str(tmp_path / "labels")).where("labels <> ''").count() > 0

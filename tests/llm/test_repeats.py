@@ -20,7 +20,8 @@ def by_brute_force(rows, window):
             if (run := " ".join(words[at : at + window])) in seen:
                 removed.update(range(at, at + window))
             seen.add(run)
-        result.append((doc_id, len(words), len(removed), " ".join(w for at, w in enumerate(words) if at not in removed)))
+        kept = " ".join(word for at, word in enumerate(words) if at not in removed)
+        result.append((doc_id, len(words), len(removed), kept))
     return in_order(result)
 
 
