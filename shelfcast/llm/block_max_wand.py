@@ -18,7 +18,7 @@ from shelfcast.llm.arrays import offsets_of, ranges
 
 BLOCK = 8
 # A list lags if its term is in more than one of this many documents.
-_LONG_LIST = 10
+_LONG_LIST = 6
 
 
 @dataclass
@@ -67,13 +67,14 @@ class ShardSearcher:
         lagging = self._long_number[lists]
         leading, lagging = lists[lagging < 0], lagging[lagging >= 0]
         postings = ranges(self._starts[leading], self._sizes[leading])
-        lead = np.bincount(self._places.take(postings), self._scores.take(postings), len(self._long_scores))
-        bounds = lead + self._block_maxima[lagging].sum(axis=0).repeat(BLOCK)
+        lead = np.bincount(self._places.take(postings), self._scores.take(postings), len(self._doc_ids))
+        bounds = lead + self._block_maxima[lagging].sum(axis=0).repeat(BLOCK)[: len(lead)]
 
+        is_asked = np.bincount(lagging, minlength=len(self._block_maxima)).astype(np.float64)
         pivots, step = np.flatnonzero(bounds >= top.threshold), 4 * top.k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
             taken, pivots = pivots[:step], pivots[step:]
-            top.offer(self._doc_ids[taken], lead[taken] + self._long_scores[taken[:, None], lagging].sum(axis=1))
+            top.offer(self._doc_ids[taken], lead[taken] + self._long_scores.take(taken, axis=0) @ is_asked)
             pivots, step = pivots[bounds[pivots] >= top.threshold], 4 * step
