@@ -52,12 +52,17 @@ _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # The elements, ARIA roles and parts of class or id names that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share side "
+    "sidebar signup social sponsor sponsored subscribe topbar widget".split()
 )
 # First parts of class names that describe a layout or topic rather than the element: "has-sidebar", "tag-social".
 _QUALIFIERS = frozenset("category has layout no tag with".split())
+# Parts of names that show a header to be the article's and not the site's.
+_ARTICLE_NAMES = frozenset("article entry post section story".split())
+# The characters from which a block is taken for a paragraph of prose.
+_PARAGRAPH = 80
 
 
 class _Element(NamedTuple):
@@ -65,13 +70,17 @@ class _Element(NamedTuple):
     slot: int
     role: int
     heading_role: int
+    first_block: int
 
 
 @lru_cache(maxsize=4096)
-def _declared(tag: str, attribute_text: str) -> tuple[bytes, Role | None, bool]:
-    """An element's step in a slot's path, the role that it declares if any, and whether it is a mere header."""
+def _declared(tag: str, attribute_text: str) -> tuple[bytes, Role | None, Role | None]:
+    """An element's step in a slot's path, any role that it declares, and from which role on its headings stay."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    # A heading's id is usually made from its text, and an article's longer class names tell its state.
+    sources = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = " ".join(attributes.get(source, "") for source in sources).split()
+    names = [name for name in names if tag != "article" or name.isalpha() or name.startswith("comment-")]
     split_names = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
     parts = {part for name in split_names if name and name[0] not in _QUALIFIERS for part in name}
     marks = (parts & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)
@@ -84,13 +93,17 @@ def _declared(tag: str, attribute_text: str) -> tuple[bytes, Role | None, bool]:
     else:
         role = Role.ARTICLE if "article" in (tag, attributes.get("role")) else None
     step = " ".join([tag, *_NAME_PART.findall(attributes.get("class", ""))[:2]])
-    return step.encode(), role, marks == {"header"}
+    headings_from = Role.UNMARKED if parts & _ARTICLE_NAMES else Role.MAIN
+    return step.encode(), role, headings_from if marks == {"header"} else None
 
 
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, Role.UNMARKED, Role.UNMARKED)]
+        # The blocks that are top-level headings, and those of each element around the first, innermost first.
+        self.titles: list[int] = []
+        self.around_title: list[slice] = []
+        self._open = [_Element("", 0, Role.UNMARKED, Role.UNMARKED, 0)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._linked = 0
@@ -121,7 +134,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, slot, role, _ = self._open[-1]
+            _, slot, role, *_ = self._open[-1]
+            if self._open_tags["h1"] and role != Role.FURNITURE:
+                self.titles.append(len(self.blocks))
             is_menu = role < Role.ARTICLE and self._linked >= 0.7 * len(text) and not self._open_tags["h1"]
             self.blocks.append(Block(text, slot, int(Role.FURNITURE if is_menu else role)))
         self._texts, self._linked, self._after_break = [], 0, False
@@ -133,20 +148,20 @@ class _Reader:
         self._texts.append(" ")
         self._after_break = True
 
-    def _push(self, tag: str, step: bytes, declared: Role | None, is_header: bool) -> None:
+    def _push(self, tag: str, step: bytes, declared: Role | None, headings_from: Role | None) -> None:
         parent = self._open[-1]
         role = parent.heading_role if tag in _HEADINGS else parent.role
         heading_role = parent.heading_role
         if declared == Role.FURNITURE:
             # The header of an article is furniture except for its title.
-            heading_role = heading_role if is_header and heading_role >= Role.MAIN else declared
+            heading_role = heading_role if headings_from and heading_role >= headings_from else declared
             role = heading_role if tag in _HEADINGS else declared
         elif declared == Role.MAIN or (declared and role != Role.FURNITURE):
             role = heading_role = max(declared, role)
         if role != parent.role:
             self.end_block()
         slot = parent.slot if tag in _INLINE else crc32(step, parent.slot)
-        self._open.append(_Element(tag, slot, role, heading_role))
+        self._open.append(_Element(tag, slot, role, heading_role, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -155,7 +170,21 @@ class _Reader:
         while 0 <= remaining < self._open_tags[tag] and (tag not in _INLINE or self._open[-1].tag in _INLINE):
             if self._open[-1].role != self._open[-2].role:
                 self.end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if self.titles and closed.first_block <= self.titles[0]:
+                self.around_title.append(slice(closed.first_block, len(self.blocks)))
+
+
+def _with_implied_article(blocks: list[Block], around_title: list[slice]) -> list[Block]:
+    """Take the innermost element that holds the title and some prose for the article, with all slots like its own."""
+    all_text = sum(len(block.text) for block in blocks if block.role)
+    for span in dict.fromkeys(around_title):
+        sizes = [len(block.text) for block in blocks[span] if block.role]
+        if sum(size >= _PARAGRAPH for size in sizes[1:]) >= 2 or 2 * sum(sizes[1:]) >= all_text:
+            slots = {block.slot for block in blocks[span] if block.role}
+            return [Block(text, slot, Role.ARTICLE if role and slot in slots else role) for text, slot, role in blocks]
+    return blocks
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -172,4 +201,6 @@ def text_blocks(html: str) -> list[Block]:
             reader.start(tag.lower(), attribute_text)
     reader.text(html[done:])
     reader.end_block()
-    return reader.blocks
+    if len(reader.titles) != 1 or any(block.role == Role.ARTICLE for block in reader.blocks):
+        return reader.blocks
+    return _with_implied_article(reader.blocks, reader.around_title)

@@ -75,6 +75,17 @@ def test_markup_removes_what_a_single_page_cannot_show_by_repetition(spark):
     assert text.split("\n\n") == ["Fish & chips", "One bold line goes on", "1 < 2 <b>", "Last"]
 
 
+def test_without_an_article_element_the_title_shows_where_the_article_is(spark):
+    first, second, remark = (prose(random.Random(seed), 40) for seed in range(3))
+    comments = f'<div class="x"><div><p>{remark}</p></div></div>'
+    layouts = [
+        f"<body><div><h1>Title</h1><p>{first}<p>{second}</div>{comments}</body>",
+        f'<main><div><div class="post-header"><h1>Title</h1>Today</div><p>{first}<p>{second}</div>{comments}',
+        f'<article class="comments-open"><h1 id="share-prices">Title</h1><p>{first}<p>{second}</article>{comments}',
+    ]
+    assert extracted(spark, [(None, markup) for markup in layouts]) == [f"Title\n\n{first}\n\n{second}"] * 3
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(12), 200_000)
     cases = [
