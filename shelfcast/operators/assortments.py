@@ -143,6 +143,8 @@ def _candidates(nodes: DataFrame, percent: int, crowd: int) -> tuple[DataFrame,
         contested = (F.col("outsiders") > crowd) & F.col("rest").isNotNull()
         candidates.append(_undecided(members.where(~contested), percent))
         signed = members.where(contested)
+        if signed.isEmpty():
+            return known, stack(candidates)
 
 
 def assortment_groups(sale: DataFrame, branch: DataFrame, percent: int = 80, crowd: int = 16) -> DataFrame:

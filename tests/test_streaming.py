@@ -122,10 +122,10 @@ def test_a_one_store_batch_leaves_the_other_stores_live_stock_files_alone(databa
     messages = [(store, store, 2, "20200212", 10, None, "2020-02-13 08:00") for store in range(12)]
     job = LiveStock(database_with(stock_message=messages, till_line=[]))
     job.catch_up()
-    before = set(data_files(job.table.path))
+    before = set(job.read().inputFiles())
     stock = LiveStock(database_with(till_line=[line(1, "2020-02-13 10:00", 4)])).catch_up()
     assert rows_of(stock.select("branch_id", "stock")) == [(store, 6 if store == 1 else 10) for store in range(12)]
-    assert len(before) > 6 and len(before - set(data_files(job.table.path))) == 1
+    assert len(before) > 6 and len(before - set(stock.inputFiles())) == 1
 
 
 def test_replanning_sets_each_invalid_message_aside_once(database_with):
