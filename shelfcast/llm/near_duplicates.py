@@ -151,7 +151,7 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     If it is this ``shingle``, the overlap is at most the number of the set's shingles that are as
     frequent or more. That limits the other set's size to ``reach``.
     """
-    shingles = sets.select("doc_id", F.hash("fingerprint").alias("text"), "size", F.explode("shingles").alias("shingle"))
+    shingles = sets.selectExpr("doc_id", "hash(fingerprint) AS text", "size", "explode(shingles) AS shingle")
     shared = look_up(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
     commonest_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("count"), "shingle")
     part, whole = threshold.as_integer_ratio()
@@ -186,6 +186,6 @@ def _pairs_across_components(prefixes: DataFrame, roots: DataFrame) -> DataFrame
     summaries = smaller.groupBy("shingle", "root_a").agg(
         F.min("size_a").alias("size_a"), F.max("reach_a").alias("reach_a")
     )
-    fits = "root <> root_a AND size BETWEEN size_a AND reach_a"
+    fits = "root <> root_a AND size BETWEEN size_a AND reach_a AND size_a <= reach"
     open_components = look_up(placed, summaries, ["shingle"]).where(fits).drop("size_a", "reach_a")
     return open_components.join(smaller, ["shingle", "root_a"]).where(fits).selectExpr("a", "doc_id AS b")
