@@ -11,7 +11,7 @@ from shelfcast.streaming.sales import DemandWindows, LiveDailySales, PlanOverrun
 from shelfcast.streaming.sessions import TradingSessions
 from shelfcast.streaming.shelves import BackOnShelf, LiveStock
 from tests.awkward_chain import awkward_tables
-from tests.support import assert_matches_sql, data_files, rows_of
+from tests.support import assert_matches_sql, data_files, frame, rows_of
 
 JOBS = {
     "stream_daily_sales": LiveDailySales,
@@ -45,8 +45,10 @@ def catch_up_all(database: Database, files_per_batch: int | None = None) -> None
 
 
 @pytest.mark.parametrize("order", ["shuffled", "mostly in time"])
-def test_any_deliveries_and_stops_give_the_same_tables(database_with, stopped_at, order):
+def test_any_deliveries_and_stops_give_the_same_tables(spark, database_with, stopped_at, order):
     tables, rng = awkward_tables(seed=1), random.Random(0)
+    # The live run books into the stored sales history, which does not arrive in parts.
+    database_with().table("sale").overwrite(frame(spark, "sale", tables["sale"]))
     deliveries = [{feed: [] for feed in TIME_OF} for _ in range(4)]
     for feed, time_of in TIME_OF.items():
         rows = sorted(tables.pop(feed), key=time_of)
