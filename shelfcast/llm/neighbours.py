@@ -21,6 +21,7 @@ from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.llm.arrays import as_lists, is_first, offsets_of, ranges
 from shelfcast.llm.kmeans_tree import KMeansTree
 from shelfcast.llm.tasks import broadcast_if_few, flat, list_sizes, ship_library
+from shelfcast.operators.skew import spread
 from shelfcast.sources.scratch import materialize
 
 _ROUTES = "vec_id BIGINT, vector ARRAY<DOUBLE>, stops ARRAY<STRUCT<shard: BIGINT, leaves: ARRAY<INT>>>"
@@ -153,7 +154,8 @@ class VectorIndex:
                     stops = layout.stops(_route(tree, layout.sizes, query, visits, k))
                     yield batch.slice(row, 1).append_column("stops", as_lists(stops, np.array([0, len(stops)])))
 
-        routes = materialize(queries.mapInArrow(find_stops, _ROUTES)).select("vec_id", "vector", F.inline("stops"))
+        routed = materialize(spread(queries, "vec_id").mapInArrow(find_stops, _ROUTES))
+        routes = routed.select("vec_id", "vector", F.inline("stops"))
         # A shard with many visitors is copied into several lanes, so that no task gets all of them.
         lanes = materialize(routes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("lanes")))
         lanes = broadcast_if_few(lanes, lanes.count())
