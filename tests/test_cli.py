@@ -52,6 +52,8 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         f"refresh {week}",
         "ship --first-day 2020-02-20 --day-count 2",
         "cycle --first-day 2020-02-20 --day-count 2",
+        "distribute --dates 2020-02-06",
+        "plan-purchases --first-day 2020-02-06",
         "delivery-notes --dates 2020-02-20",
         "sales-report --product-id 2",
         "stock-report --product-id 2 --date-from 20200220 --date-to 20200221",
@@ -60,9 +62,10 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         "backfill --history-weeks 2",
         f"learn-forecast {week}",
         f"learn-ceiling {week} --quantile 0.95",
-        "learn-stockouts --first-day 2020-02-20 --day-count 1",
+        "learn-stockouts --first-day 2020-02-20 --day-count 1 --training-days 35",
         "learn-listings --first-day 2020-02-06",
         "learn-substitution",
+        "learn-shelf-study",
         "cluster-stores --cluster-count 2",
         "stream --stream live_load_plan",
         "query --query dead_stock",
