@@ -20,7 +20,7 @@ from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.llm.arrays import owners, ranges
 from shelfcast.llm.bin_packing import Bins, pack
 from shelfcast.llm.tasks import Columns, arrow_schema, id_and_text, map_texts
-from shelfcast.llm.token_ids import ID_BYTES, packed_ids, text_encoder
+from shelfcast.llm.token_ids import ENCODING_CHUNK_BYTES, ID_BYTES, packed_ids, text_encoder
 from shelfcast.operators.skew import running_totals
 from shelfcast.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def cut_pieces(
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
     ``tokenizer_file`` is a ``tokenizers`` JSON file that only the submitting machine needs. Set ``word_by_word``
-    if it splits at white space and drops it; each distinct word is then encoded once, which is much faster.
+    if it ignores case and white space; each distinct word is then encoded once, which is much faster.
 
     A null or empty text is one piece holding ``end_id``. Every row is cut, also if its id is null or repeated.
     """
@@ -55,7 +55,8 @@ def cut_pieces(
             "ids": [encoded[row][at : at + capacity * ID_BYTES] for row, at in zip(rows, starts * ID_BYTES)],
         }
 
-    return map_texts(id_and_text(docs), work, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+    return map_texts(id_and_text(docs), work, schema, chunk_bytes=ENCODING_CHUNK_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

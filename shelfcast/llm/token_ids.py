@@ -3,28 +3,62 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfcast.arguments import BadArgument
+from shelfcast.llm.arrays import as_lists
+from shelfcast.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-_REMEMBERED_WORDS = 1_000_000
+# The larger a chunk of texts, the fewer of its words are distinct and need looking up.
+ENCODING_CHUNK_BYTES = 2 << 20
+
+_REMEMBERED_BYTES = 36 << 20
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " Two  words,\nand\tthree more. "
+_PROBE = " Two  WORDS,\nand\tthree Unpronounceablest déjà-vus. "
+# What may follow a word's last letter and is encoded apart from it.
+_MARKS = (b"", b".", b",")
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class WordMemory:
+    """The packed ids of words that were encoded lately. As Arrow arrays they take a quarter of a dictionary's room."""
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]) -> None:
+        self._encode = encode
+        self._batches: list[pa.RecordBatch] = []
+
+    def ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        words = distinct_words.cast(pa.binary())
+        known = pa.Table.from_batches(self._batches, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = pa.array(self._encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+
+        if len(missing):
+            self._batches.append(pa.record_batch([new_words, new_ids], known.schema))
+        # The first batch has the commonest words, so it goes last.
+        while sum(batch.nbytes for batch in self._batches) > _REMEMBERED_BYTES:
+            del self._batches[min(1, len(self._batches) - 1)]
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+
 class TextEncoder:
     """Encodes whole texts, without adding special tokens."""
 
@@ -39,30 +73,53 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids for a tokenizer that treats each word on its own, from a bounded memory of words."""
+    """The same ids from a bounded memory of words, for a tokenizer that treats each word on its own.
+
+    It must ignore case, drop white space, and split letters from punctuation.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_SPACING_PROBE])
+        self._memory = WordMemory(self._encode_words)
+        self._mark_ids = pa.array(self._encode_words(list(_MARKS)), pa.binary())
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added_tokens]
+        probe = pa.array([_PROBE])
         if self.encode(probe) != super().encode(probe):
-            raise BadArgument("this tokenizer depends on white space, so it cannot be applied word by word")
+            raise BadArgument("this tokenizer depends on case or white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        unknown = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
+        words = Words.of(texts, lower=True)
+        data = np.frombuffer(words.data, np.uint8)
+        last, after_letter = data[words.ends - 1], data[words.ends - 2] - np.uint8(ord("a")) < 26
+        marks = np.select([after_letter & (last == ord(mark)) for mark in _MARKS[1:]], range(1, len(_MARKS)))
+        bare = replace(words, ends=words.ends - (marks > 0)).strings().dictionary_encode()
+
+        ids = pa.concat_arrays([self._mark_ids, self._memory.ids_of(bare.dictionary)])
+        in_order = ids.take(np.column_stack([bare.indices.to_numpy() + len(_MARKS), marks]).ravel())
+        encoded = pc.binary_join(as_lists(in_order, 2 * words.offsets), b"").to_pylist()
+        # Special tokens are recognised before lower-casing, so a text that may hold one is encoded as it is.
+        for row, (start, stop) in enumerate(pairwise(words.text_starts)):
+            if any(words.data.find(token, start, stop) >= 0 for token in self._special):
+                encoded[row : row + 1] = super().encode(texts[row : row + 1])
+        return encoded
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words of nothing but a to z need no normalising or splitting, and go straight to the model."""
+        tokenize, others = self._tokenizer.model.tokenize, [word for word in words if not word.isalpha()]
+        calls = (others[start : start + _WORDS_PER_CALL] for start in range(0, len(others), _WORDS_PER_CALL))
+        other_ids = chain.from_iterable(map(self._normalise_and_encode, calls))
+        return [
+            packed_ids([token.id for token in tokenize(word.decode())]) if word.isalpha() else next(other_ids)
+            for word in words
+        ]
+
+    def _normalise_and_encode(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         ids = packed_ids(encoding.ids)
         cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        return [ids[start:stop] for start, stop in pairwise(cuts)]
 
 
 @lru_cache(maxsize=1)

@@ -14,7 +14,7 @@ from shelfcast import BadArgument
 from shelfcast.llm.bin_packing import Bins, best_fit_decreasing, pack, reduce_by_dominance
 from shelfcast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from shelfcast.llm.queries import packed_sequences, vocabulary_file
-from shelfcast.llm.token_ids import WordEncoder, packed_ids
+from shelfcast.llm.token_ids import WordEncoder, WordMemory, packed_ids
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import data_dir, frame, in_order
 
@@ -94,6 +94,17 @@ def test_word_by_word_encoding_gives_the_ids_of_whole_texts():
         WordEncoder(tokenizer("byte_bpe_50k.json").to_str())
 
 
+@pytest.mark.parametrize("room", [0, 600, 10**6])
+def test_the_word_memory_answers_alike_however_much_it_forgets(monkeypatch, room):
+    monkeypatch.setattr("shelfcast.llm.token_ids._REMEMBERED_BYTES", room)
+    rng, encoded = random.Random(1), []
+    memory = WordMemory(lambda words: encoded.extend(words) or [word.upper() for word in words])
+    for _ in range(30):
+        words = list(set(prose(rng, rng.randint(0, 40)).encode().split()))
+        assert memory.ids_of(pa.array(words, pa.binary())).to_pylist() == [word.upper() for word in words]
+    assert (len(encoded) == len(set(encoded))) == (room == 10**6)
+
+
 def test_the_stored_documents_fill_nearly_the_fewest_possible_sequences(spark):
     placed = packed_sequences(spark, data_dir("sf0.01")).collect()
     pieces = expected_pieces(stored_rows("sf0.01", "documents", "doc_id", "text"), 2048)
