@@ -2,8 +2,8 @@
 
 Each page becomes a stream of tokens, words and marks for the elements around them. A host's streams are
 concatenated and a suffix array shows which long runs occur on several distinct pages. Blocks that such
-runs cover are boilerplate if they are on nearly every page, or fill a slot of the template that hardly ever
-holds anything else, as rotating adverts do. An article that merely has a few copies is neither, and stays.
+runs cover are boilerplate if they are on nearly every page, stand in the template around an article of the
+page's own, or fill a slot that hardly ever holds anything else. An article that merely has copies stays.
 
 Repetition cannot reveal what is written anew on each page, such as reader comments, nor anything on a host
 with one page. The roles that the markup declares are applied afterwards to remove those.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import whole_number
-from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, reduce_runs
+from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, ranges, reduce_runs
 from shelfcast.llm.html_blocks import Role, text_blocks
 from shelfcast.llm.suffix_array import sharing_streams
 from shelfcast.llm.tasks import ROW_BYTES, Columns, broadcast_if_few, flat, list_sizes, map_texts, text_of
@@ -36,8 +36,10 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MARKS = 2
 # The share of a block's words that repeated runs must cover.
 _COVERED = 0.6
-# The share of a host's pages that "nearly every page" means, and the fewest pages that can show it.
-_NEARLY_ALL, _FEWEST_PAGES = 0.9, 3
+# The share of a host's pages that "nearly every page" means.
+_NEARLY_ALL = 0.9
+# The fewest pages that can show that. Articles do share lines by chance, so within one it takes more.
+_FEWEST_PAGES, _FEWEST_ARTICLES = 3, 20
 # The share of a slot's blocks that must be repeats for it to be a slot for boilerplate.
 _BOILERPLATE_SLOT = 0.7
 # The share of a page's remaining text that an article or main element must hold to be believed.
@@ -118,7 +120,7 @@ def _pages_sharing_words(words: Words, slots: np.ndarray, pages: np.ndarray, min
     block_starts = offsets_of(lengths)
     tokens = np.repeat(slots, lengths)
     tokens[block_starts[1:][ends_page] - 1] = -1 - pages[ends_page]
-    word_places = np.arange(len(words.starts)) + np.repeat(block_starts[:-1] + _MARKS - words.offsets[:-1], words.counts)
+    word_places = ranges(block_starts[:-1] + _MARKS, words.counts)
     tokens[word_places] = words.hashes().view(np.int64)
     return sharing_streams(tokens, np.repeat(pages, lengths), min_run)[word_places]
 
@@ -130,22 +132,21 @@ def _boilerplate(distinct: pa.Table, min_run: int) -> np.ndarray:
     slots = np.unique(flat(distinct["slots"]), return_inverse=True)[1]
     sharing = _pages_sharing_words(words, slots, pages, min_run)
 
-    def covered(by_pages: float) -> np.ndarray:
+    def covered(by_pages: int | np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(sharing >= by_pages)[words.offsets]) >= _COVERED * words.counts
 
-    page_count = is_first(pages).sum()
-    repeated, everywhere = covered(2), covered(max(_NEARLY_ALL * page_count, _FEWEST_PAGES))
-    repeated_share = np.bincount(slots, repeated) / np.bincount(slots)
-    in_template = 2 * np.bincount(np.unique((slots << 32) + pages) >> 32) >= page_count
-    boilerplate = everywhere | (repeated & (in_template & (repeated_share >= _BOILERPLATE_SLOT))[slots])
-
-    # The articles are in the slot with the most text when repeats count once. If that is mostly repeats
-    # too, the pages are versions of one another and what they share must not be taken for their template.
-    roles = flat(distinct["roles"])
+    # The articles are in the slot with the most text when repeats count once.
+    roles, repeated, page_count = flat(distinct["roles"]), covered(2), is_first(pages).sum()
     own_words = reduce_runs(np.add, 1 / sharing, words.offsets) * (roles > Role.FURNITURE)
-    article_slot = np.bincount(slots, own_words).argmax()
-    in_article = slots == article_slot
-    with_own_text = len(np.unique(pages[in_article & ~repeated]))
-    if 2 * with_own_text <= len(np.unique(pages[in_article])):
-        boilerplate &= ~in_article & (roles < Role.MAIN)
-    return boilerplate
+    in_article_slot = slots == np.bincount(slots, own_words).argmax()
+    with_own_text = np.unique(pages[in_article_slot & ~repeated])
+
+    fewest = np.where(roles >= Role.MAIN, _FEWEST_ARTICLES, _FEWEST_PAGES)
+    everywhere = covered(np.repeat(np.maximum(_NEARLY_ALL * page_count, fewest), words.counts))
+    in_template = (2 * np.bincount(np.unique((slots << 32) + pages) >> 32) >= page_count)[slots]
+    in_stale_slot = (np.bincount(slots, repeated) >= _BOILERPLATE_SLOT * np.bincount(slots))[slots]
+    rotating = repeated & in_template & (in_stale_slot | np.isin(pages, with_own_text))
+
+    # If most articles are repeats too, the pages are versions of one another and share more than a template.
+    articles_differ = 2 * len(with_own_text) > len(np.unique(pages[in_article_slot]))
+    return np.where(in_article_slot | (roles >= Role.MAIN), everywhere & articles_differ, everywhere | rotating)

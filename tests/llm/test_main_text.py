@@ -1,6 +1,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,17 +24,19 @@ def extracted(spark, pages, **options):
     return [row.text for row in extract_main_text(rows, **options).orderBy("page_id").collect()]
 
 
-def test_the_stored_pages_give_their_articles(spark):
-    expected = []
-    for page_id, url, markup in stored_rows("sf0.1", "pages", "page_id", "url", "html"):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_stored_pages_give_their_articles_and_repetition_reveals_their_repeated_menus(spark, scale):
+    expected, menus = [], Counter()
+    for page_id, url, markup in stored_rows(scale, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in article.split("<p>"))
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    found = rows_of(page_texts(spark, data_dir("sf0.1")))
+        menus[url.split("/")[2], re.search("<nav>.*</nav>", markup, re.DOTALL)[0]] += 1
+    found = rows_of(page_texts(spark, data_dir(scale)))
     assert [row[:4] for row in found] == sorted(expected)
-    removed = sum(blocks - len(text.split("\n\n")) for _, _, text, _, blocks, _ in found)
-    assert sum(by_repetition for *_, by_repetition in found) > 0.7 * removed
+    repeated_items = sum(pages * menu.count("<li>") for (_, menu), pages in menus.items() if pages > 1)
+    assert sum(by_repetition for *_, by_repetition in found) >= repeated_items > 0
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 22, 60_000])
