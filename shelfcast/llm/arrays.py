@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+# Once a block this large has been freed, the C library reuses the memory of smaller arrays instead of handing
+# it back to the system each time. Without that, a task spends much of its time on page faults.
+np.empty(31 << 20, np.uint8)
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths begin, followed by their total length."""
@@ -63,16 +68,21 @@ class Vocabulary:
     _SHIFT = np.uint64(44)
 
     def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes = np.unique(hashes)
+        in_order = np.sort(hashes)
+        self.hashes = in_order[is_first(in_order)]
 
     def __len__(self) -> int:
         return len(self.hashes)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the known ``hashes``, and their numbers."""
-        occupied = np.zeros(1 << (64 - int(self._SHIFT)), np.bool_)
-        occupied[self.hashes >> self._SHIFT] = True
-        positions = np.flatnonzero(occupied[(hashes >> self._SHIFT).view(np.int64)])
+        positions = np.flatnonzero(self._occupied.take((hashes >> self._SHIFT).view(np.int64)))
         numbers = np.minimum(np.searchsorted(self.hashes, hashes[positions]), len(self) - 1)
         known = self.hashes[numbers] == hashes[positions]
         return positions[known], numbers[known]
+
+    @cached_property
+    def _occupied(self) -> np.ndarray:
+        occupied = np.zeros(1 << (64 - int(self._SHIFT)), np.bool_)
+        occupied[self.hashes >> self._SHIFT] = True
+        return occupied

@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast.arguments import whole_number
 from shelfcast.llm import count_min
-from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, reduce_runs
+from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, offsets_of, ranges, reduce_runs
 from shelfcast.llm.tasks import ROW_BYTES, arrow_schema, flat, list_sizes, ship_library, text_of
-from shelfcast.llm.words import Words, scramble, sliding_hashes
+from shelfcast.llm.words import Words, hash_ranges, scramble, sliding_hashes
 
 _SKETCHES = "slice BIGINT, entries ARRAY<INT>, part BIGINT"
 _SUSPECTS = "part BIGINT, cells ARRAY<INT>, slice BIGINT"
@@ -126,12 +126,16 @@ class _Passes:
         part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         return part, Words.of(part["text"].combine_chunks())
 
-    def _hashes(self, words: Words, starts: np.ndarray, seed: int) -> np.ndarray:
-        return sliding_hashes(words.hashes(seed), self.window)[starts]
+    def _second_hashes(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        """Independent hashes of the windows at the ascending ``starts``, from just the words that they cover."""
+        new_words = np.minimum(np.diff(starts, append=len(words.starts)), self.window)
+        covered = ranges(starts, new_words)
+        hashes = hash_ranges(words.data, words.starts[covered], words.ends[covered] - words.starts[covered], seed=1)
+        return sliding_hashes(hashes, self.window)[offsets_of(new_words)[:-1]]
 
     def sketch(self, part: pa.Table) -> pa.Table:
         words = Words.of(part["text"].combine_chunks())
-        hashes = self._hashes(words, words.window_starts(self.window), seed=0)
+        hashes = sliding_hashes(words.hashes(), self.window)[words.window_starts(self.window)]
         slices, entries = count_min.sparse_sketch(hashes, self.parts)
         return _with_sender(_messages("slice", slices, entries=entries), part, "part")
 
@@ -140,15 +144,15 @@ class _Passes:
         slices = np.repeat(suspects["slice"].to_numpy(), list_sizes(suspects["cells"]))
         suspected = (slices << count_min.CELL_BITS) + flat(suspects["cells"])
         starts = words.window_starts(self.window)
-        high = self._hashes(words, starts, seed=0)
+        high = sliding_hashes(words.hashes(), self.window)[starts]
         own = count_min.addresses(high, self.parts)
         chosen, _ = Vocabulary(scramble(suspected.view(np.uint64))).find(scramble(own.view(np.uint64)))
         starts, high = starts[chosen].astype(np.int32), high[chosen].view(np.int64)
-        low = self._hashes(words, starts, seed=1).view(np.int64)
+        low = self._second_hashes(words, starts).view(np.int64)
 
         order = np.lexsort((low, high))
         first = is_first(high[order], low[order])
-        sent = order[first][np.argsort(low[order[first]] % self.parts)]
+        sent = order[first][np.argsort((low % self.parts << 32 | starts)[order[first]])]
         doc_ids = part["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.texts()[starts[sent]]]
         to_group = _messages(
             "slice", low[sent] % self.parts, high=high[sent], low=low[sent], doc_id=doc_ids, word=starts[sent]

@@ -15,6 +15,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # Every ASCII character that is neither a letter nor a digit.
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Hashing this many words at a time keeps the intermediate arrays in the processor's cache.
+_BLOCK = 1 << 15
 _LANE = 8
 _LONG_WORD = 8 * _LANE
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(_LANE + 1)], np.uint64)
@@ -38,6 +40,17 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def hash_ranges(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash byte ranges of ``data``, eight bytes at a time. Eight spare bytes must follow the last range."""
+    hashes = np.empty(len(starts), np.uint64)
+    for block in _blocks(len(starts)):
+        hashes[block] = _hash_block(data, starts[block], lengths[block], seed)
+    return hashes
+
+
+def _blocks(count: int) -> list[slice]:
+    return [slice(start, start + _BLOCK) for start in range(0, count, _BLOCK)]
+
+
+def _hash_block(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
     lanes = np.ndarray((len(data) - _LANE + 1,), "<u8", data, strides=(1,))
     by_length = scramble(np.arange(1, _LONG_WORD + 2, dtype=np.uint64) + np.uint64(seed << 32))
     hashes = scramble(by_length.take(lengths, mode="clip") ^ (lanes[starts] & _LOW_BYTES.take(lengths, mode="clip")))
@@ -53,10 +66,17 @@ def hash_ranges(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int
 
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, the hash of the ``width`` hashes from there on; the end is padded with zeros."""
+    windows = np.empty_like(hashes)
+    for block in _blocks(len(hashes)):
+        windows[block] = _slide_by_doubling(hashes[block.start : block.stop + width], width)[:_BLOCK]
+    return windows
+
+
+def _slide_by_doubling(hashes: np.ndarray, width: int) -> np.ndarray:
     if width == 1:
         return hashes
     step = width - 1 if width % 2 else width // 2
-    head = sliding_hashes(hashes, step)
+    head = _slide_by_doubling(hashes, step)
     tail = np.zeros_like(hashes)
     tail[: max(len(hashes) - step, 0)] = (hashes if width % 2 else head)[step:]
     return chain(head, tail)
