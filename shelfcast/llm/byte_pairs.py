@@ -10,21 +10,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument
-from shelfcast.llm.arrays import offsets_of, ranges
+from shelfcast.llm.arrays import as_lists, offsets_of, ranges
 from shelfcast.llm.tasks import Columns, id_and_text, map_texts
-from shelfcast.llm.token_ids import ID_BYTES, ID_TYPE
+from shelfcast.llm.token_ids import ENCODING_CHUNK_BYTES, ID_BYTES, ID_TYPE, WordMemory
 from shelfcast.llm.transducer import Transducer
 from shelfcast.llm.utf8 import Utf8Stream
 
 # How GPT-2 and its relatives split a text into pieces, which no token may cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 18
 _IDS_PER_STEP = 4096
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -57,13 +57,12 @@ class BytePairs:
 
         def work(chunk: pa.RecordBatch) -> Columns:
             codec = codec_of(self)
-            texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-            encoded = [codec.encode(text.decode(errors="replace")) for text in texts]
+            encoded = codec.encode_all(chunk["text"])
             columns = {"doc_id": chunk["doc_id"], "n_tokens": [len(ids) // ID_BYTES for ids in encoded], "ids": encoded}
             return {**columns, "decoded": list(map(codec.decode, encoded))} if round_trip else columns
 
         schema = "doc_id BIGINT, n_tokens BIGINT, ids BINARY" + (", decoded STRING" if round_trip else "")
-        return map_texts(id_and_text(docs), work, schema)
+        return map_texts(id_and_text(docs), work, schema, chunk_bytes=ENCODING_CHUNK_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and the ``text`` of its ``ids``. Unknown ids and ill-formed UTF-8 become U+FFFD."""
@@ -80,9 +79,10 @@ class Codec:
 
     def __init__(self, vocabulary: BytePairs) -> None:
         ranks = vocabulary.ranks()
-        transducer = Transducer(ranks)
+        self._transducer = Transducer(ranks)
         self._split = regex.compile(vocabulary.pattern).findall
-        self._encode_piece = lru_cache(_REMEMBERED_PIECES)(lambda piece: transducer.encode(piece.encode()))
+        self._splits_at_spaces = vocabulary.pattern == SPLIT_PATTERN
+        self._memory = WordMemory(self._encode_each)
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = [by_id.get(token_id, _UNKNOWN) for token_id in range(max(by_id) + 2)]
         self._lengths = np.array([len(token) for token in tokens])
@@ -90,7 +90,20 @@ class Codec:
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._encode_piece, self._split(text)))
+        return b"".join([self._transducer.encode(piece.encode()) for piece in self._split(text)])
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The same for a chunk of texts. Under the usual pattern, a word that was seen lately is not encoded again."""
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        if not self._splits_at_spaces:
+            return self._encode_each(raw)
+        stretches, offsets = _stretches(raw)
+        coded = stretches.dictionary_encode()
+        ids = self._memory.ids_of(coded.dictionary).take(coded.indices)
+        return pc.binary_join(as_lists(ids, offsets), b"").to_pylist()
+
+    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
+        return [self.encode(text.decode(errors="replace")) for text in texts]
 
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, ID_TYPE)
@@ -105,6 +118,25 @@ class Codec:
         yield stream.close()
 
 
+def _stretches(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a match of ``SPLIT_PATTERN`` is sure to end, and the number of each one's first stretch.
+
+    That is after a to z before a full stop, comma, space or line break, and before the last two also after
+    any other visible ASCII character or a two-byte character beyond the no-break space.
+    """
+    joined = b"".join(texts)
+    padded = np.frombuffer(b"  " + joined + b" ", np.uint8)
+    lead, before, at = padded[:-2], padded[1:-1], padded[2:]
+    is_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead < 0xE0) & (before >= 0x80))
+    is_cut = is_visible & ((at == ord(" ")) | (at == ord("\n")))
+    is_cut |= (before >= ord("a")) & (before <= ord("z")) & ((at == ord(".")) | (at == ord(",")))
+    text_starts = offsets_of([len(text) for text in texts])
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)
+
+
 @lru_cache(maxsize=1)
 def codec_of(vocabulary: BytePairs) -> Codec:
     """One codec per worker process, so that the states it has built serve all of that worker's tasks."""

@@ -14,7 +14,7 @@ so a transition is worked out the first time that it is taken.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from shelfcast.llm.token_ids import ID_BYTES, packed_ids
@@ -45,8 +45,10 @@ class Transducer:
         self._ids = {token: packed_ids([rank]) for token, rank in ranks.items()}
         self._tokens = {token_id: token for token, token_id in self._ids.items()}
         self._inner_nodes = {node: node for token in ranks for node in (token[:end] for end in range(len(token)))}
-        self._may_follow = lru_cache(maxsize=1 << 17)(self._stay_apart)
-        self._states: list[tuple[Path, ...]] = []
+        self._may_follow = lru_cache(maxsize=1 << 16)(self._stay_apart)
+        # To save memory, a state's paths are laid end to end and equal runs of ids are stored once.
+        self._states: list[tuple[bytes, ...]] = []
+        self._runs: dict[bytes, bytes] = {}
         self._numbers: dict[bytes, int] = {}
         self._transitions: dict[int, tuple[bytes, int]] = {}
         self._forget()
@@ -64,26 +66,29 @@ class Transducer:
         for byte in piece:
             output, state = transitions.get(state << 8 | byte) or self._determinise(state, byte)
             emitted += output
-        return bytes(emitted), self._states[state][-1][0]
+        return bytes(emitted), self._states[state][-2]
 
     def _forget(self) -> None:
-        for table in (self._states, self._numbers, self._transitions):
+        for table in (self._states, self._runs, self._numbers, self._transitions):
             table.clear()
         self._state([(b"", b"")])
 
-    def _state(self, paths: list[Path] | tuple[Path, ...], emitted: int = 0) -> int:
+    def _state(self, paths: Sequence[Path], emitted: int = 0) -> int:
         """A state's number. Its last path has just ended a token, and the others follow from that one."""
         number = self._numbers.setdefault(paths[-1][0][emitted:], len(self._states))
         if number == len(self._states):
-            self._states.append(tuple((ended[emitted:], node) for ended, node in paths))
+            self._states.append(tuple(part for ended, node in paths for part in (self._shared(ended[emitted:]), node)))
         return number
 
+    def _shared(self, ids: bytes) -> bytes:
+        return self._runs.setdefault(ids, ids)
+
     def _stay_apart(self, previous_id: bytes, token: bytes) -> bool:
         pair = [self._tokens[previous_id], token] if previous_id else [token]
         return merge_bytes(b"".join(pair), self._ranks) == pair
 
     def _determinise(self, state: int, byte: int) -> tuple[bytes, int]:
-        before, letter = self._states[state], bytes([byte])
+        before, letter = list(zip(self._states[state][0::2], self._states[state][1::2])), bytes([byte])
         if len(self._transitions) >= self._max_transitions:
             self._forget()
             state = self._state(before)
@@ -102,5 +107,5 @@ class Transducer:
         for ended, _ in paths:
             while not ended.startswith(agreed):
                 agreed = agreed[:-ID_BYTES]
-        transition = self._transitions[state << 8 | byte] = agreed, self._state(paths, len(agreed))
+        transition = self._transitions[state << 8 | byte] = self._shared(agreed), self._state(paths, len(agreed))
         return transition

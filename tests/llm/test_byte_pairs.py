@@ -2,6 +2,7 @@ import hashlib
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -37,10 +38,11 @@ def test_the_stored_documents_encode_as_in_tiktoken_and_decode_to_themselves(spa
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_random_texts_encode_as_in_tiktoken(name):
     (vocabulary, library), rng = loaded(name), random.Random(5)
-    parts = [*"aaeeint  \n\t\r\x1c\x85 　=-.0'é中🙂ж", "'ll", "the", "ing", "====", "<|endoftext|>"]
+    parts = [*"aaeeint  \n\t\r\x1c\x85 　=-.,0'é中🙂ж", "'ll", "the", "ing", "====", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(1000)]
-    for text in [*texts, "a" * 20_001, "=" * 3000, " " * 999, "ab" * 5000]:
-        assert codec_of(vocabulary).encode(text) == packed_ids(library.encode_ordinary(text)), text
+    texts += ["a" * 20_001, "=" * 3000, " " * 999, "ab" * 5000]
+    expected = [packed_ids(library.encode_ordinary(text)) for text in texts]
+    assert list(map(codec_of(vocabulary).encode, texts)) == codec_of(vocabulary).encode_all(pa.array(texts)) == expected
 
 
 def test_the_transducer_follows_any_merges_even_if_it_keeps_forgetting_its_states():
