@@ -179,7 +179,7 @@ class _Reader:
 def _with_implied_article(blocks: list[Block], around_title: list[slice]) -> list[Block]:
     """Take the innermost element that holds the title and some prose for the article, with all slots like its own."""
     all_text = sum(len(block.text) for block in blocks if block.role)
-    for span in dict.fromkeys(span for span in around_title if span != slice(0, len(blocks))):
+    for span in (span for span in around_title if span != slice(0, len(blocks))):
         sizes = [len(block.text) for block in blocks[span] if block.role]
         if sum(size >= _PARAGRAPH for size in sizes[1:]) >= 2 or 2 * sum(sizes[1:]) >= all_text:
             slots = {block.slot for block in blocks[span] if block.role}

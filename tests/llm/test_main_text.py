@@ -108,7 +108,7 @@ def test_odd_rows(spark):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <a> </a> <nav> <br> <b < > \" = x <!--".split())))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
-    assert all(block.text == block.text.strip() != "" and block.role in Role for block in text_blocks("".join(parts)))
+    assert all(text == text.strip() != "" and role in list(Role) for text, _, role in text_blocks("".join(parts)))
 
 
 @settings(deadline=None, database=None)
