@@ -23,7 +23,7 @@ from shelfcast.llm.arrays import as_lists, is_first, offsets_of, one_list, range
 from shelfcast.llm.block_max_wand import ShardSearcher, TopK
 from shelfcast.llm.tasks import Columns, chunk_bounds, flat, id_and_text, map_texts, ship_library
 from shelfcast.llm.words import NOT_ALPHANUMERIC, Words
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import KeyFilter, look_up
 from shelfcast.sources.scratch import materialize, scratch_path
 
 _SHARD = """
@@ -35,7 +35,7 @@ _QUERY_BLOCK = """
     block_terms ARRAY<BINARY>, frequencies ARRAY<BIGINT>
 """
 _FOUND = "query_id BIGINT, doc_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-_PLACE, _COUNT = np.dtype("<u2"), np.dtype("<u4")
+_PLACE = np.dtype("<u2")
 _SHARD_DOCS = 1 << 15
 # A term's score is rounded up to this unit. Sums are then exact in any order, and equal texts tie exactly.
 _SCORE_UNIT = 2.0**-30
@@ -43,13 +43,12 @@ _SCORE_UNIT = 2.0**-30
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """``shards`` has one row per shard, and ``frequencies`` the number of documents that hold each term.
+    """``shards`` has one row per shard, with its documents, its terms and their posting lists.
 
     Terms are runs of digits, letters and non-ASCII characters, with A to Z lower-cased.
     """
 
     shards: DataFrame
-    frequencies: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, shard_postings: int = 1_500_000) -> SearchIndex:
@@ -62,19 +61,12 @@ class SearchIndex:
         spark, path = docs.sparkSession, path or scratch_path(docs.sparkSession)
         ship_library(spark)
         rows = id_and_text(docs).where("doc_id IS NOT NULL")
-        rows.mapInArrow(lambda batches: _shards(batches, shard_postings), _SHARD).write.parquet(f"{path}/shards")
-        (
-            spark.read.parquet(f"{path}/shards")
-            .selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, documents)")
-            .groupBy("term")
-            .agg(F.sum("documents").alias("frequency"))
-            .write.parquet(f"{path}/frequencies")
-        )
+        rows.mapInArrow(lambda batches: _shards(batches, shard_postings), _SHARD).write.parquet(path)
         return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> SearchIndex:
-        return cls(spark.read.parquet(f"{path}/shards"), spark.read.parquet(f"{path}/frequencies"))
+        return cls(spark.read.schema(_SHARD).parquet(path))
 
     def search(
         self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
@@ -96,7 +88,7 @@ class SearchIndex:
         named = id_and_text(queries, "query_id").where("query_id IS NOT NULL")
         terms = materialize(map_texts(named, _query_terms, "query_id BIGINT, term BINARY"))
         blocks = materialize(
-            look_up(terms, self.frequencies, ["term"])
+            look_up(terms, self._frequencies(terms), ["term"])
             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(math.ceil(terms.count() / block_terms), 1))))
             .groupBy("block")
             .applyInArrow(_pack_queries, _QUERY_BLOCK)
@@ -111,6 +103,16 @@ class SearchIndex:
             .where(F.col("rank") <= k)
         )
 
+    def _frequencies(self, terms: DataFrame) -> DataFrame:
+        """For each of ``terms``, and a few others, the number of documents in all shards that hold it."""
+        term_hash = F.xxhash64("term").alias("hash")
+        return (
+            self.shards.selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, documents)")
+            .where(KeyFilter(terms.select(term_hash).distinct()).passes(term_hash))
+            .groupBy("term")
+            .agg(F.sum("documents").alias("frequency"))
+        )
+
 
 @dataclass(frozen=True)
 class _Postings:
@@ -128,7 +130,7 @@ class _Postings:
         coded = words.strings().dictionary_encode()
         pairs = np.sort((coded.indices.to_numpy().astype(np.int64) << 32) + words.texts())
         firsts = np.flatnonzero(is_first(pairs))
-        counts, pairs = np.diff(firsts, append=len(pairs)).astype(_COUNT), pairs[firsts]
+        counts, pairs = np.diff(firsts, append=len(pairs)).astype(np.uint32), pairs[firsts]
         return cls(coded.dictionary, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), counts, words.counts)
 
 
@@ -156,6 +158,7 @@ def _invert(doc_ids: np.ndarray, chunks: list[_Postings]) -> pa.RecordBatch:
     numbers = np.concatenate([terms[chunk.numbers] for terms, chunk in zip(term_maps, chunks, strict=True)])
     places = np.concatenate([rows[chunk.rows] for rows, chunk in zip(place_maps, chunks, strict=True)])
     order = np.argsort((numbers.astype(np.int64) << 32) + places)
+    counts = np.concatenate([chunk.counts for chunk in chunks])
     shard = {
         "doc_ids": one_list(doc_ids[by_length]),
         "lengths": one_list(lengths[by_length]),
@@ -163,7 +166,7 @@ def _invert(doc_ids: np.ndarray, chunks: list[_Postings]) -> pa.RecordBatch:
         "terms": one_list(coded.dictionary.cast(pa.binary())),
         "list_sizes": one_list(np.bincount(numbers).astype(np.int32)),
         "places": [places[order].tobytes()],
-        "counts": [np.concatenate([chunk.counts for chunk in chunks])[order].tobytes()],
+        "counts": [counts.astype(np.min_scalar_type(counts.max(initial=0)))[order].tobytes()],
     }
     return pa.RecordBatch.from_pydict(shard)
 
@@ -205,8 +208,11 @@ class _Bm25:
         lists = pc.index_in(visit["block_terms"].flatten(), visit["terms"].flatten()).fill_null(-1).to_numpy()
         sizes = shard_sizes[lists]
         postings = ranges(offsets_of(shard_sizes)[lists], sizes)
-        places = np.frombuffer(visit["places"][0].as_buffer(), _PLACE)[postings]
-        scores = np.frombuffer(visit["counts"][0].as_buffer(), _COUNT)[postings].astype(np.float64)
+        places, counts = visit["places"][0].as_buffer(), visit["counts"][0].as_buffer()
+        # A shard stores its counts in as few bytes as the largest needs.
+        count_bytes = counts.size // shard_sizes.sum() if counts.size else 1
+        places = np.frombuffer(places, _PLACE)[postings]
+        scores = np.frombuffer(counts, f"u{count_bytes}")[postings].astype(np.float64)
 
         frequencies = flat(visit["frequencies"])
         idf = np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5))
