@@ -21,7 +21,7 @@ from shelfcast.arguments import whole_number
 from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, ranges, reduce_runs
 from shelfcast.llm.html_blocks import Role, text_blocks
 from shelfcast.llm.suffix_array import sharing_streams
-from shelfcast.llm.tasks import ROW_BYTES, Columns, broadcast_if_few, flat, list_sizes, map_texts, text_of
+from shelfcast.llm.tasks import Columns, broadcast_if_few, flat, list_sizes, map_texts, text_of
 from shelfcast.llm.words import Words
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.scratch import materialize
@@ -46,25 +46,25 @@ _BOILERPLATE_SLOT = 0.7
 _BELIEVED = 0.2
 
 
-def extract_main_text(pages: DataFrame, min_run: int = 8, part_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_run: int = 8, part_pages: int = 200, part_bytes: int = 4 << 20
+) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each ``html``, its blocks joined by blank lines.
 
     ``n_blocks`` counts the page's blocks and ``n_boilerplate`` those that repeated runs of at least ``min_run``
-    tokens gave away. A host with more than ``part_bytes`` of HTML is dealt at random into parts of about
-    that size, each with a suffix array of its own; what most of the host's pages have, most of a part's have.
+    tokens gave away. A host with more than ``part_pages`` or ``part_bytes`` of HTML is dealt at random into parts
+    of about that size, each with its own suffix array; what most of the host's pages have, most of a part's have.
 
     Null or empty HTML gives an empty text, and long pages are read whole. Pages without a host in their
     ``url`` are judged by their markup alone. Every row gives one row, and equal pages count as one page.
     """
     whole_number(min_run, "min_run", at_least=2)
+    whole_number(part_pages, "part_pages", at_least=1)
     whole_number(part_bytes, "part_bytes", at_least=1)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower(text_of("url")), _HOST, 1))
-    large_hosts = materialize(
-        rows.groupBy("host")
-        .agg(F.ceil(F.sum(F.octet_length("html") + ROW_BYTES) / part_bytes).alias("parts"))
-        .where("parts > 1")
-    )
+    parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
+    large_hosts = materialize(rows.groupBy("host").agg(parts.alias("parts")).where("parts > 1"))
     dealt = look_up(rows, broadcast_if_few(large_hosts, large_hosts.count()), ["host"], "left").withColumn(
         "part", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
     )
