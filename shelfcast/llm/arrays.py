@@ -62,6 +62,20 @@ def one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return as_lists(values, np.array([0, len(values)]))
 
 
+class Runs:
+    """Runs of ``values`` that are copied out whole, which is several times faster than element by element."""
+
+    def __init__(self, values: np.ndarray, counts: np.ndarray) -> None:
+        self._type = values.dtype
+        buffers = [None, pa.py_buffer(offsets_of(counts) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+        self._runs = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+
+    def take(self, numbers: np.ndarray | pa.Array) -> np.ndarray:
+        """The runs with these ``numbers``, end to end."""
+        taken = self._runs.take(numbers)
+        return np.frombuffer(taken.buffers()[2] or b"", self._type, taken.total_values_length // self._type.itemsize)
+
+
 class Vocabulary:
     """Numbers a set of 64-bit hashes, and finds them in long arrays in which most hashes are others."""
 

@@ -5,20 +5,27 @@ little of the score, *lag*: only their maxima per block of documents are read. A
 score from the leading lists, plus the lagging lists' maxima in its block, reaches the k-th best score so
 far. The lagging lists are advanced to pivots only. Pivots are taken best bound first, so that the threshold
 rises early and rules out the others. Unlike the textbook form this tests all documents of a shard in one
-array operation instead of moving one cursor at a time; the test and the result are the same.
+array operation instead of moving one cursor at a time; the test and the result are the same. The block
+maxima are summed for a batch of queries in one matrix product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 
-from shelfcast.llm.arrays import offsets_of, ranges
+from shelfcast.llm.arrays import Runs, is_first, offsets_of, owners, reduce_runs
 
-BLOCK = 8
-# A list lags if its term is in more than one of this many documents.
-_LONG_LIST = 6
+# The slack of a bound adds up over a query's terms, so queries of hundreds of terms need small blocks.
+BLOCK = 2
+# A list lags if its term is in more than one of this many documents, unless it is short anyway.
+_LONG_LIST = 16
+_SHORT_LIST = 8
+# How many postings and bounds a batch of queries may hold, besides those of its last query.
+_BATCH_VALUES = 1 << 20
 
 
 @dataclass
@@ -29,11 +36,8 @@ class TopK:
     doc_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
     scored: int = 0
-
-    @property
-    def threshold(self) -> float:
-        """The score that a document needs; more than 0 at any time."""
-        return self.scores[-1] if len(self.scores) == self.k else np.finfo(np.float64).tiny
+    # The score that a document needs; more than 0 at any time.
+    threshold: float = np.finfo(np.float64).tiny
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         self.scored += len(scores)
@@ -42,39 +46,68 @@ class TopK:
             doc_ids, scores = np.concatenate([self.doc_ids, doc_ids[good]]), np.concatenate([self.scores, scores[good]])
             best = np.lexsort((doc_ids, -scores))[: self.k]
             self.doc_ids, self.scores = doc_ids[best], scores[best]
+            if len(best) == self.k:
+                self.threshold = self.scores[-1]
 
 
 class ShardSearcher:
     """Posting list ``i`` has ``list_sizes[i]`` entries: a place in ``doc_ids`` and what the term scores there."""
 
     def __init__(self, doc_ids: np.ndarray, list_sizes: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
-        self._doc_ids, self._sizes, self._places, self._scores = doc_ids, list_sizes, places, scores
-        self._starts = offsets_of(list_sizes)
+        # Documents get slots in a table with one column per block, so that a row of maxima adds to each of its rows.
         blocks = -(-len(doc_ids) // BLOCK)
+        slots = np.arange(BLOCK * blocks, dtype=np.min_scalar_type(BLOCK * blocks)).reshape(BLOCK, blocks).T.ravel()
+        self._doc_ids = np.zeros(len(slots), np.int64)
+        self._doc_ids[slots[: len(doc_ids)]] = doc_ids
+        self._spare_slots = slots[len(doc_ids) :].astype(np.int64)
+        self._slots, self._scores = Runs(slots.take(places), list_sizes), Runs(scores, list_sizes)
 
         # A long list is laid out by document, so that advancing it to a pivot is one look-up.
-        long_lists = np.flatnonzero(list_sizes * _LONG_LIST > max(len(doc_ids), BLOCK * _LONG_LIST))
+        is_long = list_sizes > max(len(doc_ids) // _LONG_LIST, _SHORT_LIST)
+        long_lists = np.flatnonzero(is_long)
+        long_lists = long_lists[np.argsort(-list_sizes[long_lists])]
+        self._leading_sizes = np.where(is_long, 0, list_sizes)
         self._long_number = np.full(len(list_sizes), -1)
         self._long_number[long_lists] = np.arange(len(long_lists))
-        postings = ranges(self._starts[long_lists], list_sizes[long_lists])
-        self._long_scores = np.zeros((blocks * BLOCK, len(long_lists)))
-        columns = np.repeat(np.arange(len(long_lists)), list_sizes[long_lists])
-        self._long_scores[places[postings], columns] = scores[postings]
-        self._block_maxima = self._long_scores.reshape(blocks, BLOCK, len(long_lists)).max(axis=1).T.copy()
-
-    def search(self, lists: np.ndarray, top: TopK) -> None:
-        """Offer ``top`` every document that may belong in it for the query with these posting ``lists``."""
-        lagging = self._long_number[lists]
-        leading, lagging = lists[lagging < 0], lagging[lagging >= 0]
-        postings = ranges(self._starts[leading], self._sizes[leading])
-        lead = np.bincount(self._places.take(postings), self._scores.take(postings), len(self._doc_ids))
-        bounds = lead + self._block_maxima[lagging].sum(axis=0).repeat(BLOCK)[: len(lead)]
-
-        is_asked = np.bincount(lagging, minlength=len(self._block_maxima)).astype(np.float64)
-        pivots, step = np.flatnonzero(bounds >= top.threshold), 4 * top.k
+        self._long_scores = np.zeros((len(slots), len(long_lists)))
+        self._long_scores[self._slots.take(long_lists), owners(list_sizes[long_lists])] = self._scores.take(long_lists)
+        self._block_maxima = _rounded_up(self._long_scores.reshape(BLOCK, blocks, len(long_lists)).max(axis=0))
+
+    def search(self, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> None:
+        """Offer each of ``tops`` every document that may belong in it. Its query has the next of the ``lists``."""
+        offsets = offsets_of(query_sizes)
+        values = reduce_runs(np.add, self._leading_sizes[lists], offsets) + sum(self._block_maxima.shape)
+        firsts = np.flatnonzero(is_first(offsets_of(values)[:-1] // _BATCH_VALUES))
+        for first, stop in pairwise([*firsts, len(tops)]):
+            self._search_batch(lists[offsets[first] : offsets[stop]], owners(query_sizes[first:stop]), tops[first:stop])
+
+    def _search_batch(self, lists: np.ndarray, queries: np.ndarray, tops: Sequence[TopK]) -> None:
+        long_numbers, sizes = self._long_number[lists], self._leading_sizes[lists]
+        is_asked = np.zeros((len(tops), self._long_scores.shape[1]), np.bool_)
+        is_asked[queries[long_numbers >= 0], long_numbers[long_numbers >= 0]] = True
+        maxima = is_asked.astype(np.float32) @ self._block_maxima.T
+
+        slots, scores = self._slots.take(lists[sizes > 0]), self._scores.take(lists[sizes > 0])
+        cuts = offsets_of(np.bincount(queries, sizes, len(tops))).tolist()
+        for query, (start, stop) in enumerate(pairwise(cuts)):
+            lead = np.bincount(slots[start:stop], scores[start:stop], len(self._doc_ids))
+            self._score_pivots(lead, is_asked[query].nonzero()[0], maxima[query].astype(np.float64), tops[query])
+
+    def _score_pivots(self, lead: np.ndarray, lagging: np.ndarray, maxima: np.ndarray, top: TopK) -> None:
+        bounds = (lead.reshape(BLOCK, -1) + maxima).ravel()
+        bounds[self._spare_slots] = 0
+        pivots, step = (bounds >= top.threshold).nonzero()[0], 4 * top.k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
             taken, pivots = pivots[:step], pivots[step:]
-            top.offer(self._doc_ids[taken], lead[taken] + self._long_scores.take(taken, axis=0) @ is_asked)
+            lag = self._long_scores.take(np.add.outer(taken * self._long_scores.shape[1], lagging)).sum(axis=1)
+            top.offer(self._doc_ids[taken], lead[taken] + lag)
             pivots, step = pivots[bounds[pivots] >= top.threshold], 4 * step
+
+
+def _rounded_up(maxima: np.ndarray) -> np.ndarray:
+    """In single precision, as multiples of a power of two so large that every sum within a row is exact."""
+    unit = 2.0 ** (np.frexp(maxima.sum(axis=1).max(initial=0))[1] - 23)
+    maxima /= unit
+    return np.ceil(maxima, out=maxima).astype(np.float32) * np.float32(unit)

@@ -228,10 +228,7 @@ def _search_shards(batches: Iterable[pa.RecordBatch], formula: _Bm25, k: int) ->
         tops: dict[int, TopK] = {}
         for visit in visits:
             tops = tops or {query_id: TopK(k) for query_id in flat(visit["query_ids"])}
-            searcher = formula.searcher(visit)
-            queries = np.split(flat(visit["query_terms"]), offsets_of(flat(visit["query_sizes"]))[1:-1])
-            for lists, top in zip(queries, tops.values(), strict=True):
-                searcher.search(lists, top)
+            formula.searcher(visit).search(flat(visit["query_terms"]), flat(visit["query_sizes"]), list(tops.values()))
         offsets = offsets_of([len(top.scores) for top in tops.values()])
         yield pa.RecordBatch.from_pydict(
             {

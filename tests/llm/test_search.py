@@ -66,6 +66,23 @@ def test_block_maxima_spare_most_documents_their_scoring():
     scores = (rng.random((60, 20_000)) < shares[:, None]) * np.round(rng.random((60, 20_000)) / shares[:, None])
     lists, places = np.nonzero(scores)
     top = TopK(10)
-    ShardSearcher(np.arange(20_000), np.bincount(lists), places, scores[lists, places]).search(np.arange(60), top)
+    searcher = ShardSearcher(np.arange(20_000), np.bincount(lists), places, scores[lists, places])
+    searcher.search(np.arange(60), np.array([60]), [top])
     assert top.doc_ids.tolist() == np.argsort(-scores.sum(axis=0), kind="stable")[:10].tolist()
     assert top.scored < 200
+
+
+def test_batches_of_queries_lose_no_tie_to_rounded_maxima(monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.block_max_wand._BATCH_VALUES", 2000)
+    rng = np.random.default_rng(1)
+    for n_docs in (1, 2, 9, 301):
+        # Scores that differ only far below single precision.
+        weights = rng.integers(1, 3, (40, n_docs)) + rng.integers(0, 2, (40, n_docs)) * 2.0**-30
+        scores = (rng.random((40, n_docs)) < 1 / np.arange(1, 41)[:, None]) * weights
+        doc_ids, asked = rng.permutation(n_docs) + 1, rng.random((50, 40)) < rng.random((50, 1)) ** 2
+        (lists, places), tops = np.nonzero(scores), [TopK(3) for _ in asked]
+        searcher = ShardSearcher(doc_ids, np.bincount(lists, minlength=40), places, scores[lists, places])
+        searcher.search(np.nonzero(asked)[1], asked.sum(axis=1), tops)
+        for top, totals in zip(tops, asked @ scores):
+            best = [place for place in np.lexsort((doc_ids, -totals))[:3] if totals[place]]
+            assert (top.doc_ids.tolist(), top.scores.tolist()) == (doc_ids[best].tolist(), totals[best].tolist())
