@@ -11,12 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument
 from shelfcast.llm.arrays import as_lists, offsets_of, ranges
+from shelfcast.llm.splitting import Splitter
 from shelfcast.llm.tasks import Columns, id_and_text, map_texts
 from shelfcast.llm.token_ids import ENCODING_CHUNK_BYTES, ID_BYTES, ID_TYPE, WordMemory
 from shelfcast.llm.transducer import Transducer
@@ -80,7 +80,7 @@ class Codec:
     def __init__(self, vocabulary: BytePairs) -> None:
         ranks = vocabulary.ranks()
         self._transducer = Transducer(ranks)
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = Splitter(vocabulary.pattern).pieces
         self._splits_at_spaces = vocabulary.pattern == SPLIT_PATTERN
         self._memory = WordMemory(self._encode_each)
         by_id = {rank: token for token, rank in ranks.items()}

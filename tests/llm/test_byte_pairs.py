@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from shelfcast import BadArgument
 from shelfcast.llm.byte_pairs import SPLIT_PATTERN, BytePairs, codec_of
 from shelfcast.llm.queries import byte_pair_round_trip, vocabulary_file
+from shelfcast.llm.splitting import Splitter
 from shelfcast.llm.token_ids import packed_ids
 from shelfcast.llm.transducer import Transducer, merge_bytes
 from shelfcast.llm.utf8 import Utf8Stream
@@ -45,6 +46,25 @@ def test_random_texts_encode_as_in_tiktoken(name):
     assert list(map(codec_of(vocabulary).encode, texts)) == codec_of(vocabulary).encode_all(pa.array(texts)) == expected
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_in_tiktoken(kind):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    assert not set(Splitter(kind).pieces(everything)) ^ set(bytes(library.encode_ordinary(everything)).decode())
+
+
+def test_recently_added_letters_encode_as_in_tiktoken():
+    vocabulary, library = loaded()
+    texts = [f"a{chr(code)}'s {chr(code)}1" for code in (0x088F, 0xA7CE, 0x10940, 0x11DE0, 0x323B0, 0xFFFF)]
+    expected = [packed_ids(library.encode_ordinary(text)) for text in texts]
+    assert codec_of(vocabulary).encode_all(pa.array(texts)) == expected
+
+
+def test_a_pattern_with_groups_gives_its_whole_matches():
+    assert Splitter(r"'(s|t)|(\w)+| ").pieces("it's so") == ["it", "'s", " ", "so"]
+
+
 def test_the_transducer_follows_any_merges_even_if_it_keeps_forgetting_its_states():
     rng = random.Random(6)
     for _ in range(100):
