@@ -7,6 +7,8 @@ are read from ``tokenizer_dir``, by default the folder that the environment vari
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def expected_sql(query: Callable[..., DataFrame]) -> str:
+    """DuckDB SQL that states the result of :func:`near_duplicate_groups` or :func:`repeated_passages`."""
+    return files(__package__).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
