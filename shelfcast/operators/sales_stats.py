@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import WHOLE_CHAIN, Scope, whole_number
@@ -10,7 +12,10 @@ from shelfcast.functions.arithmetic import exact, ratio, total, truncated_mean
 from shelfcast.functions.dates import WEEKDAY_NAMES, WEEKDAYS, plan_week_start, weekday
 from shelfcast.operators.forecast import weekday_mean, weekday_tallies
 from shelfcast.operators.series import SERIES, timelines
-from shelfcast.operators.skew import look_up, repeat_rows
+from shelfcast.operators.skew import look_up, repeat_rows, running_totals
+from shelfcast.sources.scratch import materialize
+
+_SERIES_WEEKDAY = [*SERIES, "dw"]
 
 
 def sales_summary(sale: DataFrame, scope: Scope = WHOLE_CHAIN) -> DataFrame:
@@ -97,40 +102,57 @@ def top_products_per_branch(sale: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def _histogram_median(histogram: DataFrame, group: WindowSpec, value: str, name: str) -> DataFrame:
-    """Add the group's exact median of ``value`` to rows that stand for ``copies`` of ``group_rows``."""
-    twice_reached = F.sum("copies").over(group.orderBy(value)) * 2
+def _middle_values(value: str) -> list[Column]:
+    """Aggregates for the two middle values of rows that know how many of ``group_rows`` they have ``reached``."""
+    halves = ("2 * reached >= group_rows", "2 * reached > group_rows")
+    return [F.min(F.when(F.expr(half), F.col(value).cast("double"))) for half in halves]
+
 
-    def first_where(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col(value).cast("double"))).over(group)
+def _median_in_one_task(histogram: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the weekday's exact median of ``value`` to rows that stand for ``copies`` of ``group_rows``."""
+    group = Window.partitionBy(*_SERIES_WEEKDAY)
+    lower, upper = (middle.over(group) for middle in _middle_values(value))
+    reached = histogram.withColumn("reached", F.sum("copies").over(group.orderBy(value)))
+    return reached.withColumn(name, (lower + upper) / 2).drop("reached")
 
-    lower = first_where(F.col("twice_reached") >= F.col("group_rows"))
-    upper = first_where(F.col("twice_reached") > F.col("group_rows"))
-    return histogram.withColumn("twice_reached", twice_reached).withColumn(name, (lower + upper) / 2)
 
+def _median_across_tasks(histogram: DataFrame, value: str, name: str) -> DataFrame:
+    """The same, for weekdays with too many rows for one task."""
+    reached = running_totals(histogram, _SERIES_WEEKDAY, [value, "sale_date", "sale_count"], reached="copies")
+    lower, upper = _middle_values(value)
+    medians = reached.groupBy(*_SERIES_WEEKDAY).agg(((lower + upper) / 2).alias(name))
+    return look_up(reached.drop("reached"), medians, _SERIES_WEEKDAY)
 
-def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5) -> DataFrame:
+
+def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5, crowd: int = 100_000) -> DataFrame:
     """Sale rows more than ``threshold`` median deviations from their series' usual such weekday.
 
-    Medians are taken over distinct rows with their number of copies, so repeats cost nothing to sort.
+    Medians are taken over distinct rows with their number of copies, so repeats cost nothing to sort. A series'
+    weekday with more than ``crowd`` rows is sorted across tasks, with the same result.
     """
+    whole_number(crowd, "crowd", at_least=1)
     row = ["sale_date", *SERIES, "sale_count"]
-    group = Window.partitionBy(*SERIES, "dw")
-    histogram = (
-        sale.where("sale_count <> 0")
-        .groupBy(*row)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("dw", weekday("sale_date"))
-        .withColumn("group_rows", F.sum("copies").over(group))
-        .where(F.col("group_rows") >= min_rows)
-    )
-    distances = _histogram_median(histogram, group, "sale_count", "median_count").withColumn(
-        "distance", F.abs(F.col("sale_count") - F.col("median_count"))
-    )
-    outlying = _histogram_median(distances, group, "distance", "deviation").where(
-        F.col("distance") > F.greatest("deviation", F.lit(1.0)) * threshold
+
+    def histogram(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def outlying(counted: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+        centred = with_median(counted.where(F.col("group_rows") >= min_rows), "sale_count", "median_count")
+        distances = centred.withColumn("distance", F.abs(F.col("sale_count") - F.col("median_count")))
+        return (
+            with_median(distances, "distance", "deviation")
+            .where(F.col("distance") > F.greatest("deviation", F.lit(1.0)) * threshold)
+            .select(*row, "median_count", "deviation", "copies")
+        )
+
+    sold = sale.where("sale_count <> 0").select(*row, weekday("sale_date").alias("dw"))
+    sizes = sold.groupBy(*_SERIES_WEEKDAY).agg(F.count("*").alias("group_rows"))
+    crowded = materialize(sizes.where(F.col("group_rows") > crowd))
+    few = histogram(sold.join(crowded, _SERIES_WEEKDAY, "left_anti")).withColumn(
+        "group_rows", F.sum("copies").over(Window.partitionBy(*_SERIES_WEEKDAY))
     )
-    return repeat_rows(outlying.select(*row, "median_count", "deviation", "copies"))
+    many = histogram(sold.join(crowded, _SERIES_WEEKDAY))
+    return repeat_rows(outlying(few, _median_in_one_task).union(outlying(many, _median_across_tasks)))
 
 
 def special_day_index(sale: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import SERIES
-from shelfcast.operators.skew import repeat_rows
+from shelfcast.operators.skew import look_up, repeat_rows
 from shelfcast.sources.schemas import DATE_COLUMN
 
 _BAD_VALUE = {
@@ -44,13 +44,14 @@ def screen(table_name: str, rows: DataFrame, dimensions: Mapping[str, DataFrame]
         .when(F.expr(_BAD_VALUE.get(table_name, "false")), "bad_value")
         .when(unknown_id, "unknown_id")
     )
-    otherwise = F.lit("loaded")
+    judged, otherwise = distinct.withColumn("fault", fault), F.lit("loaded")
     if table_name in DATE_COLUMN:
-        versions = F.count_if(F.col("fault").isNull()).over(Window.partitionBy(DATE_COLUMN[table_name], *SERIES))
-        otherwise = F.when(versions > 1, "conflict").otherwise("loaded")
-    return distinct.withColumn("fault", fault).select(
-        *rows.columns, "copies", F.coalesce("fault", otherwise).alias("verdict")
-    )
+        # Unlike a window, a count that is joined back lets one day's many versions stay in several tasks.
+        key = [DATE_COLUMN[table_name], *SERIES]
+        versions = judged.where("fault IS NULL").groupBy(*key).agg(F.count("*").alias("versions"))
+        judged = look_up(judged, versions.where("versions > 1"), key, "left")
+        otherwise = F.when(F.col("versions") > 1, "conflict").otherwise("loaded")
+    return judged.select(*rows.columns, "copies", F.coalesce("fault", otherwise).alias("verdict"))
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:

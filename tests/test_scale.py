@@ -1,6 +1,8 @@
 """The properties that let jobs grow: pushed filters, few shuffles, and hot keys that get split."""
 
+import random
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
@@ -10,11 +12,12 @@ from shelfcast import Database, Scope
 from shelfcast.operators import stock
 from shelfcast.operators.calls import Reach, check_calls, claims
 from shelfcast.operators.forecast import sales_plan
-from shelfcast.operators.sales_stats import weekday_sales_stats
-from shelfcast.operators.screening import rejected_rows
+from shelfcast.operators.sales_stats import sales_outliers, weekday_sales_stats
+from shelfcast.operators.screening import rejected_rows, screen
 from shelfcast.operators.skew import KeyFilter, look_up, running_totals
 from shelfcast.operators.stock import latest_stock, stock_estimate
 from shelfcast.queries.reports import stock_plan_load_report
+from shelfcast.sources.scratch import materialize
 from tests.support import data_dir, frame, plan_of, rows_of
 
 EAGER_SKEW_SPLITTING = {
@@ -128,6 +131,27 @@ def test_a_hot_series_whose_rows_must_be_kept_is_split_over_tasks(settings, skew
     assert "skew=true" in plan_of(stats)
 
 
+def test_the_versions_of_a_hot_day_are_screened_in_several_tasks(settings, many_partitions, skewed_sale):
+    settings(EAGER_SKEW_SPLITTING)
+    all_different = skewed_sale.withColumn("sale_count", F.hash(F.monotonically_increasing_id()))
+    screened = screen("sale", materialize(all_different), {})
+    rows = screened.collect()
+    assert {row.verdict for row in rows} == {"conflict"} and sum(row.copies for row in rows) == 90_000
+    assert "skew=true" in plan_of(screened) and "Window" not in plan_of(screened)
+
+
+def test_outliers_of_crowded_and_other_weekdays_equal_brute_force(spark, many_partitions):
+    rng, sale, expected = random.Random(3), [], []
+    for branch, size in enumerate([6, 20, 21, 22, 600, 901]):
+        counts = [*(rng.randint(1, 80) for _ in range(size - 2)), 2**31 - 1, -900]
+        rows = [(rng.choice(["2020-01-28", "2020-02-04"]), branch, 2, count) for count in counts]
+        usual = median(counts)
+        deviation = median(abs(count - usual) for count in counts)
+        sale += [(day, 2, *rest) for day, *rest in rows]
+        expected += [(*row, usual, deviation) for row in rows if abs(row[3] - usual) > 5 * max(deviation, 1)]
+    assert rows_of(sales_outliers(frame(spark, "sale", sale), crowd=20)) == sorted(expected)
+
+
 def test_look_up_never_broadcasts_the_rows(spark):
     few, many = spark.range(10), spark.range(10**9).withColumn("value", F.col("id") * 2)
     assert "Broadcast" not in plan_of(look_up(few, many, ["id"]))
