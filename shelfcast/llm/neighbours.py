@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, whole_number
-from shelfcast.llm.arrays import as_lists, is_first, offsets_of, ranges
+from shelfcast.llm.arrays import as_lists, groups, is_first, offsets_of, owners, ranges
 from shelfcast.llm.kmeans_tree import KMeansTree
 from shelfcast.llm.tasks import broadcast_if_few, flat, list_sizes, ship_library
 from shelfcast.operators.skew import spread
@@ -27,7 +27,10 @@ from shelfcast.sources.scratch import materialize
 _ROUTES = "vec_id BIGINT, vector ARRAY<DOUBLE>, stops ARRAY<STRUCT<shard: BIGINT, leaves: ARRAY<INT>>>"
 _FOUND = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, leaves ARRAY<INT>"
 _QUERIES_PER_TASK = 16_384
+_QUERIES_PER_PRODUCT = 64
 _WIDENING = 1.1
+# More than rounding can shift two squared distances, per dimension and relative to the vectors' squared lengths.
+_ROUNDING = 1e-14
 
 
 class Calibration(NamedTuple):
@@ -203,20 +206,38 @@ def _route(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, visits: int,
     return np.array(leaves, np.int32)
 
 
+def _shortlists(visitors: pa.Table, shard: pa.Table, vectors: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each visitor, the rows of the leaves that it asks for that may be among its ``k`` nearest.
+
+    A leaf meets a batch of its visitors in one matrix product. That ranks its vectors up to rounding errors,
+    so all that come within those of the k-th stay on the list.
+    """
+    ids, leaves, squares = shard["vec_id"].to_numpy(), shard["leaf"].to_numpy(), np.square(vectors).sum(axis=1)
+    rows_of_leaf = {leaf: slice(rows[0], rows[-1] + 1) for leaf, rows in groups(leaves)}
+    for batch in visitors.to_batches(_QUERIES_PER_PRODUCT):
+        queries, askers = _matrix(batch, vectors.shape[1]), owners(list_sizes(batch["leaves"]))
+        products, is_visited = np.empty((len(batch), len(ids))), np.zeros((len(batch), len(ids)), np.bool_)
+        for leaf, visits in groups(flat(batch["leaves"])):
+            if held := rows_of_leaf.get(leaf):
+                products[askers[visits], held] = queries[askers[visits]] @ vectors[held].T
+                is_visited[askers[visits], held] = True
+        for query_id, query, own_products, visited in zip(batch["vec_id"].to_numpy(), queries, products, is_visited):
+            rows = np.flatnonzero(visited & (ids != query_id))
+            if len(rows) > k:
+                rough = squares[rows] - 2 * own_products[rows]
+                slack = _ROUNDING * len(query) * (squares[rows].max() + query @ query)
+                rows = rows[~(rough > np.partition(rough, k - 1)[k - 1] + slack)]
+            yield rows
+
+
 def _scan_leaves(visitors: pa.Table, shard: pa.Table, dimension: int, k: int) -> pa.Table:
     """Each visitor's ``k`` nearest among the shard's vectors in the leaves that it asks for."""
     shard = shard.sort_by("leaf")
     vectors, ids, leaves = _matrix(shard, dimension), shard["vec_id"].to_numpy(), shard["leaf"].to_numpy()
-    wanted = np.split(flat(visitors["leaves"]), offsets_of(list_sizes(visitors["leaves"]))[1:])
     found, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for query_id, query, own in zip(visitors["vec_id"].to_numpy(), _matrix(visitors, dimension), wanted):
-        starts = np.searchsorted(leaves, own)
-        rows = ranges(starts, np.searchsorted(leaves, own, side="right") - starts)
-        rows = rows[ids[rows] != query_id]
-        gaps = vectors[rows] - query
-        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        close = np.flatnonzero(distances <= (np.partition(distances, k - 1)[k - 1] if len(rows) > k else np.inf))
-        best = close[np.lexsort((ids[rows[close]], distances[close]))[:k]]
+    for query, rows in zip(_matrix(visitors, dimension), _shortlists(visitors, shard, vectors, k), strict=True):
+        distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
+        best = np.lexsort((ids[rows], distances))[:k]
         found.append(rows[best])
         scores.append(distances[best])
     offsets, rows = offsets_of([len(best) for best in found[1:]]), np.concatenate(found)

@@ -63,6 +63,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 3, 2.0), (0, 2, 9, 2.0), (0, 3, 5, 5.0), (0, 4, 5, 5.0)]
 
 
+def test_vectors_far_from_the_origin_lose_no_neighbour_to_rounding(spark):
+    rows = list(enumerate((1e9 + np.random.default_rng(2).normal(size=(400, 8))).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    everywhere = VectorIndex.build(vectors).search_leaves(vectors.where("vec_id < 150"), 10, visits=400)
+    assert recall_of(everywhere, rows, range(150)) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = frame(spark, VECTORS, rows)
