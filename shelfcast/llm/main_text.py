@@ -5,30 +5,48 @@ concatenated and a suffix array shows which long runs occur on several distinct
 runs cover are boilerplate if they are on nearly every page, stand in the template around an article of the
 page's own, or fill a slot that hardly ever holds anything else. An article that merely has copies stays.
 
+A large host is worked on in parts that fit a task, yet every block is judged on the counts of the whole host.
+The parts first compare the anchors of all their runs: the least hash of a shorter run within, which neighbouring
+runs have in common. Equal runs have equal anchors, so page counts need be summed only for the runs whose anchor
+is in another part too. The totals of slots and pages are summed over the parts as well.
+
 Repetition cannot reveal what is written anew on each page, such as reader comments, nor anything on a host
 with one page. The roles that the markup declares are applied afterwards to remove those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import whole_number
 from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, ranges, reduce_runs
 from shelfcast.llm.html_blocks import Role, text_blocks
-from shelfcast.llm.suffix_array import sharing_streams
-from shelfcast.llm.tasks import Columns, broadcast_if_few, flat, list_sizes, map_texts, text_of
-from shelfcast.llm.words import Words
+from shelfcast.llm.part_counts import OFFERS, answer, compress, counts_elsewhere, decompress, offer, offered_places
+from shelfcast.llm.suffix_array import sharing_streams, streams_by_rank, suffix_array
+from shelfcast.llm.tasks import Columns, arrow_schema, broadcast_if_few, flat, list_sizes, map_texts, text_of
+from shelfcast.llm.words import Words, sliding_hashes
 from shelfcast.operators.skew import look_up
 from shelfcast.sources.scratch import materialize
 
 _PARSED = """
-    page_id BIGINT, url STRING, host STRING, part BIGINT, texts ARRAY<STRING>, slots ARRAY<BIGINT>, roles ARRAY<TINYINT>
+    page_id BIGINT, url STRING, host STRING, part BIGINT, parts BIGINT, host_bytes BIGINT,
+    content BINARY, texts BINARY, slots ARRAY<BIGINT>, roles ARRAY<TINYINT>
 """
+_CONTENTS = "host STRING, part BIGINT, content BINARY, layout BIGINT"
+_MEASURED = """
+    host STRING, parts BIGINT, content BINARY, counted_by BIGINT, held_by ARRAY<BIGINT>,
+    slots ARRAY<BIGINT>, roles ARRAY<TINYINT>, shared_by ARRAY<INT>, own_words ARRAY<BIGINT>
+"""
+_TOTALS = ("blocks", "repeats", "own_words", "pages", "pages_with_own_text", "pages_begun")
+_SLOTS = "host STRING, parts BIGINT, slot BIGINT, " + ", ".join(f"{name} BIGINT" for name in _TOTALS)
 _RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_boilerplate BIGINT"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -44,6 +62,10 @@ _FEWEST_PAGES, _FEWEST_ARTICLES = 3, 20
 _BOILERPLATE_SLOT = 0.7
 # The share of a page's remaining text that an article or main element must hold to be believed.
 _BELIEVED = 0.2
+# An anchor has this many bits more than it takes to number a host's bytes. Chance matches only cost work.
+_SPARE_BITS = 2
+# Shares of words are summed in whole units of which a word has this many, so that their order does not matter.
+_WORD_UNITS = 1 << 30
 
 
 def extract_main_text(
@@ -53,7 +75,8 @@ def extract_main_text(
 
     ``n_blocks`` counts the page's blocks and ``n_boilerplate`` those that repeated runs of at least ``min_run``
     tokens gave away. A host with more than ``part_pages`` or ``part_bytes`` of HTML is dealt at random into parts
-    of about that size, each with its own suffix array; what most of the host's pages have, most of a part's have.
+    of about that size. That bounds a task's memory and has no bearing on the result, short of a collision of the
+    64-bit fingerprints by which runs are matched across parts.
 
     Null or empty HTML gives an empty text, and long pages are read whole. Pages without a host in their
     ``url`` are judged by their markup alone. Every row gives one row, and equal pages count as one page.
@@ -64,46 +87,118 @@ def extract_main_text(
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower(text_of("url")), _HOST, 1))
     parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
-    large_hosts = materialize(rows.groupBy("host").agg(parts.alias("parts")).where("parts > 1"))
-    dealt = look_up(rows, broadcast_if_few(large_hosts, large_hosts.count()), ["host"], "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
+    hosts = rows.groupBy("host").agg(parts.alias("parts"), F.sum(F.octet_length("html")).alias("host_bytes"))
+    large_hosts = materialize(hosts.where("parts > 1"))
+    dealt = (
+        look_up(rows, broadcast_if_few(large_hosts, large_hosts.count()), ["host"], "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("parts")))
+    )
+    # All readers of ``parsed`` and ``measured`` take every column, so each is computed and shuffled only once.
+    parsed = map_texts(dealt, _parse, _PARSED, text="html").withColumn("layout", F.xxhash64("slots", "roles"))
+    parsed = parsed.repartition("host", "part")
+    measured = _measure_pages(parsed, min_run).repartition("host", "part")
+    return _per_part(_extract, _RESULT, parsed, measured.join(_host_templates(measured), ["host", "part"], "left"))
+
+
+def _per_part(
+    work: Callable[..., Columns | None], schema: str, rows: DataFrame, beside: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``work`` to each part's ``rows``, and to its rows of ``beside`` if given. None stands for no rows."""
+    result, parts = arrow_schema(schema), rows.groupBy("host", "part")
+
+    def table(columns: Columns | None) -> pa.Table:
+        return result.empty_table() if columns is None else pa.table(columns, schema=result)
+
+    if beside is None:
+        return parts.applyInArrow(lambda part: table(work(part)), schema)
+    both = parts.cogroup(beside.groupBy("host", "part"))
+    return both.applyInArrow(lambda part, others: table(work(part, others)), schema)
+
+
+def _measure_pages(parsed: DataFrame, min_run: int) -> DataFrame:
+    """One row for each distinct page of a part, with how widely the whole host repeats each of its blocks.
+
+    A page that several parts hold is ``counted_by`` just one of them.
+    """
+    counted = (
+        _per_part(_contents, _CONTENTS, parsed)
+        .groupBy("host", "content")
+        .agg(F.min_by("part", F.struct("layout", "part")).alias("part"), F.collect_list("part").alias("held_by"))
+    )
+
+    def with_counted(offers: DataFrame) -> DataFrame:
+        return counted.unionByName(answer(offers), allowMissingColumns=True)
+
+    anchors = _per_part(partial(_offer_anchors, min_run=min_run), OFFERS, parsed, counted)
+    runs = _per_part(partial(_offer_runs, min_run=min_run), OFFERS, parsed, with_counted(anchors))
+    measured = _per_part(partial(_measure, min_run=min_run), _MEASURED, parsed, with_counted(runs))
+    return measured.withColumn("part", F.explode("held_by")).drop("held_by")
+
+
+def _host_templates(measured: DataFrame) -> DataFrame:
+    """For each part, the slot of its host's articles and those that at least half of the host's pages have."""
+    slots = (
+        _per_part(_slot_totals, _SLOTS, measured)
+        .groupBy("host", "parts", "slot")
+        .agg(*(F.sum(F.col(name).cast("decimal(28)")).alias(name) for name in _TOTALS))
+    )
+    page_counts = slots.groupBy("host").agg(F.sum("pages_begun").cast("long").alias("page_count"))
+    # The articles are in the slot with the most text when repeats count once.
+    most_text = F.struct("own_words", -F.col("slot"))
+    in_template = 2 * F.col("pages") >= F.col("page_count")
+    stale = F.col("repeats") >= _BOILERPLATE_SLOT * F.col("blocks")
+    return (
+        look_up(slots, page_counts, ["host"], "left")
+        .groupBy("host", "parts", "page_count")
+        .agg(
+            F.max_by("slot", most_text).alias("article_slot"),
+            # If most articles are repeats too, the pages are versions of one another and share more than a template.
+            F.max_by(2 * F.col("pages_with_own_text") > F.col("pages"), most_text).alias("articles_differ"),
+            F.collect_list(F.when(in_template, F.col("slot"))).alias("template_slots"),
+            F.collect_list(F.when(in_template & stale, F.col("slot"))).alias("stale_slots"),
+        )
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .drop("parts")
     )
-    parsed = map_texts(dealt, _parse, _PARSED, text="html")
-    return parsed.groupBy("host", "part").applyInArrow(lambda part: _extract(part, min_run), _RESULT)
 
 
 def _parse(chunk: pa.RecordBatch) -> Columns:
     pages = [text_blocks(html.decode(errors="replace")) for html in chunk["html"].cast(pa.large_binary()).to_pylist()]
+    texts = ["\n".join(block.text for block in blocks).encode() for blocks in pages]
     return {
-        **{name: chunk[name] for name in ("page_id", "url", "host", "part")},
-        "texts": [[block.text for block in blocks] for blocks in pages],
+        **{name: chunk[name] for name in ("page_id", "url", "host", "part", "parts", "host_bytes")},
+        "content": [xxhash.xxh3_128_digest(text) for text in texts],
+        "texts": [compress(text) for text in texts],
         "slots": [[block.slot for block in blocks] for blocks in pages],
         "roles": [[block.role for block in blocks] for blocks in pages],
     }
 
 
-def _extract(part: pa.Table, min_run: int) -> pa.Table:
-    counts = list_sizes(part["texts"])
-    offsets, texts = offsets_of(counts), pc.list_flatten(part["texts"]).combine_chunks()
+def _block_texts(pages: pa.Table) -> pa.Array:
+    lines = pa.array([decompress(texts) or None for texts in pages["texts"].to_pylist()], pa.string())
+    return pc.list_flatten(pc.split_pattern(lines, "\n"))
+
+
+def _extract(part: pa.Table, evidence: pa.Table) -> Columns:
+    counts = list_sizes(part["slots"])
+    offsets, texts = offsets_of(counts), _block_texts(part)
     boilerplate = np.zeros(len(texts), np.bool_)
-    if part["host"][0].as_py() and len(texts):
-        contents = pc.binary_join(part["texts"], "\n").combine_chunks().dictionary_encode().indices.to_numpy()
-        distinct = part.take(np.unique(contents, return_index=True)[1])
-        by_content = np.split(_boilerplate(distinct, min_run), offsets_of(list_sizes(distinct["texts"]))[1:])
-        boilerplate = np.concatenate([by_content[content] for content in contents])
+    if len(evidence):
+        # Only pages without blocks have no evidence.
+        places = pc.index_in(part["content"], evidence["content"]).fill_null(0).to_numpy()
+        boilerplate = _boilerplate(evidence)[ranges(offsets_of(list_sizes(evidence["slots"]))[places], counts)]
 
     roles = np.where(boilerplate, Role.FURNITURE, flat(part["roles"]))
     kept = roles >= _lowest_kept_role(roles, pc.binary_length(texts).to_numpy(), offsets)[owners(counts)]
     kept_texts = as_lists(texts.filter(kept), offsets_of(kept)[offsets])
-    return pa.table(
-        {
-            "page_id": part["page_id"],
-            "url": part["url"],
-            "text": pc.binary_join(kept_texts, "\n\n"),
-            "n_blocks": counts.astype(np.int64),
-            "n_boilerplate": np.diff(offsets_of(boilerplate)[offsets]),
-        }
-    )
+    return {
+        "page_id": part["page_id"],
+        "url": part["url"],
+        "text": pc.binary_join(kept_texts, "\n\n"),
+        "n_blocks": counts.astype(np.int64),
+        "n_boilerplate": np.diff(offsets_of(boilerplate)[offsets]),
+    }
 
 
 def _lowest_kept_role(roles: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -113,40 +208,140 @@ def _lowest_kept_role(roles: np.ndarray, sizes: np.ndarray, offsets: np.ndarray)
     return np.select(believed, [Role.ARTICLE, Role.MAIN], Role.UNMARKED)
 
 
-def _pages_sharing_words(words: Words, slots: np.ndarray, pages: np.ndarray, min_run: int) -> np.ndarray:
-    """For each word of the blocks, the number of pages that share a long run through it."""
-    ends_page = np.append(pages[1:] != pages[:-1], True)
-    lengths = words.counts + 2 * _MARKS + ends_page
-    block_starts = offsets_of(lengths)
-    tokens = np.repeat(slots, lengths)
-    tokens[block_starts[1:][ends_page] - 1] = -1 - pages[ends_page]
-    word_places = ranges(block_starts[:-1] + _MARKS, words.counts)
-    tokens[word_places] = words.hashes().view(np.int64)
-    return sharing_streams(tokens, np.repeat(pages, lengths), min_run)[word_places]
+def _distinct(part: pa.Table) -> pa.Table:
+    """One page for each content that has blocks. Where copies differ in markup, the lowest ``layout`` stands."""
+    order = pc.sort_indices(part["layout"])
+    contents = part["content"].take(order).combine_chunks().dictionary_encode().indices.to_numpy()
+    chosen = order.to_numpy()[np.unique(contents, return_index=True)[1]]
+    return part.take(chosen[list_sizes(part["slots"])[chosen] > 0])
 
 
-def _boilerplate(distinct: pa.Table, min_run: int) -> np.ndarray:
-    """For each block of one host's distinct pages, whether repetition shows it to be boilerplate."""
-    words = Words.of(pc.list_flatten(distinct["texts"]).combine_chunks())
-    pages = owners(list_sizes(distinct["texts"]))
-    slots = np.unique(flat(distinct["slots"]), return_inverse=True)[1]
-    sharing = _pages_sharing_words(words, slots, pages, min_run)
+def _pages_of(part: pa.Table, known: pa.Table) -> pa.Table:
+    """The pages that ``known`` tells a part to count, always in one order, with the parts they are ``held_by``."""
+    distinct, counted = _distinct(part), known.select(["content", "held_by"]).drop_null().sort_by("content")
+    pages = distinct.take(pc.index_in(counted["content"], distinct["content"]))
+    return pages.append_column("held_by", counted["held_by"])
 
-    def covered(by_pages: int | np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(sharing >= by_pages)[words.offsets]) >= _COVERED * words.counts
 
-    # The articles are in the slot with the most text when repeats count once.
-    roles, repeated, page_count = flat(distinct["roles"]), covered(2), is_first(pages).sum()
-    own_words = reduce_runs(np.add, 1 / sharing, words.offsets) * (roles > Role.FURNITURE)
-    in_article_slot = slots == np.bincount(slots, own_words).argmax()
+def _contents(part: pa.Table) -> Columns | None:
+    if not part["host"][0].as_py():
+        return None
+    distinct = _distinct(part.drop_columns("texts"))
+    return {name: distinct[name] for name in ("host", "part", "content", "layout")}
+
+
+class _Streams:
+    """The ``tokens`` of some pages end to end, with the number of each token's page and the places of the words.
+
+    Runs begin at ``starts``. That leaves out those that reach a page's last token, which no other page has.
+    """
+
+    def __init__(self, distinct: pa.Table, min_run: int) -> None:
+        self.words, self._min_run = Words.of(_block_texts(distinct)), min_run
+        pages = owners(list_sizes(distinct["slots"]))
+        ends_page = np.append(pages[1:] != pages[:-1], True)
+        lengths = self.words.counts + 2 * _MARKS + ends_page
+        block_starts = offsets_of(lengths)
+        self.pages = np.repeat(pages, lengths)
+        self.word_places = ranges(block_starts[:-1] + _MARKS, self.words.counts)
+        self.tokens = np.repeat(flat(distinct["slots"]), lengths)
+        self.tokens[block_starts[1:][ends_page] - 1] = -1 - pages[ends_page]
+        self.tokens[self.word_places] = self.words.hashes().view(np.int64)
+        sizes = np.bincount(self.pages)
+        self.starts = ranges(offsets_of(sizes)[:-1], np.maximum(sizes - min_run, 0))
+
+    def fingerprints(self, starts: np.ndarray) -> np.ndarray:
+        return sliding_hashes(self.tokens.view(np.uint64), self._min_run)[starts]
+
+    def anchors(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct anchors in ascending order, and for each run the number of its own."""
+        length = 3 * self._min_run // 4
+        hashes = sliding_hashes(self.tokens.view(np.uint64), length)
+        least = reduce(np.minimum, (hashes[self.starts + step] for step in range(self._min_run - length + 1)))
+        changes = is_first(least)
+        anchors, numbers = np.unique(least[changes] & np.uint64((1 << bits) - 1), return_inverse=True)
+        return anchors, numbers[np.cumsum(changes) - 1]
+
+
+def _anchor_bits(part: pa.Table) -> int:
+    return part["host_bytes"][0].as_py().bit_length() + _SPARE_BITS
+
+
+def _offer_anchors(part: pa.Table, counted: pa.Table, min_run: int) -> Columns | None:
+    if part["parts"][0].as_py() == 1 or not len(counted):
+        return None
+    anchors, _ = _Streams(_pages_of(part, counted), min_run).anchors(_anchor_bits(part))
+    return offer(part, anchors, np.ones_like(anchors), bits=_anchor_bits(part))
+
+
+def _offer_runs(part: pa.Table, known: pa.Table, min_run: int) -> Columns | None:
+    """The runs whose anchor is in another part too, with their numbers of pages."""
+    if not (elsewhere := counts_elsewhere(known)).any():
+        return None
+    streams = _Streams(_pages_of(part, known), min_run)
+    starts = streams.starts[elsewhere[streams.anchors(_anchor_bits(part))[1]] > 0]
+    fingerprints = streams.fingerprints(starts)
+    order, ranks = suffix_array(fingerprints, 1)
+    pages = streams_by_rank(order, ranks, streams.pages[starts])[1:]
+    return offer(part, fingerprints[order[is_first(ranks[order])]], pages, places=starts)
+
+
+def _measure(part: pa.Table, known: pa.Table, min_run: int) -> Columns | None:
+    """For each block of the pages that a part counts, the most pages that share runs enough to cover it."""
+    if not len(known):
+        return None
+    distinct = _pages_of(part, known)
+    streams = _Streams(distinct, min_run)
+    words, elsewhere = streams.words, np.zeros(len(streams.tokens), np.int64)
+    if len(starts := offered_places(known)):
+        elsewhere[starts] = counts_elsewhere(known)[np.unique(streams.fingerprints(starts), return_inverse=True)[1]]
+    sharing = sharing_streams(streams.tokens, streams.pages, min_run, elsewhere)[streams.word_places]
+
+    ascending = np.sort((words.texts() << 32) + sharing).astype(np.int32)
+    shared_by = ascending[words.offsets[1:] - np.ceil(_COVERED * words.counts).astype(np.int64)]
+    own_words = reduce_runs(np.add, _WORD_UNITS // sharing, words.offsets) * (flat(distinct["roles"]) > Role.FURNITURE)
+    offsets = offsets_of(list_sizes(distinct["slots"]))
+    return {
+        **{name: distinct[name] for name in ("host", "parts", "content", "held_by", "slots", "roles")},
+        "counted_by": distinct["part"],
+        "shared_by": as_lists(shared_by, offsets),
+        "own_words": as_lists(own_words, offsets),
+    }
+
+
+def _slot_totals(held: pa.Table) -> Columns | None:
+    """What a part adds to the totals of each slot of its host."""
+    if not len(measured := held.filter(pc.equal(held["counted_by"], held["part"]))):
+        return None
+    pages, repeated = owners(list_sizes(measured["slots"])), flat(measured["shared_by"]) >= 2
+    names, slots, blocks = np.unique(flat(measured["slots"]), return_inverse=True, return_counts=True)
+
+    def count(numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers, minlength=len(names))
+
+    slot_on_page = (slots << 32) + pages
+    return {
+        **{name: pa.repeat(measured[name][0], len(names)) for name in ("host", "parts")},
+        "slot": names,
+        "blocks": blocks,
+        "repeats": count(slots[repeated]),
+        "own_words": reduce_runs(np.add, flat(measured["own_words"])[np.argsort(slots)], offsets_of(blocks)),
+        "pages": count(np.unique(slot_on_page) >> 32),
+        "pages_with_own_text": count(np.unique(slot_on_page[~repeated]) >> 32),
+        "pages_begun": count(slots[is_first(pages)]),
+    }
+
+
+def _boilerplate(evidence: pa.Table) -> np.ndarray:
+    """For each block of some distinct pages of one host, whether repetition shows it to be boilerplate."""
+    (host,) = evidence.slice(0, 1).to_pylist()
+    pages = owners(list_sizes(evidence["slots"]))
+    slots, roles, shared_by = (flat(evidence[name]) for name in ("slots", "roles", "shared_by"))
+    repeated, in_article_slot = shared_by >= 2, slots == host["article_slot"]
     with_own_text = np.unique(pages[in_article_slot & ~repeated])
 
     fewest = np.where(roles >= Role.MAIN, _FEWEST_ARTICLES, _FEWEST_PAGES)
-    everywhere = covered(np.repeat(np.maximum(_NEARLY_ALL * page_count, fewest), words.counts))
-    in_template = (2 * np.bincount(np.unique((slots << 32) + pages) >> 32) >= page_count)[slots]
-    in_stale_slot = (np.bincount(slots, repeated) >= _BOILERPLATE_SLOT * np.bincount(slots))[slots]
+    everywhere = shared_by >= np.maximum(_NEARLY_ALL * host["page_count"], fewest)
+    in_template, in_stale_slot = np.isin(slots, host["template_slots"]), np.isin(slots, host["stale_slots"])
     rotating = repeated & in_template & (in_stale_slot | np.isin(pages, with_own_text))
-
-    # If most articles are repeats too, the pages are versions of one another and share more than a template.
-    articles_differ = 2 * len(with_own_text) > len(np.unique(pages[in_article_slot]))
-    return np.where(in_article_slot | (roles >= Role.MAIN), everywhere & articles_differ, everywhere | rotating)
+    return np.where(in_article_slot | (roles >= Role.MAIN), everywhere & host["articles_differ"], everywhere | rotating)

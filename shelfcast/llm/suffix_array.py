@@ -26,15 +26,23 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         known += step
 
 
-def sharing_streams(tokens: np.ndarray, streams: np.ndarray, min_run: int) -> np.ndarray:
+def streams_by_rank(order: np.ndarray, ranks: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """For each rank of a suffix array, the number of streams in its interval. Ranks begin at 1."""
+    holders = np.sort((ranks[order] << 32) + streams[order])
+    return np.bincount(holders[is_first(holders)] >> 32)
+
+
+def sharing_streams(
+    tokens: np.ndarray, streams: np.ndarray, min_run: int, elsewhere: np.ndarray | int = 0
+) -> np.ndarray:
     """For each token, the most streams that share a run of at least ``min_run`` tokens through it.
 
     ``streams`` numbers the stream of each token. Every stream must end in a token that no other has.
     A longer shared run consists of shared runs of ``min_run``, so no deeper order is needed.
+    ``elsewhere`` counts, for the run that starts at each token, the streams besides these that hold it.
     """
     order, ranks = suffix_array(tokens, min_run)
-    holders = np.sort((ranks[order] << 32) + streams[order])
-    starting_here = np.bincount(holders[is_first(holders)] >> 32)[ranks]
+    starting_here = streams_by_rank(order, ranks, streams)[ranks] + elsewhere
     through_here = starting_here.copy()
     for back in range(1, min_run):
         np.maximum(through_here[back:], starting_here[:-back], out=through_here[back:])

@@ -56,6 +56,36 @@ def test_repetition_alone_finds_the_template_and_spares_copied_articles(spark, m
     assert extracted(spark, pages, part_bytes=part_bytes) == ["\n\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("options", [{"part_pages": 10_000}, {}, {"part_pages": 20}, {"part_bytes": 30_000}])
+def test_adverts_on_just_two_pages_go_however_the_host_is_split(spark, many_partitions, options):
+    # Made-up pages and adverts.
+    rng = random.Random(13)
+    adverts, articles = [prose(rng, 12) for _ in range(250)], [prose(rng, 60) for _ in range(500)]
+    pages = [
+        (f"https://a.example/{number}", f"<center>{adverts[number // 2]}</center><div><p>{article}</div>")
+        for number, article in enumerate(articles)
+    ]
+    assert extracted(spark, pages, **options) == articles
+
+
+def test_split_hosts_count_copies_slots_and_pages_as_whole_ones_do(spark, many_partitions):
+    # Made-up pages: copies in the same and in other markup, empty and very short pages, and adverts that hosts share.
+    rng, pages = random.Random(14), []
+    adverts, sign_off = [prose(rng, 10) for _ in range(25)], prose(rng, 12)
+    for host, count in (("a.example", 45), ("b.example", 6), ("c.example", 2), ("", 4)):
+        pages += [(f"//{host}/", markup) for markup in (None, "<p>Hello", "<p>Hello")]
+        for number in range(count):
+            advert = f"<center>{rng.choice(adverts)}</center>" * (number % 4 > 0)
+            markup = f"<div>Home</div>{advert}<div><p>{prose(rng, 40)}<p>{sign_off}</div><pre>{prose(rng, 9)}</pre>"
+            copies = [markup, markup, f"<section>{markup}</section>"] if number % 5 == 0 else [markup]
+            pages += [(f"//{host}/{number}", copy) for copy in copies]
+    rows = frame(spark, PAGES, [(number, *page) for number, page in enumerate(pages)])
+    whole = rows_of(extract_main_text(rows))
+    assert sum(by_repetition for *_, by_repetition in whole) > 60
+    for part_pages in (1, 7):
+        assert rows_of(extract_main_text(rows, part_pages=part_pages)) == whole
+
+
 def test_a_host_of_versions_of_one_article_keeps_it(spark):
     rng = random.Random(11)
     first, second = prose(rng, 80), prose(rng, 80)
