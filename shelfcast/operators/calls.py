@@ -7,10 +7,13 @@ off in one pass however long it is.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Period
@@ -18,12 +21,19 @@ from shelfcast.functions.arithmetic import total
 from shelfcast.functions.dates import read_day
 from shelfcast.operators.forecast import forecast_units, history, planning_week, weekday_tallies
 from shelfcast.operators.series import SERIES, daily_figures, stack
-from shelfcast.operators.skew import KeyFilter, look_up, never_broadcast
+from shelfcast.operators.skew import BROADCAST_ROWS, look_up, never_broadcast
 from shelfcast.operators.stock import with_stock_on
+from shelfcast.sources.scratch import materialize_measuring
 
 # A verdict's return code is its position.
 VERDICTS = ["ok", "unknown_job", "bad_first_day", "bad_history", "bad_day_count"]
 
+# The kinds of scope, by the ids that they name.
+_KINDS = {"chain": (), "store": ("branch_id",), "product": ("product_id",), "series": tuple(SERIES)}
+# The days of sales or of plan that a call reads, as day numbers, since a horizon may outrun the calendar.
+_READS_FROM = f"coalesce(unix_date(if(job = 'plan', first_analyze_date, first_date)), {-(2**31)})"
+_READS_UNTIL = "unix_date(first_date) + if(job = 'plan', 0L, day_count) - 1"
+
 
 def check_calls(plan_call: DataFrame) -> DataFrame:
     """Each call with its arguments read (``job`` and two dates), a ``verdict`` and a ``return_code``."""
@@ -63,35 +73,76 @@ def claims(checked: DataFrame, job: str) -> DataFrame:
     return accepted.withColumn("day", F.col("first_date"))
 
 
+def _names_just(ids: Sequence[str], prefix: str = "") -> str:
+    return " AND ".join(f"{prefix}{name} IS {'NOT ' if name in ids else ''}NULL" for name in SERIES)
+
+
 @dataclass(frozen=True)
 class Reach:
-    """What a queue's calls can need of the daily tables, as filters that Spark applies in the scans."""
+    """What a queue's calls can need of the daily tables, so that nothing else gets as far as a shuffle.
+
+    The dates that any call reads become a filter in the scan. Within them, semi joins keep of each scope just the
+    days that its own calls read: one store's wish for all its history pulls in no other store's.
+
+    ``scopes`` has those days for each distinct scope. ``kinds`` sums it up for each kind of scope that occurs.
+    """
 
     first_days: Period
     first_analyze_day: date | None
     longest_horizon: int
-    in_scope: Column
+    scopes: DataFrame
+    kinds: Mapping[tuple[str, ...], Row]
+    broadcast_rows: int
 
     @classmethod
-    def of(cls, claimed: DataFrame) -> Reach | None:
-        """None if nothing is claimed."""
-        earliest, latest, first_analyze_day, longest, chain_wide = claimed.selectExpr(
-            "min(first_date)",
-            "max(first_date)",
-            "if(every(first_analyze_date IS NOT NULL), min(first_analyze_date), NULL)",
-            "greatest(max(day_count), 1)",
-            "bool_or(branch_id IS NULL AND product_id IS NULL)",
-        ).first()
-        if earliest is None:
+    def of(cls, claimed: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Reach | None:
+        """None if nothing is claimed.
+
+        A kind of scope that is named over ``broadcast_rows`` times narrows by its dates alone. A shuffled join would
+        save nothing, and its rows are better reduced to days before they meet the calls.
+        """
+        per_scope = claimed.groupBy(*(F.col(name).alias(f"named_{name}") for name in SERIES)).agg(
+            F.min("first_date").alias("earliest"),
+            F.max("first_date").alias("latest"),
+            F.max("day_count").alias("longest"),
+            F.expr(f"min({_READS_FROM}) AS reads_from"),
+            F.expr(f"max({_READS_UNTIL}) AS reads_until"),
+        )
+        summary = """struct(count_if({0}) AS scopes,
+                            min(if({0}, reads_from, NULL)) AS reads_from,
+                            max(if({0}, reads_until, NULL)) AS reads_until)"""
+        scopes, found = materialize_measuring(
+            per_scope,
+            earliest="min(earliest)",
+            latest="max(latest)",
+            longest="greatest(max(longest), 1)",
+            first_read=f"date_from_unix_date(if(min(reads_from) > {-(2**31)}, min(reads_from), NULL))",
+            **{kind: summary.format(_names_just(ids, "named_")) for kind, ids in _KINDS.items()},
+        )
+        if found.earliest is None:
             return None
-        scopes, unset = KeyFilter(claimed.select(SERIES)), F.lit(None)
-        named = scopes.passes(*SERIES) | scopes.passes("branch_id", unset) | scopes.passes(unset, "product_id")
-        return cls(Period.through(earliest, latest), first_analyze_day, longest, F.lit(True) if chain_wide else named)
+        kinds = {ids: found[kind] for kind, ids in _KINDS.items() if found[kind].scopes}
+        first_days = Period.through(found.earliest, found.latest)
+        return cls(first_days, found.first_read, found.longest, scopes, kinds, broadcast_rows)
+
+    def covers(self, date_column: str | None = None) -> Column:
+        """A filter for the rows of series that some call names, and with ``date_column`` of days that it reads."""
+        return reduce(or_, (self._kind_covers(ids, kind, date_column) for ids, kind in self.kinds.items()))
+
+    def _kind_covers(self, ids: Sequence[str], kind: Row, date_column: str | None) -> Column:
+        if not ids or kind.scopes > self.broadcast_rows:
+            return F.unix_date(date_column).between(kind.reads_from, kind.reads_until) if date_column else F.lit(True)
+        named = self.scopes.where(_names_just(ids, "named_"))
+        tests = [F.col(f"named_{name}") == F.col(name).outer() for name in ids]
+        if date_column:
+            tests.append(F.unix_date(F.col(date_column).outer()).between(F.col("reads_from"), F.col("reads_until")))
+        return F.broadcast(named.where(reduce(and_, tests))).exists()
 
     def sale_days(self, sale: DataFrame) -> DataFrame:
         """The history that forecast calls may use, with one row per series, date and stored weekday."""
         return (
-            history(sale.where(self.in_scope), self.first_days.last_day, self.first_analyze_day)
+            history(sale, self.first_days.last_day, self.first_analyze_day)
+            .where(self.covers("sale_date"))
             .groupBy(*SERIES, "sale_date", F.expr("if(dw BETWEEN 1 AND 7, dw, NULL) AS dw"))
             .agg(F.sum("sale_count").alias("sale_count"), F.expr("count_if(sale_count <> 0) AS nonzero_rows"))
         )
@@ -99,7 +150,8 @@ class Reach:
     def plan_days(self, sales_plan: DataFrame) -> DataFrame:
         """The units ``planned`` per series and ``day`` that shipment calls may have to cover."""
         covered = Period(self.first_days.first_day, self.first_days.day_count + self.longest_horizon - 1)
-        return daily_figures(sales_plan=sales_plan.where(self.in_scope & covered.holds("sale_plan_date")))
+        needed = sales_plan.where(covered.holds("sale_plan_date")).where(self.covers("sale_plan_date"))
+        return daily_figures(sales_plan=needed)
 
 
 def last_calls(claimed: DataFrame, series: DataFrame) -> DataFrame:
@@ -111,8 +163,7 @@ def last_calls(claimed: DataFrame, series: DataFrame) -> DataFrame:
     call = F.struct("called_at", "call_id", "first_date", "first_analyze_date", "day_count")
 
     def last_by(*ids: str) -> DataFrame:
-        names_just_these = " AND ".join(f"{name} IS {'NOT ' if name in ids else ''}NULL" for name in SERIES)
-        return claimed.where(names_just_these).groupBy(*ids, "day").agg(F.max(call).alias("call"))
+        return claimed.where(_names_just(ids)).groupBy(*ids, "day").agg(F.max(call).alias("call"))
 
     # One element per date.
     chain_wide = last_by().agg(F.collect_list(F.struct("day", "call"))).scalar()
@@ -152,6 +203,6 @@ def called_needs(calls: DataFrame, reach: Reach, plan_days: DataFrame, remain: D
         .groupBy("load_plan_date", *SERIES, "call_id")
         .agg(total("planned").alias("demand"))
     )
-    remain, sale = remain.where(reach.in_scope), sale.where(reach.in_scope)
+    remain, sale = remain.where(reach.covers()), sale.where(reach.covers())
     stocked = with_stock_on(demand, "load_plan_date", reach.first_days, remain, sale)
     return stocked.withColumn("need", F.expr("demand - stock"))

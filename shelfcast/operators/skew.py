@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import Operand, column, or_zero
 from shelfcast.sources.scratch import materialize
 
+# The most rows of a few short columns that are broadcast: some tens of megabytes in memory.
+BROADCAST_ROWS = 500_000
 # The most 64-bit words in a key filter: 16 MB.
 _FILTER_WORDS = 1 << 21
 
@@ -57,6 +59,11 @@ class KeyFilter:
         return F.shiftrightunsigned(hashed, 6) % self._size
 
 
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast ``count`` rows of a few short columns if they are few enough; otherwise the join shuffles."""
+    return F.broadcast(narrow_rows) if count <= BROADCAST_ROWS else never_broadcast(narrow_rows)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the daily tables, as the other side does.
 

@@ -7,17 +7,21 @@ rolled forward with the sales since. Deliveries are not added, as a planned one
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Day, Period, parse_day
-from shelfcast.functions.arithmetic import at_least_zero, or_zero, total
-from shelfcast.operators.series import SERIES, daily_figures, day_by_day, stack, timelines, weekly_figures
-from shelfcast.operators.skew import KeyFilter, never_broadcast
+from shelfcast.functions.arithmetic import at_least_zero, or_zero
+from shelfcast.operators.series import SERIES, daily_figures, day_by_day, stack, timelines
+from shelfcast.operators.skew import BROADCAST_ROWS, never_broadcast
+from shelfcast.sources.scratch import materialize_measuring
 
 _INT_MAX = 2**31 - 1
 _LOW_HALF = 2**32 - 1
+# Stores count at least weekly. A series that needs more days of sales than this is *stale*.
+_RECENT_DAYS = 7
 
 
 def last_report_day(remain: DataFrame) -> Column:
@@ -45,43 +49,81 @@ def latest_stock(remain: DataFrame, first_day: Day | None = None) -> DataFrame:
     )
 
 
-def _sales_in_gaps(latest: DataFrame, sale: DataFrame, first_day: date) -> DataFrame:
-    """All sales between each series' ``latest`` count and ``first_day``, and few others; filtered in the scan.
+def _sales_after(counts: DataFrame, sale: DataFrame) -> DataFrame:
+    """The sales of the series in ``counts`` that came after their count."""
+    gaps = counts.selectExpr("branch_id AS counted_branch", "product_id AS counted_product", "remain_date")
+    in_gap = "branch_id = counted_branch AND product_id = counted_product AND sale_date > remain_date"
+    return sale.join(gaps, F.expr(in_gap), "left_semi")
 
-    Days fall into bands whose age doubles, and a series asks only for the bands that its gap reaches. So one
-    counted last night asks for none, and one long unheard of does not drag the others' history along.
-    """
 
-    def band(day: Column) -> Column:
-        return F.floor(F.log2(F.datediff(F.lit(first_day), day)))
+def _first_crowded_date(counts: DataFrame, most: int) -> date:
+    """The earliest date up to which more than ``most`` of ``counts`` were taken. The calendar bounds the tally."""
+    dates, sizes = zip(*sorted(counts.groupBy("remain_date").count().collect()), strict=True)
+    return next(day for day, so_far in zip(dates, accumulate(sizes), strict=True) if so_far > most)
 
-    gap_start = F.date_add("remain_date", 1)
-    asked = latest.where(gap_start < first_day).select(*SERIES, F.explode(F.sequence(F.lit(0), band(gap_start))))
-    # No sale up to the oldest count matters, so a date-split table is read only from there.
-    oldest_count = latest.agg(F.min("remain_date")).scalar()
-    return (
-        sale.where((F.col("sale_date") > oldest_count) & (F.col("sale_date") < first_day))
-        .where("sale_count <> 0")
-        .where(KeyFilter(asked).passes(*SERIES, band(F.col("sale_date"))))
-    )
 
+def counts_and_later_sales(
+    remain: DataFrame, sale: DataFrame, first_day: date, broadcast_rows: int = BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Each series' last count before ``first_day``, and the sales that may have come between the two.
 
-def _with_sales_since(remain: DataFrame, sale: DataFrame, first_day: date) -> DataFrame:
-    """:func:`latest_stock` with the units ``sold_since``. Sales meet it as one row per series and week."""
-    latest = latest_stock(remain, first_day)
-    weeks = weekly_figures(sale=_sales_in_gaps(latest, sale, first_day))
-    after_the_count = " + ".join(f"if(monday + {day} > remain_date, coalesce(sold[{day}], 0), 0)" for day in range(7))
+    The older a date, the fewer series need its sales, so the history is read in up to three stretches:
+
+    - The last week concerns any series. A plain date filter takes all of it.
+    - The oldest dates concern at most ``broadcast_rows`` stale series. These are broadcast to a semi join in the
+      scan, so that a series long unheard of brings no other series' history into a shuffle.
+    - Dates between the two exist only if more series than that are stale. They take a shuffled semi join.
+    """
+    day, eve_of_week = F.col("sale_date"), F.date_sub(F.lit(first_day), _RECENT_DAYS + 1)
+    is_stale = F.col("remain_date") < eve_of_week
+    latest, found = materialize_measuring(
+        latest_stock(remain, first_day), stale=F.count_if(is_stale), oldest=F.min("remain_date")
+    )
+    sales = sale.where(F.col("sale_count") != 0).where((day > found.oldest) & (day < first_day))
+    stretches, crowded_after = [sales.where(day > eve_of_week)], eve_of_week
+    if found.stale > broadcast_rows:
+        crowded_after = _first_crowded_date(latest.where(is_stale), broadcast_rows)
+        between = sales.where((day > crowded_after) & (day <= eve_of_week))
+        stretches.append(_sales_after(never_broadcast(latest.where(is_stale)), between))
+    if found.stale:
+        longest_stale = F.broadcast(latest.where(F.col("remain_date") < crowded_after))
+        stretches.append(_sales_after(longest_stale, sales.where(day <= crowded_after)))
+    return latest, stack(stretches)
+
+
+def _with_sales_since(
+    remain: DataFrame, sale: DataFrame, first_day: date, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """:func:`latest_stock` with the units ``sold_since``. Counts and sales meet in one aggregation, not a join.
+
+    Sales are summed by their age in days. Older ones than a week are known to count, and go with its first day.
+    """
+    latest, sales = counts_and_later_sales(remain, sale, first_day, broadcast_rows)
+    age = F.least(F.datediff(F.lit(first_day), "sale_date"), F.lit(_RECENT_DAYS))
+    count_age = f"datediff(DATE '{first_day}', max(remain_date))"
+    since = (f"if({days} < {count_age}, sum(if(age = {days}, sale_count, 0)), 0)" for days in range(1, _RECENT_DAYS + 1))
     return (
-        latest.join(never_broadcast(weeks), SERIES, "left")
-        .groupBy(*latest.columns)
-        .agg(total(F.expr(after_the_count)).alias("sold_since"))
+        stack([latest, sales.select(*SERIES, age.alias("age"), "sale_count")])
+        .groupBy(*SERIES)
+        .agg(
+            F.max("remain_date").alias("remain_date"),
+            F.max("remain_count").alias("remain_count"),
+            F.expr(" + ".join(since)).alias("sold_since"),
+        )
+        .where("remain_date IS NOT NULL")
     )
 
 
-def stock_estimate(remain: DataFrame, sale: DataFrame, first_day: Day) -> DataFrame:
-    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it."""
+def stock_estimate(
+    remain: DataFrame, sale: DataFrame, first_day: Day, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The opening ``stock`` on ``first_day`` of every series that was ever counted before it.
+
+    The last counts are found at once, as they decide which sales to read; see :func:`counts_and_later_sales`.
+    ``broadcast_rows`` has no bearing on the result.
+    """
     return (
-        _with_sales_since(remain, sale, parse_day(first_day, "first_day"))
+        _with_sales_since(remain, sale, parse_day(first_day, "first_day"), broadcast_rows)
         .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
         .drop("remain_count")
     )

@@ -39,6 +39,7 @@ def _run_calls(
     """Apply the accepted calls of ``job`` to ``table``.
 
     The basis is read once, as far as the calls reach. New rows can arise only for the series in it.
+    Stored rows of series that no call names go straight from the scan to the write.
     """
     checked = check_calls(database["plan_call"]).where(F.col("job") == job)
     _set_aside(database, f"{job}_calls", checked)
@@ -48,11 +49,12 @@ def _run_calls(
         if (reach := Reach.of(claimed)) is None:
             return stored
         basis = materialize(read_basis(reach))
-        series = materialize(basis.select(SERIES).union(stored.select(SERIES)).distinct())
+        named, others = stored.where(reach.covers()), stored.where(~reach.covers())
+        series = materialize(basis.select(SERIES).union(named.select(SERIES)).distinct())
         calls = materialize(last_calls(claimed, series))
         wiped = calls.selectExpr(*SERIES, f"day AS {table.date_column}")
-        kept = look_up(stored, never_broadcast(wiped), wiped.columns, "left_anti")
-        return stack([kept, compute(calls, reach, basis)])
+        kept = look_up(named, never_broadcast(wiped), wiped.columns, "left_anti")
+        return stack([others, kept, compute(calls, reach, basis)])
 
     table.rewrite(distinct_dates(claimed, "day"), apply)
     return table

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 _RUN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
 _current_folder = ContextVar("scratch folder", default=_RUN_FOLDER)
 
@@ -22,6 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch").rstrip("/")
 
 
+def is_unshared(folder: str, master: str) -> bool:
+    """Whether ``folder`` is the stand-in in a warehouse on one machine's disk, though ``master`` is a cluster."""
+    on_local_disk = folder.endswith("/_scratch") and urlsplit(folder).scheme in ("", "file")
+    return on_local_disk and master.partition("[")[0] != "local"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside this run's part of the shared folder, which goes when the process ends."""
     shared = _open_run_folder(spark, shared_folder(spark))
@@ -30,6 +41,8 @@ def scratch_path(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=4)
 def _open_run_folder(spark: SparkSession, path: str) -> Folder:
+    if is_unshared(path, spark.sparkContext.master):
+        log.warning("intermediate tables go to %s, which executors may not share; set spark.checkpoint.dir", path)
     shared = Folder(spark, path)
     shared.make_until_exit(_RUN_FOLDER)
     return shared
@@ -43,6 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **measures: Column | str) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, with the aggregates ``measures`` taken while the rows are written."""
+    observation = Observation()
+    named = ((F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in measures.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, Row(**observation.get)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Scratch tables made inside the block are removed at its end, so that a stream piles none up."""

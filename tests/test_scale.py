@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from statistics import median
 
 import pytest
@@ -9,16 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import Database, Scope
-from shelfcast.operators import stock
 from shelfcast.operators.calls import Reach, check_calls, claims
 from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.sales_stats import sales_outliers, weekday_sales_stats
 from shelfcast.operators.screening import rejected_rows, screen
-from shelfcast.operators.skew import KeyFilter, look_up, running_totals
-from shelfcast.operators.stock import latest_stock, stock_estimate
+from shelfcast.operators.skew import BROADCAST_ROWS, broadcast_if_few, look_up, running_totals
+from shelfcast.operators.stock import counts_and_later_sales, latest_stock, stock_estimate
 from shelfcast.queries.reports import stock_plan_load_report
-from shelfcast.sources.scratch import materialize
-from tests.support import data_dir, frame, plan_of, rows_of
+from shelfcast.sources.scratch import is_unshared, materialize
+from tests.support import assert_matches_sql, data_dir, frame, plan_of, rows_of
 
 EAGER_SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,18 +47,18 @@ def test_the_latest_count_is_found_without_sorting(spark):
     assert "Sort" not in plan_of(latest_stock(Database(spark, data_dir("sf0.001"))["remain"]))
 
 
-def test_a_stock_estimate_scans_each_table_once(spark):
-    database = Database(spark, data_dir("sf0.001"))
-    estimate = stock_estimate(database["remain"], database["sale"], "2020-02-06")
-    estimate.collect()
-    plan = estimate._jdf.queryExecution().executedPlan().executedPlan().toString()
-    scans, superseded_below = 0, None
-    for line in filter(None, plan.splitlines()):
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if superseded_below is None or depth < superseded_below:
-            superseded_below = depth if "== Initial Plan ==" in line else None
-            scans += "FileScan parquet [remain_date" in line
-    assert scans == 1
+def test_a_stock_estimate_reads_each_count_once_and_shuffles_once_more(spark):
+    database, reads = Database(spark, data_dir("sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    remain = database["remain"]
+    estimate = stock_estimate(remain.mapInArrow(counting, remain.schema), database["sale"], "2020-02-06")
+    assert plan_of(estimate).count("Exchange hashpartitioning") == 1
+    assert estimate.collect() and reads.value == remain.count()
 
 
 @pytest.fixture
@@ -82,24 +82,85 @@ def test_the_stock_estimate_shrinks_a_hot_series_before_any_join(spark, settings
     assert sum(row.sold_since for row in estimate.collect()) == 90 * 500_500
 
 
-def test_one_very_old_count_does_not_pull_in_the_other_series_history(spark, monkeypatch):
-    sale = spark.range(100 * 200).selectExpr(
-        "DATE '2020-02-05' - int(id div 100) AS sale_date",
-        "id % 100 AS branch_id",
-        "2L AS product_id",
-        "1 AS sale_count",
+@pytest.fixture
+def long_history(spark):
+    """100 stores that sold one unit on each of the 200 days up to 5 February."""
+    return materialize(
+        spark.range(100 * 200).selectExpr(
+            "DATE '2020-02-05' - int(id div 100) AS sale_date",
+            "1 AS dw",
+            "id % 100 AS branch_id",
+            "2L AS product_id",
+            "1 AS sale_count",
+        )
     )
-    last_counts = ["2019-01-01", "2020-02-03", *["2020-02-05"] * 98]
-    remain = frame(spark, "remain", [(day, branch, 2, 500) for branch, day in enumerate(last_counts)])
-    aggregated, weekly_figures = [], stock.weekly_figures
-    monkeypatch.setattr(stock, "weekly_figures", lambda sale: aggregated.append(sale) or weekly_figures(sale=sale))
-    assert [row[3] for row in rows_of(stock_estimate(remain, sale, "2020-02-06"))] == [200, 2, *[0] * 98]
-    assert aggregated[0].count() < 0.06 * sale.count() and "Join" not in plan_of(aggregated[0])
+
+
+def last_counted(spark, *days: str):
+    """Counts of the first stores on the given days, and of the others on 5 February."""
+    last_counts = [*days, *["2020-02-05"] * (100 - len(days))]
+    return frame(spark, "remain", [(day, branch, 2, 500) for branch, day in enumerate(last_counts)])
+
+
+def test_one_very_old_count_does_not_pull_in_the_other_series_history(spark, many_partitions, long_history):
+    remain = last_counted(spark, "2019-01-01", "2020-02-03")
+    assert [row[3] for row in rows_of(stock_estimate(remain, long_history, "2020-02-06"))] == [200, 2, *[0] * 98]
+    _, sales = counts_and_later_sales(remain, long_history, date(2020, 2, 6))
+    assert sales.count() < 0.06 * long_history.count() and "Exchange hashpartitioning" not in plan_of(sales)
+
+
+def test_fresh_counts_need_no_join_and_only_the_sales_since_the_oldest(spark, settings, long_history):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    _, sales = counts_and_later_sales(last_counted(spark, "2020-02-03"), long_history, date(2020, 2, 6))
+    assert "GreaterThan(sale_date,2020-02-03)" in plan_of(sales) and "Join" not in plan_of(sales)
+    assert sales.count() == 200
+
+
+def test_of_too_many_stale_series_only_the_longest_stale_are_broadcast(spark, settings, long_history):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    remain = last_counted(spark, "2019-01-01", "2019-12-01", *["2020-01-20"] * 30)
+    _, sales = counts_and_later_sales(remain, long_history, date(2020, 2, 6), broadcast_rows=5)
+    _, shuffled, broadcast = re.split("SortMergeJoin|BroadcastHashJoin", plan_of(sales))
+    assert "GreaterThan(sale_date,2020-01-20)" in shuffled and "LessThan(remain_date,2020-01-20)" in broadcast
+    assert sales.count() == 200 + 66 + 30 * 16 + 68 * 7
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 4])
+def test_the_stock_estimate_is_the_same_whatever_is_broadcast(spark, awkward_dir, broadcast_rows):
+    database = Database(spark, awkward_dir)
+    estimate = stock_estimate(database["remain"], database["sale"], "2020-02-06", broadcast_rows)
+    assert assert_matches_sql(estimate, "stock_estimate", awkward_dir) > 0
+
+
+def test_counts_of_every_age_around_a_week_miss_no_sale(spark, long_history):
+    remain = last_counted(spark, *(f"2020-01-{day}" for day in range(26, 32)))
+    assert [row[3] for row in rows_of(stock_estimate(remain, long_history, "2020-02-06"))[:7]] == [10, 9, 8, 7, 6, 5, 0]
+    assert stock_estimate(remain.limit(0), long_history, "2020-02-06").count() == 0
+
+
+def claims_of(spark, job: str, *calls: tuple):
+    """Calls for 6 February, each given as (first_analyze_day, branch_id, product_id)."""
+    rows = [(at, "2020-02-01 10:00", job, "2020-02-06", since, 3, *scope) for at, (since, *scope) in enumerate(calls)]
+    return claims(check_calls(frame(spark, "plan_call", rows)), job)
 
 
 def reach_of(spark, job: str, *scopes: tuple) -> Reach:
-    calls = [(at, "2020-02-01 10:00", job, "2020-02-06", "2020-01-09", 3, *scope) for at, scope in enumerate(scopes)]
-    return Reach.of(claims(check_calls(frame(spark, "plan_call", calls)), job))
+    return Reach.of(claims_of(spark, job, *(("2020-01-09", *scope) for scope in scopes)))
+
+
+def test_one_stores_long_history_does_not_widen_a_chain_wide_call(spark, many_partitions, long_history):
+    calls = ("2020-02-01", None, None), (None, 3, None), ("2020-01-07", 4, 2), ("2020-01-27", 4, None), (None, None, 7)
+    claimed = claims_of(spark, "plan", *calls)
+    needed = long_history.where(Reach.of(claimed).covers("sale_date"))
+    assert needed.count() == 200 + 30 + 98 * 5
+    assert "Exchange hashpartitioning" not in plan_of(needed) and plan_of(needed).count("parquet [sale_date") == 1
+
+
+def test_scopes_too_many_to_broadcast_still_narrow_by_their_dates(spark, long_history):
+    claimed = claims_of(spark, "plan", ("2020-02-01", 1, None), ("2020-02-03", 2, None), (None, 3, 2))
+    few, many = (long_history.where(Reach.of(claimed, most).covers("sale_date")) for most in (2, 1))
+    assert (few.count(), many.count()) == (5 + 3 + 200, 99 * 5 + 200)
+    assert plan_of(many).count("BroadcastExchange") == 1
 
 
 def test_call_queues_read_only_their_dates_and_scopes(spark, settings):
@@ -117,11 +178,16 @@ def test_a_hot_series_with_many_distinct_counts_shrinks_before_it_meets_the_call
     assert rows_of(hot.select("nonzero_rows")) == [(30_000,)]
 
 
-def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
-    rows = spark.range(60_000).selectExpr("int(id) AS id")
-    passed = rows.where(KeyFilter(spark.range(10_000)).passes("id"))
-    assert passed.where("id < 10000").count() == 10_000 and passed.count() < 12_000
-    assert rows.where(KeyFilter(spark.range(0)).passes("id")).count() == 0
+def test_a_side_is_broadcast_by_its_counted_rows_not_by_its_estimated_size(spark):
+    rows, keys = spark.range(10**9), spark.range(10)
+    assert "Broadcast" in plan_of(look_up(rows, broadcast_if_few(keys, BROADCAST_ROWS), ["id"], "left_semi"))
+    assert "Broadcast" not in plan_of(look_up(rows, broadcast_if_few(keys, BROADCAST_ROWS + 1), ["id"], "left_semi"))
+
+
+def test_scratch_in_a_local_warehouse_is_suspect_only_on_a_cluster():
+    assert is_unshared("file:/home/planner/spark-warehouse/_scratch", "yarn")
+    assert not is_unshared("file:/home/planner/spark-warehouse/_scratch", "local[8]")
+    assert not is_unshared("hdfs://names/warehouse/_scratch", "yarn") and not is_unshared("/mnt/shared", "yarn")
 
 
 def test_a_hot_series_whose_rows_must_be_kept_is_split_over_tasks(settings, skewed_sale):
