@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from shelfcast.sources.schemas import BIGINT, extended
 from shelfcast.sources.scratch import short_lived_scratch
 from shelfcast.sources.table import Table
 
+# Changing this calls for new tables wherever they are split by store.
+STORE_BUCKETS = 64
+
 
 class LiveTable(ABC):
     """A job that keeps the table ``<target>/<name>`` up to date as files of its ``feeds`` arrive.
@@ -77,6 +80,11 @@ class LiveTable(ABC):
             self.update(batch_id, **arrived)
 
 
+def store_bucket() -> Column:
+    """The folder that a row belongs in, for tables of which a batch rewrites only the stores that it touches."""
+    return F.pmod(F.hash("branch_id"), F.lit(STORE_BUCKETS))
+
+
 def adding(*measures: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A way to merge for :meth:`Table.merge`: add up ``measures`` where all other columns agree."""
 

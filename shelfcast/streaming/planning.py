@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,17 +17,18 @@ from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.loads import net_requirement
 from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, round_to_boxes, with_box_size
 from shelfcast.operators.series import SERIES
-from shelfcast.operators.skew import KeyFilter, look_up
+from shelfcast.operators.skew import broadcast_if_few, look_up
 from shelfcast.plans.intake import book_till_lines, feed_quarantine, merge_stock_counts
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, DECLARED, INT, MOMENT, extended, schema_of
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_measuring
 from shelfcast.sources.table import Table, distinct_dates, is_on
-from shelfcast.streaming.live_table import LiveTable
+from shelfcast.streaming.live_table import LiveTable, store_bucket
 
 log = logging.getLogger(__name__)
 
 _SHIPMENT_KEY = ["load_plan_date", *SERIES]
+_NEED = schema_of(load_plan_date=DATE, branch_id=BIGINT, product_id=BIGINT, demand=BIGINT, stock=BIGINT)
 
 
 class RollingForecast(LiveTable):
@@ -123,15 +125,15 @@ class NextShipment(LiveTable):
     """The whole run, live: book both feeds, forecast from the booked sales, and plan the next day's shipment.
 
     It keeps ``sale``, ``remain`` and ``next_forecast`` in the target, besides its own table. A batch that
-    brings a new latest day of sales replans everything. Any other replans only the series that it has rows for.
+    brings a new latest day of sales replans everything. Any other replans only the series that it has rows for,
+    and rewrites only their buckets of stores in the forecast and the shipment.
     """
 
     name = "next_shipment"
     feeds = {feed: DECLARED[feed].names for feed in ("till_line", "stock_message")}
-    schema = schema_of(
-        load_plan_date=DATE, branch_id=BIGINT, product_id=BIGINT, demand=BIGINT, stock=BIGINT, box_count=BIGINT
-    )
-    split_by = ("load_plan_date",)
+    schema = extended(_NEED, box_count=BIGINT, store_bucket=INT)
+    split_by = ("store_bucket",)
+    bookkeeping = ("store_bucket",)
 
     def __init__(self, database: Database, history_days: int = 35, day_count: int = 3) -> None:
         super().__init__(database)
@@ -139,35 +141,40 @@ class NextShipment(LiveTable):
         self.day_count = whole_number(day_count, "day_count", at_least=1)
         if day_count > 7:
             raise BadArgument(f"day_count {day_count} is longer than the week that is forecast")
-        plan_row = extended(DECLARED["stored_sales_plan"], sale_plan_count=BIGINT)
-        self.forecast = database.output("next_forecast", plan_row, "sale_plan_date")
-        self.unshippable = database.output(f"quarantine/{self.name}", self.schema[:-1], "load_plan_date")
+        plan_row = extended(DECLARED["stored_sales_plan"], sale_plan_count=BIGINT, store_bucket=INT)
+        self.forecast = database.output("next_forecast", plan_row, *self.split_by)
+        self.unshippable = database.output(f"quarantine/{self.name}", extended(_NEED, store_bucket=INT), *self.split_by)
 
     def update(self, batch_id: int, till_line: DataFrame, stock_message: DataFrame) -> None:
         sale, remain = book_till_lines(self.database, till_line), merge_stock_counts(self.database, stock_message)
         if not (sale_dates := sale.dates()):
             return
-        week = Period.week(date.fromisoformat(sale_dates[-1]) + timedelta(1))
+        first_day = date.fromisoformat(sale_dates[-1]) + timedelta(1)
         # The shipment is written last, so if it is for this day then so are the other two tables.
-        moves_on = self.table.dates() != [str(week.first_day)]
-        sales, counts = sale.read(), remain.read()
-        if not moves_on:
-            arrived = usable_lines(till_line).select(SERIES).union(valid_counts(stock_message).select(SERIES))
-            touched = KeyFilter(materialize(arrived.distinct())).passes(*SERIES)
-            sales, counts = sales.where(touched), counts.where(touched)
-
-        def store(table: Table, rows: DataFrame) -> None:
-            if moves_on:
-                table.overwrite(rows)
-            else:
-                table.merge(rows, lambda stored, redone: replace_keys(stored, redone, [table.date_column, *SERIES]))
-
-        plan = materialize(sales_plan(sales, week.first_day, week.first_day - timedelta(self.history_days)))
-        store(self.forecast, plan)
-        needs = net_requirement(plan, counts, sales, Period(week.first_day, self.day_count))
-        needs = materialize(with_box_size(needs, self.database["product"], self.database["box_type"]))
-        needs = needs.withColumn("load_plan_date", F.lit(week.first_day))
+        if self.table.read().select("load_plan_date").first() != (first_day,):
+            self._replan(sale.read(), remain.read(), first_day, Table.overwrite)
+            return
+        arrived = usable_lines(till_line).select(SERIES).union(valid_counts(stock_message).select(SERIES))
+        touched, found = materialize_measuring(arrived.distinct(), series="count(*)")
+        if found.series:
+            touched = broadcast_if_few(touched, found.series)
+            sales, counts = (look_up(table.read(), touched, SERIES, "left_semi") for table in (sale, remain))
+            self._replan(sales, counts, first_day, _replace_series)
+
+    def _replan(
+        self, sales: DataFrame, counts: DataFrame, first_day: date, store: Callable[[Table, DataFrame], None]
+    ) -> None:
+        plan = materialize(sales_plan(sales, first_day, first_day - timedelta(self.history_days)))
+        store(self.forecast, plan.withColumn("store_bucket", store_bucket()))
+        needs = net_requirement(plan, counts, sales, Period(first_day, self.day_count))
+        needs = with_box_size(needs, self.database["product"], self.database["box_type"])
+        needs, found = materialize_measuring(needs, set_aside=f"count_if({UNSHIPPABLE})")
+        needs = needs.withColumns({"load_plan_date": F.lit(first_day), "store_bucket": store_bucket()})
         store(self.unshippable, needs.where(UNSHIPPABLE))
-        if set_aside := needs.where(UNSHIPPABLE).count():
-            log.warning("%d series have no usable box; see %s", set_aside, self.unshippable.path)
+        if found.set_aside:
+            log.warning("%d series have no usable box; see %s", found.set_aside, self.unshippable.path)
         store(self.table, needs.where(SHIPPABLE).withColumn("box_count", how_many_boxes("need")))
+
+
+def _replace_series(table: Table, redone: DataFrame) -> None:
+    table.merge(redone, lambda stored, rows: replace_keys(stored, rows, SERIES))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import at_least_zero, or_zero
@@ -18,10 +18,7 @@ from shelfcast.sources.ledger import Batch
 from shelfcast.sources.schemas import BIGINT, DATE, INT, MOMENT, schema_of
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import distinct_dates
-from shelfcast.streaming.live_table import LiveTable
-
-# Changing this calls for a new live stock table.
-STORE_BUCKETS = 64
+from shelfcast.streaming.live_table import LiveTable, store_bucket
 
 
 class LiveStock(LiveTable):
@@ -57,7 +54,7 @@ class LiveStock(LiveTable):
         self.ledger.admit(usable_lines(till_line))
         counts = valid_counts(stock_message)
         for batch in self.ledger.unbooked(self.table):
-            touched = distinct_dates(counts.select("branch_id").union(batch.rows.select("branch_id")), _store_bucket())
+            touched = distinct_dates(counts.select("branch_id").union(batch.rows.select("branch_id")), store_bucket())
             self.table.rewrite(touched, partial(self._advance, counts=counts, batch=batch), batch.name)
 
     def _advance(self, stored: DataFrame, counts: DataFrame, batch: Batch) -> DataFrame:
@@ -83,14 +80,10 @@ class LiveStock(LiveTable):
             current.join(sold, SERIES, "left")
             .withColumn("sold_since", or_zero("sold_since") + or_zero("newly_sold"))
             .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
-            .withColumn("store_bucket", _store_bucket())
+            .withColumn("store_bucket", store_bucket())
         )
 
 
-def _store_bucket() -> Column:
-    return F.pmod(F.hash("branch_id"), F.lit(STORE_BUCKETS))
-
-
 def with_next_sale(reports: DataFrame, sales: DataFrame, slot_minutes: int = 10) -> DataFrame:
     """Add ``next_sold_at``: the first of the series' ``sales`` strictly after the report's ``received_at``.
 

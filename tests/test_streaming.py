@@ -156,6 +156,25 @@ def test_the_live_run_follows_late_counts_and_sets_aside_what_it_cannot_use(spar
 
     job = NextShipment(database_with(stock_message=[(2, 1, 2, "20200211", 16, None, "2020-02-12 23:00")]))
     assert rows_of(job.catch_up()) == [("2020-02-13", 1, 2, 30, 15, 2), ("2020-02-13", 5, 2, 30, 0, 3)]
-    assert job.forecast.read().count() == 21 and rows_of(job.unshippable.read()) == [("2020-02-13", 1, 9, 30, 0)]
+    assert job.forecast.read().count() == 21
+    assert rows_of(job.unshippable.read().drop("store_bucket")) == [("2020-02-13", 1, 9, 30, 0)]
     for name, reason in (("booking", "missing_quantity"), ("stock_counts", "unreadable_remain_day")):
         assert rows_of(spark.read.parquet(database.path_of(f"quarantine/{name}")).select("reason")) == [(reason,)]
+
+
+def test_a_one_store_batch_leaves_the_other_stores_forecast_and_shipment_files_alone(database_with):
+    database = database_with(
+        sale=[("2020-02-06", 4, store, 2, 30) for store in range(12)],
+        remain=[],
+        product=[(2, None, 1)],
+        box_type=[(1, 10)],
+        till_line=[line(1, "2020-02-12 10:00")],
+        stock_message=[],
+    )
+    job = NextShipment(database)
+    job.catch_up()
+    before = [set(table.read().inputFiles()) for table in (job.forecast, job.table)]
+    shipment = NextShipment(database_with(till_line=[line(2, "2020-02-06 10:00", 11)])).catch_up()
+    assert dict(rows_of(shipment.select("branch_id", "box_count"))) == dict.fromkeys(range(12), 3) | {1: 5}
+    for files, table in zip(before, (job.forecast, job.table), strict=True):
+        assert len(files) > 6 and len(files - set(table.read().inputFiles())) == 1
