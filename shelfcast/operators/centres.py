@@ -1,104 +1,130 @@
-"""Spreading each day's orders over several distribution centres, and planning what these must buy."""
+"""Supplying stores from several distribution centres, for a day or day after day, and planning what these must buy."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import Period
-from shelfcast.functions.arithmetic import at_least_zero, share_of, total
+from shelfcast.functions.arithmetic import at_least_zero, total
+from shelfcast.functions.boxes import how_many_boxes
+from shelfcast.operators.allocation import CROWD, ORDER, Supply, ranked_centres
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up, never_broadcast
-from shelfcast.operators.warehouse import ration
 from shelfcast.sources.scratch import materialize
 
-_ORDER = ["load_plan_date", *SERIES]
-_DOCK = ["load_plan_date", "centre_id"]
-_SHELF = [*_DOCK, "product_id"]
-
 
 def known_routes(centre_route: DataFrame, centre: DataFrame) -> DataFrame:
-    """The routes that lead from a known centre, with their ``distance``."""
-    routes = centre_route.withColumnRenamed("distance_km", "distance")
+    """The routes that can supply a store: those from a known centre and of a known ``distance``."""
+    routes = centre_route.where("distance_km IS NOT NULL").withColumnRenamed("distance_km", "distance")
     return look_up(routes, centre.select("centre_id"), ["centre_id"], "left_semi")
 
 
-def believed_limits(centre_stock: DataFrame, centre_capacity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables as :func:`distribute_over_centres` takes them. Of several figures for a day the lowest holds."""
-    stock = centre_stock.groupBy(F.col("stock_date").alias("load_plan_date"), "centre_id", "product_id")
-    capacity = centre_capacity.groupBy(F.col("capacity_date").alias("load_plan_date"), "centre_id")
-    return stock.agg(F.min("on_hand_boxes").alias("box_count")), capacity.agg(F.min("limit_boxes").alias("box_count"))
-
-
-def _left(limits: DataFrame, sent: Sequence[DataFrame], key: Sequence[str], name: str) -> DataFrame:
-    """What remains of each ``key``'s limit after the boxes ``sent`` so far."""
-    taken = (rows.selectExpr(*key, "-box_count AS box_count") for rows in sent)
-    return stack([limits.select(*key, "box_count"), *taken]).groupBy(*key).agg(total("box_count").alias(name))
-
-
-def _supply(requests: DataFrame, held: DataFrame, room: DataFrame) -> DataFrame:
-    """Per date, centre and product, the boxes ``ordered`` and the ``supply`` that can go out.
-
-    If the trucks cannot take all that is in stock, every product is cut in proportion. Rounding
-    the running total, not each product, makes the whole boxes fill the trucks exactly.
-    """
-    dock = Window.partitionBy(*_DOCK)
-    pools = (
-        requests.groupBy(*_SHELF)
-        .agg(F.sum("ordered_boxes").alias("ordered"))
-        .join(never_broadcast(held), _SHELF, "left")
-        .join(room, _DOCK, "left")
-        .withColumn("ready", F.least("ordered", at_least_zero("held")))
-        .withColumns(
-            {"ready_so_far": F.sum("ready").over(dock.orderBy("product_id")), "all_ready": F.sum("ready").over(dock)}
-        )
+def daily_limits(centre_stock: DataFrame, centre_capacity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables as :func:`distribute_over_centres` and :func:`replenish` take them."""
+    return (
+        centre_stock.withColumnsRenamed({"stock_date": "load_plan_date", "on_hand_boxes": "box_count"}),
+        centre_capacity.withColumnsRenamed({"capacity_date": "load_plan_date", "limit_boxes": "box_count"}),
     )
-    loaded, all_ready = F.least("all_ready", at_least_zero("room")), F.greatest("all_ready", F.lit(1))
-    through_this, _ = share_of(loaded, "ready_so_far", all_ready)
-    before_this, _ = share_of(loaded, F.col("ready_so_far") - F.col("ready"), all_ready)
-    return pools.select(*_SHELF, "ordered", (through_this - before_this).alias("supply"))
 
 
 def distribute_over_centres(
-    orders: DataFrame, routes: DataFrame, centre_stock: DataFrame, centre_capacity: DataFrame
+    orders: DataFrame, routes: DataFrame, centre_stock: DataFrame, centre_capacity: DataFrame, crowd: int = CROWD
 ) -> DataFrame:
-    """Decide which centre sends how many of each store's ordered boxes.
+    """Decide which centre sends how many of each store's ordered boxes. Dates stand alone.
 
     - ``orders``: ``ordered_boxes`` per ``load_plan_date`` and series.
     - ``routes``: the few ``centre_id`` that can reach each ``branch_id``, with their ``distance``.
     - ``centre_stock``: the ``box_count`` on hand per ``load_plan_date``, ``centre_id`` and ``product_id``.
     - ``centre_capacity``: the ``box_count`` that can go out per ``load_plan_date`` and ``centre_id``.
 
-    All stores ask their nearest centre, then take what is still open to the next nearest, and so on.
-    A centre that cannot serve everyone shares in proportion. Boxes come back with a null
-    ``centre_id`` only if each of the store's centres has run out of the product or of capacity.
-    ``choice`` is 1 for the nearest centre.
+    All stores ask their nearest centre, then take what is still open to the next nearest, and so on;
+    :mod:`shelfcast.operators.allocation` has the rules. Boxes come back with a null ``centre_id`` only if each of
+    the store's centres has run out of the product or of capacity. ``choice`` is 1 for the nearest centre.
     """
-    nearest_first = Window.partitionBy("branch_id").orderBy(F.asc_nulls_last("distance"), "centre_id")
-    routes = materialize(
-        routes.where("centre_id IS NOT NULL")
-        .groupBy("branch_id", "centre_id")
-        .agg(F.min("distance").alias("distance"))
-        .select("branch_id", "centre_id", F.row_number().over(nearest_first).alias("choice"))
-    )
-    choices = routes.agg(F.max("choice")).first()[0] or 1
-    still_open = orders.where("ordered_boxes > 0").select(*_ORDER, "ordered_boxes")
-    sent, unserved = [], []
-    for choice in range(1, choices + 1):
-        asking = materialize(still_open.join(routes.where(F.col("choice") == choice), "branch_id", "left"))
-        unserved.append(asking.where("centre_id IS NULL"))
-        requests = asking.where("centre_id IS NOT NULL")
-        held, room = _left(centre_stock, sent, _SHELF, "held"), _left(centre_capacity, sent, _DOCK, "room")
-        pools = materialize(_supply(requests, held, room))
-        answered = materialize(ration(requests, pools, _SHELF, ["branch_id"]))
-        sent.append(answered.where("granted_boxes > 0").withColumnRenamed("granted_boxes", "box_count"))
-        still_open = answered.where("granted_boxes < ordered_boxes").selectExpr(
-            *_ORDER, "ordered_boxes - granted_boxes AS ordered_boxes"
+    routed = materialize(orders.where("ordered_boxes > 0").join(ranked_centres(routes), "branch_id", "left"))
+    return Supply.within_reach(routed, centre_stock, centre_capacity).serve(routed, crowd)
+
+
+def daily_demands(sales_plan: DataFrame, period: Period) -> DataFrame:
+    """For each series with a plan row in ``period``, its ``demands``: each date's planned units, at least 0."""
+    on_day = (F.expr(f"sum(if(sale_plan_date = DATE '{day}', sale_plan_count, 0))") for day in period.dates())
+    planned = sales_plan.where(period.holds("sale_plan_date"))
+    return planned.groupBy(*SERIES).agg(F.array(*map(at_least_zero, on_day)).alias("demands"))
+
+
+def replenish(
+    series: DataFrame,
+    routes: DataFrame,
+    centre_stock: DataFrame,
+    centre_capacity: DataFrame,
+    period: Period,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Order and ship on each day of ``period``, carrying what really ships into the next day's order.
+
+    ``series`` has :func:`daily_demands`, the first morning's ``stock`` and a positive ``count_of_units``. Each day a
+    series orders the fewest boxes that, with its ``opening_stock``, cover its ``demand``. The centres serve those
+    ``ordered_boxes`` as in :func:`distribute_over_centres`. Demand that stays uncovered is lost, not carried on.
+
+    There is one row per date and series. ``sent`` maps those of its ``centres`` that ship to their boxes, which
+    make ``shipped_units``.
+    """
+    state = materialize(series.join(ranked_centres(routes), "branch_id", "left"))
+    may_order = state.withColumn("load_plan_date", F.explode(F.lit(period.dates())))
+    supply, days = Supply.within_reach(may_order, centre_stock, centre_capacity), []
+    for offset, day in enumerate(period.dates()):
+        orders = state.selectExpr(
+            f"DATE '{day}' AS load_plan_date",
+            *SERIES,
+            "centres",
+            "count_of_units",
+            "demands",
+            f"demands[{offset}] AS demand",
+            "stock AS opening_stock",
+        ).withColumn("ordered_boxes", how_many_boxes("demand - opening_stock"))
+        arrivals = (
+            supply.on(day)
+            .serve(orders, crowd)
+            .where("centre_id IS NOT NULL")
+            .groupBy(*SERIES)
+            .agg(
+                F.expr("map_from_entries(collect_list(struct(centre_id, box_count))) AS sent"),
+                F.sum("box_count").alias("shipped_boxes"),
+            )
+        )
+        today = materialize(
+            orders.join(never_broadcast(arrivals), SERIES, "left")
+            .fillna(0, "shipped_boxes")
+            .withColumn("shipped_units", F.expr("shipped_boxes * count_of_units"))
         )
-    unserved = [rows.withColumnRenamed("ordered_boxes", "box_count") for rows in (*unserved, still_open)]
-    return stack([*sent, *unserved]).select(*_ORDER, "centre_id", "choice", "box_count")
+        days.append(today.drop("demands"))
+        state = today.withColumn("stock", at_least_zero(F.expr("opening_stock + shipped_units - demand")))
+    return stack(days)
+
+
+def shipments_by_centre(days: DataFrame) -> DataFrame:
+    """The result of :func:`replenish` with a row for each of a store's centres, or one with a null centre."""
+    return days.withColumn("centre_id", F.explode_outer("centres")).selectExpr(
+        *ORDER,
+        "centre_id",
+        "demand",
+        "opening_stock",
+        "ordered_boxes",
+        "coalesce(try_element_at(sent, centre_id), 0) AS box_count",
+    )
+
+
+def daily_cover(days: DataFrame) -> DataFrame:
+    """For each date of :func:`replenish`, the planned units and those that stock and shipments leave uncovered."""
+    uncovered = at_least_zero(F.expr("demand - opening_stock - shipped_units"))
+    return days.groupBy("load_plan_date").agg(
+        F.sum("demand").alias("planned_units"),
+        F.sum(uncovered).alias("uncovered_units"),
+        F.count_if(uncovered > 0).alias("series_short"),
+        F.sum("ordered_boxes").alias("ordered_boxes"),
+        F.sum("shipped_boxes").alias("shipped_boxes"),
+    )
 
 
 def purchase_plan(orders: DataFrame, routes: DataFrame, centre_stock: DataFrame, week: Period) -> DataFrame:

@@ -8,17 +8,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.arguments import Day, Period, parse_day
-from shelfcast.operators.centres import believed_limits, distribute_over_centres, known_routes, purchase_plan
-from shelfcast.operators.packaging import UNSHIPPABLE, shippable, with_box_size
-from shelfcast.operators.series import shipments
+from shelfcast.operators.centres import (
+    daily_cover,
+    daily_demands,
+    daily_limits,
+    distribute_over_centres,
+    known_routes,
+    purchase_plan,
+    replenish,
+    shipments_by_centre,
+)
+from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, shippable, with_box_size
+from shelfcast.operators.series import SERIES, shipments
+from shelfcast.operators.stock import stock_estimate, with_stock
 from shelfcast.operators.warehouse import ordered_boxes
+from shelfcast.plans.outcome import ReplenishmentOutcome
 from shelfcast.sources.database import Database
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.schemas import BIGINT, DATE, schema_of
+from shelfcast.sources.scratch import materialize_measuring
 from shelfcast.sources.table import Table, is_on
 
 log = logging.getLogger(__name__)
 
 
+def _store(database: Database, name: str, rows: DataFrame, dates: Sequence[Day] | None) -> Table:
+    """Make ``rows`` the given ``dates`` of the table ``name``, or all of it."""
+    if dates is None:
+        return database.save(name, rows, "load_plan_date")
+    table = database.output(name, rows.schema, "load_plan_date")
+    table.replace(dates, rows)
+    return table
+
+
 def distribute_shipments(database: Database, *, dates: Sequence[Day] | None = None) -> Table:
     """Decide which centre sends each ordered box, on the given dates or all, as ``centre_shipments``.
 
@@ -26,32 +47,72 @@ def distribute_shipments(database: Database, *, dates: Sequence[Day] | None = No
     the day sends nothing. Orders for an unknown store or without a usable box go to ``quarantine/centre_orders``.
     """
     days = None if dates is None else [parse_day(day, "dates") for day in dates]
+    packaging = database["product"], database["box_type"]
 
-    def read(name: str, date_column: str) -> DataFrame:
-        return database[name] if days is None else database[name].where(is_on(date_column, days))
-
-    def store(name: str, rows: DataFrame) -> Table:
-        if days is None:
-            return database.save(name, rows, "load_plan_date")
-        table = database.output(name, rows.schema, "load_plan_date")
-        table.replace(days, rows)
-        return table
+    def on_days(rows: DataFrame) -> DataFrame:
+        return rows if days is None else rows.where(is_on("load_plan_date", days))
 
-    orders = ordered_boxes(read("stored_load_plan", "load_plan_date"))
+    orders = ordered_boxes(on_days(database["stored_load_plan"]))
     reason = f"CASE WHEN is_known IS NULL THEN 'unknown_store' WHEN {UNSHIPPABLE} THEN 'no_usable_box' END AS reason"
-    checked = materialize(
-        with_box_size(orders, database["product"], database["box_type"])
+    checked, found = materialize_measuring(
+        with_box_size(orders, *packaging)
         .join(database["branch"].selectExpr("branch_id", "true AS is_known"), "branch_id", "left")
-        .selectExpr(*orders.columns, reason)
+        .selectExpr(*orders.columns, reason),
+        refused="count(reason)",
+    )
+    quarantine = _store(database, "quarantine/centre_orders", checked.where("reason IS NOT NULL"), days)
+    if found.refused:
+        log.warning("%d orders cannot be shipped; see %s", found.refused, quarantine.path)
+
+    routes = known_routes(database["centre_route"], database["centre"])
+    limits = map(on_days, daily_limits(database["centre_stock"], database["centre_capacity"]))
+    sent = distribute_over_centres(checked.where("reason IS NULL").drop("reason"), routes, *limits)
+    in_units = with_box_size(sent, *packaging).selectExpr(*sent.columns, "box_count * count_of_units AS unit_count")
+    return _store(database, "centre_shipments", in_units, days)
+
+
+def replenishment_table(database: Database) -> Table:
+    """The table that :func:`replenish_stores` writes: one row per date, series and centre of its store."""
+    counts = dict.fromkeys([*SERIES, "centre_id", "demand", "opening_stock", "ordered_boxes", "box_count"], BIGINT)
+    return database.output("centre_replenishment", schema_of(load_plan_date=DATE, **counts), "load_plan_date")
+
+
+def replenish_stores(database: Database, *, first_day: Day, day_count: int = 7) -> ReplenishmentOutcome:
+    """Plan daily orders and their supply from the centres for a week, as those dates of ``centre_replenishment``.
+
+    Each order starts from the stock that the day before has really left. ``centre_replenishment_cover`` and the
+    outcome tell how many planned units stay uncovered each day. The days of series without a usable box go to
+    ``quarantine/centre_replenishment`` with their demand, which is not in those totals.
+    """
+    period = Period(first_day, day_count)
+    stock = stock_estimate(database["remain"], database["sale"], period.first_day)
+    planned = with_stock(daily_demands(database["stored_sales_plan"], period), stock)
+    series, found = materialize_measuring(
+        with_box_size(planned, database["product"], database["box_type"]), set_aside=f"count_if({UNSHIPPABLE})"
+    )
+    unshippable = (
+        series.where(UNSHIPPABLE)
+        .selectExpr(*SERIES, "posexplode(demands) AS (offset, demand)")
+        .selectExpr(f"DATE '{period.first_day}' + offset AS load_plan_date", *SERIES, "demand")
     )
-    refused = checked.where("reason IS NOT NULL")
-    quarantine = store("quarantine/centre_orders", refused)
-    if count := refused.count():
-        log.warning("%d orders cannot be shipped; see %s", count, quarantine.path)
+    quarantine = _store(database, "quarantine/centre_replenishment", unshippable, period.dates())
+    if found.set_aside:
+        log.warning("%d series have no usable box; see %s", found.set_aside, quarantine.path)
 
     routes = known_routes(database["centre_route"], database["centre"])
-    limits = believed_limits(read("centre_stock", "stock_date"), read("centre_capacity", "capacity_date"))
-    return store("centre_shipments", distribute_over_centres(checked.where("reason IS NULL"), routes, *limits))
+    limits = daily_limits(database["centre_stock"], database["centre_capacity"])
+    held, room = (rows.where(period.holds("load_plan_date")) for rows in limits)
+    days = replenish(series.where(SHIPPABLE), routes, held, room, period)
+    cover = _store(database, "centre_replenishment_cover", daily_cover(days), period.dates())
+    table = replenishment_table(database)
+    table.replace(period.dates(), shipments_by_centre(days))
+
+    uncovered = dict(cover.read(period.dates()).select("load_plan_date", "uncovered_units").collect())
+    by_date = {str(day): uncovered.get(day, 0) for day in period.dates()}
+    if any(by_date.values()):
+        log.warning("planned units left uncovered: %s; see %s", by_date, cover.path)
+    rows_written = table.read(period.dates()).count()
+    return ReplenishmentOutcome(table.path, period.first_day, period.last_day, rows_written, found.set_aside, by_date)
 
 
 def plan_purchases(database: Database, *, first_day: Day) -> Table:
@@ -60,6 +121,4 @@ def plan_purchases(database: Database, *, first_day: Day) -> Table:
     orders = shippable(shipments(database["stored_load_plan"]), database["product"], database["box_type"])
     routes = known_routes(database["centre_route"], database["centre"])
     purchases = purchase_plan(orders, routes, database["centre_stock"], week)
-    table = database.output("centre_purchases", purchases.schema, "load_plan_date")
-    table.replace(week.dates(), purchases)
-    return table
+    return _store(database, "centre_purchases", purchases, week.dates())

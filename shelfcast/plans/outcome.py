@@ -18,3 +18,10 @@ class Outcome:
 class ShipmentOutcome(Outcome):
     series_set_aside: int
     days_without_plan: int
+
+
+@dataclass(frozen=True)
+class ReplenishmentOutcome(Outcome):
+    series_set_aside: int
+    # By date, the planned units that neither stock nor shipments cover.
+    uncovered_units: dict[str, int]

@@ -34,7 +34,14 @@ def surplus_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's orders spread over the centres, nearest first, within what each holds and can send."""
-    return centres.distribute_shipments(Database.trial(spark, data_dir)).read()
+    return centres.distribute_shipments(Database.trial(spark, data_dir)).read().drop("choice")
+
+
+def centre_replenishment_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of daily orders and their supply from the centres, each order starting from what really shipped."""
+    database = Database.trial(spark, data_dir)
+    centres.replenish_stores(database, first_day=FIRST_DAY)
+    return centres.replenishment_table(database).read()
 
 
 def centre_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,4 +125,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for branch in BRANCHES[1:] * 3
         ],
         "centre_stock": _daily_rows(rng, -5, 6, [None, -2, 0, 1, 3, 9], with_dw=False),
+        "centre_capacity": [
+            (FIRST_DAY + timedelta(offset), centre, rng.choice([None, -1, 0, 2, 3, 5, 8, 8, 40, INT_MAX]))
+            for offset in range(-5, 7)
+            for centre in [*BRANCHES, UNKNOWN_BRANCH]
+            for _ in range(rng.choice([0, 1, 1, 1, 1, 2]))
+        ],
+        "product_family": [(product, rng.choice([None, 0, 0, 2**40])) for product in [*PRODUCTS[1:], UNKNOWN_PRODUCT]],
+        "shelf_day": [
+            (*row, rng.choice([None, -1, 0, 5, 5, 5, 5, 5]))
+            for row in _daily_rows(rng, -34, -20, [None, -2, 0, 1, 4, 30], with_dw=False)
+        ],
     }

@@ -1,27 +1,109 @@
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+
+import pytest
 
 from shelfcast import Database
+from shelfcast.arguments import BadArgument
+from shelfcast.operators import allocation
 from shelfcast.operators.centres import distribute_over_centres
-from shelfcast.plans.centres import distribute_shipments
+from shelfcast.plans.centres import distribute_shipments, replenish_stores, replenishment_table
 from shelfcast.queries import expected_sql
-from tests.support import data_dir, duck, frame, rows_of
+from shelfcast.queries.warehouse import centre_replenishment_week
+from tests.support import data_dir, duck, frame, in_order, rows_of
 
 DAY = "2020-02-06"
 
 
-def distribute(spark, orders, routes, stock, capacity):
+def distribute(spark, orders, routes, stock, capacity, **options):
     return rows_of(
         distribute_over_centres(
             frame(spark, "load_plan_date DATE, branch_id BIGINT, product_id BIGINT, ordered_boxes BIGINT", orders),
             frame(spark, "branch_id BIGINT, centre_id BIGINT, distance DOUBLE", routes),
             frame(spark, "load_plan_date DATE, centre_id BIGINT, product_id BIGINT, box_count BIGINT", stock),
             frame(spark, "load_plan_date DATE, centre_id BIGINT, box_count BIGINT", capacity),
+            **options,
         )
     )
 
 
+def spy_on(monkeypatch, way: str) -> list[tuple]:
+    """The asks and shelves of each round that is answered in this way."""
+    rounds, answer = [], getattr(allocation, way)
+    monkeypatch.setattr(allocation, way, lambda *given: rounds.append(given) or answer(*given))
+    return rounds
+
+
+def cut(asks: dict, supply: int) -> dict:
+    """The largest remainder method in exact fractions."""
+    if sum(asks.values()) <= supply:
+        return asks
+    shares = {key: Fraction(supply * boxes, sum(asks.values())) for key, boxes in asks.items()}
+    lucky = sorted(asks, key=lambda key: (-(shares[key] % 1), key))[: supply - sum(map(int, shares.values()))]
+    return {key: int(share) + (key in lucky) for key, share in shares.items()}
+
+
+def distribute_by_hand(orders: dict, reach: dict, stock: dict, room: dict) -> list[tuple]:
+    """One day's (store, product, centre, choice, boxes), centre by centre and round by round."""
+    orders, stock, room, rows = dict(orders), Counter(stock), Counter(room), []
+    for choice in range(max(map(len, reach.values()))):
+        asks = defaultdict(lambda: defaultdict(dict))
+        for (store, product), boxes in orders.items():
+            if choice < len(reach[store]):
+                asks[reach[store][choice]][product][store, product] = boxes
+        for centre, shelves in asks.items():
+            picked = {}
+            for product, asked in shelves.items():
+                picked |= cut(asked, stock[centre, product])
+            for (store, product), boxes in cut(picked, room[centre]).items():
+                orders[store, product] -= boxes
+                stock[centre, product] -= boxes
+                room[centre] -= boxes
+                rows.append((store, product, centre, choice + 1, boxes))
+    rows += [(*series, None, None, boxes) for series, boxes in orders.items()]
+    return in_order(row for row in rows if row[-1])
+
+
+@pytest.mark.parametrize("crowd", [allocation.CROWD, 150], ids=["dock by dock", "a crowded hub"])
+def test_every_box_goes_where_exact_fractions_put_it(spark, many_partitions, monkeypatch, crowd):
+    rng, products = random.Random(1), range(5)
+    orders = {(store, product): rng.choice([1, 1, 2, 3, 7]) for store in range(40) for product in products}
+    reach = {store: [0, *rng.sample([1, 2, 3], rng.randint(0, 2))][store % 9 == 0 :] for store in range(40)}
+    stock = {(centre, product): rng.choice([0, 9, 31, 500]) for centre in range(4) for product in products}
+    room = {0: 170, 1: 25, 2: 1000}
+    # Shares of these two orders overflow 64 bits.
+    orders |= {(40, 9): 2**40 + 1, (41, 9): 2**41}
+    reach, stock, room = reach | {40: [8], 41: [8]}, stock | {(8, 9): 2**40}, room | {8: 2**39 + 1}
+
+    crowded_rounds = spy_on(monkeypatch, "_answer_across_tasks")
+    result = distribute(
+        spark,
+        [(DAY, *series, boxes) for series, boxes in orders.items()],
+        [(store, centre, float(at)) for store, near in reach.items() for at, centre in enumerate(near)],
+        [(DAY, *shelf, boxes) for shelf, boxes in stock.items()],
+        [(DAY, *dock) for dock in room.items()],
+        crowd=crowd,
+    )
+    assert [row[1:] for row in result] == distribute_by_hand(orders, reach, stock, room)
+    assert bool(crowded_rounds) == (crowd == 150)
+
+
+def test_rounds_stop_once_no_order_is_open(spark, monkeypatch):
+    rounds, centres = spy_on(monkeypatch, "_answer_dock_by_dock"), range(8)
+    result = distribute(
+        spark,
+        orders=[(DAY, 1, 5, 6)],
+        routes=[(1, centre, float(centre)) for centre in centres],
+        stock=[(DAY, centre, product, 4) for centre in centres for product in range(50)],
+        capacity=[(DAY, centre, 100) for centre in centres],
+    )
+    assert [row[3:] for row in result] == [(0, 1, 4), (1, 2, 2)]
+    # The shelves that each round was given: only the ordered product's, and none that is empty by then.
+    assert [shelves.count() for _, shelves in rounds] == [8, 7]
+
+
 def test_the_nearest_centre_shares_what_it_has_and_the_next_helps_out(spark):
     result = distribute(
         spark,
@@ -79,10 +161,10 @@ def test_the_job_replaces_its_dates_and_sets_unshippable_orders_aside(spark, dat
         centre_stock=[(DAY, 10, 5, 3), (DAY, 10, 5, 50), (DAY, 99, 5, 50), (next_day, 10, 5, 9)],
         centre_capacity=[(DAY, 10, 100), (DAY, 10, None), (DAY, 99, 100)],
     )
-    first_day = [(DAY, 1, 5, None, None, 2), (DAY, 1, 5, 10, 1, 3)]
-    assert rows_of(distribute_shipments(database).read()) == [*first_day, (next_day, 1, 5, None, None, 2)]
+    first_day = [(DAY, 1, 5, None, None, 2, 20), (DAY, 1, 5, 10, 1, 3, 30)]
+    assert rows_of(distribute_shipments(database).read()) == [*first_day, (next_day, 1, 5, None, None, 2, 20)]
     redone = distribute_shipments(database_with(centre_capacity=[(next_day, 10, 5)]), dates=[next_day])
-    assert rows_of(redone.read()) == [*first_day, (next_day, 1, 5, 10, 1, 2)]
+    assert rows_of(redone.read()) == [*first_day, (next_day, 1, 5, 10, 1, 2, 20)]
     refused = spark.read.parquet(database.path_of("quarantine/centre_orders"))
     assert rows_of(refused) == [(1, 6, 2, "no_usable_box", DAY), (77, 5, 3, "unknown_store", DAY)]
 
@@ -105,3 +187,81 @@ def test_every_stored_box_is_accounted_for_within_all_limits(spark):
     ]
     assert [tables.sql(sql).fetchall() for sql in violations] == [[]] * 4
     assert tables.sql("FROM sent WHERE choice > 1").fetchall()
+
+
+def test_a_short_day_is_lost_and_what_ships_beyond_need_is_carried_on(spark, database_with):
+    days = [DAY, "2020-02-07", "2020-02-08"]
+    database = database_with(
+        stored_sales_plan=[(day, None, 1, 5, units) for day, units in zip(days, (45, 12, 8), strict=True)]
+        + [(DAY, None, 2, 5, 7), (days[1], None, 2, 5, -3), (days[2], None, 1, 6, 4)],
+        remain=[("2020-02-04", 1, 5, 9)],
+        sale=[("2020-02-05", None, 1, 5, 4)],
+        product=[(5, None, 1), (6, None, None)],
+        box_type=[(1, 10)],
+        centre=[(10, None), (20, None), (30, None)],
+        centre_route=[(1, 10, 8), (1, 20, 90), (1, 30, None), (2, 99, 1)],
+        centre_stock=[(DAY, 10, 5, 2), (DAY, 20, 5, 50), (DAY, 30, 5, 50), (days[1], 10, 5, 50), (days[1], 20, 5, 50)],
+        centre_capacity=[(day, centre, 1 if centre == 20 else 99) for day in days for centre in (10, 20, 30)],
+    )
+    outcome = replenish_stores(database, first_day=DAY, day_count=3)
+    # date, store, centre, demand, opening stock, boxes ordered and shipped
+    assert [(*row[:2], *row[3:]) for row in rows_of(replenishment_table(database).read())] == [
+        (DAY, 1, 10, 45, 5, 4, 2),
+        (DAY, 1, 20, 45, 5, 4, 1),
+        (DAY, 2, None, 7, 0, 1, 0),
+        (days[1], 1, 10, 12, 0, 2, 2),
+        (days[1], 1, 20, 12, 0, 2, 0),
+        (days[1], 2, None, 0, 0, 0, 0),
+        (days[2], 1, 10, 8, 8, 0, 0),
+        (days[2], 1, 20, 8, 8, 0, 0),
+        (days[2], 2, None, 0, 0, 0, 0),
+    ]
+    assert (outcome.rows_written, outcome.series_set_aside) == (9, 1)
+    assert outcome.uncovered_units == dict(zip(days, (10 + 7, 0, 0), strict=True))
+    set_aside = spark.read.parquet(database.path_of("quarantine/centre_replenishment"))
+    assert rows_of(set_aside.where("demand > 0")) == [(1, 6, 4, days[2])]
+    with pytest.raises(BadArgument):
+        replenish_stores(database, first_day="6.2.2020")
+
+
+def test_a_week_without_any_plan_is_empty(database_with):
+    names = "stored_sales_plan remain sale product box_type centre centre_route centre_stock centre_capacity"
+    outcome = replenish_stores(database_with(**dict.fromkeys(names.split(), [])), first_day=DAY, day_count=1)
+    assert (outcome.rows_written, outcome.uncovered_units) == (0, {DAY: 0})
+
+
+@pytest.mark.parametrize("given", ["typical", "awkward"])
+def test_the_week_orders_from_what_shipped_and_leaves_no_centre_idle_that_could_help(spark, awkward_dir, given):
+    folder = awkward_dir if given == "awkward" else data_dir("sf0.01")
+    tables = duck(folder)
+    tables.register("result", centre_replenishment_week(spark, folder).toArrow())
+    for name in ("planned_week", "ranked_routes", "centre_shelves", "centre_docks"):
+        tables.execute(f"CREATE TABLE {name} AS {expected_sql(name)}")
+    tables.execute("""
+        CREATE TABLE days AS
+        SELECT load_plan_date, branch_id, product_id, demand, opening_stock, ordered_boxes, sum(box_count) AS shipped
+        FROM result GROUP BY ALL;
+        CREATE TABLE loads AS
+        SELECT *, coalesce(held, 0) - sum(box_count) OVER (PARTITION BY load_plan_date, centre_id, product_id) AS kept,
+               coalesce(room, 0) - sum(box_count) OVER (PARTITION BY load_plan_date, centre_id) AS spare,
+               sum(box_count) OVER (PARTITION BY load_plan_date, branch_id, product_id ORDER BY distance) AS this_near
+        FROM result JOIN ranked_routes USING (branch_id, centre_id)
+        LEFT JOIN centre_shelves USING (load_plan_date, centre_id, product_id)
+        LEFT JOIN centre_docks USING (load_plan_date, centre_id)
+    """)
+    keys = "SELECT sale_plan_date, branch_id, product_id, centre_id FROM planned_week NATURAL LEFT JOIN ranked_routes"
+    assert in_order(row[:4] for row in tables.sql("FROM result").fetchall()) == in_order(tables.sql(keys).fetchall())
+    violations = [
+        """FROM days NATURAL JOIN (SELECT * RENAME sale_plan_date AS load_plan_date FROM planned_week)
+           QUALIFY demand <> greatest(planned, 0)
+                OR ordered_boxes <> (greatest(demand - opening_stock, 0) + count_of_units - 1) // count_of_units
+                OR opening_stock <> lag(greatest(opening_stock + shipped * count_of_units - demand, 0), 1, stock)
+                                    OVER (PARTITION BY branch_id, product_id ORDER BY load_plan_date)""",
+        "FROM days WHERE shipped > ordered_boxes",
+        "FROM result WHERE box_count < 0 OR centre_id IS NULL AND box_count > 0",
+        "FROM loads WHERE kept < 0 OR spare < 0",
+        "FROM loads WHERE kept > 0 AND spare > 0 AND this_near < ordered_boxes",
+    ]
+    assert [tables.sql(sql).fetchall() for sql in violations] == [[]] * 5
+    assert tables.sql("FROM loads WHERE choice > 1 AND box_count > 0").fetchall()
+    assert tables.sql("FROM days WHERE shipped BETWEEN 1 AND ordered_boxes - 1").fetchall()
