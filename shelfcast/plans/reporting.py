@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfcast.arguments import Day, Scope
+from shelfcast.arguments import WHOLE_CHAIN, Day, Scope
+from shelfcast.operators.centres import known_routes
 from shelfcast.operators.reports import planning_sheet, sales_vs_plan_report, stock_plan_load_report
 from shelfcast.operators.sales_stats import weekday_sales_stats
+from shelfcast.operators.stockout_causes import leading_causes, sold_out_days, with_causes
 from shelfcast.sources.database import Database
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Table
 
 
@@ -34,3 +37,22 @@ def publish_planning_sheet(database: Database) -> Table:
     """Store sales, plan, stock and shipment side by side in ``planning_sheet``."""
     tables = ("sale", "remain", "stored_sales_plan", "stored_load_plan", "product", "branch", "box_type")
     return database.save("planning_sheet", planning_sheet(*(database[name] for name in tables)), "sheet_date")
+
+
+def stockout_causes(database: Database, scope: Scope = WHOLE_CHAIN) -> DataFrame:
+    """Each sold-out day in ``scope`` with the link that failed."""
+    daily = (scope.narrow(database[name]) for name in ("remain", "sale", "stored_sales_plan", "stored_load_plan"))
+    out_days = materialize(sold_out_days(*daily, database["product"], database["box_type"]))
+    held = Scope(product_id=scope.product_id).narrow(database["centre_stock"])
+    return with_causes(out_days, known_routes(database["centre_route"], database["centre"]), held)
+
+
+def trace_stockouts(database: Database, *, product_id: int | None = None, branch_id: int | None = None) -> Table:
+    """Trace each sold-out day to its cause, as ``results/stockout_causes``.
+
+    ``results/leading_causes`` ranks the causes for each store, each product and the chain.
+    """
+    causes = stockout_causes(database, Scope(branch_id, product_id))
+    table = database.save("results/stockout_causes", causes, "out_date")
+    database.save("results/leading_causes", leading_causes(table.read()))
+    return table

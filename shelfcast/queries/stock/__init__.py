@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import stock, stock_review
+from shelfcast.operators.stockout_causes import leading_causes
+from shelfcast.plans import reporting
 from shelfcast.queries.standard import FIRST_DAY
 from shelfcast.sources.database import Database
 
@@ -43,6 +45,16 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_review.stockout_spells(Database(spark, data_dir)["remain"])
 
 
+def stockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold-out day traced back through delivery, centre, order and forecast to the link that failed."""
+    return reporting.stockout_causes(Database(spark, data_dir))
+
+
+def leading_stockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The causes of sold-out days ranked for each store, each product and the chain, to show what to mend first."""
+    return leading_causes(stockout_causes(spark, data_dir))
+
+
 def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units each store failed to sell on days a product ran out, and its availability."""
     database = Database(spark, data_dir)

@@ -297,6 +297,47 @@ CASES = {
         + [(day, 5, 1, 0, 0, 0, 0, 0) for day in WEEK[2:]]
         + [(day, None, 3, 0, 0, 0, 0, 0) for day in WEEK[:-1]],
     ),
+    # Product 1 is cut to 5 in stock, as 3 and 2. With product 3's 2 that makes 7, cut to a limit of 4 as 2, 1 and 1.
+    "centre_distribution": dict(
+        stored_load_plan=counts(1, 1, "02-06:1 02-06:2")
+        + counts(2, 1, "02-06:3")
+        + counts(1, 3, "02-06:2")
+        + counts(7, 1, "02-06:5"),
+        centre=[(5, None), (6, None)],
+        centre_route=[(1, 6, 10), (1, 5, 10), (2, 5, 3), (2, 6, None)],
+        centre_stock=counts(5, 1, "02-06:5 02-06:9") + counts(5, 3, "02-06:9") + counts(6, 1, "02-06:9"),
+        centre_capacity=[("02-06", 5, 4), ("02-06", 6, 99)],
+        expected=[
+            ("02-06", 1, 1, 5, 2, 20),
+            ("02-06", 1, 1, 6, 1, 10),
+            ("02-06", 1, 3, 5, 1, 4),
+            ("02-06", 1, 3, None, 1, 4),
+            ("02-06", 2, 1, 5, 1, 10),
+            ("02-06", 2, 1, None, 2, 20),
+        ],
+    ),
+    # Centre 6 has no measured route. 1 and 10 February follow no count, and product 9 cannot be shipped.
+    "stockout_causes": dict(
+        remain=counts(1, 1, "02-01:-2 02-02:0 02-03:0 02-03:6 02-04:3 02-05:0 02-06:0 02-07:0 02-08:0 02-09:? 02-10:0")
+        + counts(7, 1, "02-01:4 02-02:0")
+        + counts(1, 9, "02-01:4 02-02:0"),
+        sale=units(1, 1, "02-05:11 02-05:11 02-07:10 02-08:10") + units(7, 1, "02-02:4"),
+        stored_sales_plan=units(1, 1, "02-06:? 02-07:11 02-08:5 02-08:5"),
+        stored_load_plan=counts(1, 1, "02-02:1 02-03:1 02-05:1 02-05:1 02-06:-1 02-07:1 02-08:1")
+        + counts(7, 1, "02-02:1"),
+        centre=[(5, None), (6, None)],
+        centre_route=[(1, 5, 10), (1, 5, 12), (1, 6, None)],
+        centre_stock=counts(5, 1, "02-02:0 02-02:7 02-03:1") + counts(6, 1, "02-02:9"),
+        expected=[
+            ("02-02", 1, 1, 0, 10, None, 0, "centre_empty"),
+            ("02-03", 1, 1, 0, 10, None, 0, "not_delivered"),
+            ("02-05", 1, 1, 3, 20, None, 22, "stock_loss"),
+            ("02-06", 1, 1, 0, 0, None, 0, "no_plan"),
+            ("02-07", 1, 1, 0, 10, 11, 10, "under_ordered"),
+            ("02-08", 1, 1, 0, 10, 10, 10, "under_forecast"),
+            ("02-02", 7, 1, 4, 10, None, 4, "centre_empty"),
+        ],
+    ),
     # The late line makes one Thursday row of 30. The message beats the stored count, and 2 are sold after it.
     "stream_feeds_to_shipment": dict(
         sale=units(1, 1, "01-01:99 01-02:11", 4) + units(1, 1, "01-30:10 01-30:10") + units(1, 9, "01-30:5", 4),
