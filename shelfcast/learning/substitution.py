@@ -44,11 +44,8 @@ def _index(sold: Column, usual: Column) -> Column:
     return (at_least_zero(sold) + _INDEX_PRIOR) / (at_least_zero(usual) + _INDEX_PRIOR)
 
 
-def _shelf_days(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
-    """Each series' days. ``sold`` is 0 on a day without sale rows, but null if they all lack their count.
-
-    A product without a family is one of its own.
-    """
+def _shelf_days(sale: DataFrame, remain: DataFrame) -> DataFrame:
+    """Each series' days. ``sold`` is 0 on a day without sale rows, but null if they all lack their count."""
     sales = sale.selectExpr(*SERIES, "sale_date AS day", "sale_count", "1 AS sale_row")
     return (
         stack([sales, remain.selectExpr(*SERIES, "remain_date AS day", "remain_count").dropna()])
@@ -57,22 +54,21 @@ def _shelf_days(sale: DataFrame, remain: DataFrame, families: DataFrame) -> Data
             F.expr("if(count(sale_row) > 0, sum(sale_count), 0) AS sold"),
             F.expr("coalesce(min(remain_count) <= 0, false) AS is_sold_out"),
         )
-        .join(families, "product_id", "left")
-        .withColumn("family", F.expr("coalesce(string(family), concat('product ', product_id))"))
     )
 
 
-def _usual_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
+def _usual_sales(days: DataFrame, families: DataFrame) -> DataFrame:
     """Each series' days with its ``usual`` sales for the weekday.
 
     These come from calm days, on which nothing of its family was sold out in the store. Any other
-    day has the very losses and gains in it that are to be measured.
+    day has the very losses and gains in it that are to be measured. A product without a family is one of its own.
     """
     series, alike = Window.partitionBy("family", *SERIES), Window.partitionBy("family", *SERIES, "dw")
     level = F.coalesce(F.avg("calm_sales").over(series), F.avg("sold").over(series))
     usual = (or_zero(F.sum("calm_sales").over(alike)) + F.col("level")) / (F.count("calm_sales").over(alike) + 1)
     return (
-        _shelf_days(sale, remain, families)
+        days.join(families, "product_id", "left")
+        .withColumn("family", F.expr("coalesce(string(family), concat('product ', product_id))"))
         .repartition("branch_id", "family")
         .withColumn("is_calm", ~F.bool_or("is_sold_out").over(Window.partitionBy(*_SHELF)))
         .withColumns({"dw": weekday("day"), "calm_sales": F.expr("if(is_calm, sold, NULL)")})
@@ -82,14 +78,14 @@ def _usual_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> Dat
     )
 
 
-def expected_sales(sale: DataFrame, remain: DataFrame, families: DataFrame) -> DataFrame:
-    """Each series' day with units ``sold``, whether it ``is_sold_out``, and the units ``expected``.
+def expected_sales(days: DataFrame, families: DataFrame) -> DataFrame:
+    """Add the units ``expected`` to each series' ``day``, which has units ``sold`` and whether it ``is_sold_out``.
 
     The expectation is the series' usual sales, scaled by how the product sold that day in the other
     stores, which takes out offers and holidays. ``shortfall`` is what a sold-out day lacks of it, and
     ``surplus`` what a stocked day has beyond it; both are null if its sales are unknown.
     """
-    days = materialize(_usual_sales(sale, remain, families))
+    days = materialize(_usual_sales(days, families))
     calm_sold, calm_usual = (F.expr(f"if(is_calm AND sold IS NOT NULL, {name}, 0)") for name in ("sold", "usual"))
     chain = materialize(
         days.groupBy("product_id", "day").agg(
@@ -162,17 +158,17 @@ def fit_substitution_rates(days: DataFrame) -> DataFrame:
     )
 
 
-def clean_history(days: DataFrame, rates: DataFrame) -> DataFrame:
+def clean_history(days: DataFrame, rates: DataFrame, by: str = "product_id") -> DataFrame:
     """Each day's ``demand_units``: sales plus ``lost_units`` to an empty shelf, minus ``gained_units``.
 
     ``moved_units`` is the part of the loss that went to relatives. They share it in proportion to
     their expected sales, but none is taken to have gained more than it sold. Unknown sales stay null,
-    and so do all these figures.
+    and so do all these figures. ``rates`` has a ``substitution_rate`` for each value of the column ``by``.
     """
     shelf = Window.partitionBy(*_SHELF)
     gained = F.sum("moved").over(shelf) * or_zero(ratio("on_offer", "offered"))
     return (
-        days.join(rates.select("product_id", "substitution_rate"), "product_id", "left")
+        days.join(rates.select(by, "substitution_rate"), by, "left")
         .fillna(0.0, "substitution_rate")
         .withColumn("offered", F.sum("on_offer").over(shelf))
         .withColumn("moved", F.expr("shortfall * if(offered > 0, substitution_rate, 0)"))
@@ -211,7 +207,8 @@ def learn_substitution(database: Database, families: DataFrame | None = None) ->
     ``families`` maps each ``product_id`` to one ``family``. By default that is the table ``product_family``,
     or without it what the names say.
     """
-    days = expected_sales(database["sale"], database["remain"], _families(database) if families is None else families)
+    families = _families(database) if families is None else families
+    days = expected_sales(_shelf_days(database["sale"], database["remain"]), families)
     return _learn(database, days, "substitution", "clean_sales")
 
 
@@ -222,5 +219,5 @@ def learn_from_shelf_study(database: Database) -> Table:
     """
     study = database["shelf_day"]
     sale = study.groupBy(*SERIES, F.col("shelf_date").alias("sale_date")).agg(F.max("sale_count").alias("sale_count"))
-    days = expected_sales(sale, study.withColumnRenamed("shelf_date", "remain_date"), _families(database))
+    days = expected_sales(_shelf_days(sale, study.withColumnRenamed("shelf_date", "remain_date")), _families(database))
     return _learn(database, days, "shelf_substitution", "clean_shelf_sales")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.learning import demand, listings, stockout, substitution
+from shelfcast.learning import demand, histories, listings, stockout, substitution
 from shelfcast.operators import series_models
 from shelfcast.queries.standard import FIRST_DAY, HISTORY
 from shelfcast.sources.database import Database
@@ -49,7 +49,12 @@ def learned_new_listing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales history with demand that moved to other products put back where it belongs."""
+    """The shelf study and the sales history, each cleaned of sell-outs by its own rates per product family."""
+    return histories.clean_histories(Database.trial(spark, data_dir)).read()
+
+
+def product_substitution_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history with demand that moved to other products put back, by a rate for each product."""
     return substitution.learn_substitution(Database.trial(spark, data_dir)).read()
 
 

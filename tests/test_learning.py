@@ -216,7 +216,7 @@ def test_planted_substitution_is_found_and_cleaned_out(spark, database_with):
 
 
 def test_cleaning_keeps_every_sold_unit_of_awkward_tables(spark, awkward_dir):
-    cleaned = models.learned_substitution_effects(spark, awkward_dir).toPandas()
+    cleaned = models.product_substitution_effects(spark, awkward_dir).toPandas()
     assert cleaned.sale_count.sum() == duck(awkward_dir).sql("SELECT sum(sale_count) FROM sale").fetchall()[0][0]
     unknown = "SELECT sale_date, branch_id, product_id FROM sale GROUP BY ALL HAVING count(sale_count) = 0"
     blank, known = cleaned[cleaned.sale_count.isna()], cleaned[cleaned.sale_count.notna()]
