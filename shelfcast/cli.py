@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.arguments import BadArgument
-from shelfcast.learning import clusters, demand, listings, stockout, substitution
+from shelfcast.learning import clusters, demand, histories, listings, stockout, substitution
 from shelfcast.plans import call_queue, centres, exports, forecasting, intake, loading, reporting, shipping
 from shelfcast.plans.outcome import Outcome
 from shelfcast.plans.sql_access import register_for_sql
@@ -71,6 +71,7 @@ JOBS: dict[str, Callable] = {
     "ship": shipping.plan_shipment,
     "cycle": shipping.run_cycle,
     "distribute": centres.distribute_shipments,
+    "replenish": centres.replenish_stores,
     "plan-purchases": centres.plan_purchases,
     "refresh": forecasting.refresh_for_late_lines,
     "backfill": forecasting.backfill_sales_plans,
@@ -84,6 +85,7 @@ JOBS: dict[str, Callable] = {
     "stock-report": reporting.stock_report,
     "weekday-report": reporting.weekday_report,
     "planning-sheet": reporting.publish_planning_sheet,
+    "trace-stockouts": reporting.trace_stockouts,
     "delivery-notes": exports.export_delivery_notes,
     "learn-forecast": demand.learn_sales_forecast,
     "learn-ceiling": demand.learn_demand_ceiling,
@@ -91,6 +93,7 @@ JOBS: dict[str, Callable] = {
     "learn-listings": listings.learn_new_listing_demand,
     "learn-substitution": substitution.learn_substitution,
     "learn-shelf-study": substitution.learn_from_shelf_study,
+    "clean-histories": histories.clean_histories,
     "cluster-stores": clusters.cluster_branches,
     "stream": _stream,
     "query": _query,

@@ -53,12 +53,14 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         "ship --first-day 2020-02-20 --day-count 2",
         "cycle --first-day 2020-02-20 --day-count 2",
         "distribute --dates 2020-02-06",
+        "replenish --first-day 2020-02-06 --day-count 2",
         "plan-purchases --first-day 2020-02-06",
         "delivery-notes --dates 2020-02-20",
         "sales-report --product-id 2",
         "stock-report --product-id 2 --date-from 20200220 --date-to 20200221",
         "weekday-report --dw 4",
         "planning-sheet",
+        "trace-stockouts --product-id 2",
         "backfill --history-weeks 2",
         f"learn-forecast {week}",
         f"learn-ceiling {week} --quantile 0.95",
@@ -66,6 +68,7 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         "learn-listings --first-day 2020-02-06",
         "learn-substitution",
         "learn-shelf-study",
+        "clean-histories",
         "cluster-stores --cluster-count 2",
         "stream --stream live_load_plan",
         "query --query dead_stock",
