@@ -55,6 +55,19 @@ def id_and_text(rows: DataFrame, id_name: str = "doc_id") -> DataFrame:
     return rows.select(F.col(id_name).cast("long"), text_of())
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
