@@ -14,6 +14,8 @@ QUERIES = {
     query.__name__: query
     for query in (
         queries.page_texts,
+        queries.document_languages,
+        queries.filter_interactions,
         queries.quality_scores,
         queries.toxicity_scores,
         queries.licence_labels,
@@ -22,6 +24,7 @@ QUERIES = {
         queries.related_documents,
         queries.nearest_vectors,
         queries.byte_pair_round_trip,
+        queries.token_alignment,
         queries.packed_sequences,
     )
 }

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument
+from shelfcast.llm import filters
+from shelfcast.llm.alignment import Aligner, with_corpus_support
 from shelfcast.llm.byte_pairs import BytePairs
+from shelfcast.llm.filter_audit import FilterAudit
+from shelfcast.llm.languages import LanguageModel
 from shelfcast.llm.licence_templates import BASE_PHRASES, NOTICES
 from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.main_text import extract_main_text
@@ -36,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def expected_sql(query: Callable[..., DataFrame]) -> str:
-    """DuckDB SQL that states the result of :func:`near_duplicate_groups` or :func:`repeated_passages`."""
+    """DuckDB SQL that states the result of one of the queries that have a ``.sql`` file of their name."""
     return files(__package__).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
 
 
@@ -139,3 +143,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, and whether it is toxic."""
     return toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    vocabularies = (vocabulary_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = Aligner.read(*vocabularies, word_by_word=True).align(read_table(spark, data_dir, "documents"))
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    return with_corpus_support(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five heuristic filters keep, remove and cost in each language, at every step of their 120 orders."""
+    chain = {
+        "A": filters.too_short(words=100),
+        "B": filters.repetitive(distinct_percent=80),
+        "C": filters.shouting(capital_percent=10),
+        "D": filters.holds_any("#$%&*|"),
+        "E": filters.later_copy(),
+    }
+    labels = read_table(spark, data_dir, "labels")
+    audit = FilterAudit.of(read_table(spark, data_dir, "documents"), chain, part="lang")
+    return audit.report({"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})
+
+
+def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's language, from a model that has not seen the quarter marked as held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    vocabulary = BytePairs.read(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    predicted = LanguageModel.fit(docs.where(~held_out), vocabulary).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -5,17 +5,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.llm.queries import expected_sql, near_duplicate_groups, repeated_passages
+from shelfcast.llm.queries import expected_sql, filter_interactions, near_duplicate_groups, repeated_passages
 from tests.llm.support import ODD_TEXTS, stored_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, data_dir, rows_of
 
 
-@pytest.mark.parametrize("query", [near_duplicate_groups, repeated_passages])
+@pytest.mark.parametrize("query", [near_duplicate_groups, repeated_passages, filter_interactions])
 def test_the_result_equals_its_sql(spark, tmp_path, query):
     texts = [text for (text,) in stored_rows("sf0.001", "documents", "text")] + 2 * [*ODD_TEXTS, "again " * 45]
-    documents = pa.table({"doc_id": range(len(texts), 0, -1), "text": texts})
-    pq.write_table(documents, tmp_path / "documents.parquet")
-    result = query(spark, str(tmp_path))
-    expected = duckdb.connect().register("documents", documents).sql(expected_sql(query))
+    langs = [("en", "de", None)[number % 3] for number in range(len(texts))]
+    documents = pa.table({"doc_id": range(len(texts), 0, -1), "text": texts, "lang": langs})
+    tables = duckdb.connect()
+    for name, table in (("documents", documents), ("labels", pq.read_table(f"{data_dir('sf0.001')}/labels.parquet"))):
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+        tables.register(name, table)
+    result, expected = query(spark, str(tmp_path)), tables.sql(expected_sql(query))
     assert result.columns == expected.columns
     assert_same_rows(rows_of(result), expected.fetchall())
