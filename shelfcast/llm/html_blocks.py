@@ -1,9 +1,15 @@
-"""Splitting HTML, however ill-formed, into its blocks of visible text."""
+"""Splitting HTML, however ill-formed, into its blocks of visible text.
+
+Tags and class names mark some elements as furniture: menus, sidebars, adverts and the like. Those marks are weighed
+only when the whole page has been read. An element that holds the page's article is never furniture, whatever it is
+called, and a name that merely has a suspicious word in it is a hint that the host's other pages can overrule.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
@@ -21,11 +27,28 @@ class Role(IntEnum):
 
 
 class Block(NamedTuple):
-    """``slot`` is a hash of the path of elements around the text: its place in the site's template."""
+    """``slot`` is a hash of the path of elements around the text: its place in the site's template.
+
+    A ``hinted`` block is prose in an element whose name suggests furniture, such as "side-effects".
+    """
 
     text: str
     slot: int
     role: int
+    hinted: bool
+
+
+class _Mark(IntEnum):
+    """How strongly an element says that it is not the article."""
+
+    NONE = 0
+    # A furniture word among other words of a name.
+    HINT = 1
+    # Some frameworks wrap the whole page in a form.
+    FORM = 2
+    FIRM = 3
+    # Adverts and comments are often new on every page, so repetition could not reveal them.
+    FOREIGN = 4
 
 
 _MARKUP = re.compile(
@@ -50,12 +73,14 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 )
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # The elements, ARIA roles and parts of class or id names that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share side "
-    "sidebar signup social sponsor sponsored subscribe topbar widget".split()
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav object select svg template".split())
+_FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement comment comments promo replies reply sponsor sponsored".split()
+)
+_FURNITURE_NAMES = _FOREIGN_NAMES | frozenset(
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion foot footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup recommended related share side sidebar signup social subscribe topbar widget".split()
 )
 # First parts of class names that describe a layout or topic rather than the element: "has-sidebar", "tag-social".
 _QUALIFIERS = frozenset("category has layout no tag with".split())
@@ -63,47 +88,91 @@ _QUALIFIERS = frozenset("category has layout no tag with".split())
 _ARTICLE_NAMES = frozenset("article entry post section story".split())
 # The characters from which a block is taken for a paragraph of prose.
 _PARAGRAPH = 80
+# A single paragraph under a suspicious name is taken for a section if it has this share of the article's size.
+_SECTION_SHARE = 0.2
+
+
+@dataclass(slots=True, eq=False)
+class _Region:
+    """A marked element, or the page itself, with figures of its unlinked text outside further marked elements."""
+
+    parent: _Region | None = None
+    mark: int = _Mark.NONE
+    # The strongest mark on the way down to it.
+    firmest: int = _Mark.NONE
+    size: int = 0
+    blocks: int = 0
+    paragraphs: int = 0
+    has_title: bool = False
+    has_article: bool = False
 
+    def claim(self, page: _Region) -> tuple[int, int]:
+        """How likely it is to hold the article, compared with the unmarked rest of the ``page``."""
+        is_open = self.firmest < _Mark.FIRM
+        if self.has_article and self.has_title:
+            return 3, self.size
+        if self.has_article and is_open and self.size >= page.size:
+            return 2, self.size
+        is_all_there_is = (self.has_article or self.has_title) and not page.paragraphs and self.firmest < _Mark.FOREIGN
+        return int(self is page or bool(self.paragraphs and (is_open or is_all_there_is))), self.size
 
-class _Element(NamedTuple):
+
+@dataclass(slots=True)
+class _Element:
+    """Its text belongs to ``region`` and its headings to ``heading_region``. It holds the blocks of ``span``."""
+
+    parent: _Element | None
     tag: str
     slot: int
     role: int
-    heading_role: int
-    first_block: int
+    region: _Region
+    heading_region: _Region
+    span: slice
+
+
+class _Text(NamedTuple):
+    text: str
+    element: _Element
+    is_title: bool
+    is_linked: bool
 
 
 @lru_cache(maxsize=4096)
-def _declared(tag: str, attribute_text: str) -> tuple[bytes, Role | None, Role | None]:
-    """An element's step in a slot's path, any role that it declares, and from which role on its headings stay."""
+def _declared(tag: str, attribute_text: str) -> tuple[bytes, Role | None, _Mark, Role | None]:
+    """An element's step in a slot's path, its role and mark, and from which role on its headings escape the mark."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     # A heading's id is usually made from its text, and an article's longer class names tell its state.
     sources = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
     names = " ".join(attributes.get(source, "") for source in sources).split()
     names = [name for name in names if tag != "article" or name.isalpha() or name.startswith("comment-")]
     split_names = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    parts = {part for name in split_names if name and name[0] not in _QUALIFIERS for part in name}
+    word_sets = [set(name) for name in split_names if name and name[0] not in _QUALIFIERS]
+    parts = set().union(*word_sets)
     marks = (parts & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
-    if tag == "main" or attributes.get("role") == "main":
-        role = Role.MAIN
-    elif (marks or hidden) and tag not in ("html", "body"):
-        role = Role.FURNITURE
+    role = next((Role[name.upper()] for name in ("main", "article") if name in (tag, attributes.get("role"))), None)
+    if role == Role.MAIN or tag in ("html", "body"):
+        mark = _Mark.NONE
+    elif parts & _FOREIGN_NAMES:
+        mark = _Mark.FOREIGN
+    elif hidden or tag in _FURNITURE_TAGS or any(words <= _FURNITURE_NAMES for words in word_sets):
+        mark = _Mark.FIRM
+    elif tag == "form":
+        mark = _Mark.FORM
     else:
-        role = Role.ARTICLE if "article" in (tag, attributes.get("role")) else None
+        mark = _Mark.HINT if marks and tag not in _INLINE else _Mark.NONE
     step = " ".join([tag, *_NAME_PART.findall(attributes.get("class", ""))[:2]])
     headings_from = Role.UNMARKED if parts & _ARTICLE_NAMES else Role.MAIN
-    return step.encode(), role, headings_from if marks == {"header"} else None
+    return step.encode(), role, mark, headings_from if marks == {"header"} else None
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        # The blocks that are top-level headings, and those of each element around the first, innermost first.
-        self.titles: list[int] = []
-        self.around_title: list[slice] = []
-        self._open = [_Element("", 0, Role.UNMARKED, Role.UNMARKED, 0)]
+        page = _Region()
+        self.blocks: list[_Text] = []
+        self.regions = [page]
+        self._open = [_Element(None, "", 0, Role.UNMARKED, page, page, slice(0, None))]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._linked = 0
@@ -134,11 +203,16 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, slot, role, *_ = self._open[-1]
-            if self._open_tags["h1"] and role != Role.FURNITURE:
-                self.titles.append(len(self.blocks))
-            is_menu = role < Role.ARTICLE and self._linked >= 0.7 * len(text) and not self._open_tags["h1"]
-            self.blocks.append(Block(text, slot, int(Role.FURNITURE if is_menu else role)))
+            element, is_title = self._open[-1], self._open_tags["h1"] > 0
+            is_linked = self._linked >= 0.7 * len(text) and not is_title
+            self.blocks.append(_Text(text, element, is_title, is_linked))
+            if not is_linked:
+                region = element.region
+                region.size += len(text)
+                region.blocks += 1
+                region.paragraphs += len(text) >= _PARAGRAPH
+                region.has_title |= is_title
+                region.has_article |= element.role >= Role.MAIN
         self._texts, self._linked, self._after_break = [], 0, False
 
     def _line_break(self) -> None:
@@ -148,42 +222,65 @@ class _Reader:
         self._texts.append(" ")
         self._after_break = True
 
-    def _push(self, tag: str, step: bytes, declared: Role | None, headings_from: Role | None) -> None:
+    def _push(self, tag: str, step: bytes, declared: Role | None, mark: _Mark, headings_from: Role | None) -> None:
         parent = self._open[-1]
-        role = parent.heading_role if tag in _HEADINGS else parent.role
-        heading_role = parent.heading_role
-        if declared == Role.FURNITURE:
-            # The header of an article is furniture except for its title.
-            heading_role = heading_role if headings_from and heading_role >= headings_from else declared
-            role = heading_role if tag in _HEADINGS else declared
-        elif declared == Role.MAIN or (declared and role != Role.FURNITURE):
-            role = heading_role = max(declared, role)
-        if role != parent.role:
+        role = max(declared, parent.role) if declared else parent.role
+        region = parent.heading_region if tag in _HEADINGS else parent.region
+        # The header of an article is furniture except for its title.
+        spares_headings = headings_from and role >= headings_from
+        if declared == Role.MAIN:
+            region = self.regions[0]
+        elif mark and not (spares_headings and tag in _HEADINGS):
+            region = _Region(region, mark, max(mark, region.firmest))
+            self.regions.append(region)
+        heading_region = region if declared or (mark and not spares_headings) else parent.heading_region
+        if role != parent.role or region is not parent.region:
             self.end_block()
         slot = parent.slot if tag in _INLINE else crc32(step, parent.slot)
-        self._open.append(_Element(tag, slot, role, heading_role, len(self.blocks)))
+        self._open.append(_Element(parent, tag, slot, role, region, heading_region, slice(len(self.blocks), None)))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, and whatever was left open inside it."""
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag] and (tag not in _INLINE or self._open[-1].tag in _INLINE):
-            if self._open[-1].role != self._open[-2].role:
+            closed = self._open[-1]
+            if closed.role != closed.parent.role or closed.region is not closed.parent.region:
                 self.end_block()
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if self.titles and closed.first_block <= self.titles[0]:
-                self.around_title.append(slice(closed.first_block, len(self.blocks)))
+            self._open_tags[self._open.pop().tag] -= 1
+            closed.span = slice(closed.span.start, len(self.blocks))
 
 
-def _with_implied_article(blocks: list[Block], around_title: list[slice]) -> list[Block]:
+def _kept_regions(regions: list[_Region]) -> dict[_Region, bool]:
+    """The regions that are not furniture, and for each whether it is under a hint. Parents come before children.
+
+    They are the one that holds the article, all around it, and those with real prose that have only hints against them.
+    """
+    kept, main = {}, max(regions, key=lambda region: region.claim(regions[0]))
+    holder = main
+    while holder:
+        kept[holder], holder = False, holder.parent
+    hinted = [region for region in regions if region.mark == _Mark.HINT and region not in kept]
+    with_prose = set()
+    for region in reversed(hinted):
+        is_large = region.blocks > 1 or region.size >= _SECTION_SHARE * main.size
+        if region in with_prose or (region.paragraphs and is_large):
+            with_prose |= {region, region.parent}
+    for region in hinted:
+        if region in with_prose and region.parent in kept:
+            kept[region] = True
+    return kept
+
+
+def _with_implied_article(blocks: list[Block], title: _Element) -> list[Block]:
     """Take the innermost element that holds the title and some prose for the article, with all slots like its own."""
-    all_text = sum(len(block.text) for block in blocks if block.role)
-    for span in (span for span in around_title if span != slice(0, len(blocks))):
-        sizes = [len(block.text) for block in blocks[span] if block.role]
+    all_text, around = sum(len(block.text) for block in blocks if block.role), title
+    while len(inside := blocks[around.span]) < len(blocks):
+        sizes = [len(block.text) for block in inside if block.role]
         if sum(size >= _PARAGRAPH for size in sizes[1:]) >= 2 or 2 * sum(sizes[1:]) >= all_text:
-            slots = {block.slot for block in blocks[span] if block.role}
-            return [Block(text, slot, Role.ARTICLE if role and slot in slots else role) for text, slot, role in blocks]
+            slots = {block.slot for block in inside if block.role}
+            return [own._replace(role=Role.ARTICLE) if own.role and own.slot in slots else own for own in blocks]
+        around = around.parent
     return blocks
 
 
@@ -201,6 +298,16 @@ def text_blocks(html: str) -> list[Block]:
             reader.start(tag.lower(), attribute_text)
     reader.text(html[done:])
     reader.end_block()
-    if len(reader.titles) != 1 or any(block.role == Role.ARTICLE for block in reader.blocks):
-        return reader.blocks
-    return _with_implied_article(reader.blocks, reader.around_title)
+
+    kept, blocks, titles = _kept_regions(reader.regions), [], []
+    for text, element, is_title, is_linked in reader.blocks:
+        hinted = kept.get(element.region, False)
+        if element.region not in kept or (is_linked and (hinted or element.role < Role.ARTICLE)):
+            blocks.append(Block(text, element.slot, int(Role.FURNITURE), False))
+            continue
+        blocks.append(Block(text, element.slot, int(element.role), hinted))
+        if is_title:
+            titles.append(element)
+    if len(titles) != 1 or any(block.role == Role.ARTICLE for block in blocks):
+        return blocks
+    return _with_implied_article(blocks, titles[0])

@@ -1,9 +1,13 @@
 """The main text of web pages: what is left when the runs that a host repeats across its pages are removed.
 
 Each page becomes a stream of tokens, words and marks for the elements around them. A host's streams are
-concatenated and a suffix array shows which long runs occur on several distinct pages. Blocks that such
-runs cover are boilerplate if they are on nearly every page, stand in the template around an article of the
-page's own, or fill a slot that hardly ever holds anything else. An article that merely has copies stays.
+concatenated and a suffix array shows which long runs occur on several distinct pages. A run is *widespread* if
+it is on significantly more than half of them, which takes the larger a share the fewer pages there are to go by.
+
+- Around the article, a block goes if widespread runs cover it, or if it is repeated at all and either stands in the
+  template around an article of the page's own or fills a slot that hardly ever holds anything else.
+- Within the article, widespread runs are cut out wherever they stand, and the unique runs around them stay. Rarer
+  repeats are quotations. An article that would lose nearly everything is a version of the others and stays whole.
 
 A large host is worked on in parts that fit a task, yet every block is judged on the counts of the whole host.
 The parts first compare the anchors of all their runs: the least hash of a shorter run within, which neighbouring
@@ -11,11 +15,13 @@ runs have in common. Equal runs have equal anchors, so page counts need be summe
 is in another part too. The totals of slots and pages are summed over the parts as well.
 
 Repetition cannot reveal what is written anew on each page, such as reader comments, nor anything on a host
-with one page. The roles that the markup declares are applied afterwards to remove those.
+with one page. The roles that the markup declares are applied afterwards to remove those. Where a name only hints at
+furniture, the host decides: a slot that its pages fill with text of their own is cleared of the hint.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -31,22 +37,22 @@ from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, ranges,
 from shelfcast.llm.html_blocks import Role, text_blocks
 from shelfcast.llm.part_counts import OFFERS, answer, compress, counts_elsewhere, decompress, offer, offered_places
 from shelfcast.llm.suffix_array import sharing_streams, streams_by_rank, suffix_array
-from shelfcast.llm.tasks import Columns, arrow_schema, broadcast_if_few, flat, list_sizes, map_texts, text_of
+from shelfcast.llm.tasks import Columns, arrow_schema, flat, list_sizes, map_texts, text_of
 from shelfcast.llm.words import Words, sliding_hashes
-from shelfcast.operators.skew import look_up
+from shelfcast.operators.skew import broadcast_if_few, look_up
 from shelfcast.sources.scratch import materialize
 
 _PARSED = """
     page_id BIGINT, url STRING, host STRING, part BIGINT, parts BIGINT, host_bytes BIGINT,
-    content BINARY, texts BINARY, slots ARRAY<BIGINT>, roles ARRAY<TINYINT>
+    content BINARY, texts BINARY, slots ARRAY<BIGINT>, roles ARRAY<TINYINT>, hinted ARRAY<BOOLEAN>
 """
-_CONTENTS = "host STRING, part BIGINT, content BINARY, layout BIGINT"
+_FORMS = "host STRING, part BIGINT, content BINARY, form BIGINT"
 _MEASURED = """
-    host STRING, parts BIGINT, content BINARY, counted_by BIGINT, held_by ARRAY<BIGINT>,
-    slots ARRAY<BIGINT>, roles ARRAY<TINYINT>, shared_by ARRAY<INT>, own_words ARRAY<BIGINT>
+    host STRING, part BIGINT, form BIGINT, is_counted BOOLEAN, slots ARRAY<BIGINT>, shared_by ARRAY<INT>,
+    own_words ARRAY<BIGINT>, run_words ARRAY<INT>, run_pages ARRAY<INT>
 """
-_TOTALS = ("blocks", "repeats", "own_words", "pages", "pages_with_own_text", "pages_begun")
-_SLOTS = "host STRING, parts BIGINT, slot BIGINT, " + ", ".join(f"{name} BIGINT" for name in _TOTALS)
+_TOTALS = ("blocks", "repeats", "own_words", "pages", "pages_begun")
+_SLOTS = "host STRING, slot BIGINT, " + ", ".join(f"{name} BIGINT" for name in _TOTALS)
 _RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_boilerplate BIGINT"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -54,13 +60,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MARKS = 2
 # The share of a block's words that repeated runs must cover.
 _COVERED = 0.6
-# The share of a host's pages that "nearly every page" means.
-_NEARLY_ALL = 0.9
-# The fewest pages that can show that. Articles do share lines by chance, so within one it takes more.
-_FEWEST_PAGES, _FEWEST_ARTICLES = 3, 20
+# A widespread run is on more than half of the pages by this many standard deviations of a fair coin.
+_SIGNIFICANT = 2
 # The share of a slot's blocks that must be repeats for it to be a slot for boilerplate.
 _BOILERPLATE_SLOT = 0.7
-# The share of a page's remaining text that an article or main element must hold to be believed.
+# The share of a page's remaining text that an article or main element must hold to be believed, and the share
+# of an article's words that must stay for it to be more than a version of the others.
 _BELIEVED = 0.2
 # An anchor has this many bits more than it takes to number a host's bytes. Chance matches only cost work.
 _SPARE_BITS = 2
@@ -79,7 +84,8 @@ def extract_main_text(
     64-bit fingerprints by which runs are matched across parts.
 
     Null or empty HTML gives an empty text, and long pages are read whole. Pages without a host in their
-    ``url`` are judged by their markup alone. Every row gives one row, and equal pages count as one page.
+    ``url`` are judged by their markup alone. Every row gives one row, and equal pages count as one page. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     whole_number(min_run, "min_run", at_least=2)
     whole_number(part_pages, "part_pages", at_least=1)
@@ -95,10 +101,16 @@ def extract_main_text(
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("parts")))
     )
     # All readers of ``parsed`` and ``measured`` take every column, so each is computed and shuffled only once.
-    parsed = map_texts(dealt, _parse, _PARSED, text="html").withColumn("layout", F.xxhash64("slots", "roles"))
-    parsed = parsed.repartition("host", "part")
-    measured = _measure_pages(parsed, min_run).repartition("host", "part")
-    return _per_part(_extract, _RESULT, parsed, measured.join(_host_templates(measured), ["host", "part"], "left"))
+    parsed = (
+        map_texts(dealt, _parse, _PARSED, text="html")
+        .withColumn("form", F.xxhash64("content", "slots", "roles", "hinted"))
+        .repartition("host", "part")
+    )
+    forms = _per_part(_forms, _FORMS, parsed)
+    measured = _measure_pages(parsed, forms, min_run).repartition("host", "part")
+    templates = look_up(forms.select("host", "part").distinct(), _host_templates(measured), ["host"])
+    evidence = measured.join(templates, ["host", "part"], "left")
+    return _per_part(partial(_extract, min_run=min_run), _RESULT, parsed, evidence)
 
 
 def _per_part(
@@ -116,31 +128,27 @@ def _per_part(
     return both.applyInArrow(lambda part, others: table(work(part, others)), schema)
 
 
-def _measure_pages(parsed: DataFrame, min_run: int) -> DataFrame:
-    """One row for each distinct page of a part, with how widely the whole host repeats each of its blocks.
+def _measure_pages(parsed: DataFrame, forms: DataFrame, min_run: int) -> DataFrame:
+    """One row for each form in a part, with how widely the whole host repeats each of its blocks.
 
-    A page that several parts hold is ``counted_by`` just one of them.
+    A *form* is a page's text in one markup. Of all forms and copies of a text, just one in one part ``is_counted``.
+    The other parts measure theirs all the same, so nothing need be sent to the parts that hold copies.
     """
-    counted = (
-        _per_part(_contents, _CONTENTS, parsed)
-        .groupBy("host", "content")
-        .agg(F.min_by("part", F.struct("layout", "part")).alias("part"), F.collect_list("part").alias("held_by"))
-    )
+    counted = forms.groupBy("host", "content").agg(F.expr("min(struct(form, part)) AS first")).select("host", "first.*")
 
     def with_counted(offers: DataFrame) -> DataFrame:
         return counted.unionByName(answer(offers), allowMissingColumns=True)
 
-    anchors = _per_part(partial(_offer_anchors, min_run=min_run), OFFERS, parsed, counted)
+    anchors = _per_part(partial(_offer_anchors, min_run=min_run), OFFERS, parsed)
     runs = _per_part(partial(_offer_runs, min_run=min_run), OFFERS, parsed, with_counted(anchors))
-    measured = _per_part(partial(_measure, min_run=min_run), _MEASURED, parsed, with_counted(runs))
-    return measured.withColumn("part", F.explode("held_by")).drop("held_by")
+    return _per_part(partial(_measure, min_run=min_run), _MEASURED, parsed, with_counted(runs))
 
 
 def _host_templates(measured: DataFrame) -> DataFrame:
-    """For each part, the slot of its host's articles and those that at least half of the host's pages have."""
+    """For each host, its ``page_count``, the slot of its articles and those that at least half of its pages have."""
     slots = (
         _per_part(_slot_totals, _SLOTS, measured)
-        .groupBy("host", "parts", "slot")
+        .groupBy("host", "slot")
         .agg(*(F.sum(F.col(name).cast("decimal(28)")).alias(name) for name in _TOTALS))
     )
     page_counts = slots.groupBy("host").agg(F.sum("pages_begun").cast("long").alias("page_count"))
@@ -150,16 +158,13 @@ def _host_templates(measured: DataFrame) -> DataFrame:
     stale = F.col("repeats") >= _BOILERPLATE_SLOT * F.col("blocks")
     return (
         look_up(slots, page_counts, ["host"], "left")
-        .groupBy("host", "parts", "page_count")
+        .groupBy("host", "page_count")
         .agg(
             F.max_by("slot", most_text).alias("article_slot"),
-            # If most articles are repeats too, the pages are versions of one another and share more than a template.
-            F.max_by(2 * F.col("pages_with_own_text") > F.col("pages"), most_text).alias("articles_differ"),
             F.collect_list(F.when(in_template, F.col("slot"))).alias("template_slots"),
             F.collect_list(F.when(in_template & stale, F.col("slot"))).alias("stale_slots"),
+            F.collect_list(F.when(in_template & ~stale & (F.col("pages") > 1), F.col("slot"))).alias("cleared_slots"),
         )
-        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .drop("parts")
     )
 
 
@@ -172,6 +177,7 @@ def _parse(chunk: pa.RecordBatch) -> Columns:
         "texts": [compress(text) for text in texts],
         "slots": [[block.slot for block in blocks] for blocks in pages],
         "roles": [[block.role for block in blocks] for blocks in pages],
+        "hinted": [[block.hinted for block in blocks] for blocks in pages],
     }
 
 
@@ -180,16 +186,23 @@ def _block_texts(pages: pa.Table) -> pa.Array:
     return pc.list_flatten(pc.split_pattern(lines, "\n"))
 
 
-def _extract(part: pa.Table, evidence: pa.Table) -> Columns:
+def _extract(part: pa.Table, evidence: pa.Table, min_run: int) -> Columns:
     counts = list_sizes(part["slots"])
-    offsets, texts = offsets_of(counts), _block_texts(part)
-    boilerplate = np.zeros(len(texts), np.bool_)
+    offsets, texts, roles = offsets_of(counts), _block_texts(part), flat(part["roles"])
+    boilerplate, suspect = np.zeros(len(texts), np.bool_), flat(part["hinted"])
     if len(evidence):
+        (host,) = evidence.slice(0, 1).to_pylist()
         # Only pages without blocks have no evidence.
-        places = pc.index_in(part["content"], evidence["content"]).fill_null(0).to_numpy()
-        boilerplate = _boilerplate(evidence)[ranges(offsets_of(list_sizes(evidence["slots"]))[places], counts)]
-
-    roles = np.where(boilerplate, Role.FURNITURE, flat(part["roles"]))
+        measured = evidence.take(pc.index_in(part["form"], evidence["form"]).drop_null())
+        slots, pages = flat(part["slots"]), owners(counts)
+        suspect = suspect & ~np.isin(slots, host["cleared_slots"])
+        in_article = ((slots == host["article_slot"]) | (roles >= Role.MAIN)) & (roles > Role.FURNITURE) & ~suspect
+        boilerplate = ~in_article & _covered_blocks(host, slots, flat(measured["shared_by"]), suspect, pages)
+        if (is_widespread := flat(measured["run_pages"]) >= _widespread_from(host["page_count"])).any():
+            texts = _cut_runs(texts, np.repeat(is_widespread, flat(measured["run_words"])), in_article, pages, min_run)
+            boilerplate |= pc.binary_length(texts).to_numpy() == 0
+
+    roles = np.where(boilerplate | (suspect & (roles < Role.MAIN)), Role.FURNITURE, roles)
     kept = roles >= _lowest_kept_role(roles, pc.binary_length(texts).to_numpy(), offsets)[owners(counts)]
     kept_texts = as_lists(texts.filter(kept), offsets_of(kept)[offsets])
     return {
@@ -208,26 +221,57 @@ def _lowest_kept_role(roles: np.ndarray, sizes: np.ndarray, offsets: np.ndarray)
     return np.select(believed, [Role.ARTICLE, Role.MAIN], Role.UNMARKED)
 
 
-def _distinct(part: pa.Table) -> pa.Table:
-    """One page for each content that has blocks. Where copies differ in markup, the lowest ``layout`` stands."""
-    order = pc.sort_indices(part["layout"])
-    contents = part["content"].take(order).combine_chunks().dictionary_encode().indices.to_numpy()
-    chosen = order.to_numpy()[np.unique(contents, return_index=True)[1]]
-    return part.take(chosen[list_sizes(part["slots"])[chosen] > 0])
+def _widespread_from(page_count: int) -> float:
+    """The pages that a widespread run is on: all of 4, 14 of 19, 60 of 100, and just over half of a million."""
+    return (page_count + _SIGNIFICANT * math.sqrt(page_count)) / 2
 
 
-def _pages_of(part: pa.Table, known: pa.Table) -> pa.Table:
-    """The pages that ``known`` tells a part to count, always in one order, with the parts they are ``held_by``."""
-    distinct, counted = _distinct(part), known.select(["content", "held_by"]).drop_null().sort_by("content")
-    pages = distinct.take(pc.index_in(counted["content"], distinct["content"]))
-    return pages.append_column("held_by", counted["held_by"])
+def _covered_blocks(
+    host: dict, slots: np.ndarray, shared_by: np.ndarray, suspect: np.ndarray, pages: np.ndarray
+) -> np.ndarray:
+    """For each block, whether repetition shows it to be boilerplate if it is not in the article."""
+    repeated = shared_by >= 2
+    beside_own_text = np.isin(pages, pages[(slots == host["article_slot"]) & ~repeated])
+    in_template, in_stale_slot = np.isin(slots, host["template_slots"]), np.isin(slots, host["stale_slots"])
+    rotating = repeated & (in_template | suspect) & (in_stale_slot | beside_own_text)
+    return rotating | (shared_by >= _widespread_from(host["page_count"]))
 
 
-def _contents(part: pa.Table) -> Columns | None:
-    if not part["host"][0].as_py():
-        return None
+def _cut_runs(
+    texts: pa.Array, is_widespread: np.ndarray, in_article: np.ndarray, pages: np.ndarray, min_run: int
+) -> pa.Array:
+    """The blocks' ``texts`` without the widespread runs of the articles. ``is_widespread`` tells of each word.
+
+    A word or two that a run from the next block happens to reach stay. The few own words of a covered block, such
+    as a date in a standing notice, go with it.
+    """
+    words = Words.of(texts)
+    blocks = words.texts()
+    covered = is_widespread & in_article[blocks]
+    run_lengths = np.diff(np.flatnonzero(is_first(blocks, covered)), append=len(blocks))
+    in_long_run = np.repeat(run_lengths >= min_run - 2 * _MARKS, run_lengths)
+    covered_words = np.bincount(blocks, covered)
+    goes_whole = (covered_words >= _COVERED * words.counts) & (words.counts - covered_words < min_run)
+    cut = (covered & in_long_run) | goes_whole[blocks]
+    left, article_words = (np.bincount(pages[blocks], in_article[blocks] & stays) for stays in (~cut, True))
+    kept = ~cut | (left < _BELIEVED * article_words)[pages[blocks]]
+    kept_words = words.strings().filter(kept).cast(pa.string())
+    return pc.binary_join(as_lists(kept_words, offsets_of(kept)[words.offsets]), " ")
+
+
+def _distinct(part: pa.Table) -> pa.Table:
+    """One page of each form that has blocks, in the order of the forms; none if the pages have no host."""
+    chosen = np.unique(part["form"].to_numpy(), return_index=True)[1]
+    return part.take(chosen[(list_sizes(part["slots"])[chosen] > 0) & bool(part["host"][0].as_py())])
+
+
+def _forms(part: pa.Table) -> Columns:
     distinct = _distinct(part.drop_columns("texts"))
-    return {name: distinct[name] for name in ("host", "part", "content", "layout")}
+    return {name: distinct[name] for name in ("host", "part", "content", "form")}
+
+
+def _is_counted(distinct: pa.Table, known: pa.Table) -> np.ndarray:
+    return np.isin(distinct["form"].to_numpy(), known["form"].drop_null().to_numpy())
 
 
 class _Streams:
@@ -250,6 +294,10 @@ class _Streams:
         sizes = np.bincount(self.pages)
         self.starts = ranges(offsets_of(sizes)[:-1], np.maximum(sizes - min_run, 0))
 
+    def counted_pages(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each token the number of its page, or -1 if that page is not counted."""
+        return np.where(is_counted[self.pages], self.pages, -1)
+
     def fingerprints(self, starts: np.ndarray) -> np.ndarray:
         return sliding_hashes(self.tokens.view(np.uint64), self._min_run)[starts]
 
@@ -267,51 +315,62 @@ def _anchor_bits(part: pa.Table) -> int:
     return part["host_bytes"][0].as_py().bit_length() + _SPARE_BITS
 
 
-def _offer_anchors(part: pa.Table, counted: pa.Table, min_run: int) -> Columns | None:
-    if part["parts"][0].as_py() == 1 or not len(counted):
+def _offer_anchors(part: pa.Table, min_run: int) -> Columns | None:
+    if part["parts"][0].as_py() == 1 or not len(distinct := _distinct(part)):
         return None
-    anchors, _ = _Streams(_pages_of(part, counted), min_run).anchors(_anchor_bits(part))
+    anchors, _ = _Streams(distinct, min_run).anchors(_anchor_bits(part))
     return offer(part, anchors, np.ones_like(anchors), bits=_anchor_bits(part))
 
 
 def _offer_runs(part: pa.Table, known: pa.Table, min_run: int) -> Columns | None:
-    """The runs whose anchor is in another part too, with their numbers of pages."""
+    """The runs whose anchor is in another part too, with their numbers of counted pages."""
     if not (elsewhere := counts_elsewhere(known)).any():
         return None
-    streams = _Streams(_pages_of(part, known), min_run)
+    distinct = _distinct(part)
+    streams = _Streams(distinct, min_run)
     starts = streams.starts[elsewhere[streams.anchors(_anchor_bits(part))[1]] > 0]
     fingerprints = streams.fingerprints(starts)
     order, ranks = suffix_array(fingerprints, 1)
-    pages = streams_by_rank(order, ranks, streams.pages[starts])[1:]
+    pages = streams_by_rank(order, ranks, streams.counted_pages(_is_counted(distinct, known))[starts])[1:]
     return offer(part, fingerprints[order[is_first(ranks[order])]], pages, places=starts)
 
 
 def _measure(part: pa.Table, known: pa.Table, min_run: int) -> Columns | None:
-    """For each block of the pages that a part counts, the most pages that share runs enough to cover it."""
-    if not len(known):
+    """For each block of a part's forms, the most pages that share runs enough to cover it.
+
+    The words of a form are also cut into runs, of ``run_words`` each, that as many pages share. ``run_pages`` is
+    that number where the run may be widespread and is not furniture anyway, and otherwise 0.
+    """
+    if not len(distinct := _distinct(part)):
         return None
-    distinct = _pages_of(part, known)
-    streams = _Streams(distinct, min_run)
+    streams, is_counted = _Streams(distinct, min_run), _is_counted(distinct, known)
     words, elsewhere = streams.words, np.zeros(len(streams.tokens), np.int64)
     if len(starts := offered_places(known)):
         elsewhere[starts] = counts_elsewhere(known)[np.unique(streams.fingerprints(starts), return_inverse=True)[1]]
-    sharing = sharing_streams(streams.tokens, streams.pages, min_run, elsewhere)[streams.word_places]
+    by_token = sharing_streams(streams.tokens, streams.counted_pages(is_counted), min_run, elsewhere)
+    sharing, blocks, is_text = np.maximum(by_token[streams.word_places], 1), words.texts(), flat(distinct["roles"]) > 0
 
-    ascending = np.sort((words.texts() << 32) + sharing).astype(np.int32)
+    ascending = np.sort((blocks << 32) + sharing).astype(np.int32)
     shared_by = ascending[words.offsets[1:] - np.ceil(_COVERED * words.counts).astype(np.int64)]
-    own_words = reduce_runs(np.add, _WORD_UNITS // sharing, words.offsets) * (flat(distinct["roles"]) > Role.FURNITURE)
+    own_words = reduce_runs(np.add, _WORD_UNITS // sharing, words.offsets) * is_text
     offsets = offsets_of(list_sizes(distinct["slots"]))
+    # The host has at least as many pages as share any one run.
+    run_pages = sharing * (is_text[blocks] & (sharing >= _widespread_from(sharing.max())))
+    runs = np.flatnonzero(is_first(streams.pages[streams.word_places], run_pages))
+    run_offsets = np.searchsorted(runs, words.offsets[offsets])
     return {
-        **{name: distinct[name] for name in ("host", "parts", "content", "held_by", "slots", "roles")},
-        "counted_by": distinct["part"],
+        **{name: distinct[name] for name in ("host", "part", "form", "slots")},
+        "is_counted": is_counted,
         "shared_by": as_lists(shared_by, offsets),
         "own_words": as_lists(own_words, offsets),
+        "run_words": as_lists(np.diff(runs, append=len(sharing)).astype(np.int32), run_offsets),
+        "run_pages": as_lists(run_pages[runs].astype(np.int32), run_offsets),
     }
 
 
 def _slot_totals(held: pa.Table) -> Columns | None:
     """What a part adds to the totals of each slot of its host."""
-    if not len(measured := held.filter(pc.equal(held["counted_by"], held["part"]))):
+    if not len(measured := held.filter(held["is_counted"])):
         return None
     pages, repeated = owners(list_sizes(measured["slots"])), flat(measured["shared_by"]) >= 2
     names, slots, blocks = np.unique(flat(measured["slots"]), return_inverse=True, return_counts=True)
@@ -319,29 +378,12 @@ def _slot_totals(held: pa.Table) -> Columns | None:
     def count(numbers: np.ndarray) -> np.ndarray:
         return np.bincount(numbers, minlength=len(names))
 
-    slot_on_page = (slots << 32) + pages
     return {
-        **{name: pa.repeat(measured[name][0], len(names)) for name in ("host", "parts")},
+        "host": pa.repeat(measured["host"][0], len(names)),
         "slot": names,
         "blocks": blocks,
         "repeats": count(slots[repeated]),
         "own_words": reduce_runs(np.add, flat(measured["own_words"])[np.argsort(slots)], offsets_of(blocks)),
-        "pages": count(np.unique(slot_on_page) >> 32),
-        "pages_with_own_text": count(np.unique(slot_on_page[~repeated]) >> 32),
+        "pages": count(np.unique((slots << 32) + pages) >> 32),
         "pages_begun": count(slots[is_first(pages)]),
     }
-
-
-def _boilerplate(evidence: pa.Table) -> np.ndarray:
-    """For each block of some distinct pages of one host, whether repetition shows it to be boilerplate."""
-    (host,) = evidence.slice(0, 1).to_pylist()
-    pages = owners(list_sizes(evidence["slots"]))
-    slots, roles, shared_by = (flat(evidence[name]) for name in ("slots", "roles", "shared_by"))
-    repeated, in_article_slot = shared_by >= 2, slots == host["article_slot"]
-    with_own_text = np.unique(pages[in_article_slot & ~repeated])
-
-    fewest = np.where(roles >= Role.MAIN, _FEWEST_ARTICLES, _FEWEST_PAGES)
-    everywhere = shared_by >= np.maximum(_NEARLY_ALL * host["page_count"], fewest)
-    in_template, in_stale_slot = np.isin(slots, host["template_slots"]), np.isin(slots, host["stale_slots"])
-    rotating = repeated & in_template & (in_stale_slot | np.isin(pages, with_own_text))
-    return np.where(in_article_slot | (roles >= Role.MAIN), everywhere & host["articles_differ"], everywhere | rotating)

@@ -27,9 +27,10 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 def streams_by_rank(order: np.ndarray, ranks: np.ndarray, streams: np.ndarray) -> np.ndarray:
-    """For each rank of a suffix array, the number of streams in its interval. Ranks begin at 1."""
-    holders = np.sort((ranks[order] << 32) + streams[order])
-    return np.bincount(holders[is_first(holders)] >> 32)
+    """For each rank of a suffix array, from 1, the number of streams in its interval. Negative ones do not count."""
+    counted = order[streams[order] >= 0]
+    holders = np.sort((ranks[counted] << 32) + streams[counted])
+    return np.bincount(holders[is_first(holders)] >> 32, minlength=ranks.max(initial=0) + 1)
 
 
 def sharing_streams(
@@ -37,7 +38,8 @@ def sharing_streams(
 ) -> np.ndarray:
     """For each token, the most streams that share a run of at least ``min_run`` tokens through it.
 
-    ``streams`` numbers the stream of each token. Every stream must end in a token that no other has.
+    ``streams`` numbers the stream of each token, negatively if it is not to be counted. Every stream must end in a
+    token that no other has.
     A longer shared run consists of shared runs of ``min_run``, so no deeper order is needed.
     ``elsewhere`` counts, for the run that starts at each token, the streams besides these that hold it.
     """

@@ -1,7 +1,9 @@
 import html
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -119,6 +121,130 @@ def test_without_an_article_element_the_title_shows_where_the_article_is(spark):
     assert extracted(spark, [(None, markup) for markup in layouts]) == [f"Title\n\n{first}\n\n{second}"] * 3
 
 
+# Made-up layouts whose wrappers or sections look like furniture.
+LAYOUTS = [
+    "<article>{title}{first}{rest}</article>",
+    "<form><nav>Home</nav><article>{title}{first}{rest}<form><label>Mail</label></form></article></form>",
+    "<form><div>{first}{rest}</div></form>",
+    '<div class="content-sidebar-wrap"><article>{first}{rest}</article><aside>{other}</aside></div>',
+    '<div class="page sticky-header"><header>Site</header><article>{title}{first}{rest}</article></div>',
+    '<main><div class="sticky-header"><article>{title}{first}{rest}</article></div></main>',
+    '<div class="ad-free sidebar"><article>{title}{first}{rest}</article></div>',
+    "<header>Site<article>{title}{first}{rest}</article>",
+    '<article>{title}{first}<section id="side-effects">{rest}</section></article>',
+    '<article>{title}{first}<div id="side-effects"><div id="rare-side-effects">{rest}</div></div></article>',
+    '<article>{title}{first}<div class="inline-ad">{other}{other}</div>{rest}</article>',
+    '<div>{first}{rest}</div><div class="related-posts"><article><p>Read about other things</article></div>',
+]
+
+
+def test_no_name_or_tag_around_or_within_an_article_takes_it_away_while_comments_still_go(spark):
+    rng, pages, articles = random.Random(22), [], []
+    for number, layout in enumerate(LAYOUTS):
+        for url in [f"//site{number}.example/"] * 30 + [f"//alone{number}.example/", None]:
+            title, first, second, third, other, remark = prose(rng, 5), *(prose(rng, 40) for _ in range(5))
+            markup = layout.format(
+                title=f"<h1>{title}</h1>", first=f"<p>{first}", rest=f"<p>{second}<p>{third}", other=f"<p>{other}"
+            )
+            pages.append((url, f'{markup}<ol class="comment-list"><li><article><p>{remark * 9}</article></ol>'))
+            articles.append("\n\n".join([title] * ("{title}" in layout) + [first, second, third]))
+    assert extracted(spark, pages) == articles
+
+
+def test_the_host_clears_or_confirms_a_suspicious_name(spark):
+    # Made-up pages without any article element.
+    rng, pages, articles = random.Random(23), [], []
+    offer = f'<div class="signup-box"><h3>Letters</h3><p>{prose(rng, 40)}</div>'
+    for number in range(12):
+        first, second = prose(rng, 120), prose(rng, 60)
+        markup = f'<div><p>{first}</div><div id="share-prices"><p>{second}</div>{offer * (number % 4 == 0)}'
+        pages.append(("//a.example/", markup))
+        articles.append(f"{first}\n\n{second}")
+    assert extracted(spark, [*pages, ("//alone.example/", markup)]) == [*articles, first]
+
+
+def test_an_unmarked_advert_within_the_articles_goes_on_small_and_large_hosts(spark):
+    # Made-up pages and adverts.
+    rng, pages, articles = random.Random(24), [], []
+    for with_advert, count in ((5, 5), (19, 19), (20, 20), (80, 100), (300, 500)):
+        for style, joint in enumerate(("<p>{}<p>", "<br>{}<p>", "<p>{} ", "<div>{}</div><p>")):
+            advert = " ".join(f"buy{word}" for word in prose(rng, 12).split())
+            for number in range(count):
+                first, second = prose(rng, 30), prose(rng, 30)
+                between = joint.format(advert) if number < with_advert else "<p>"
+                pages.append((f"//h{count}-{style}.example/", f"<article><p>{first}{between}{second}</article>"))
+                articles.append(f"{first}\n\n{second}")
+    assert extracted(spark, pages) == articles
+
+
+def by_brute_force(markups: list[str]) -> list[str]:
+    """The texts of one host's pages, from a dictionary of all their runs of eight tokens."""
+    pages, holders, streams = {markup: text_blocks(markup) for markup in markups}, defaultdict(set), {}
+    for markup, blocks in pages.items():
+        streams[markup] = [token for one in blocks for token in [one.slot] * 2 + one.text.split() + [one.slot] * 2]
+        for at in range(len(streams[markup]) - 7):
+            holders[tuple(streams[markup][at : at + 8])].add(markup)
+    sharing, repeats, own_words, having = {}, defaultdict(list), Counter(), defaultdict(set)
+    for markup, tokens in streams.items():
+        runs = [len(holders[tuple(tokens[at : at + 8])]) for at in range(len(tokens))]
+        by_word = (max(1, *runs[max(at - 7, 0) : at + 1]) for at, token in enumerate(tokens) if isinstance(token, str))
+        sharing[markup] = [[next(by_word) for _ in block.text.split()] for block in pages[markup]]
+        for block, counts in zip(pages[markup], sharing[markup], strict=True):
+            repeats[block.slot].append(is_covered(counts, 2))
+            own_words[block.slot] += sum(Fraction(block.role > 0, count) for count in counts)
+            having[block.slot].add(markup)
+    widespread, article_slot = len(pages) / 2 + len(pages) ** 0.5, max(sorted(own_words), key=own_words.get)
+
+    def text_of(markup: str) -> str:
+        measured = list(zip(pages[markup], sharing[markup], strict=True))
+        has_own_text = any(block.slot == article_slot and not is_covered(counts, 2) for block, counts in measured)
+        remaining = []
+        for block, counts in measured:
+            in_template, is_stale = 2 * len(having[block.slot]) >= len(pages), np.mean(repeats[block.slot]) >= 0.7
+            suspect = block.hinted and not (in_template and not is_stale and len(having[block.slot]) > 1)
+            rotating = is_covered(counts, 2) and (in_template or suspect) and (is_stale or has_own_text)
+            if block.role and not suspect and (block.slot == article_slot or block.role >= Role.MAIN):
+                runs = groupby(zip(block.text.split(), counts, strict=True), lambda word: word[1] >= widespread)
+                runs = [(is_widespread, [word for word, _ in run]) for is_widespread, run in runs]
+                left = [word for is_widespread, run in runs if not is_widespread or len(run) < 4 for word in run]
+                goes_whole = is_covered(counts, widespread) and sum(count < widespread for count in counts) < 8
+                remaining.append((block, [] if goes_whole else left))
+            elif block.role > suspect and not rotating and not is_covered(counts, widespread):
+                remaining.append((block, None))
+        article = [(len(left), len(block.text.split())) for block, left in remaining if left is not None]
+        is_version = sum(left for left, _ in article) < 0.2 * sum(words for _, words in article)
+        texts = [(one.role, one.text if left is None or is_version else " ".join(left)) for one, left in remaining]
+        size = {lowest: sum(len(text.encode()) for role, text in texts if role >= lowest) for lowest in Role}
+        lowest = max(role for role in Role if size[role] >= 0.2 * size[Role.UNMARKED])
+        return "\n\n".join(text for role, text in texts if text and role >= lowest)
+
+    return list(map(text_of, markups))
+
+
+def is_covered(counts: list[int], pages: float) -> bool:
+    return sum(count >= pages for count in counts) >= 0.6 * len(counts)
+
+
+def test_random_hosts_give_the_texts_of_a_brute_force_extractor(spark, many_partitions):
+    rng, hosts = random.Random(25), []
+    wrappers = ["<p>{}</p>"] * 4 + ["<center>{}</center>", "<nav>{}</nav>", '<div id="side-note"><p>Note<p>{}</div>']
+    for count in (1, 2, 3, 4, 6, 9, 15, 25, 40) * 3:
+        places = [(rng.choice(wrappers), prose(rng, rng.choice([2, 5, 12, 60])), rng.random() * 1.3) for _ in range(6)]
+        layout, markups = rng.choice(["{}{}{}{}{}{}", "{}<article>{}{}{}{}</article>{}"]), []
+        for _ in range(count):
+            blocks = []
+            for wrapper, standing, chance in places:
+                own = [prose(rng, rng.choice([0, 0, 0, 1, 20])) for _ in range(2)]
+                blocks.append(wrapper.format(f" {standing if rng.random() < chance else prose(rng, 30)} ".join(own)))
+            markups += [layout.format(*blocks)] * rng.choice([1, 1, 3])
+        hosts.append(markups)
+    pages = [(f"//h{number}.example/", markup) for number, markups in enumerate(hosts) for markup in markups]
+    expected = [text for markups in hosts for text in by_brute_force(markups)]
+    assert extracted(spark, pages, part_pages=6) == expected
+    by_markup_alone = extracted(spark, [(None, markup) for _, markup in pages])
+    assert sum(alone != text for alone, text in zip(by_markup_alone, expected, strict=True)) > len(pages) / 2
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(12), 200_000)
     cases = [
@@ -138,7 +264,7 @@ def test_odd_rows(spark):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <a> </a> <nav> <br> <b < > \" = x <!--".split())))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
-    assert all(text == text.strip() != "" and role in list(Role) for text, _, role in text_blocks("".join(parts)))
+    assert all(text == text.strip() != "" and role in list(Role) for text, _, role, _ in text_blocks("".join(parts)))
 
 
 @settings(deadline=None, database=None)
