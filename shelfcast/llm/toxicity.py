@@ -3,6 +3,10 @@
 Spark counts every word and stem in the labelled sample and keeps those that significantly favour toxic
 documents as *markers*. A cumulative-link model then gives each marker one weight, which all the ordered
 thresholds between the grades share.
+
+A text is as bad as its worst passage. Its features are the counts of the markers in the window of words, out of
+all its windows, that weighs most. So clean text beyond that window does not dilute abuse, and stray markers that
+lie far apart in a long text do not add up.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import whole_number
-from shelfcast.llm.arrays import Vocabulary
-from shelfcast.llm.linear import SPARSE_COLUMNS, SparseRows
+from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, offsets_of, owners, ranges
+from shelfcast.llm.linear import SparseRows
 from shelfcast.llm.ordinal import OrdinalModel
-from shelfcast.llm.tasks import Columns, broadcast_if_few, id_and_text, keep_texts, map_texts
+from shelfcast.llm.tasks import Columns, flat, id_and_text, keep_texts, list_sizes, map_texts
 from shelfcast.llm.words import NOT_ALPHANUMERIC, Words, hash_ranges
+from shelfcast.operators.skew import broadcast_if_few
 from shelfcast.sources.scratch import materialize
 
 _STEM_BYTES = (4, 5, 6)
@@ -28,6 +33,8 @@ _MIN_LIFT, _MIN_EVIDENCE = 3, 12
 _PENALTY = 0.1
 # A marker counts as abusive in itself if this share of its occurrences is in toxic documents.
 _ABUSIVE = 0.9
+# The weights decide which window is worst, so choosing windows and fitting take turns this many times.
+_FITS = 3
 
 
 @dataclass(frozen=True)
@@ -35,11 +42,13 @@ class ToxicityModel:
     """Scores texts from grade 0, clean, up to the highest grade that it was fitted on.
 
     A null or empty text has no markers, and a long one is read whole. Every row is scored on its own, also if
-    its id is null or repeated. A model fitted without toxic examples finds nothing toxic.
+    its id is null or repeated, and other columns are ignored. A model fitted without toxic examples, or on an
+    empty table, finds nothing toxic.
     """
 
     markers: Vocabulary
     ordinal: OrdinalModel
+    window_words: int
 
     @classmethod
     def fit(
@@ -48,15 +57,16 @@ class ToxicityModel:
         labels: DataFrame,
         split_flags_into: int = 1,
         training_rows: int = 40_000,
-        max_markers: int = 20_000,
+        window_words: int = 150,
     ) -> ToxicityModel:
         """Fit on at most ``training_rows`` of ``labels`` (``doc_id``, ``grade``) with their texts in ``docs``.
 
         Labels with a null or negative value are ignored. Copies of a text count once, at their highest grade.
-        If the labels are mere flags, 0 or 1, the flagged documents are ranked by how much abusive language they
-        hold and split into ``split_flags_into`` equally large grades.
+        If the labels are mere flags, 0 or 1, the flagged documents are ranked by the abusive language in their
+        worst window and split at its quantiles into ``split_flags_into`` grades. Ties share the lower grade.
         """
-        for name, value in {"split_flags_into": split_flags_into, "training_rows": training_rows}.items():
+        sizes = {"split_flags_into": split_flags_into, "training_rows": training_rows, "window_words": window_words}
+        for name, value in sizes.items():
             whole_number(value, name, at_least=1)
         chosen = (
             labels.selectExpr("CAST(doc_id AS BIGINT)", "CAST(grade AS INT)")
@@ -66,20 +76,29 @@ class ToxicityModel:
         )
         labelled = id_and_text(docs).join(broadcast_if_few(chosen, training_rows), "doc_id")
         sample = materialize(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
-        markers = _find_markers(sample, whole_number(max_markers, "max_markers", at_least=1))
+        markers = _find_markers(sample)
 
         def examples(chunk: pa.RecordBatch) -> Columns:
-            return {"grade": chunk["grade"], **_features(chunk["text"], markers).columns()}
-
-        table = map_texts(sample, examples, f"grade INT, {SPARSE_COLUMNS}").toArrow()
-        rows, grades = SparseRows.from_table(table), table["grade"].to_numpy()
-        top_grade = grades.max(initial=1)
+            hits = _Hits.of(chunk["text"], markers)
+            words, numbers = (as_lists(values.astype(np.int32), hits.offsets) for values in (hits.words, hits.markers))
+            return {"grade": chunk["grade"], "length": hits.lengths, "words": words, "markers": numbers}
+
+        table = map_texts(sample, examples, "grade INT, length BIGINT, words ARRAY<INT>, markers ARRAY<INT>").toArrow()
+        grades, lengths = table["grade"].to_numpy(), table["length"].to_numpy()
+        hits = _Hits(offsets_of(list_sizes(table["words"])), flat(table["words"]), flat(table["markers"]), lengths)
+        top_grade, weights = grades.max(initial=1), np.ones(len(markers))
         if top_grade == 1:
-            grades, top_grade = _split_flags(rows, len(markers), grades, split_flags_into), split_flags_into
-        return cls(markers, OrdinalModel.fit(rows, len(markers), grades, top_grade, _PENALTY))
+            top_grade = split_flags_into
+            grades = graded_by_quantile(grades, _amount_of_abuse(hits, len(markers), grades, window_words), top_grade)
+        for _ in range(_FITS):
+            windows = hits.worst_windows(weights, window_words)
+            ordinal = OrdinalModel.fit(windows, len(markers), grades, top_grade, _PENALTY)
+            weights = ordinal.weights
+        return cls(markers, ordinal, window_words)
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
-        return self.ordinal.exceedance(_features(texts, self.markers))
+        windows = _Hits.of(texts, self.markers).worst_windows(self.ordinal.weights, self.window_words)
+        return self.ordinal.exceedance(windows)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``doc_id``, the expected grade ``severity``, and the probability ``p_toxic`` of any grade above 0.
@@ -99,60 +118,92 @@ class ToxicityModel:
         return keep_texts(docs, lambda texts: self.exceedance(texts)[:, 0] < threshold)
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every lower-cased word and stem, and each text's number of words."""
+def _occurrences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The lower-cased words, and for every word and stem the number of its word and its hash."""
     lowered = [text.decode(errors="replace").lower() for text in texts.cast(pa.large_binary()).to_pylist()]
     words = Words.of(pa.array(lowered, pa.large_string()), NOT_ALPHANUMERIC)
-    rows, hashes = [words.texts()], [words.hashes()]
+    places, hashes = [np.arange(len(words.starts))], [words.hashes()]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
-        rows.append(rows[0][longer])
+        places.append(longer)
         hashes.append(hash_ranges(words.data, words.starts[longer], np.full(len(longer), size), seed=1))
-    return np.concatenate(rows), np.concatenate(hashes), words.counts
+    return words, np.concatenate(places), np.concatenate(hashes)
 
 
-def _features(texts: pa.Array, markers: Vocabulary) -> SparseRows:
-    """Counts of markers over the root of the length: a long text is allowed a few by chance, but no tirade."""
-    rows, hashes, lengths = _occurrences(texts)
-    found, numbers = markers.find(hashes)
-    return SparseRows.counting(rows[found], numbers, 10 / np.sqrt(lengths + 50))
+@dataclass(frozen=True)
+class _Hits:
+    """The ``markers`` in some texts and the ``words`` they stand at, in order; text ``t``'s from ``offsets[t]``."""
+
+    offsets: np.ndarray
+    words: np.ndarray
+    markers: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, markers: Vocabulary) -> _Hits:
+        words, places, hashes = _occurrences(texts)
+        found, numbers = markers.find(hashes)
+        order = np.argsort(places[found], kind="stable")
+        in_order = places[found[order]]
+        return cls(np.searchsorted(in_order, words.offsets), in_order, numbers[order], words.counts)
+
+    def worst_windows(self, weights: np.ndarray, width: int) -> SparseRows:
+        """For each text, the counts of the markers in its heaviest ``width`` words that begin at a marker.
+
+        They are divided by the root of the window's length, so the same words count for more in a shorter text.
+        A text in which no such window weighs more than 0 has no features.
+        """
+        rows = owners(np.diff(self.offsets))
+        places, so_far = (rows << 32) + self.words, np.append(0, np.cumsum(weights[self.markers]))
+        starts = np.flatnonzero(is_first(places))
+        stops = np.searchsorted(places, places[starts] + width)
+        sums = so_far[stops] - so_far[starts]
+        worst = np.lexsort((-sums, rows[starts]))[is_first(rows[starts])]
+        worst = worst[sums[worst] > 0]
+        inside = ranges(starts[worst], stops[worst] - starts[worst])
+        units = 10 / np.sqrt(np.minimum(self.lengths, width) + 50)
+        return SparseRows.counting(rows[inside], self.markers[inside], units)
 
 
 def _count_holders(chunk: pa.RecordBatch) -> Columns:
     """For each word and stem, the numbers of toxic and of clean texts in the chunk that hold it."""
-    rows, hashes, _ = _occurrences(chunk["text"])
+    words, places, hashes = _occurrences(chunk["text"])
     distinct, numbers = np.unique(hashes, return_inverse=True)
-    held = SparseRows.counting(rows, numbers, np.ones(len(chunk)))
+    held = SparseRows.counting(words.texts()[places], numbers, np.ones(len(chunk)))
     is_toxic = np.repeat(chunk["grade"].to_numpy() > 0, np.diff(held.offsets))
     toxic, clean = (np.bincount(held.features[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
     return {"feature": distinct.view(np.int64), "toxic": toxic, "clean": clean}
 
 
-def _find_markers(sample: DataFrame, most: int) -> Vocabulary:
+def _find_markers(sample: DataFrame) -> Vocabulary:
+    """All words and stems of the labelled sample that pass the test, however many they are."""
     toxic, clean = (max(count, 1) for count in sample.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first())
 
     def surprise(side: str, documents: int) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * documents / (toxic + clean)
         return 2 * F.col(side) * F.log(F.greatest(side, F.lit(1)) / expected)
 
-    best = (
+    markers = (
         map_texts(sample, _count_holders, "feature BIGINT, toxic BIGINT, clean BIGINT")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") * clean >= F.col("clean") * toxic * _MIN_LIFT)
         .select("feature", (surprise("toxic", toxic) + surprise("clean", clean)).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
     )
-    return Vocabulary(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    return Vocabulary(markers.toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _amount_of_abuse(hits: _Hits, markers: int, flags: np.ndarray, window_words: int) -> np.ndarray:
+    """For each text, the most markers in one window that are abusive in themselves."""
+    in_flagged = np.bincount(hits.markers, np.repeat(flags, np.diff(hits.offsets)), markers)
+    is_abusive = in_flagged >= _ABUSIVE * np.bincount(hits.markers, minlength=markers)
+    return hits.worst_windows(is_abusive, window_words).times(is_abusive)
 
 
-def _split_flags(rows: SparseRows, width: int, flags: np.ndarray, grades: int) -> np.ndarray:
-    """0 for unflagged rows; for the others 1 to ``grades``, by their quantile in the amount of abusive markers."""
+def graded_by_quantile(flags: np.ndarray, amounts: np.ndarray, grades: int) -> np.ndarray:
+    """0 for unflagged rows; for the others 1 to ``grades``, by the quantile of their amount."""
     if not flags.any():
         return flags
-    in_flagged, in_all = (rows.transposed_times(counted, width) for counted in (flags, np.ones(len(flags))))
-    abuse = rows.times(in_flagged >= _ABUSIVE * in_all)
-    limits = np.quantile(abuse[flags > 0], np.arange(1, grades) / grades)
-    return flags * (1 + np.searchsorted(limits, abuse))
+    limits = np.quantile(amounts[flags > 0], np.arange(1, grades) / grades)
+    return flags * (1 + np.searchsorted(limits, amounts))

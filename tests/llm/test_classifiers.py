@@ -1,15 +1,21 @@
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfcast.llm import quality
+from shelfcast.llm.arrays import Vocabulary
 from shelfcast.llm.linear import SparseRows
 from shelfcast.llm.ordinal import OrdinalModel
 from shelfcast.llm.quality import QualityModel
 from shelfcast.llm.queries import quality_scores, read_table
-from shelfcast.llm.toxicity import ToxicityModel
-from shelfcast.llm.weak_labels import LabelModel
-from tests.llm.support import ODD_TEXTS, documents, prose
+from shelfcast.llm.toxicity import ToxicityModel, graded_by_quantile
+from shelfcast.llm.weak_labels import LABELLERS, LabelModel, Traits, cast_votes
+from shelfcast.llm.words import Words
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import data_dir, frame, plan_of
 
 GRADES = "doc_id BIGINT, grade INT"
@@ -62,7 +68,7 @@ def test_ordinal_regression_recovers_simulated_weights_and_thresholds():
     assert model.exceedance(rows).sum(axis=1).mean() == pytest.approx(grades.mean(), abs=0.01)
 
 
-def test_toxicity_is_recognised_in_held_out_documents(spark):
+def test_toxicity_is_recognised_in_held_out_documents_however_much_clean_text_surrounds_them(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     flags = labels.selectExpr("doc_id", "toxic AS grade")
     model = ToxicityModel.fit(docs, flags.where("doc_id % 4 > 0"), split_flags_into=3)
@@ -70,6 +76,14 @@ def test_toxicity_is_recognised_in_held_out_documents(spark):
     assert held_out.toxic[1] > 0.93 and held_out.toxic[0] < 0.005
     assert len(model.ordinal.thresholds) == 3 and held_out.severity[0] < 0.05 and 1.5 < held_out.severity[1] < 2.5
 
+    rng, texts = random.Random(17), dict(stored_rows("sf0.1", "documents", "doc_id", "text"))
+    unseen = [row for row in stored_rows("sf0.1", "labels", "doc_id", "toxic") if row[0] % 4 == 0]
+    clean, toxic = ([texts[doc_id] for doc_id, flag in unseen if flag == wanted] for wanted in (0, 1))
+    padding = [" ".join(" ".join(rng.sample(clean, 100)).split()[:20_000]) for _ in range(200)]
+    padded = [f"{pad[:60_000]} {text} {pad[60_000:]}" for text, pad in zip(toxic, padding, strict=False)]
+    caught, false_alarms = (model.exceedance(pa.array(own))[:, 0] >= 0.5 for own in (padded, padding))
+    assert np.mean(caught) > 0.9 and np.mean(false_alarms) < 0.005
+
 
 def test_graded_labels_order_the_severities_and_odd_rows_are_scored(spark, many_partitions):
     # Nonsense words stand in for abuse of rising severity.
@@ -83,3 +97,98 @@ def test_graded_labels_order_the_severities_and_odd_rows_are_scored(spark, many_
     scored = model.score(docs).collect()
     assert [round(row.severity) for row in scored[:4]] == [0, 1, 2, 3]
     assert [row.doc_id for row in scored if row.toxic] == [1, 2, 3, 4] and len(scored) == docs.count()
+
+
+def test_planted_grades_come_out_in_order_at_any_length(spark):
+    # A nonsense word stands in for abuse, which is the graver the more often it comes within a passage.
+    rng = random.Random(18)
+
+    def planted(grade: int, words: int) -> str:
+        passage = " ".join(f"zork {prose(rng, 5)}" for _ in range([0, 2, 5, 9][grade]))
+        return f"{prose(rng, words // 2)} {passage} {prose(rng, words // 2)}"
+
+    grades = [0, 0, 0, 0, 0, 1, 2, 3] * 60
+    docs = documents(spark, [(doc_id, planted(grade, rng.randint(10, 400))) for doc_id, grade in enumerate(grades)])
+    for labels in (grades, [min(grade, 1) for grade in grades]):
+        model = ToxicityModel.fit(docs, frame(spark, GRADES, enumerate(labels)), split_flags_into=3)
+        for words in (10, 200, 2000, 20_000):
+            severities = model.exceedance(pa.array([planted(grade, words) for grade in range(4)])).sum(axis=1)
+            assert all(np.diff(severities) > 0) and severities[0] < 0.1 < 0.9 < severities[1]
+            if labels is grades and words >= 200:
+                assert severities == pytest.approx(range(4), abs=0.2)
+
+
+def test_equal_amounts_of_abuse_share_the_lower_grade():
+    flags = np.array([0, 1, 1, 1, 1, 1, 1])
+    assert graded_by_quantile(flags, np.array([9, 1, 2, 3, 4, 5, 6]), 3).tolist() == [0, 1, 1, 2, 2, 3, 3]
+    assert graded_by_quantile(flags, np.array([9, 2, 2, 2, 2, 2, 6]), 3).tolist() == [0, 1, 1, 1, 1, 1, 3]
+
+
+def logistic(margin: float) -> float:
+    return 1 / (1 + math.exp(-margin))
+
+
+def grade_probabilities(margin: float, thresholds) -> list[float]:
+    return [above - higher for above, higher in pairwise([1, *(logistic(margin - limit) for limit in thresholds), 0])]
+
+
+def test_severity_is_the_expected_grade_of_the_worst_window_by_brute_force(spark):
+    rng, weight_of, thresholds = random.Random(19), {"zork": 1.5, "quux": 0.7, "kind": -1.0}, [1.5, 3.0, 4.0]
+    hashes = Words.of(pa.array(list(weight_of))).hashes()
+    ordinal = OrdinalModel(np.array(list(weight_of.values()))[np.argsort(hashes)], np.array(thresholds))
+    model = ToxicityModel(Vocabulary(hashes), ordinal, window_words=6)
+    texts = [["zork"], *(rng.choices([*weight_of, *"abcdef"], k=rng.randint(0, 40)) for _ in range(300))]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    scored = model.score(docs).collect()
+    for words, row in zip(texts, scored, strict=True):
+        windows = [words[at : at + 6] for at, word in enumerate(words) if word in weight_of]
+        worst = max(sum(weight_of.get(word, 0) for word in window) for window in [[], *windows])
+        chances = grade_probabilities(worst * 10 / math.sqrt(min(len(words), 6) + 50), thresholds)
+        assert (row.severity, row.p_toxic) == pytest.approx((np.arange(4) @ chances, 1 - chances[0]))
+    right_at_threshold = docs.where("doc_id = 0"), scored[0].p_toxic
+    assert model.score(*right_at_threshold).first().toxic and model.keep(*right_at_threshold).count() == 0
+
+
+def test_no_small_change_improves_the_plainly_written_ordinal_likelihood():
+    rng = np.random.default_rng(20)
+    counts = rng.poisson(0.6, (300, 3))
+    grades = np.searchsorted([0.5, 1.5, 3.0], counts @ [1.5, -0.5, 0.8] + rng.logistic(size=300))
+    rows = SparseRows(np.arange(0, 901, 3), np.tile(np.arange(3), 300), counts.ravel())
+    model = OrdinalModel.fit(rows, 3, grades, top_grade=3, penalty=0.1)
+
+    def fit(parameters: np.ndarray) -> float:
+        margins, thresholds = counts @ parameters[:3], parameters[3:]
+        chances = (grade_probabilities(margin, thresholds)[grade] for margin, grade in zip(margins, grades))
+        return sum(map(math.log, chances)) - 0.05 * sum(parameters[:3] ** 2)
+
+    best = np.append(model.weights, model.thresholds)
+    assert all(fit(best + step) < fit(best) for step in [*np.eye(6) * 0.02, *np.eye(6) * -0.02])
+
+
+def test_the_quality_model_equals_plain_expectation_maximisation_and_a_plain_scorer(spark):
+    texts = [text for (text,) in stored_rows("sf0.001", "documents", "text")]
+    docs = documents(spark, enumerate(texts))
+    model, traits = QualityModel.fit(docs), [Traits(pa.array([text])) for text in texts]
+    votes = [cast_votes(own, LABELLERS)[0].tolist() for own in traits]
+
+    good = [0.2 if -1 in own else 1.0 for own in votes]
+    for _ in range(100):
+        share, joint = (sum(good) + 3) / (len(good) + 4), []
+        for truth, prior, imagined_right in ((1, share, 3.8), (-1, 1 - share, 2)):
+            beliefs, likelihoods = [p if truth == 1 else 1 - p for p in good], [prior] * len(votes)
+            for column in zip(*votes, strict=True):
+                right = imagined_right + sum(p for p, vote in zip(beliefs, column) if vote == truth)
+                right /= 4 + sum(p for p, vote in zip(beliefs, column) if vote)
+                chance_of = {truth: right, -truth: 1 - right, 0: 1}
+                likelihoods = [so_far * chance_of[vote] for so_far, vote in zip(likelihoods, column)]
+            joint.append(likelihoods)
+        good = [if_good / (if_good + if_junk) for if_good, if_junk in zip(*joint, strict=True)]
+    assert model.label_model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-4)
+
+    scores = [row.quality for row in model.score(docs).collect()]
+    sums = [math.fsum(model.weights[feature] for feature in quality._features(own).ravel()) for own in traits]
+    means = [total / (own.words.counts[0] + 8) for total, own in zip(sums, traits, strict=True)]
+    assert scores == pytest.approx([logistic(mean + model.weights[-1]) for mean in means])
+    assert np.abs(np.subtract(scores, good)).mean() < 0.02 and 0.5 < np.mean(good) < 0.95
+    right_at_threshold = docs.where("doc_id = 0"), model.score(docs.where("doc_id = 0")).first().quality
+    assert model.score(*right_at_threshold).first().kept and model.keep(*right_at_threshold).count() == 1
