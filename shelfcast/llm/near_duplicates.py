@@ -7,7 +7,9 @@ A crowded one never does; its documents are settled without loss in two steps:
 1. Two similar sets must share one of their rarest shingles (the prefix and position filters of Xiao,
    Wang, Lin and Yu, 2008). Under each such shingle, all documents are tried against the most typical one.
    This joins most of a large group with a number of comparisons proportional to its size.
-2. Only pairs that still lie in different components, and that the filters cannot rule out, are tried.
+2. Only pairs that still lie in different components, and that the filters cannot rule out, are tried. Texts made
+   from one template share even their rarest shingles, so a bitmap filter (Sandes, Teodoro and Melo, 2020) is tested
+   within the join: a pair that it rules out never becomes a row.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, whole_number
-from shelfcast.llm.arrays import as_lists, offsets_of
+from shelfcast.llm.arrays import as_lists, offsets_of, owners
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.llm.minmax_hash import MinMaxHash, shingle_sets
-from shelfcast.llm.tasks import Columns, broadcast_if_few, id_and_text, map_texts
-from shelfcast.operators.skew import look_up
+from shelfcast.llm.tasks import Columns, id_and_text, map_texts
+from shelfcast.operators.skew import broadcast_if_few, look_up
 from shelfcast.sources.scratch import materialize
 
+# A set's bitmap has this many 64-bit words. It can prove differences of up to about 400 shingles.
+_BITMAP_WORDS = 16
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-6, crowd: int = 8
@@ -40,7 +45,8 @@ def near_duplicates(
     Buckets of more than ``crowd`` documents take the second route of this module, which loses no link.
 
     A null or blank text has no shingles and no links. Texts of any length are read whole. Rows without an
-    id are left out. Rows that share an id each get a row, and share a component.
+    id are left out. Rows that share an id each get a row, and share a component. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     whole_number(shingle_words, "shingle_words", at_least=1)
     whole_number(crowd, "crowd", at_least=1)
@@ -62,7 +68,7 @@ def near_duplicates(
 
     first_pairs = _small_bucket_pairs(members.where(F.col("count") <= crowd)).union(_pairs_with_hubs(prefixes))
     roots = smallest_reachable(_confirm(first_pairs, sets, threshold))
-    last_links = _confirm(_pairs_across_components(prefixes, roots), sets, threshold)
+    last_links = _confirm(_pairs_across_components(prefixes, roots, sets, threshold), sets, threshold)
     copies = look_up(worded, originals.selectExpr("fingerprint", "doc_id AS original"), ["fingerprint"])
     roots = smallest_reachable(last_links.union(roots).union(copies.select("doc_id", "original")))
     return (
@@ -110,17 +116,25 @@ def _sign(docs: DataFrame, width: int, hasher: MinMaxHash) -> DataFrame:
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     def work(chunk: pa.RecordBatch) -> Columns:
         sets = shingle_sets(chunk["text"], width)
-        sizes = [len(shingles) for shingles in sets]
+        sizes, shingles = [len(own) for own in sets], np.concatenate(sets)
         return {
             "doc_id": chunk["doc_id"],
             "crowded": chunk["crowded"],
             "fingerprint": _fingerprints(sets),
             "size": sizes,
-            "shingles": as_lists(np.concatenate(sets).view(np.int64), offsets_of(sizes)),
+            "shingles": as_lists(shingles.view(np.int64), offsets_of(sizes)),
+            "bitmap": _bitmaps(shingles, sizes),
         }
 
     schema = "doc_id BIGINT, crowded BOOLEAN, fingerprint BINARY, size BIGINT, shingles ARRAY<BIGINT>"
-    return map_texts(docs, work, schema).dropDuplicates(["doc_id", "fingerprint"])
+    return map_texts(docs, work, f"{schema}, bitmap ARRAY<BIGINT>").dropDuplicates(["doc_id", "fingerprint"])
+
+
+def _bitmaps(shingles: np.ndarray, sizes: list[int]) -> pa.Array:
+    """Each shingle flips one bit of its set's bitmap, so two sets differ in no fewer shingles than bits."""
+    bits = 64 * _BITMAP_WORDS
+    flips = np.bincount(owners(sizes) * bits + (shingles % bits).astype(np.int64), minlength=len(sizes) * bits)
+    return as_lists(np.packbits(flips % 2).view(np.int64), np.arange(len(sizes) + 1) * _BITMAP_WORDS)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -158,7 +172,7 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
         .where(f"overlap * {whole} >= size * {part}")
-        .selectExpr("shingle", "doc_id", "size", f"overlap * {part + whole} DIV {part} - size AS reach")
+        .selectExpr("shingle", "doc_id", "text", "size", f"overlap * {part + whole} DIV {part} - size AS reach")
     )
 
 
@@ -173,19 +187,36 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_components(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs from different components that the filters allow, with the smaller set as ``a``.
+def _pairs_across_components(prefixes: DataFrame, roots: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs from different components that no filter rules out. ``a`` has the smaller set, or else root.
 
     A set first meets one summary row per component, so the members of a component never meet each other.
     """
-    placed = (
-        prefixes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        .select("shingle", F.coalesce("root", "doc_id").alias("root"), "doc_id", "size", "reach")
+    part, whole = threshold.as_integer_ratio()
+    # Plain columns without nulls keep the generated join small enough for the JVM to compile it.
+    words = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
+    bitmap = (f"coalesce(bitmap[{word}], 0) AS {name}" for word, name in enumerate(words))
+    members = (
+        sets.where("crowded")
+        .join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        .selectExpr("doc_id", "hash(fingerprint) AS text", "coalesce(root, doc_id) AS root", *bitmap)
     )
-    smaller = placed.where("size <= reach").toDF("shingle", "root_a", "a", "size_a", "reach_a")
+    placed = prefixes.join(members, ["doc_id", "text"]).select("shingle", "root", "doc_id", "size", "reach", *words)
+    smaller = placed.where("size <= reach").toDF("shingle", *(f"{name}_a" for name in placed.columns[1:]))
     summaries = smaller.groupBy("shingle", "root_a").agg(
-        F.min("size_a").alias("size_a"), F.max("reach_a").alias("reach_a")
+        F.min("size_a").alias("size_a"),
+        F.max("reach_a").alias("reach_a"),
+        *(F.expr(f"coalesce(bit_and({name}_a), 0) AS {name}_a") for name in words),
+        *(F.expr(f"coalesce(bit_and({name}_a) | ~bit_or({name}_a), 0) AS {name}_agreed") for name in words),
     )
-    fits = "root <> root_a AND size BETWEEN size_a AND reach_a AND size_a <= reach"
-    open_components = look_up(placed, summaries, ["shingle"]).where(fits).drop("size_a", "reach_a")
-    return open_components.join(smaller, ["shingle", "root_a"]).where(fits).selectExpr("a", "doc_id AS b")
+
+    def fits(differing_bits: str) -> str:
+        differing = " + ".join(f"bit_count({differing_bits.format(name)})" for name in words)
+        return f"""
+            root <> root_a AND (size_a < size OR size_a = size AND root_a < root)
+            AND size <= reach_a AND size_a <= reach AND ({differing}) * {part + whole}L <= size * {2 * (whole - part)}
+        """
+
+    open_components = look_up(placed, summaries, ["shingle"]).where(fits("({0} ^ {0}_a) & {0}_agreed"))
+    pairs = open_components.select(*placed.columns, "root_a").join(smaller, ["shingle", "root_a"])
+    return pairs.where(fits("{0} ^ {0}_a")).selectExpr("doc_id_a AS a", "doc_id AS b")

@@ -35,7 +35,41 @@ def test_the_stored_documents_group_as_by_brute_force(spark):
     assert not all(kept for *_, kept in expected)
 
 
-def test_crowds_chains_and_odd_rows_are_settled_without_comparing_all_pairs(spark, many_partitions, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs whose full sets are compared, in each step that compares any."""
+    counts, confirm = [], module._confirm
+
+    def counting(pairs, *others):
+        counts.append(pairs.distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(module, "_confirm", counting)
+    return counts
+
+
+def filled_in_forms(count: int) -> list[str]:
+    """Made-up texts of one 600-word template with 40 slots of four values. Every tenth is near the one before."""
+    rng = random.Random(3)
+    words, texts, values = [f"w{place}" for place in range(600)], [], []
+    for number in range(count):
+        changed = rng.sample(range(40), rng.choice([15, 16, 17]))
+        near = [(value + (slot in changed)) % 4 for slot, value in enumerate(values)]
+        values = near if number % 10 == 9 else rng.choices(range(4), k=40)
+        words[7::15] = (f"slot{slot}-{value}" for slot, value in enumerate(values))
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_texts_of_one_template_are_not_all_compared_and_lose_no_link_at_the_threshold(spark, compared):
+    rows = list(enumerate(filled_in_forms(500)))
+    expected = by_brute_force(rows, 3, 85)
+    assert rows_of(near_duplicates(documents(spark, rows), shingle_words=3, similarity=0.85)) == expected
+    assert 20 < sum(not kept for *_, kept in expected) < 45
+    assert sum(compared) < 40 * len(rows) and compared[-1] < len(rows)
+
+
+def test_crowds_chains_and_odd_rows_are_settled_without_comparing_all_pairs(spark, many_partitions, compared):
     rng = random.Random(1)
     base, passage, link, long = prose(rng, 150), prose(rng, 90), prose(rng, 150), prose(rng, 60_000)
     texts = [base] * 50 + [edited(rng, base, rng.randint(1, 5)) for _ in range(500)]
@@ -47,13 +81,6 @@ def test_crowds_chains_and_odd_rows_are_settled_without_comparing_all_pairs(spar
     rng.shuffle(texts)
     rows = [*enumerate(texts, start=-20), (5000, "same row"), (5000, "same row"), (5001, base), (5001, "other text")]
 
-    compared, confirm = [], module._confirm
-
-    def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(module, "_confirm", counting)
     docs = documents(spark, [*rows, (None, base)], clashing="kept root count bucket")
     assert rows_of(near_duplicates(docs)) == by_brute_force(rows, 5, 80)
     assert sum(compared) < 15 * len(rows)
