@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.llm.arrays import as_lists, groups, is_first, offsets_of, owners, ranges
 from shelfcast.llm.kmeans_tree import KMeansTree
-from shelfcast.llm.tasks import broadcast_if_few, flat, list_sizes, ship_library
-from shelfcast.operators.skew import spread
+from shelfcast.llm.tasks import flat, list_sizes, ship_library
+from shelfcast.operators.series import stack
+from shelfcast.operators.skew import broadcast_if_few, spread
 from shelfcast.sources.scratch import materialize
 
 _ROUTES = "vec_id BIGINT, vector ARRAY<DOUBLE>, stops ARRAY<STRUCT<shard: BIGINT, leaves: ARRAY<INT>>>"
@@ -66,9 +67,10 @@ class _Layout:
 class VectorIndex:
     """All usable vectors as ``rows`` (``vec_id``, ``vector``, ``leaf``, ``shard``), and the tree over them.
 
-    Rows take no part, as vectors or as queries, if their id is null or their ``embedding`` is null, zero,
-    holds a null or non-finite value, or differs from the most common length. Rows that share a ``vec_id``
-    are separate vectors, and as queries share one list of neighbours.
+    Rows take no part, as vectors or as queries, if their id is null or their ``embedding`` is null, zero, or
+    holds a null or non-finite value. Rows that share a ``vec_id`` are separate vectors, and as queries share one
+    list of neighbours. All vectors must have one length, and a query of another has no candidates;
+    :func:`nearest_neighbours` takes mixed lengths. Other columns are ignored, and an empty table finds nothing.
     """
 
     rows: DataFrame
@@ -90,9 +92,10 @@ class VectorIndex:
             whole_number(value, name, at_least=1)
         spark = vectors.sparkSession
         ship_library(spark)
-        lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = _usable(vectors).where(F.size("vector") == dimension)
+        usable = _usable(vectors)
+        (dimension, count), *other_lengths = usable.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+        if other_lengths:
+            raise BadArgument(f"an index takes vectors of one length, not of {dimension} and {other_lengths[0][0]}")
         sample = _matrix(_sample(usable, sample_rows, count).toArrow(), dimension)
         tree = KMeansTree.fit(sample if count else np.zeros((1, dimension)), branching, leaf_size)
 
@@ -179,6 +182,20 @@ class VectorIndex:
         )
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, **build_options: int) -> DataFrame:
+    """Like :meth:`VectorIndex.search`, for vectors of any lengths. Each length gets an index of its own.
+
+    Vectors of different lengths have no distance, so a query's candidates are all other vectors of its length.
+    """
+    held, asked = (_usable(rows).select(F.size("vector").alias("length")).distinct() for rows in (vectors, queries))
+
+    def search(length: int) -> DataFrame:
+        fits = F.size("embedding") == length
+        return VectorIndex.build(vectors.where(fits), **build_options).search(queries.where(fits), k)
+
+    return stack(search(length) for (length,) in held.intersect(asked).collect() or [(1,)])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("CAST(vec_id AS BIGINT)", "CAST(embedding AS ARRAY<DOUBLE>) AS vector").where(
         "vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"

@@ -23,7 +23,7 @@ from shelfcast.llm.licence_templates import BASE_PHRASES, NOTICES
 from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.near_duplicates import near_duplicates
-from shelfcast.llm.neighbours import VectorIndex
+from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.packing import cut_pieces, place_pieces
 from shelfcast.llm.quality import QualityModel
 from shelfcast.llm.repeats import remove_repeats
@@ -72,7 +72,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings that the tree finds for every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), NEIGHBOURS)
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), NEIGHBOURS)
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.arguments import BadArgument
 from shelfcast.llm import neighbours
 from shelfcast.llm.kmeans_tree import KMeansTree
-from shelfcast.llm.neighbours import VectorIndex
+from shelfcast.llm.neighbours import VectorIndex, nearest_neighbours
 from shelfcast.llm.queries import nearest_vectors
 from tests.llm.support import stored_rows
 from tests.support import data_dir, frame, rows_of
@@ -59,10 +60,18 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (9, [1.0, 2.0]), (3, [1.0, -2.0]), (5, [4.0, 4.0]), (5, [4.0, 4.0]), (None, [1.0, 0.0])]
     vectors = frame(spark, VECTORS, [*rows, *enumerate(unusable, start=100)])
     vectors = vectors.withColumns(dict.fromkeys(["leaf", "vector", "rank"], F.lit("mine")))
-    found = VectorIndex.build(vectors, leaf_size=1).search(vectors.where("vec_id = 0 OR vec_id >= 100"))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 100"), leaf_size=1)
     assert rows_of(found) == [(0, 1, 3, 2.0), (0, 2, 9, 2.0), (0, 3, 5, 5.0), (0, 4, 5, 5.0)]
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    vectors = frame(spark, VECTORS, enumerate([[1.0], [2.0], [4.0], [1.0, 0.0], [4.0, 4.0]]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 3)"))
+    assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (3, 1, 4, 5.0)]
+    with pytest.raises(BadArgument, match="one length"):
+        VectorIndex.build(vectors)
+
+
 def test_vectors_far_from_the_origin_lose_no_neighbour_to_rounding(spark):
     rows = list(enumerate((1e9 + np.random.default_rng(2).normal(size=(400, 8))).tolist()))
     vectors = frame(spark, VECTORS, rows)
@@ -73,7 +82,7 @@ def test_vectors_far_from_the_origin_lose_no_neighbour_to_rounding(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = frame(spark, VECTORS, rows)
-    assert VectorIndex.build(vectors).search(vectors).count() == 0
+    assert nearest_neighbours(vectors, vectors).count() == 0
 
 
 def test_the_traversal_starts_at_the_own_leaf_and_reaches_each_leaf_once():
