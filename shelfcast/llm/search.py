@@ -23,8 +23,8 @@ from shelfcast.llm.arrays import as_lists, is_first, offsets_of, one_list, range
 from shelfcast.llm.block_max_wand import ShardSearcher, TopK
 from shelfcast.llm.tasks import Columns, chunk_bounds, flat, id_and_text, map_texts, ship_library
 from shelfcast.llm.words import NOT_ALPHANUMERIC, Words
-from shelfcast.operators.skew import KeyFilter, look_up
-from shelfcast.sources.scratch import materialize, scratch_path
+from shelfcast.operators.skew import BROADCAST_ROWS, look_up
+from shelfcast.sources.scratch import materialize, materialize_measuring, scratch_path
 
 _SHARD = """
     doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, n_words BIGINT,
@@ -104,14 +104,15 @@ class SearchIndex:
         )
 
     def _frequencies(self, terms: DataFrame) -> DataFrame:
-        """For each of ``terms``, and a few others, the number of documents in all shards that hold it."""
-        term_hash = F.xxhash64("term").alias("hash")
-        return (
-            self.shards.selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, documents)")
-            .where(KeyFilter(terms.select(term_hash).distinct()).passes(term_hash))
-            .groupBy("term")
-            .agg(F.sum("documents").alias("frequency"))
-        )
+        """For each of ``terms``, and maybe others, the number of documents in all shards that hold it.
+
+        If the terms are few enough to broadcast, a semi join keeps the other terms out of the shuffle.
+        """
+        lists = self.shards.selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, documents)")
+        asked, found = materialize_measuring(terms.selectExpr("xxhash64(term) AS asked").distinct(), terms="count(*)")
+        if found.terms <= BROADCAST_ROWS:
+            lists = lists.join(F.broadcast(asked), F.expr("xxhash64(term) = asked"), "left_semi")
+        return lists.groupBy("term").agg(F.sum("documents").alias("frequency"))
 
 
 @dataclass(frozen=True)
