@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from shelfcast.arguments import whole_number
 from shelfcast.llm import count_min
 from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, offsets_of, ranges, reduce_runs
-from shelfcast.llm.tasks import ROW_BYTES, arrow_schema, flat, list_sizes, ship_library, text_of
+from shelfcast.llm.tasks import ROW_BYTES, arrow_schema, flat, list_sizes, quoted, ship_library, text_of
 from shelfcast.llm.words import Words, hash_ranges, scramble, sliding_hashes
 
 _SKETCHES = "slice BIGINT, entries ARRAY<INT>, part BIGINT"
@@ -65,7 +65,7 @@ def _remove(docs: DataFrame, window: int, part_bytes: int, others: Sequence[str]
     whole_number(part_bytes, "part_bytes", at_least=1)
     spark = docs.sparkSession
     ship_library(spark)
-    carried = F.struct(*(f"`{name}`" for name in others)) if others else F.lit(False)
+    carried = F.struct(*map(quoted, others)) if others else F.lit(False)
     rows = docs.select(F.col("doc_id").cast("long"), text_of(), carried.alias("others"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     passes = _Passes(window, max(math.ceil(size / part_bytes), spark.sparkContext.defaultParallelism))

@@ -27,7 +27,6 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 20
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
-BROADCAST_ROWS = 500_000
 
 
 @cache
@@ -116,8 +115,3 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def list_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(column).to_numpy()
-
-
-def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast ``count`` rows of a few short columns if they are few enough; otherwise the join shuffles."""
-    return F.broadcast(narrow_rows) if count <= BROADCAST_ROWS else narrow_rows

@@ -22,7 +22,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     copies = {400: clean[1], 401: edited(rng, clean[2], 1), None: prose(rng, 100)}
     borrowing = {500: f"{own_words}\n{passage}", 501: passage}
     rows = [*(clean | junk | toxic | copies | borrowing).items(), (7, clean[7])]
-    docs = documents(spark, rows, clashing="n_chars kept row place part others toxic")
+    docs = documents(spark, rows, clashing="n_chars kept row place part others toxic back`tick dotted.name")
 
     before, lost = {doc_id for doc_id, _ in rows}, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
