@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -59,6 +61,46 @@ def test_notices_match_despite_small_changes_but_not_without_their_key_phrases(s
     assert [[(one.label, one.word, one.score == 1) for one in row.matches] for row in found] == [*cases.values()]
 
 
+def every_template_at_every_place(text: str, drift: int) -> dict[tuple[int, int], float]:
+    """The best score of each template at each start of its first key phrase, without any index.
+
+    With drift, words are measured from an alignment in which one of the heaviest words is exactly in its place.
+    """
+    words, found = terms_of(text), {}
+    holders = Counter(word for notice in NOTICES for word in set(terms_of(notice.text)))
+    for number, notice in enumerate(NOTICES):
+        own, phrases = terms_of(notice.text), [terms_of(phrase) for phrase in notice.key_phrases or [notice.text]]
+        weights = [math.log(1 + len(NOTICES) / holders[word]) for word in own]
+        places = [[at for at in range(len(words)) if words[at : at + len(phrase)] == phrase] for phrase in phrases]
+        heaviest = sorted(range(len(own)), key=lambda place: -weights[place])
+        while sum(weights[place] for place in heaviest[:-1]) > 0.4 * sum(weights) + 1e-9:
+            heaviest.pop()
+        anchored = {at - place for place in heaviest for at, word in enumerate(words) if word == own[place]}
+        for start in (anchored if drift else range(-len(own), len(words))) if all(places) else ():
+            nearby = (words[max(at - drift, 0) : max(at + drift + 1, 0)] for at in range(start, start + len(own)))
+            score = sum(weight for word, weight, near in zip(own, weights, nearby) if word in near) / sum(weights)
+            inside = [
+                [at for at in starts if start - drift <= at <= start + len(own) + drift - len(phrase)]
+                for phrase, starts in zip(phrases, places, strict=True)
+            ]
+            for at in inside[0] if score >= 0.6 and all(inside) else ():
+                found[number, at] = max(score, found.get((number, at), 0))
+    return found
+
+
+@pytest.mark.parametrize("drift", [0, 2])
+def test_the_index_finds_altered_notices_as_trying_every_template_at_every_place_does(spark, drift):
+    # Words of the notices are replaced at random on purpose.
+    rng = random.Random(21)
+    altered = [" ".join(word if rng.random() < 0.85 else "x" for word in terms_of(one.text)) for one in NOTICES * 8]
+    texts = [f"{prose(rng, rng.randint(0, 9))} {notice} {prose(rng, rng.randint(0, 9))}" for notice in altered]
+    found = scan_licences(documents(spark, enumerate(texts)), NOTICES, drift=drift).collect()
+    for text, row in zip(texts, found, strict=True):
+        scores = {(match.template, match.word): match.score for match in row.matches}
+        assert scores == pytest.approx(every_template_at_every_place(text, drift)), text
+    assert sum(match.score < 1 for row in found for match in row.matches) > 30
+
+
 def test_every_template_matches_its_own_text(spark):
     found = scan_licences(documents(spark, enumerate(notice.text for notice in NOTICES)), NOTICES).collect()
     assert all((row.doc_id, 1.0) in [(match.template, match.score) for match in row.matches] for row in found)
