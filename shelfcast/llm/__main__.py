@@ -26,6 +26,7 @@ QUERIES = {
         queries.byte_pair_round_trip,
         queries.token_alignment,
         queries.packed_sequences,
+        queries.training_sequences,
     )
 }
 

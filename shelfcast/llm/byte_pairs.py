@@ -35,6 +35,7 @@ class BytePairs:
 
     Ids travel as a binary column of little-endian unsigned 32-bit integers. Every row gives one row, also
     if its ``doc_id`` is null or repeated. A null text or null ids count as empty; any length is read whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
 
     rank_lines: bytes

@@ -43,6 +43,7 @@ def scan_licences(
 
     A null or empty text has no matches, and a long one is read whole. Every row gives one row, also if its id
     is null or repeated. Templates that match at the same word are all reported.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < min_score <= 1:
         raise BadArgument("min_score must lie between 0 and 1")

@@ -37,6 +37,7 @@ def cut_pieces(
     if it ignores case and white space; each distinct word is then encoded once, which is much faster.
 
     A null or empty text is one piece holding ``end_id``. Every row is cut, also if its id is null or repeated.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     whole_number(capacity, "capacity", at_least=1)
     definition, end = Path(tokenizer_file).read_text(encoding="utf-8"), packed_ids([end_id])
@@ -64,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0, have no gaps and hold at most ``capacity`` tokens. Pieces of equal length
     take their places in the order of ``doc_id`` and ``piece``; repeated rows each get their own. A length
-    that is null or outside 1 to ``capacity`` is refused.
+    that is null or outside 1 to ``capacity`` is refused. Other columns stay, and no pieces give no rows.
     """
     whole_number(capacity, "capacity", at_least=1)
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))

@@ -35,7 +35,7 @@ class QualityModel:
     """``weights`` has one entry per hashed feature, and last the intercept.
 
     A null or blank text scores 0, and a long one is read whole. Every row is judged on its own, also if its id
-    is null or repeated. A model fitted on no documents accepts every text that has words.
+    is null or repeated, and other columns are ignored. A model fitted on no documents accepts every text with words.
     """
 
     label_model: LabelModel

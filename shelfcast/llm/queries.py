@@ -24,7 +24,7 @@ from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.near_duplicates import near_duplicates
 from shelfcast.llm.neighbours import nearest_neighbours
-from shelfcast.llm.packing import cut_pieces, place_pieces
+from shelfcast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from shelfcast.llm.quality import QualityModel
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.search import SearchIndex
@@ -57,10 +57,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(read_table(spark, data_dir, "documents"), flags, split_flags_into=SEVERITY_GRADES)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
+    return cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, word_by_word=True)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of ``docs`` in sequences of 2048 tokens, with a checksum in place of its ids."""
-    tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, word_by_word=True)
+    pieces = _pieces(docs, tokenizer_dir)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -93,6 +97,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, each with its token ids and where its documents begin."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(place_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of twenty words, and a digest of those it keeps."""
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))

@@ -46,6 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20)
 
     A null text is empty. A text shorter than a window stays as it is, and a long one is read whole. Rows
     without an id come after all others, and rows that share one follow each other in the order of their texts.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     return _remove(docs, window, part_bytes, []).drop("others")
 

@@ -55,7 +55,7 @@ class SearchIndex:
         """Index all of each ``text`` under its ``doc_id``, in the new folder ``path`` or else for this run only.
 
         A null or empty text counts as a document and matches nothing. Rows without an id are left out;
-        rows that share one are separate documents.
+        rows that share one are separate documents. Other columns are ignored, and an empty table matches nothing.
         """
         whole_number(shard_postings, "shard_postings", at_least=1)
         spark, path = docs.sparkSession, path or scratch_path(docs.sparkSession)

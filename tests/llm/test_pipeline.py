@@ -1,10 +1,11 @@
 import random
+import zlib
 
 import pytest
 
 import corpus_pipeline
 from shelfcast.llm.__main__ import main
-from shelfcast.llm.queries import read_table
+from shelfcast.llm.queries import packed_sequences, read_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.support import documents, edited, prose
 from tests.support import data_dir
@@ -62,3 +63,12 @@ def test_the_stored_documents_go_through_all_stages(spark):
 def test_the_command_line_stores_a_query(spark, tmp_path):
     main(["licence_labels", "--source", data_dir("sf0.001"), "--target", str(tmp_path / "labels")])
     assert spark.read.parquet(str(tmp_path / "labels")).where("labels <> ''").count() > 0
+
+
+def test_the_stored_training_sequences_hold_every_piece_where_the_plan_puts_it(spark, tmp_path):
+    main(["training_sequences", "--source", data_dir("sf0.001"), "--target", str(tmp_path / "sequences")])
+    ids = dict(spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids").collect())
+    pieces = packed_sequences(spark, data_dir("sf0.001")).collect()
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
