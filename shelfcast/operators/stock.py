@@ -101,7 +101,7 @@ def _with_sales_since(
     latest, sales = counts_and_later_sales(remain, sale, first_day, broadcast_rows)
     age = F.least(F.datediff(F.lit(first_day), "sale_date"), F.lit(_RECENT_DAYS))
     count_age = f"datediff(DATE '{first_day}', max(remain_date))"
-    since = (f"if({days} < {count_age}, sum(if(age = {days}, sale_count, 0)), 0)" for days in range(1, _RECENT_DAYS + 1))
+    since = (f"if({n} < {count_age}, sum(if(age = {n}, sale_count, 0)), 0)" for n in range(1, _RECENT_DAYS + 1))
     return (
         stack([latest, sales.select(*SERIES, age.alias("age"), "sale_count")])
         .groupBy(*SERIES)
