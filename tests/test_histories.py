@@ -33,7 +33,7 @@ RECORDED = """
 
 
 def planted(rates: list[float], first_day: date, seed: int) -> list[tuple]:
-    """Made-up days (date, store, product, sold, left) of families of three, which substitute at the given rates."""
+    """Made-up days (date, store, product, sold, left, demand) of families of three that substitute at these rates."""
     rng, rows = np.random.default_rng(seed), []
     for store, offset, family in np.ndindex(60, 28, len(rates)):
         demand, out = rng.poisson([40, 30, 20]), rng.random(3) < 0.08
@@ -42,7 +42,7 @@ def planted(rates: list[float], first_day: date, seed: int) -> list[tuple]:
             appeal = ~out * [40, 30, 20]
             sold += rng.multinomial(rng.binomial((demand - sold).sum(), rates[family]), appeal / appeal.sum())
         day = first_day + timedelta(offset)
-        rows += [(day, store, 3 * family + at, int(sold[at]), 0 if out[at] else 9) for at in range(3)]
+        rows += [(day, store, 3 * family + at, int(sold[at]), 0 if out[at] else 9, demand[at]) for at in range(3)]
     return rows
 
 
@@ -50,9 +50,9 @@ def test_planted_rates_are_recovered_in_each_history_on_its_own(spark, database_
     study_rates, sale_rates = [0.8, 0.0, 0.3], [0.1, 0.6, 0.3]
     study, booked = planted(study_rates, date(2019, 9, 5), 0), planted(sale_rates, date(2019, 9, 5), 1)
     database = database_with(
-        shelf_day=study + study[::50],
-        sale=[(day, None, store, product, sold) for day, store, product, sold, _ in booked],
-        remain=[(day, store, product, left) for day, store, product, _, left in booked],
+        shelf_day=[row[:-1] for row in study + study[::50]],
+        sale=[(day, None, store, product, sold) for day, store, product, sold, *_ in booked],
+        remain=[(day, store, product, left) for day, store, product, _, left, _ in booked],
         product=[(product, None, None) for product in range(9)],
         product_family=[(product, product // 3) for product in range(9)],
     )
@@ -61,7 +61,8 @@ def test_planted_rates_are_recovered_in_each_history_on_its_own(spark, database_
     assert rates.substitution_rate.tolist() == pytest.approx(sale_rates + study_rates, abs=0.06)
     assert rates.standard_error.between(0.005, 0.04).all()
     means = rows_of(cleaned.groupBy("source", "product_id").avg("clean_units"))
-    assert [row[2] for row in means] == pytest.approx([40, 30, 20] * 6, abs=0.5)
+    demands = [np.mean([row[-1] for row in days[product::9]]) for days in (booked, study) for product in range(9)]
+    assert [row[2] for row in means] == pytest.approx(demands, abs=0.3)
 
     learn_from_shelf_study(database)
     by_product = spark.read.parquet(database.path_of("models/shelf_substitution"))
