@@ -23,6 +23,11 @@ def addresses(hashes: np.ndarray, slices: int) -> np.ndarray:
     return (hashes % np.uint64(slices << CELL_BITS)).view(np.int64)
 
 
+def cells_of(hashes: np.ndarray) -> np.ndarray:
+    """The cell of each hash or address, which does not depend on the number of slices."""
+    return hashes & ((1 << CELL_BITS) - 1)
+
+
 def sparse_sketch(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
     """The sketch of one partition as (slices, entries), sorted by slice.
 
@@ -30,10 +35,20 @@ def sparse_sketch(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarr
     """
     hit = np.sort(addresses(hashes, slices))
     firsts = np.flatnonzero(is_first(hit))
-    cells = hit[firsts] & ((1 << CELL_BITS) - 1)
+    cells = cells_of(hit[firsts])
     return hit[firsts] >> CELL_BITS, (2 * cells + (np.diff(firsts, append=len(hit)) > 1)).astype(np.int32)
 
 
+def merge_equal(slices: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark all ``entries`` that share an address as "more than once", so that one can stand for them in its slice.
+
+    Returns the positions of the others, and the new entries.
+    """
+    hit = (slices << CELL_BITS) + (entries >> 1)
+    _, firsts, numbers, counts = np.unique(hit, return_index=True, return_inverse=True, return_counts=True)
+    return np.delete(np.arange(len(hit)), firsts), entries | (counts > 1)[numbers]
+
+
 def merged_estimates(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Add up all partitions' ``entries`` of one slice, and return the cell and the estimate of each.
 

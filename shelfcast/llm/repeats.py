@@ -3,12 +3,15 @@
 The documents are shuffled once, into *parts* of a few megabytes, and each part is read three times:
 
 1. It sketches its windows. The parts' sketches are merged slice by slice, and every part is told which of
-   its cells are estimated to hold a repeated window. That costs four bytes a window and no broadcast.
+   its cells are estimated to hold a repeated window. Nothing is broadcast.
 2. It fingerprints just those windows. Repeats within the part are settled on the spot, so a passage
    travels once per part however common it is. The rest is grouped by fingerprint to find first occurrences.
 3. It cuts the words that later occurrences cover.
 
 The sketch never underestimates, so the prefilter loses no repeat.
+
+Parts and slices exchange their items through a :class:`~shelfcast.llm.relay.Relay`, so the rows of a part do not
+grow in step with the corpus. Equal items are merged at each hop, and a slice gets a window a bounded number of times.
 """
 
 from __future__ import annotations
@@ -25,18 +28,19 @@ from pyspark.sql.types import StructType
 
 from shelfcast.arguments import whole_number
 from shelfcast.llm import count_min
-from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, offsets_of, ranges, reduce_runs
-from shelfcast.llm.tasks import ROW_BYTES, arrow_schema, flat, list_sizes, quoted, ship_library, text_of
+from shelfcast.llm.arrays import Vocabulary, as_lists, is_first, offsets_of, one_list, ranges, reduce_runs
+from shelfcast.llm.relay import ENVELOPE, FAN_OUT, Relay, Values, node_of, values_of
+from shelfcast.llm.tasks import ROW_BYTES, arrow_schema, flat, quoted, ship_library, text_of
 from shelfcast.llm.words import Words, hash_ranges, scramble, sliding_hashes
 
-_SKETCHES = "slice BIGINT, entries ARRAY<INT>, part BIGINT"
-_SUSPECTS = "part BIGINT, cells ARRAY<INT>, slice BIGINT"
-_WINDOWS = "slice BIGINT, high ARRAY<BIGINT>, low ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, word ARRAY<INT>, part BIGINT"
-_REPEATS = "part BIGINT, word ARRAY<INT>"
+_SKETCHES = f"{ENVELOPE}, entries ARRAY<INT>"
+_SUSPECTS = f"{ENVELOPE}, cells ARRAY<INT>"
+_WINDOWS = f"{ENVELOPE}, high ARRAY<BIGINT>, low ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, word ARRAY<INT>"
+_REPEATS = f"{ENVELOPE}, word ARRAY<INT>"
 _RESULT = "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, cuts ARRAY<STRUCT<start: INT, stop: INT>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20, fan_out: int = FAN_OUT) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start earlier in the corpus.
 
     Words are the runs between ASCII white space, compared as they are. Earlier means in a document with a
@@ -47,21 +51,23 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20)
     A null text is empty. A text shorter than a window stays as it is, and a long one is read whole. Rows
     without an id come after all others, and rows that share one follow each other in the order of their texts.
     Other columns are ignored, and an empty table gives an empty result.
+
+    ``fan_out`` is the most rows that a part sends into one shuffle. It has no bearing on the result.
     """
-    return _remove(docs, window, part_bytes, []).drop("others")
+    return _remove(docs, window, part_bytes, fan_out, []).drop("others")
 
 
-def strip_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20) -> DataFrame:
+def strip_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20, fan_out: int = FAN_OUT) -> DataFrame:
     """``docs`` with all its columns and the texts of :func:`remove_repeats`, less rows that lose every word."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     return (
-        _remove(docs, window, part_bytes, others)
+        _remove(docs, window, part_bytes, fan_out, others)
         .where("n_removed = 0 OR n_removed < n_words")
         .select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))
     )
 
 
-def _remove(docs: DataFrame, window: int, part_bytes: int, others: Sequence[str]) -> DataFrame:
+def _remove(docs: DataFrame, window: int, part_bytes: int, fan_out: int, others: Sequence[str]) -> DataFrame:
     whole_number(window, "window", at_least=1)
     whole_number(part_bytes, "part_bytes", at_least=1)
     spark = docs.sparkSession
@@ -69,9 +75,11 @@ def _remove(docs: DataFrame, window: int, part_bytes: int, others: Sequence[str]
     carried = F.struct(*map(quoted, others)) if others else F.lit(False)
     rows = docs.select(F.col("doc_id").cast("long"), text_of(), carried.alias("others"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    passes = _Passes(window, max(math.ceil(size / part_bytes), spark.sparkContext.defaultParallelism))
+    parts = max(math.ceil(size / part_bytes), spark.sparkContext.defaultParallelism)
+    relay = Relay.among(parts, fan_out)
+    passes = _Passes(window, parts, relay)
     draw = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    rows = rows.withColumn("part", F.pmod(draw, F.lit(passes.parts)))
+    rows = rows.withColumn("part", F.pmod(draw, F.lit(parts)))
 
     def by_part():
         # Fresh column ids keep the three uses apart for the analyser; they still share one shuffle.
@@ -79,48 +87,35 @@ def _remove(docs: DataFrame, window: int, part_bytes: int, others: Sequence[str]
 
     schema = StructType.fromDDL(_RESULT).add("others", rows.schema["others"].dataType)
     result = arrow_schema(schema)
-    sketches = by_part().applyInArrow(lambda part: passes.sketch(part), _SKETCHES)
-    suspects = sketches.groupBy("slice").applyInArrow(_suspect_cells, _SUSPECTS).groupBy("part")
-    windows = by_part().cogroup(suspects).applyInArrow(lambda part, cells: passes.fingerprint(part, cells), _WINDOWS)
-    repeats = windows.groupBy("slice").applyInArrow(_later_occurrences, _REPEATS).groupBy("part")
+    sketches = relay.deliver(by_part().applyInArrow(lambda part: passes.sketch(part), _SKETCHES), _merge_cells)
+    suspects = relay.deliver(sketches.applyInArrow(lambda held: passes.suspect_cells(held), _SUSPECTS))
+    prints = by_part().cogroup(suspects).applyInArrow(lambda part, cells: passes.fingerprint(part, cells), _WINDOWS)
+    windows = relay.deliver(prints, lambda parts, _, values: _mark_later(parts, values))
+    repeats = relay.deliver(windows.applyInArrow(lambda held: passes.later_occurrences(held), _REPEATS))
     return by_part().cogroup(repeats).applyInArrow(lambda part, words: passes.cut(part, words).cast(result), schema)
 
 
-def _messages(key: str, sorted_keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One row per key, with its share of each of ``values`` as a list."""
-    firsts = np.flatnonzero(is_first(sorted_keys))
-    offsets = np.append(firsts, len(sorted_keys))
-    return pa.table({key: sorted_keys[firsts], **{name: as_lists(value, offsets) for name, value in values.items()}})
-
-
-def _with_sender(messages: pa.Table, group: pa.Table, key: str) -> pa.Table:
-    return messages.append_column(key, pa.repeat(group[key][0], len(messages)))
+def _merge_cells(_parts: np.ndarray, slices: np.ndarray, sketches: Values) -> tuple[np.ndarray, Values]:
+    surplus, entries = count_min.merge_equal(slices, sketches["entries"])
+    return surplus, {"entries": entries}
 
 
-def _suspect_cells(sketches: pa.Table) -> pa.Table:
-    """Merge one slice of the sketch, and answer each part with its cells that may hold a repeat."""
-    cells, estimates = count_min.merged_estimates(flat(sketches["entries"]))
-    parts = np.repeat(sketches["part"].to_numpy(), list_sizes(sketches["entries"]))
-    return _with_sender(_messages("part", parts[estimates > 1], cells=cells[estimates > 1]), sketches, "slice")
-
-
-def _later_occurrences(windows: pa.Table) -> pa.Table:
-    """Of the windows with one fingerprint, all but the first. A negative slice holds settled repeats."""
-    if windows["slice"][0].as_py() < 0:
-        return windows.select(["part", "word"])
-    high, low, doc_ids, words = (flat(windows[name]) for name in ("high", "low", "doc_id", "word"))
-    parts = np.repeat(windows["part"].to_numpy(), list_sizes(windows["word"]))
-    order = np.lexsort((parts, doc_ids, low, high))
-    later = np.sort(order[~is_first(high[order], low[order])])
-    return _messages("part", parts[later], word=words[later])
+def _mark_later(parts: np.ndarray, windows: Values) -> tuple[np.ndarray, Values]:
+    """The positions of all but the first window of each fingerprint. Their ``word`` is complemented, once."""
+    high, low, words = windows["high"], windows["low"], windows["word"].copy()
+    order = np.lexsort((parts, windows["doc_id"], low, high))
+    later = order[~is_first(high[order], low[order])]
+    words[later] = np.minimum(words[later], ~words[later])
+    return later, {**windows, "word": words}
 
 
 @dataclass(frozen=True)
 class _Passes:
-    """The three readings of a part. They name a window by the number of its first word within the part."""
+    """The three readings of a part and the slices' answers. A window goes by its first word's number in the part."""
 
     window: int
     parts: int
+    relay: Relay
 
     @staticmethod
     def _read(part: pa.Table) -> tuple[pa.Table, Words]:
@@ -138,29 +133,42 @@ class _Passes:
         words = Words.of(part["text"].combine_chunks())
         hashes = sliding_hashes(words.hashes(), self.window)[words.window_starts(self.window)]
         slices, entries = count_min.sparse_sketch(hashes, self.parts)
-        return _with_sender(_messages("slice", slices, entries=entries), part, "part")
+        return self.relay.send(part["part"][0].as_py(), slices, entries=entries)
+
+    def suspect_cells(self, sketches: pa.Table) -> pa.Table:
+        """Merge one slice of the sketch, and answer each part with its cells that may hold a repeat."""
+        cells, estimates = count_min.merged_estimates(flat(sketches["entries"]))
+        suspected = estimates > 1
+        return self.relay.send(node_of(sketches), self.relay.routes(sketches)[suspected], cells=cells[suspected])
 
     def fingerprint(self, part: pa.Table, suspects: pa.Table) -> pa.Table:
+        """Send on the windows in a suspect cell of any slice. Repeats within the part go to a negative node."""
         part, words = self._read(part)
-        slices = np.repeat(suspects["slice"].to_numpy(), list_sizes(suspects["cells"]))
-        suspected = (slices << count_min.CELL_BITS) + flat(suspects["cells"])
         starts = words.window_starts(self.window)
         high = sliding_hashes(words.hashes(), self.window)[starts]
-        own = count_min.addresses(high, self.parts)
-        chosen, _ = Vocabulary(scramble(suspected.view(np.uint64))).find(scramble(own.view(np.uint64)))
+        suspected = Vocabulary(scramble(flat(suspects["cells"]).astype(np.uint64)))
+        chosen, _ = suspected.find(scramble(count_min.cells_of(high)))
         starts, high = starts[chosen].astype(np.int32), high[chosen].view(np.int64)
         low = self._second_hashes(words, starts).view(np.int64)
 
         order = np.lexsort((low, high))
         first = is_first(high[order], low[order])
-        sent = order[first][np.argsort((low % self.parts << 32 | starts)[order[first]])]
+        sent, repeats, number = np.sort(order[first]), np.sort(starts[order[~first]]), part["part"][0].as_py()
         doc_ids = part["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.texts()[starts[sent]]]
-        to_group = _messages(
-            "slice", low[sent] % self.parts, high=high[sent], low=low[sent], doc_id=doc_ids, word=starts[sent]
+        to_group = self.relay.send(
+            number, low[sent] % self.parts, high=high[sent], low=low[sent], doc_id=doc_ids, word=starts[sent]
         )
-        repeats = np.sort(starts[order[~first]])
-        settled = _messages("slice", np.full(len(repeats), -1 - part["part"][0].as_py()), word=repeats)
-        return _with_sender(pa.concat_tables([to_group, settled], promote_options="default"), part, "part")
+        settled = pa.table({"node": [~number], "word": one_list(repeats)})
+        return pa.concat_tables([to_group, settled], promote_options="default")
+
+    def later_occurrences(self, windows: pa.Table) -> pa.Table:
+        """Answer each part with its windows that are not the first of their fingerprint."""
+        if (node := node_of(windows)) < 0:
+            words = flat(windows["word"])
+            return self.relay.send(~node, np.full(len(words), ~node), word=words)
+        parts = self.relay.routes(windows)
+        words = _mark_later(parts, values_of(windows))[1]["word"]
+        return self.relay.send(node, parts[words < 0], word=~words[words < 0])
 
     def cut(self, part: pa.Table, repeats: pa.Table) -> pa.Table:
         part, words = self._read(part)

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shelfcast.llm import count_min
 from shelfcast.llm.queries import repeated_passages
@@ -44,7 +45,8 @@ def test_cuts_keep_the_remaining_white_space(spark):
     ]
 
 
-def test_common_passages_and_odd_rows_across_many_parts(spark, many_partitions):
+@pytest.mark.parametrize("fan_out", [1000, 12, 5], ids=["one hop", "two hops", "three hops"])
+def test_common_passages_and_odd_rows_across_many_parts(spark, many_partitions, fan_out):
     rng = random.Random(3)
     passage, long = prose(rng, 60), prose(rng, 80_000)
     texts = [f"{prose(rng, rng.randint(0, 50))} {passage * (n % 3 == 0)}\n{prose(rng, 19)}" for n in range(300)]
@@ -52,7 +54,7 @@ def test_common_passages_and_odd_rows_across_many_parts(spark, many_partitions):
     rng.shuffle(texts)
     twice = prose(rng, 30)
     rows = [*enumerate(texts, start=-5), (900, twice), (900, twice), (900, f"0 {twice}"), (None, f"own {passage}")]
-    result = remove_repeats(documents(spark, rows, clashing="part others n_words"), part_bytes=16_000)
+    result = remove_repeats(documents(spark, rows, clashing="part others n_words"), part_bytes=16_000, fan_out=fan_out)
     found = [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in result.collect()]
     assert in_order(found) == by_brute_force(rows, 20)
 
@@ -75,3 +77,8 @@ def test_merged_sketches_miss_no_repeat_and_pass_few_others():
     cells, estimates = count_min.merged_estimates(entries)
     passed = np.isin(count_min.addresses(unique, slices=1), cells[estimates > 1])
     assert Counter(passed[:5000]) == {True: 5000} and passed[5000:].mean() < 0.02
+
+
+def test_one_entry_stands_for_all_that_share_its_address():
+    surplus, entries = count_min.merge_equal(np.array([0, 0, 1, 0, 0]), np.array([10, 12, 10, 10, 15], np.int32))
+    assert (surplus.tolist(), entries.tolist()) == ([3], [11, 12, 10, 11, 15])
