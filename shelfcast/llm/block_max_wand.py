@@ -1,12 +1,14 @@
 """Exact top-k retrieval within one shard by block-max WAND (Ding and Suel, 2011), written for arrays.
 
-A query's short posting lists *lead*: they are walked. Its long lists, which hold most of the postings and
-little of the score, *lag*: only their maxima per block of documents are read. A document is a pivot if its
-score from the leading lists, plus the lagging lists' maxima in its block, reaches the k-th best score so
-far. The lagging lists are advanced to pivots only. Pivots are taken best bound first, so that the threshold
-rises early and rules out the others. Unlike the textbook form this tests all documents of a shard in one
-array operation instead of moving one cursor at a time; the test and the result are the same. The block
-maxima are summed for a batch of queries in one matrix product.
+A shard's documents are cut into *blocks*, and each posting list has its maximum in each. If a query's maxima in a
+block sum to less than its *threshold*, the k-th best score so far, it skips the block without reading a posting.
+
+In the other blocks its short lists *lead*: they are walked. Its long lists, which hold most of the postings and
+little of the score, *lag*: only their maxima per pair of documents are read. A document is a pivot if its score
+from the leading lists, plus the lagging lists' maxima, reaches the threshold. The lagging lists are advanced to
+pivots only. Pivots are taken best bound first, so that the threshold rises early and rules out the others. Unlike
+the textbook form this tests a block for a batch of queries in one array operation instead of moving one cursor at a
+time; the test and the result are the same.
 """
 
 from __future__ import annotations
@@ -19,25 +21,31 @@ import numpy as np
 
 from shelfcast.llm.arrays import Runs, is_first, offsets_of, owners, reduce_runs
 
-# The slack of a bound adds up over a query's terms, so queries of hundreds of terms need small blocks.
-BLOCK = 2
+_BLOCKS_PER_SHARD = 16
+_LEAST_BLOCK = 64
+# The slack of a bound adds up over a query's terms, so within a block the maxima are of very few documents.
+_PAIR = 2
 # A list lags if its term is in more than one of this many documents, unless it is short anyway.
 _LONG_LIST = 16
 _SHORT_LIST = 8
 # How many postings and bounds a batch of queries may hold, besides those of its last query.
-_BATCH_VALUES = 1 << 20
+_BATCH_VALUES = 1 << 19
 
 
 @dataclass
 class TopK:
-    """The best documents seen so far for one query; of equal scores, those with the smaller ids."""
+    """The best documents seen so far for one query, and the work it took; of equal scores, the smaller ids."""
 
     k: int
+    # The score that a document needs; more than 0 at any time.
+    threshold: float = np.finfo(np.float64).tiny
     doc_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    shards_read: int = 0
+    shards_skipped: int = 0
+    blocks_read: int = 0
+    blocks_skipped: int = 0
     scored: int = 0
-    # The score that a document needs; more than 0 at any time.
-    threshold: float = np.finfo(np.float64).tiny
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         self.scored += len(scores)
@@ -50,13 +58,60 @@ class TopK:
                 self.threshold = self.scores[-1]
 
 
+def can_improve(maxima: np.ndarray, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> np.ndarray:
+    """For each query, whether the ``maxima`` of its ``lists`` reach its threshold. A tie may hide a smaller id."""
+    return reduce_runs(np.add, maxima.take(lists), offsets_of(query_sizes)) >= [top.threshold for top in tops]
+
+
+def chosen_queries(
+    is_chosen: np.ndarray, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]
+) -> tuple[np.ndarray, np.ndarray, list[TopK]]:
+    numbers = np.flatnonzero(is_chosen)
+    return Runs(lists, query_sizes).take(numbers), query_sizes[numbers], [tops[number] for number in numbers]
+
+
 class ShardSearcher:
-    """Posting list ``i`` has ``list_sizes[i]`` entries: a place in ``doc_ids`` and what the term scores there."""
+    """Posting list ``i`` has ``list_sizes[i]`` entries: ascending places in ``doc_ids``, and the term's scores."""
 
     def __init__(self, doc_ids: np.ndarray, list_sizes: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
-        # Documents get slots in a table with one column per block, so that a row of maxima adds to each of its rows.
-        blocks = -(-len(doc_ids) // BLOCK)
-        slots = np.arange(BLOCK * blocks, dtype=np.min_scalar_type(BLOCK * blocks)).reshape(BLOCK, blocks).T.ravel()
+        width = max(-(-len(doc_ids) // _BLOCKS_PER_SHARD), _LEAST_BLOCK)
+        self._block_docs = np.split(doc_ids, range(width, len(doc_ids), width))
+        self._list_count = len(list_sizes)
+        # A stretch is what one list holds of one block.
+        lists, (blocks, places) = owners(list_sizes), np.divmod(places, width)
+        firsts = np.flatnonzero(is_first(lists, blocks))
+        self._lists, self._blocks, self._sizes = lists[firsts], blocks[firsts], np.diff(firsts, append=len(places))
+        self._maxima = np.maximum.reduceat(scores, firsts)
+        self._places, self._scores = Runs(places, self._sizes), Runs(scores, self._sizes)
+
+    def search(self, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> None:
+        """Offer each of ``tops`` every document that may belong in it. Its query has the next of the ``lists``."""
+        blocks_read = np.zeros(len(tops), np.int64)
+        for block, doc_ids in enumerate(self._block_docs):
+            stretches = np.flatnonzero(self._blocks == block)
+            reads = can_improve(self._by_list(self._maxima, stretches), lists, query_sizes, tops)
+            blocks_read += reads
+            if reads.any():
+                postings = self._places.take(stretches), self._scores.take(stretches)
+                searcher = _BlockSearcher(doc_ids, self._by_list(self._sizes, stretches), *postings)
+                searcher.search(*chosen_queries(reads, lists, query_sizes, tops))
+        for top, read in zip(tops, blocks_read.tolist(), strict=True):
+            top.blocks_read += read
+            top.blocks_skipped += len(self._block_docs) - read
+
+    def _by_list(self, values: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        spread = np.zeros(self._list_count, values.dtype)
+        spread[self._lists[stretches]] = values[stretches]
+        return spread
+
+
+class _BlockSearcher:
+    """Finds and scores the pivots of one block, whose lists are given as those of a :class:`ShardSearcher`."""
+
+    def __init__(self, doc_ids: np.ndarray, list_sizes: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
+        # Documents get slots in a table with one column per pair, so that a row of maxima adds to each of its rows.
+        pairs = -(-len(doc_ids) // _PAIR)
+        slots = np.arange(_PAIR * pairs, dtype=np.min_scalar_type(_PAIR * pairs)).reshape(_PAIR, pairs).T.ravel()
         self._doc_ids = np.zeros(len(slots), np.int64)
         self._doc_ids[slots[: len(doc_ids)]] = doc_ids
         self._spare_slots = slots[len(doc_ids) :].astype(np.int64)
@@ -71,32 +126,34 @@ class ShardSearcher:
         self._long_number[long_lists] = np.arange(len(long_lists))
         self._long_scores = np.zeros((len(slots), len(long_lists)))
         self._long_scores[self._slots.take(long_lists), owners(list_sizes[long_lists])] = self._scores.take(long_lists)
-        self._block_maxima = _rounded_up(self._long_scores.reshape(BLOCK, blocks, len(long_lists)).max(axis=0))
+        self._pair_maxima = _rounded_up(self._long_scores.reshape(_PAIR, pairs, len(long_lists)).max(axis=0))
 
     def search(self, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> None:
-        """Offer each of ``tops`` every document that may belong in it. Its query has the next of the ``lists``."""
         offsets = offsets_of(query_sizes)
-        values = reduce_runs(np.add, self._leading_sizes[lists], offsets) + sum(self._block_maxima.shape)
+        values = reduce_runs(np.add, self._leading_sizes.take(lists), offsets) + sum(self._long_scores.shape)
         firsts = np.flatnonzero(is_first(offsets_of(values)[:-1] // _BATCH_VALUES))
         for first, stop in pairwise([*firsts, len(tops)]):
-            self._search_batch(lists[offsets[first] : offsets[stop]], owners(query_sizes[first:stop]), tops[first:stop])
-
-    def _search_batch(self, lists: np.ndarray, queries: np.ndarray, tops: Sequence[TopK]) -> None:
-        long_numbers, sizes = self._long_number[lists], self._leading_sizes[lists]
-        is_asked = np.zeros((len(tops), self._long_scores.shape[1]), np.bool_)
-        is_asked[queries[long_numbers >= 0], long_numbers[long_numbers >= 0]] = True
-        maxima = is_asked.astype(np.float32) @ self._block_maxima.T
-
-        slots, scores = self._slots.take(lists[sizes > 0]), self._scores.take(lists[sizes > 0])
-        cuts = offsets_of(np.bincount(queries, sizes, len(tops))).tolist()
-        for query, (start, stop) in enumerate(pairwise(cuts)):
-            lead = np.bincount(slots[start:stop], scores[start:stop], len(self._doc_ids))
-            self._score_pivots(lead, is_asked[query].nonzero()[0], maxima[query].astype(np.float64), tops[query])
-
-    def _score_pivots(self, lead: np.ndarray, lagging: np.ndarray, maxima: np.ndarray, top: TopK) -> None:
-        bounds = (lead.reshape(BLOCK, -1) + maxima).ravel()
-        bounds[self._spare_slots] = 0
-        pivots, step = (bounds >= top.threshold).nonzero()[0], 4 * top.k
+            self._search_batch(lists[offsets[first] : offsets[stop]], query_sizes[first:stop], tops[first:stop])
+
+    def _search_batch(self, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> None:
+        width, long_lists = self._long_scores.shape
+        # The leading lists have the number -1, and so mark a spare column.
+        is_asked = np.zeros((len(tops), long_lists + 1), np.bool_)
+        is_asked[owners(query_sizes), self._long_number.take(lists)] = True
+        is_asked = is_asked[:, :-1]
+        maxima = is_asked.astype(np.float32) @ self._pair_maxima.T
+
+        sizes = self._leading_sizes.take(lists)
+        leading, postings = lists[sizes > 0], reduce_runs(np.add, sizes, offsets_of(query_sizes))
+        cells = np.repeat(np.arange(len(tops)) * width, postings) + self._slots.take(leading)
+        lead = np.bincount(cells, self._scores.take(leading), len(tops) * width).reshape(len(tops), width)
+        bounds = (lead.reshape(len(tops), _PAIR, -1) + maxima[:, None]).reshape(lead.shape)
+        bounds[:, self._spare_slots] = 0
+        for query in np.flatnonzero(bounds.max(axis=1) >= [top.threshold for top in tops]):
+            self._score_pivots(lead[query], is_asked[query].nonzero()[0], bounds[query], tops[query])
+
+    def _score_pivots(self, lead: np.ndarray, lagging: np.ndarray, bounds: np.ndarray, top: TopK) -> None:
+        pivots, step = (bounds >= top.threshold).nonzero()[0], 2 * top.k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]

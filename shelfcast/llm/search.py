@@ -3,6 +3,10 @@
 Every task indexes the documents that it reads, so postings are never shuffled and a term in every document
 is no hot key. Shards store raw term counts. They are scored with the document frequencies and mean length
 of the whole corpus, so scores of different shards compare and their best lists merge exactly.
+
+The shards are searched in two *waves*. The first is a random few, and gives each query a k-th best score that the
+whole corpus can only raise. Every task of the second starts from that threshold. A query skips each shard whose
+bounds fall short of it, and the postings of a shard that all queries skip are never unpacked.
 """
 
 from __future__ import annotations
@@ -19,31 +23,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, whole_number
-from shelfcast.llm.arrays import as_lists, is_first, offsets_of, one_list, ranges
-from shelfcast.llm.block_max_wand import ShardSearcher, TopK
+from shelfcast.llm.arrays import as_lists, is_first, offsets_of, one_list, ranges, reduce_runs
+from shelfcast.llm.block_max_wand import ShardSearcher, TopK, can_improve, chosen_queries
 from shelfcast.llm.tasks import Columns, chunk_bounds, flat, id_and_text, map_texts, ship_library
 from shelfcast.llm.words import NOT_ALPHANUMERIC, Words
-from shelfcast.operators.skew import BROADCAST_ROWS, look_up
+from shelfcast.operators.skew import BROADCAST_ROWS, look_up, never_broadcast
 from shelfcast.sources.scratch import materialize, materialize_measuring, scratch_path
 
 _SHARD = """
     doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, n_words BIGINT,
-    terms ARRAY<BINARY>, list_sizes ARRAY<INT>, places BINARY, counts BINARY
+    terms ARRAY<BINARY>, list_sizes ARRAY<INT>, top_counts ARRAY<INT>, least_lengths ARRAY<INT>,
+    places BINARY, counts BINARY
 """
 _QUERY_BLOCK = """
     block BIGINT, query_ids ARRAY<BIGINT>, query_sizes ARRAY<BIGINT>, query_terms ARRAY<INT>,
     block_terms ARRAY<BINARY>, frequencies ARRAY<BIGINT>
 """
-_FOUND = "query_id BIGINT, doc_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+_EFFORT = ("shards_read", "shards_skipped", "blocks_read", "blocks_skipped", "scored")
+_FOUND = "query_id BIGINT, doc_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>" + "".join(f", {n} BIGINT" for n in _EFFORT)
 _PLACE = np.dtype("<u2")
 _SHARD_DOCS = 1 << 15
+# One of this many shards is in the first wave.
+_FIRST_WAVE = 8
 # A term's score is rounded up to this unit. Sums are then exact in any order, and equal texts tie exactly.
 _SCORE_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """``shards`` has one row per shard, with its documents, its terms and their posting lists.
+    """``shards`` has one row per shard, with its ``wave``, its documents, its terms and their posting lists.
 
     Terms are runs of digits, letters and non-ASCII characters, with A to Z lower-cased.
     """
@@ -61,12 +69,14 @@ class SearchIndex:
         spark, path = docs.sparkSession, path or scratch_path(docs.sparkSession)
         ship_library(spark)
         rows = id_and_text(docs).where("doc_id IS NOT NULL")
-        rows.mapInArrow(lambda batches: _shards(batches, shard_postings), _SHARD).write.parquet(path)
+        shards = rows.mapInArrow(lambda batches: _shards(batches, shard_postings), _SHARD)
+        wave = F.when(F.pmod(F.xxhash64("doc_ids"), F.lit(_FIRST_WAVE)) == 0, 1).otherwise(2)
+        shards.withColumn("wave", wave).write.partitionBy("wave").parquet(path)
         return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> SearchIndex:
-        return cls(spark.read.schema(_SHARD).parquet(path))
+        return cls(spark.read.schema(f"{_SHARD}, wave INT").parquet(path))
 
     def search(
         self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
@@ -78,6 +88,21 @@ class SearchIndex:
         share a term are returned, so a null or empty query gives no rows; nor does one without an id. Rows
         with one ``query_id`` are one query. Queries of any length visit the shards in blocks of ``block_terms``.
         """
+        return _best(self._visit(queries, k, k1, b, block_terms), k)
+
+    def effort(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
+    ) -> DataFrame:
+        """What :meth:`search` does for each ``query_id`` that has a known term.
+
+        It counts the shards read and skipped, the blocks read and skipped within the former, and the documents
+        ``scored`` in full.
+        """
+        found = self._visit(queries, k, k1, b, block_terms)
+        return found.groupBy("query_id").agg(*(F.sum(name).alias(name) for name in _EFFORT))
+
+    def _visit(self, queries: DataFrame, k: int, k1: float, b: float, block_terms: int) -> DataFrame:
+        """What each task of both waves finds for each query."""
         whole_number(k, "k", at_least=1)
         whole_number(block_terms, "block_terms", at_least=1)
         if k1 < 0 or not 0 <= b <= 1:
@@ -87,21 +112,19 @@ class SearchIndex:
 
         named = id_and_text(queries, "query_id").where("query_id IS NOT NULL")
         terms = materialize(map_texts(named, _query_terms, "query_id BIGINT, term BINARY"))
-        blocks = materialize(
-            look_up(terms, self._frequencies(terms), ["term"])
-            .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(math.ceil(terms.count() / block_terms), 1))))
-            .groupBy("block")
-            .applyInArrow(_pack_queries, _QUERY_BLOCK)
-        )
-        # Each task reads its block of queries and its shards from storage: no shuffle and no broadcast.
-        visits = blocks.hint("shuffle_replicate_nl").join(self.shards)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-        return (
-            visits.mapInArrow(lambda batches: _search_shards(batches, formula, k), _FOUND)
-            .selectExpr("query_id", "inline(arrays_zip(doc_ids, scores)) AS (doc_id, score)")
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        block = F.pmod(F.xxhash64("query_id"), F.lit(max(math.ceil(terms.count() / block_terms), 1))).alias("block")
+        weighed = look_up(terms, self._frequencies(terms), ["term"]).select("*", block)
+        blocks = materialize(weighed.groupBy("block").applyInArrow(_pack_queries, _QUERY_BLOCK))
+
+        def found_in(wave: int, visitors: DataFrame) -> DataFrame:
+            # Each task reads its block of queries and its shards from storage: no shuffle and no broadcast.
+            visits = visitors.hint("shuffle_replicate_nl").join(self.shards.where(F.col("wave") == wave))
+            return visits.mapInArrow(lambda batches: _search_shards(batches, formula, k), _FOUND)
+
+        first = materialize(found_in(1, blocks))
+        kth_best = _best(first, k).where(F.col("rank") == k)
+        floors = kth_best.groupBy(block).agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
+        return first.union(found_in(2, materialize(blocks.join(never_broadcast(floors), "block", "left"))))
 
     def _frequencies(self, terms: DataFrame) -> DataFrame:
         """For each of ``terms``, and maybe others, the number of documents in all shards that hold it.
@@ -115,6 +138,15 @@ class SearchIndex:
         return lists.groupBy("term").agg(F.sum("documents").alias("frequency"))
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    return (
+        found.selectExpr("query_id", "inline(arrays_zip(doc_ids, scores)) AS (doc_id, score)")
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
 @dataclass(frozen=True)
 class _Postings:
     """The distinct ``terms`` of some texts, and for each posting its term's number, its row and its count."""
@@ -149,29 +181,43 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_postings: int) -> Iterator[
 
 
 def _invert(doc_ids: np.ndarray, chunks: list[_Postings]) -> pa.RecordBatch:
-    """One shard. Its documents are ordered by length, which makes those of a block score alike."""
+    """One shard. A term's highest count and its shortest document bound its score under any global statistics."""
     lengths = np.concatenate([chunk.lengths for chunk in chunks])
-    by_length = np.argsort(lengths)
-    place_of_row = np.argsort(by_length).astype(_PLACE)
     coded = pa.concat_arrays([chunk.terms for chunk in chunks]).dictionary_encode()
     term_maps = np.split(coded.indices.to_numpy(), offsets_of([len(chunk.terms) for chunk in chunks])[1:-1])
-    place_maps = np.split(place_of_row, offsets_of([len(chunk.lengths) for chunk in chunks])[1:-1])
+    first_rows = offsets_of([len(chunk.lengths) for chunk in chunks])[:-1]
     numbers = np.concatenate([terms[chunk.numbers] for terms, chunk in zip(term_maps, chunks, strict=True)])
-    places = np.concatenate([rows[chunk.rows] for rows, chunk in zip(place_maps, chunks, strict=True)])
+    rows = np.concatenate([first + chunk.rows for first, chunk in zip(first_rows, chunks, strict=True)])
+    list_sizes = np.bincount(numbers)
+    in_place = _alike_together(lengths, list_sizes, numbers, rows)
+    places = np.argsort(in_place).astype(_PLACE)[rows]
     order = np.argsort((numbers.astype(np.int64) << 32) + places)
-    counts = np.concatenate([chunk.counts for chunk in chunks])
+    places, counts = places[order], np.concatenate([chunk.counts for chunk in chunks])[order]
+    lengths, offsets = lengths[in_place], offsets_of(list_sizes)
     shard = {
-        "doc_ids": one_list(doc_ids[by_length]),
-        "lengths": one_list(lengths[by_length]),
+        "doc_ids": one_list(doc_ids[in_place]),
+        "lengths": one_list(lengths),
         "n_words": [lengths.sum()],
         "terms": one_list(coded.dictionary.cast(pa.binary())),
-        "list_sizes": one_list(np.bincount(numbers).astype(np.int32)),
-        "places": [places[order].tobytes()],
-        "counts": [counts.astype(np.min_scalar_type(counts.max(initial=0)))[order].tobytes()],
+        "list_sizes": one_list(list_sizes.astype(np.int32)),
+        "top_counts": one_list(reduce_runs(np.maximum, counts, offsets).astype(np.int32)),
+        "least_lengths": one_list(reduce_runs(np.minimum, lengths.astype(np.int32)[places], offsets)),
+        "places": [places.tobytes()],
+        "counts": [counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()],
     }
     return pa.RecordBatch.from_pydict(shard)
 
 
+def _alike_together(lengths: np.ndarray, list_sizes: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows in the order of their most widespread term, which tells languages apart, and then of their length.
+
+    The documents of a block then score alike, and a query finds little to gain in most blocks.
+    """
+    widest = np.zeros(len(lengths), np.int64)
+    np.maximum.at(widest, rows, ((list_sizes << 32) + np.arange(len(list_sizes)))[numbers])
+    return np.lexsort((lengths, widest))
+
+
 def _query_terms(chunk: pa.RecordBatch) -> Columns:
     postings = _Postings.of(chunk["text"])
     return {"query_id": chunk["query_id"].take(postings.rows), "term": postings.terms.take(postings.numbers)}
@@ -203,23 +249,50 @@ class _Bm25:
     documents: int
     mean_length: float
 
-    def searcher(self, visit: pa.RecordBatch) -> ShardSearcher:
-        """The visited shard's posting list for each term of the visiting block, scored."""
-        shard_sizes = np.append(flat(visit["list_sizes"]), 0)
+    def search(self, visit: pa.RecordBatch, tops: list[TopK]) -> None:
+        """Search the visited shard for those queries of the visiting block that it can improve."""
         lists = pc.index_in(visit["block_terms"].flatten(), visit["terms"].flatten()).fill_null(-1).to_numpy()
+        frequencies = flat(visit["frequencies"])
+        weights = np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5)) * (self.k1 + 1) / _SCORE_UNIT
+        queries = flat(visit["query_terms"]), flat(visit["query_sizes"]), tops
+        reads = can_improve(self._bounds(visit, lists, weights), *queries)
+        for top, read in zip(tops, reads.tolist(), strict=True):
+            top.shards_read += read
+            top.shards_skipped += not read
+        if reads.any():
+            self._searcher(visit, lists, weights).search(*chosen_queries(reads, *queries))
+
+    def _norms(self, lengths: np.ndarray) -> np.ndarray:
+        return self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
+
+    def _bounds(self, shard: pa.RecordBatch, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What no posting of each of the ``lists`` (-1: none) exceeds, with a unit to spare for rounding."""
+        counts = flat(shard["top_counts"])
+        shares = np.append(counts / (counts + self._norms(flat(shard["least_lengths"]))), 0)
+        return (np.ceil(shares[lists] * weights) + (lists >= 0)) * _SCORE_UNIT
+
+    def _searcher(self, shard: pa.RecordBatch, lists: np.ndarray, weights: np.ndarray) -> ShardSearcher:
+        """The postings of the ``lists``, unpacked and scored."""
+        shard_sizes = np.append(flat(shard["list_sizes"]), 0)
         sizes = shard_sizes[lists]
         postings = ranges(offsets_of(shard_sizes)[lists], sizes)
-        places, counts = visit["places"][0].as_buffer(), visit["counts"][0].as_buffer()
+        places, counts = shard["places"][0].as_buffer(), shard["counts"][0].as_buffer()
         # A shard stores its counts in as few bytes as the largest needs.
         count_bytes = counts.size // shard_sizes.sum() if counts.size else 1
         places = np.frombuffer(places, _PLACE)[postings]
         scores = np.frombuffer(counts, f"u{count_bytes}")[postings].astype(np.float64)
+        scores /= scores + self._norms(flat(shard["lengths"]))[places]
+        scores *= np.repeat(weights, sizes)
+        return ShardSearcher(flat(shard["doc_ids"]), sizes, places, np.ceil(scores) * _SCORE_UNIT)
 
-        frequencies = flat(visit["frequencies"])
-        idf = np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5))
-        scores /= scores + (self.k1 * (1 - self.b + self.b * flat(visit["lengths"]) / self.mean_length))[places]
-        scores *= np.repeat(idf * (self.k1 + 1) / _SCORE_UNIT, sizes)
-        return ShardSearcher(flat(visit["doc_ids"]), sizes, places, np.ceil(scores) * _SCORE_UNIT)
+
+def _fresh_tops(visit: pa.RecordBatch, k: int) -> dict[int, TopK]:
+    """An empty best list for each query of the block, at the threshold that the first wave found, if any."""
+    tops = {query_id: TopK(k) for query_id in flat(visit["query_ids"]).tolist()}
+    if "floors" in visit.column_names:
+        for floor in visit["floors"].flatten().to_pylist():
+            tops[floor["query_id"]].threshold = floor["score"]
+    return tops
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], formula: _Bm25, k: int) -> Iterator[pa.RecordBatch]:
@@ -228,13 +301,14 @@ def _search_shards(batches: Iterable[pa.RecordBatch], formula: _Bm25, k: int) ->
     for _, visits in groupby(rows, key=lambda visit: visit["block"][0].as_py()):
         tops: dict[int, TopK] = {}
         for visit in visits:
-            tops = tops or {query_id: TopK(k) for query_id in flat(visit["query_ids"])}
-            formula.searcher(visit).search(flat(visit["query_terms"]), flat(visit["query_sizes"]), list(tops.values()))
+            tops = tops or _fresh_tops(visit, k)
+            formula.search(visit, list(tops.values()))
         offsets = offsets_of([len(top.scores) for top in tops.values()])
         yield pa.RecordBatch.from_pydict(
             {
                 "query_id": list(tops),
                 "doc_ids": as_lists(np.concatenate([top.doc_ids for top in tops.values()]), offsets),
                 "scores": as_lists(np.concatenate([top.scores for top in tops.values()]), offsets),
+                **{name: [getattr(top, name) for top in tops.values()] for name in _EFFORT},
             }
         )

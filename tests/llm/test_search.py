@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelfcast.llm.block_max_wand import ShardSearcher, TopK
 from shelfcast.llm.queries import related_documents
@@ -86,3 +87,31 @@ def test_batches_of_queries_lose_no_tie_to_rounded_maxima(monkeypatch):
         for top, totals in zip(tops, asked @ scores):
             best = [place for place in np.lexsort((doc_ids, -totals))[:3] if totals[place]]
             assert (top.doc_ids.tolist(), top.scores.tolist()) == (doc_ids[best].tolist(), totals[best].tolist())
+
+
+def in_dialect(text: str, mark: str) -> str:
+    return " ".join(f"{term}{mark}" for term in ["the", *terms_of(text)])
+
+
+def test_blocks_of_other_languages_are_skipped_unread(spark):
+    # Four made-up languages that share no term take turns in one shard.
+    rng = random.Random(21)
+    rows = [(doc_id, in_dialect(prose(rng, 60), "wxyz"[doc_id % 4])) for doc_id in range(2048)]
+    index = SearchIndex.build(documents(spark, rows).coalesce(1))
+    queries = documents(spark, rows[:8]).toDF("query_id", "text")
+    assert_same_ranking(index.search(queries), by_brute_force(rows, rows[:8], 10))
+    for effort in index.effort(queries).collect():
+        assert effort.blocks_read + effort.blocks_skipped == 16 and 1 <= effort.blocks_read <= 4
+
+
+def test_the_threshold_of_the_first_wave_rules_out_whole_shards_but_no_tie(spark):
+    # Every text holds the term. The best ones tie, and lie in every other one of 64 shards.
+    rng = random.Random(22)
+    rows = [(-n, "needle needle" if n % 20 < 4 else f"needle {prose(rng, 50)}") for n in range(640)]
+    docs = spark.range(0, 640, numPartitions=64).select(-F.col("id"), F.lit([text for _, text in rows])[F.col("id")])
+    index = SearchIndex.build(docs.toDF("doc_id", "text"))
+    query = documents(spark, [(1, "needle")]).toDF("query_id", "text")
+    assert_same_ranking(index.search(query, k=3), by_brute_force(rows, [(1, "needle")], 3))
+    hopeless = index.shards.where("wave = 2 AND array_min(lengths) > 2").count()
+    (effort,) = index.effort(query, k=3).collect()
+    assert effort.shards_read + effort.shards_skipped == 64 and effort.shards_skipped >= hopeless > 20
