@@ -35,12 +35,22 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import whole_number
 from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners, ranges, reduce_runs
 from shelfcast.llm.html_blocks import Role, text_blocks
-from shelfcast.llm.part_counts import OFFERS, answer, compress, counts_elsewhere, decompress, offer, offered_places
+from shelfcast.llm.part_counts import (
+    OFFERS,
+    TEAM_BUCKETS,
+    answer,
+    compress,
+    counts_elsewhere,
+    decompress,
+    offer,
+    offered_places,
+    team_count,
+)
 from shelfcast.llm.suffix_array import sharing_streams, streams_by_rank, suffix_array
 from shelfcast.llm.tasks import Columns, arrow_schema, flat, list_sizes, map_texts, text_of
 from shelfcast.llm.words import Words, sliding_hashes
 from shelfcast.operators.skew import broadcast_if_few, look_up
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_measuring
 
 _PARSED = """
     page_id BIGINT, url STRING, host STRING, part BIGINT, parts BIGINT, host_bytes BIGINT,
@@ -74,14 +84,15 @@ _WORD_UNITS = 1 << 30
 
 
 def extract_main_text(
-    pages: DataFrame, min_run: int = 8, part_pages: int = 200, part_bytes: int = 4 << 20
+    pages: DataFrame, min_run: int = 8, part_pages: int = 200, part_bytes: int = 4 << 20, fan_out: int = TEAM_BUCKETS
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each ``html``, its blocks joined by blank lines.
 
     ``n_blocks`` counts the page's blocks and ``n_boilerplate`` those that repeated runs of at least ``min_run``
     tokens gave away. A host with more than ``part_pages`` or ``part_bytes`` of HTML is dealt at random into parts
     of about that size. That bounds a task's memory and has no bearing on the result, short of a collision of the
-    64-bit fingerprints by which runs are matched across parts.
+    64-bit fingerprints by which runs are matched across parts. Nor has ``fan_out``, the most buckets that a part
+    sends its counts to.
 
     Null or empty HTML gives an empty text, and long pages are read whole. Pages without a host in their
     ``url`` are judged by their markup alone. Every row gives one row, and equal pages count as one page. Other
@@ -90,24 +101,26 @@ def extract_main_text(
     whole_number(min_run, "min_run", at_least=2)
     whole_number(part_pages, "part_pages", at_least=1)
     whole_number(part_bytes, "part_bytes", at_least=1)
+    whole_number(fan_out, "fan_out", at_least=1)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower(text_of("url")), _HOST, 1))
     parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
     hosts = rows.groupBy("host").agg(parts.alias("parts"), F.sum(F.octet_length("html")).alias("host_bytes"))
-    large_hosts = materialize(hosts.where("parts > 1"))
+    teams = team_count(F.col("parts"), fan_out)
+    large_hosts, found = materialize_measuring(hosts.where("parts > 1"), hosts="count(*)", teams=F.max(teams))
     dealt = (
-        look_up(rows, broadcast_if_few(large_hosts, large_hosts.count()), ["host"], "left")
+        look_up(rows, broadcast_if_few(large_hosts, found.hosts), ["host"], "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("parts")))
     )
     # All readers of ``parsed`` and ``measured`` take every column, so each is computed and shuffled only once.
     parsed = (
         map_texts(dealt, _parse, _PARSED, text="html")
-        .withColumn("form", F.xxhash64("content", "slots", "roles", "hinted"))
+        .withColumns({"form": F.xxhash64("content", "slots", "roles", "hinted"), "teams": teams})
         .repartition("host", "part")
     )
     forms = _per_part(_forms, _FORMS, parsed)
-    measured = _measure_pages(parsed, forms, min_run).repartition("host", "part")
+    measured = _measure_pages(parsed, forms, min_run, found.teams or 1).repartition("host", "part")
     templates = look_up(forms.select("host", "part").distinct(), _host_templates(measured), ["host"])
     evidence = measured.join(templates, ["host", "part"], "left")
     return _per_part(partial(_extract, min_run=min_run), _RESULT, parsed, evidence)
@@ -128,7 +141,7 @@ def _per_part(
     return both.applyInArrow(lambda part, others: table(work(part, others)), schema)
 
 
-def _measure_pages(parsed: DataFrame, forms: DataFrame, min_run: int) -> DataFrame:
+def _measure_pages(parsed: DataFrame, forms: DataFrame, min_run: int, most_teams: int) -> DataFrame:
     """One row for each form in a part, with how widely the whole host repeats each of its blocks.
 
     A *form* is a page's text in one markup. Of all forms and copies of a text, just one in one part ``is_counted``.
@@ -137,7 +150,7 @@ def _measure_pages(parsed: DataFrame, forms: DataFrame, min_run: int) -> DataFra
     counted = forms.groupBy("host", "content").agg(F.expr("min(struct(form, part)) AS first")).select("host", "first.*")
 
     def with_counted(offers: DataFrame) -> DataFrame:
-        return counted.unionByName(answer(offers), allowMissingColumns=True)
+        return counted.unionByName(answer(offers, most_teams), allowMissingColumns=True)
 
     anchors = _per_part(partial(_offer_anchors, min_run=min_run), OFFERS, parsed)
     runs = _per_part(partial(_offer_runs, min_run=min_run), OFFERS, parsed, with_counted(anchors))

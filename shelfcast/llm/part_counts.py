@@ -1,19 +1,28 @@
-"""Summing counts per key over the parts of a host, so that each part learns what the others hold of its keys."""
+"""Summing counts per key over the parts of a host, so that each part learns what the others hold of its keys.
+
+A part sends one row to each *bucket*, a range of keys, and a larger host needs more buckets. Where that would be too
+many rows, the parts are dealt into *teams* with fewer buckets each. A team's bucket is summed first, and only its
+totals go on to be summed with the other teams', in as many *slices* as there are teams.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import is_first, offsets_of
-from shelfcast.llm.tasks import Columns
+from shelfcast.llm.arrays import as_lists, is_first, offsets_of
+from shelfcast.llm.tasks import Columns, flat, list_sizes
 
-OFFERS = "host STRING, part BIGINT, bucket BIGINT, places BINARY, gaps BINARY, counts BINARY"
+OFFERS = "host STRING, part BIGINT, teams BIGINT, bucket BIGINT, places BINARY, gaps BINARY, counts BINARY"
 _ANSWERS = "host STRING, part BIGINT, bucket BIGINT, places BINARY, elsewhere BINARY"
+_TOTALS = "host STRING, bucket BIGINT, team BIGINT, slice BIGINT, keys ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 
 # A host's keys are summed in buckets that hold about as many keys as this many parts.
 _BUCKET_PARTS = 4
+# The most buckets of a team. There are no more teams than this either, up to 16 million parts of one host.
+TEAM_BUCKETS = 2048
 _LENGTH_BYTES = 4
 
 
@@ -25,19 +34,23 @@ def decompress(data: bytes) -> bytes:
     return pa.decompress(data[_LENGTH_BYTES:], int.from_bytes(data[:_LENGTH_BYTES]), "zstd", asbytes=True)
 
 
+def team_count(parts: Column, team_buckets: int) -> Column:
+    return F.ceil(parts / (_BUCKET_PARTS * team_buckets))
+
+
 def offer(
     part: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int = 64, places: np.ndarray | None = None
 ) -> Columns:
-    """The rows by which a part, one of its host's ``parts``, tells the ``counts`` of its ascending distinct ``keys``.
+    """The rows by which a part, one of ``parts`` in ``teams``, tells the ``counts`` of its ascending distinct ``keys``.
 
     The keys are unsigned hashes of so many ``bits``, the same number in all parts of the host. The ascending
     ``places`` where the part found them come back to it with the answers.
     """
-    bucket_count = -(-part["parts"][0].as_py() // _BUCKET_PARTS)
+    bucket_count = -(-part["parts"][0].as_py() // (_BUCKET_PARTS * part["teams"][0].as_py()))
     buckets = (keys // np.uint64(max(((1 << bits) - 1) // bucket_count, 1))).astype(np.int64)
     firsts = np.flatnonzero(is_first(buckets))
     return {
-        **{name: pa.repeat(part[name][0], len(firsts)) for name in ("host", "part")},
+        **{name: pa.repeat(part[name][0], len(firsts)) for name in ("host", "part", "teams")},
         "bucket": buckets[firsts],
         "places": [None if first or places is None else _pack(np.diff(places, prepend=0)) for first in firsts],
         "gaps": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, firsts)[1:]],
@@ -45,9 +58,21 @@ def offer(
     }
 
 
-def answer(offers: DataFrame) -> DataFrame:
-    """One row for each of ``offers``, for :func:`counts_elsewhere`. A key comes once per part, however common."""
-    return offers.groupBy("host", "bucket").applyInArrow(_sum_bucket, _ANSWERS)
+def answer(offers: DataFrame, most_teams: int) -> DataFrame:
+    """One row for each of ``offers``, for :func:`counts_elsewhere`. No host may have over ``most_teams``.
+
+    However common a key is, a bucket gets it once per part of one team, and a slice once per team.
+    """
+    if most_teams <= 1:
+        return offers.groupBy("host", "bucket").applyInArrow(lambda bucket: _sum_bucket(bucket), _ANSWERS)
+
+    def buckets() -> GroupedData:
+        # Fresh column ids keep the two uses apart for the analyser; they still share one shuffle.
+        return offers.toDF(*offers.columns).withColumn("team", F.expr("part % teams")).groupBy("host", "bucket", "team")
+
+    slices = buckets().applyInArrow(_team_totals, _TOTALS).groupBy("host", "bucket", "slice")
+    other_teams = slices.applyInArrow(_in_other_teams, _TOTALS).groupBy("host", "bucket", "team")
+    return buckets().cogroup(other_teams).applyInArrow(_sum_bucket, _ANSWERS)
 
 
 def counts_elsewhere(answers: pa.Table) -> np.ndarray:
@@ -62,13 +87,48 @@ def offered_places(answers: pa.Table) -> np.ndarray:
     return np.cumsum(_unpack(places[0].as_py()), dtype=np.int64) if len(places) else np.zeros(0, np.int64)
 
 
-def _sum_bucket(bucket: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_unpack(gaps)) for gaps in bucket["gaps"].to_pylist()]
-    counts = np.concatenate([_unpack(own) for own in bucket["counts"].to_pylist()]).astype(np.int64)
-    numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
+class _Bucket:
+    """The ``counts`` offered to a bucket, each with the number of its key among the distinct ``keys``."""
+
+    def __init__(self, offers: pa.Table) -> None:
+        keys = [np.cumsum(_unpack(gaps)) for gaps in offers["gaps"].to_pylist()]
+        self.offsets = offsets_of([len(own) for own in keys])
+        self.counts = np.concatenate([_unpack(own) for own in offers["counts"].to_pylist()]).astype(np.int64)
+        self.keys, self.numbers = np.unique(np.concatenate(keys).view(np.int64), return_inverse=True)
+        self.totals = np.bincount(self.numbers, self.counts).astype(np.int64)
+
+
+def _sum_bucket(offers: pa.Table, other_teams: pa.Table | None = None) -> pa.Table:
+    bucket = _Bucket(offers)
+    if other_teams is not None:
+        bucket.totals[np.searchsorted(bucket.keys, flat(other_teams["keys"]))] += flat(other_teams["counts"])
+    answers = [_pack(own) for own in np.split(bucket.totals[bucket.numbers] - bucket.counts, bucket.offsets[1:-1])]
+    return offers.select(["host", "part", "bucket", "places"]).append_column("elsewhere", pa.array(answers))
+
+
+def _team_totals(offers: pa.Table) -> pa.Table:
+    """A bucket's totals with one row per slice; none if its host has no other team."""
+    if (teams := offers["teams"][0].as_py()) == 1:
+        return pa.table({})
+    bucket = _Bucket(offers)
+    order = np.argsort(bucket.keys % teams, kind="stable")
+    slices, sizes = np.unique(bucket.keys % teams, return_counts=True)
+    named = offers.select(["host", "bucket", "team"]).take(np.zeros_like(slices)).append_column("slice", [slices])
+    return _with_lists(named, offsets_of(sizes), bucket.keys[order], bucket.totals[order])
+
+
+def _in_other_teams(totals: pa.Table) -> pa.Table:
+    """Answer each team with those of its keys in this slice that other teams count too, and with their totals."""
+    keys, counts = flat(totals["keys"]), flat(totals["counts"])
+    numbers = np.unique(keys, return_inverse=True)[1]
     elsewhere = np.bincount(numbers, counts).astype(np.int64)[numbers] - counts
-    answers = [_pack(own) for own in np.split(elsewhere, offsets_of([len(own) for own in keys])[1:-1])]
-    return bucket.select(["host", "part", "bucket", "places"]).append_column("elsewhere", pa.array(answers))
+    shared = elsewhere > 0
+    offsets = offsets_of(shared)[offsets_of(list_sizes(totals["keys"]))]
+    return _with_lists(totals.drop_columns(["keys", "counts"]), offsets, keys[shared], elsewhere[shared])
+
+
+def _with_lists(rows: pa.Table, offsets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return rows.append_column("keys", as_lists(keys, offsets)).append_column("counts", as_lists(counts, offsets))
 
 
 def _pack(numbers: np.ndarray) -> bytes:

@@ -58,7 +58,9 @@ def test_repetition_alone_finds_the_template_and_spares_copied_articles(spark, m
     assert extracted(spark, pages, part_bytes=part_bytes) == ["\n\n".join(article) for article in articles]
 
 
-@pytest.mark.parametrize("options", [{"part_pages": 10_000}, {}, {"part_pages": 20}, {"part_bytes": 30_000}])
+@pytest.mark.parametrize(
+    "options", [{"part_pages": 10_000}, {}, {"part_pages": 20}, {"part_bytes": 30_000}, {"part_pages": 5, "fan_out": 5}]
+)
 def test_adverts_on_just_two_pages_go_however_the_host_is_split(spark, many_partitions, options):
     # Made-up pages and adverts.
     rng = random.Random(13)
@@ -86,6 +88,7 @@ def test_split_hosts_count_copies_slots_and_pages_as_whole_ones_do(spark, many_p
     assert sum(by_repetition for *_, by_repetition in whole) > 60
     for part_pages in (1, 7):
         assert rows_of(extract_main_text(rows, part_pages=part_pages)) == whole
+    assert rows_of(extract_main_text(rows, part_pages=1, fan_out=2)) == whole
 
 
 def test_a_host_of_versions_of_one_article_keeps_it(spark):
