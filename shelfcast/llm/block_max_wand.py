@@ -25,8 +25,8 @@ _BLOCKS_PER_SHARD = 16
 _LEAST_BLOCK = 64
 # The slack of a bound adds up over a query's terms, so within a block the maxima are of very few documents.
 _PAIR = 2
-# A list lags if its term is in more than one of this many documents, unless it is short anyway.
-_LONG_LIST = 16
+# A list lags if its term is in more than one of this many documents of the block, unless it is short anyway.
+_LONG_LIST = 4
 _SHORT_LIST = 8
 # How many postings and bounds a batch of queries may hold, besides those of its last query.
 _BATCH_VALUES = 1 << 19
@@ -87,8 +87,9 @@ class ShardSearcher:
     def search(self, lists: np.ndarray, query_sizes: np.ndarray, tops: Sequence[TopK]) -> None:
         """Offer each of ``tops`` every document that may belong in it. Its query has the next of the ``lists``."""
         blocks_read = np.zeros(len(tops), np.int64)
-        for block, doc_ids in enumerate(self._block_docs):
-            stretches = np.flatnonzero(self._blocks == block)
+        # The blocks with the highest maxima come first, as they raise the thresholds most.
+        for block in np.argsort(-np.bincount(self._blocks, self._maxima)):
+            doc_ids, stretches = self._block_docs[block], np.flatnonzero(self._blocks == block)
             reads = can_improve(self._by_list(self._maxima, stretches), lists, query_sizes, tops)
             blocks_read += reads
             if reads.any():

@@ -45,6 +45,7 @@ _PLACE = np.dtype("<u2")
 _SHARD_DOCS = 1 << 15
 # One of this many shards is in the first wave.
 _FIRST_WAVE = 8
+_CLUSTERS, _CLUSTER_TERMS, _CLUSTER_STEPS = 8, 256, 4
 # A term's score is rounded up to this unit. Sums are then exact in any order, and equal texts tie exactly.
 _SCORE_UNIT = 2.0**-30
 
@@ -209,13 +210,23 @@ def _invert(doc_ids: np.ndarray, chunks: list[_Postings]) -> pa.RecordBatch:
 
 
 def _alike_together(lengths: np.ndarray, list_sizes: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The rows in the order of their most widespread term, which tells languages apart, and then of their length.
+    """The rows by cluster and then by length, so that those of a block score alike.
 
-    The documents of a block then score alike, and a query finds little to gain in most blocks.
+    Spherical k-means on the shard's commonest terms makes the clusters, which tend to be languages. The lengths rise
+    and fall by turns, so that the long documents of two clusters, which raise every maximum, share a block.
     """
-    widest = np.zeros(len(lengths), np.int64)
-    np.maximum.at(widest, rows, ((list_sizes << 32) + np.arange(len(list_sizes)))[numbers])
-    return np.lexsort((lengths, widest))
+    commonest = np.argsort(-list_sizes, kind="stable")[:_CLUSTER_TERMS]
+    columns = np.full(len(list_sizes), _CLUSTER_TERMS)
+    columns[commonest] = np.arange(len(commonest))
+    holds = np.zeros((len(lengths), _CLUSTER_TERMS + 1), np.float32)
+    holds[rows, columns[numbers]] = 1
+    centres = holds[np.linspace(0, len(lengths) - 1, _CLUSTERS, dtype=np.int64)]
+    for _ in range(_CLUSTER_STEPS):
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+        clusters = (holds @ centres.T).argmax(axis=1)
+        centres = (clusters == np.arange(_CLUSTERS)[:, None]) @ holds
+    clusters = np.unique(clusters, return_inverse=True)[1]
+    return np.lexsort((np.where(clusters % 2, -lengths, lengths), clusters))
 
 
 def _query_terms(chunk: pa.RecordBatch) -> Columns:
