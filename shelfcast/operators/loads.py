@@ -13,6 +13,7 @@ from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.functions.dates import each_weekday
 from shelfcast.operators.forecast import forecast_units, history, weekday_tallies
 from shelfcast.operators.packaging import round_to_boxes, shippable
+from shelfcast.operators.positions import StockPosition
 from shelfcast.operators.series import SERIES, daily_figures, day_by_day, shipments
 from shelfcast.operators.skew import look_up, never_broadcast
 from shelfcast.operators.stock import stock_estimate, with_stock
@@ -36,11 +37,23 @@ def horizon_demand(sales_plan: DataFrame, horizon: Period) -> DataFrame:
 
 
 def net_requirement(
-    sales_plan: DataFrame, remain: DataFrame, sale: DataFrame, horizon: Period, scope: Scope = WHOLE_CHAIN
+    sales_plan: DataFrame,
+    remain: DataFrame,
+    sale: DataFrame,
+    horizon: Period,
+    scope: Scope = WHOLE_CHAIN,
+    settled: StockPosition | None = None,
 ) -> DataFrame:
-    """Each planned series' ``need``: demand minus opening stock, negative for a surplus."""
+    """Each planned series' ``need``: demand minus opening stock, negative for a surplus.
+
+    A ``settled`` position stands for all counts and sales before its day, which are then not read.
+    """
     demand = horizon_demand(scope.narrow(sales_plan), horizon)
-    stock = stock_estimate(scope.narrow(remain), scope.narrow(sale), horizon.first_day)
+    remain, sale = scope.narrow(remain), scope.narrow(sale)
+    if settled is None:
+        stock = stock_estimate(remain, sale, horizon.first_day)
+    else:
+        stock = settled.within(scope).advanced(remain, sale, horizon.first_day).estimate()
     return with_stock(demand, stock).selectExpr(
         *SERIES, "demand", "stock", "demand - stock AS need", "has_snapshot"
     )

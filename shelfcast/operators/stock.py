@@ -91,7 +91,7 @@ def counts_and_later_sales(
     return latest, stack(stretches)
 
 
-def _with_sales_since(
+def counts_with_sales_since(
     remain: DataFrame, sale: DataFrame, first_day: date, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """:func:`latest_stock` with the units ``sold_since``. Counts and sales meet in one aggregation, not a join.
@@ -122,11 +122,12 @@ def stock_estimate(
     The last counts are found at once, as they decide which sales to read; see :func:`counts_and_later_sales`.
     ``broadcast_rows`` has no bearing on the result.
     """
-    return (
-        _with_sales_since(remain, sale, parse_day(first_day, "first_day"), broadcast_rows)
-        .withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since")))
-        .drop("remain_count")
-    )
+    return stock_left(counts_with_sales_since(remain, sale, parse_day(first_day, "first_day"), broadcast_rows))
+
+
+def stock_left(counts: DataFrame) -> DataFrame:
+    """Replace ``remain_count`` by the ``stock`` that the units ``sold_since`` leave of it, which is at least 0."""
+    return counts.withColumn("stock", at_least_zero(F.col("remain_count") - F.col("sold_since"))).drop("remain_count")
 
 
 def with_stock(rows: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def with_stock_on(rows: DataFrame, date_column: str, span: Period, remain: DataF
     All that happened before the span is summed up first, as one count on its eve.
     """
     asked = rows.withColumns({"day": F.date_sub(date_column, 1), "asked": F.lit(True)})
-    eve = _with_sales_since(remain, sale, span.first_day).select(
+    eve = counts_with_sales_since(remain, sale, span.first_day).select(
         *SERIES, F.date_sub(F.lit(span.first_day), 1).alias("day"), F.expr("remain_count - sold_since AS counted")
     )
     within = daily_figures(sale=sale.where(span.holds("sale_date")), remain=remain.where(span.holds("remain_date")))

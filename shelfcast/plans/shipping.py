@@ -12,7 +12,9 @@ from shelfcast.functions.boxes import how_many_boxes
 from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.loads import as_load_plan, net_requirement
 from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, with_box_size
+from shelfcast.operators.positions import StockPosition
 from shelfcast.plans.outcome import ShipmentOutcome
+from shelfcast.plans.positions import stored_position
 from shelfcast.sources.database import Database
 from shelfcast.sources.schemas import BIGINT, DATE, schema_of
 from shelfcast.sources.scratch import materialize
@@ -32,13 +34,18 @@ CYCLE_SHIPMENT = schema_of(
 
 
 def _box_needs(
-    database: Database, plan: DataFrame, horizon: Period, scope: Scope, quarantine_name: str
+    database: Database,
+    plan: DataFrame,
+    horizon: Period,
+    scope: Scope,
+    quarantine_name: str,
+    settled: StockPosition | None = None,
 ) -> tuple[DataFrame, dict]:
     """Each shippable series' boxes, with the numbers of series planned and set aside.
 
     Series whose product has no usable box go to the table ``quarantine_name`` with their open need.
     """
-    needs = net_requirement(plan, database["remain"], database["sale"], horizon, scope)
+    needs = net_requirement(plan, database["remain"], database["sale"], horizon, scope, settled)
     needs = materialize(with_box_size(needs, database["product"], database["box_type"]))
     needs = needs.withColumn("load_plan_date", F.lit(horizon.first_day))
     tally = needs.selectExpr(f"count_if({SHIPPABLE}) AS rows_written", f"count_if({UNSHIPPABLE}) AS series_set_aside")
@@ -57,18 +64,21 @@ def plan_shipment(
     day_count: int,
     product_id: int | None = None,
     branch_id: int | None = None,
+    position_day: Day | None = None,
 ) -> ShipmentOutcome:
     """Plan the delivery that goes on sale on ``first_day`` and must last ``day_count`` days.
 
     It takes the place of the scope's rows of that date in ``stored_load_plan``. Days that the
     sales plan does not reach add no demand, so the outcome and the log tell how many there are.
+    With ``position_day`` the stock goes on from that stored position, and no earlier day is read.
     """
     horizon, scope = Period(first_day, day_count), Scope(branch_id, product_id)
+    settled = None if position_day is None else stored_position(database, position_day)
     plan, table = database["stored_sales_plan"], database.table("stored_load_plan")
     planned_days = distinct_dates(scope.narrow(plan).where(horizon.holds("sale_plan_date")), "sale_plan_date")
     if days_without_plan := day_count - len(planned_days):
         log.warning("%d of the %d days to cover have no sales plan", days_without_plan, day_count)
-    boxes, counts = _box_needs(database, plan, horizon, scope, "quarantine/unshippable")
+    boxes, counts = _box_needs(database, plan, horizon, scope, "quarantine/unshippable", settled)
     table.replace([horizon.first_day], as_load_plan(boxes, horizon), scope)
     return ShipmentOutcome(
         table.path, horizon.first_day, horizon.last_day, days_without_plan=days_without_plan, **counts

@@ -1,10 +1,12 @@
 """What is on the shelves."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import stock, stock_review
 from shelfcast.operators.stockout_causes import leading_causes
-from shelfcast.plans import reporting
+from shelfcast.plans import positions, reporting
 from shelfcast.queries.standard import FIRST_DAY
 from shelfcast.sources.database import Database
 
@@ -20,6 +22,14 @@ def stock_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_estimate(database["remain"], database["sale"], FIRST_DAY)
 
 
+def stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every last count and the sales since on three weekly mornings, each worked out from the one before."""
+    database = Database.trial(spark, data_dir)
+    for weeks_ago in (2, 1, 0):
+        positions.settle_stock(database, position_day=FIRST_DAY - timedelta(weeks=weeks_ago))
+    return positions.position_table(database).read()
+
+
 def daily_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored stock history without gaps: the opening stock of every store and product on every day."""
     database = Database.trial(spark, data_dir)
