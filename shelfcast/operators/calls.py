@@ -23,7 +23,7 @@ from shelfcast.operators.forecast import forecast_units, history, planning_week,
 from shelfcast.operators.series import SERIES, daily_figures, stack
 from shelfcast.operators.skew import BROADCAST_ROWS, look_up, never_broadcast
 from shelfcast.operators.stock import with_stock_on
-from shelfcast.sources.scratch import materialize_measuring
+from shelfcast.sources.scratch import materialize, materialize_measuring
 
 # A verdict's return code is its position.
 VERDICTS = ["ok", "unknown_job", "bad_first_day", "bad_history", "bad_day_count"]
@@ -77,6 +77,49 @@ def _names_just(ids: Sequence[str], prefix: str = "") -> str:
     return " AND ".join(f"{prefix}{name} IS {'NOT ' if name in ids else ''}NULL" for name in SERIES)
 
 
+def _with_last_turn(claimed: DataFrame) -> DataFrame:
+    """Add the ``last_turn`` at which a call of the same job, perhaps the claim's own, rewrites all its scope that day.
+
+    Claims are first thinned to the last per scope and day, so each meets one row per kind of scope, not its rivals.
+    """
+    turn = F.struct("called_at", "call_id")
+    rows = claimed.withColumn("last_turn", turn)
+    for ids in _KINDS.values():
+        keys = [*ids, "job", "day"]
+        last = claimed.where(_names_just(ids)).groupBy(*keys).agg(F.max(turn).alias("rival"))
+        rows = look_up(rows, last, keys, "left").withColumn("last_turn", F.greatest("last_turn", "rival")).drop("rival")
+    return rows
+
+
+def standing_claims(claimed: DataFrame) -> DataFrame:
+    """The :func:`claims` that no later call for the same or a wider scope overrides. The others can leave no trace.
+
+    Without them, a mistaken call for all history costs nothing once it has been corrected.
+    """
+    return _with_last_turn(claimed).where("last_turn.call_id = call_id").drop("last_turn")
+
+
+def call_outcomes(checked: DataFrame) -> DataFrame:
+    """For each accepted call, on how many of its days a later call rewrites its whole scope, and the last such call.
+
+    The ``outcome`` is ``standing``, ``partly_overridden`` or ``overridden``. A later call for a narrower scope takes
+    over just its own series, so it overrides nothing here.
+    """
+    rival = "if(last_turn.call_id <> call_id, last_turn, NULL)"
+    outcome = """CASE days_overridden WHEN 0 THEN 'standing' WHEN days_claimed THEN 'overridden'
+                      ELSE 'partly_overridden' END"""
+    return (
+        _with_last_turn(materialize(stack(claims(checked, job) for job in ("plan", "load"))))
+        .groupBy("call_id", "job")
+        .agg(
+            F.count("*").alias("days_claimed"),
+            F.expr(f"count({rival}) AS days_overridden"),
+            F.expr(f"max({rival}).call_id AS overridden_by"),
+        )
+        .withColumn("outcome", F.expr(outcome))
+    )
+
+
 @dataclass(frozen=True)
 class Reach:
     """What a queue's calls can need of the daily tables, so that nothing else gets as far as a shuffle.

@@ -7,7 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calls import Reach, called_forecasts, called_needs, check_calls, claims, last_calls
+from shelfcast.operators.calls import (
+    Reach,
+    call_outcomes,
+    called_forecasts,
+    called_needs,
+    check_calls,
+    claims,
+    last_calls,
+    standing_claims,
+)
 from shelfcast.operators.packaging import round_to_boxes
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.skew import look_up, never_broadcast
@@ -29,6 +38,11 @@ def validate_calls(database: Database) -> DataFrame:
     return checked.select("call_id", "job", "first_date", "first_analyze_date", "verdict", "return_code")
 
 
+def preview_calls(database: Database) -> DataFrame:
+    """Say which accepted calls stand and which are overridden by later ones, without running any."""
+    return call_outcomes(check_calls(database["plan_call"]))
+
+
 def _run_calls(
     database: Database,
     job: str,
@@ -38,12 +52,12 @@ def _run_calls(
 ) -> Table:
     """Apply the accepted calls of ``job`` to ``table``.
 
-    The basis is read once, as far as the calls reach. New rows can arise only for the series in it.
+    The basis is read once, as far as the standing calls reach. New rows can arise only for the series in it.
     Stored rows of series that no call names go straight from the scan to the write.
     """
     checked = check_calls(database["plan_call"]).where(F.col("job") == job)
     _set_aside(database, f"{job}_calls", checked)
-    claimed = claims(checked, job)
+    claimed = materialize(standing_claims(claims(checked, job)))
 
     def apply(stored: DataFrame) -> DataFrame:
         if (reach := Reach.of(claimed)) is None:

@@ -64,6 +64,11 @@ def plan_call_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_queue.validate_calls(Database.trial(spark, data_dir))
 
 
+def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accepted requests still stand, and which later request overrides the others."""
+    return call_queue.preview_calls(Database(spark, data_dir))
+
+
 def planning_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven dates and weekdays that each forecast request covers."""
     return calls.requested_weeks(calls.check_calls(Database(spark, data_dir)["plan_call"]))

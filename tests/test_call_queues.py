@@ -2,9 +2,10 @@
 
 import pytest
 
+from shelfcast.operators.calls import Reach, call_outcomes, check_calls, claims, standing_claims
 from shelfcast.queries import all_queries
 from tests.awkward_chain import awkward_tables
-from tests.support import add_files, assert_matches_sql
+from tests.support import add_files, assert_matches_sql, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +21,40 @@ def scoped_dir(tmp_path_factory) -> str:
 def test_overlapping_scopes_without_a_chain_wide_call_leave_the_table_that_sql_states(spark, scoped_dir, name):
     table = all_queries()[name](spark, scoped_dir)
     assert 0 < table.where("call_id IS NOT NULL").count() < assert_matches_sql(table, name, scoped_dir)
+
+
+def checked_calls(spark, *calls: tuple):
+    """Calls made at one moment, so that their ids decide: (job, first_day, first_analyze_day, store, product)."""
+    rows = [(at, "2020-02-01 10:00", job, day, since, 3, *scope) for at, (job, day, since, *scope) in enumerate(calls)]
+    return check_calls(frame(spark, "plan_call", rows))
+
+
+def test_only_a_later_call_of_the_same_job_for_all_of_a_scope_overrides_it(spark):
+    checked = checked_calls(
+        spark,
+        ("plan", "2020-02-06", None, 1, 2),
+        ("plan", "2020-02-06", None, None, 2),
+        ("plan", "2020-02-06", None, 1, None),
+        ("plan", "2020-02-10", None, None, None),
+        ("plan", "2020-02-10", None, 0, None),
+        ("load", "2020-02-06", None, None, None),
+        ("plan", "2020-02-06", "2020-03-01", None, None),
+    )
+    assert rows_of(call_outcomes(checked)) == [
+        (0, "plan", 7, 7, 3, "overridden"),
+        (1, "plan", 7, 3, 3, "partly_overridden"),
+        (2, "plan", 7, 3, 3, "partly_overridden"),
+        (3, "plan", 7, 0, None, "standing"),
+        (4, "plan", 7, 0, None, "standing"),
+        (5, "load", 1, 0, None, "standing"),
+    ]
+    assert call_outcomes(checked_calls(spark)).count() == 0
+
+
+def test_a_corrected_call_for_all_history_reads_none_of_it(spark):
+    mistake, correction = ("plan", "2020-02-06", None, None, None), ("plan", "2020-02-06", "2020-01-30", None, None)
+    claimed = claims(checked_calls(spark, mistake, correction), "plan")
+    sale = spark.range(1, 201).selectExpr(
+        "DATE '2020-02-06' - int(id) AS sale_date", "1 AS dw", "1L AS branch_id", "2L AS product_id", "1 AS sale_count"
+    )
+    assert [Reach.of(rows).sale_days(sale).count() for rows in (claimed, standing_claims(claimed))] == [200, 7]
