@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.arguments import BadArgument
 from shelfcast.learning import clusters, demand, histories, listings, stockout, substitution
-from shelfcast.plans import call_queue, centres, exports, forecasting, intake, loading, reporting, shipping
+from shelfcast.plans import call_queue, centres, exports, forecasting, intake, loading, positions, reporting, shipping
 from shelfcast.plans.outcome import Outcome
 from shelfcast.plans.sql_access import register_for_sql
 from shelfcast.queries import all_queries
@@ -76,11 +76,13 @@ JOBS: dict[str, Callable] = {
     "refresh": forecasting.refresh_for_late_lines,
     "backfill": forecasting.backfill_sales_plans,
     "check-calls": call_queue.validate_calls,
+    "preview-calls": call_queue.preview_calls,
     "forecast-calls": call_queue.run_forecast_calls,
     "load-calls": call_queue.run_load_calls,
     "daily-sales": intake.store_daily_sales,
     "book-sales": intake.book_till_lines,
     "merge-stock": intake.merge_stock_counts,
+    "settle-stock": positions.settle_stock,
     "sales-report": reporting.sales_report,
     "stock-report": reporting.stock_report,
     "weekday-report": reporting.weekday_report,
@@ -105,6 +107,8 @@ OPTIONS = {
     "first_plan_day": {"help": "first day of the plan week, yyyy-MM-dd or yyyyMMdd"},
     "first_analyze_day": {"help": "first day of sales history (default: all of it)"},
     "first_day": {"help": "first day the goods are on sale, or first day to predict"},
+    "position_day": {"help": "the morning of a stored stock position, which stands for all earlier counts and sales"},
+    "changed_since": {"help": "earliest date of the counts and sales that came too late for the stored positions"},
     "day_count": {"type": int, "help": "number of days to cover"},
     "product_id": {"type": int, "help": "only this product"},
     "branch_id": {"type": int, "help": "only this store"},

@@ -44,6 +44,7 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         "load",
         "daily-sales",
         "check-calls",
+        "preview-calls",
         "forecast-calls",
         "load-calls",
         "book-sales",
@@ -51,6 +52,8 @@ def test_every_job_works_on_what_the_earlier_ones_wrote(spark, tmp_path, capsys)
         f"forecast {week}",
         f"refresh {week}",
         "ship --first-day 2020-02-20 --day-count 2",
+        "settle-stock --position-day 2020-02-13",
+        "ship --first-day 2020-02-20 --day-count 2 --position-day 2020-02-13",
         "cycle --first-day 2020-02-20 --day-count 2",
         "distribute --dates 2020-02-06",
         "replenish --first-day 2020-02-06 --day-count 2",
