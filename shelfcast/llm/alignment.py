@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import as_lists, is_first, offsets_of, owners
 from shelfcast.llm.csr import Csr, Entries
-from shelfcast.llm.tasks import Columns, arrow_schema, chunk_bounds, id_and_text, map_texts, ship_library, unused_name
+from shelfcast.llm.tasks import (
+    Columns,
+    arrow_schema,
+    chunk_bounds,
+    id_and_text,
+    map_texts,
+    quoted,
+    ship_library,
+    text_of,
+    unused_name,
+)
 from shelfcast.llm.token_ids import ENCODING_CHUNK_BYTES
 from shelfcast.llm.tokenizer_pair import Tokens, pair_encoder
 from shelfcast.operators.skew import BROADCAST_ROWS, never_broadcast
@@ -94,6 +104,23 @@ class Aligner:
 
         return id_and_text(docs).mapInArrow(run, _LINKS)
 
+    def carry(self, docs: DataFrame, a_values: str, additive: bool = False) -> DataFrame:
+        """Turn the column ``a_values``, a number for each A token, into ``doc_id`` and ``b_values``. No shuffle.
+
+        A B token gets the mean over its bytes, which suits scores and masks. With ``additive`` each A token's number
+        is shared out among its bytes instead, so that a sum such as a log probability stays the same in every group.
+
+        ``b_values`` is null if the list is null or not as long as the A tokens. A null number makes those B tokens
+        that it overlaps NaN.
+        """
+
+        def work(chunk: pa.RecordBatch) -> Columns:
+            return {"doc_id": chunk["doc_id"], "b_values": self._alignment(chunk["text"]).carry(chunk["a"], additive)}
+
+        numbers = F.col(quoted(a_values)).cast("array<double>").alias("a")
+        rows = docs.select(F.col("doc_id").cast("long"), text_of(), numbers)
+        return map_texts(rows, work, "doc_id BIGINT, b_values ARRAY<DOUBLE>", chunk_bytes=ENCODING_CHUNK_BYTES)
+
     def _alignment(self, texts: pa.Array) -> _Alignment:
         return _Alignment(*pair_encoder(self.a_definition, self.b_model, self.word_by_word).encode(texts))
 
@@ -164,6 +191,15 @@ class _Alignment:
             "weight": links.values,
         }
 
+    def carry(self, a_values: pa.Array, additive: bool) -> pa.Array:
+        fits = pc.list_value_length(a_values).fill_null(-1).to_numpy() == np.diff(self.a.offsets)
+        of_a, of_b = np.zeros(len(self.a.ids)), np.zeros(len(self.b.ids))
+        of_a[fits[self.text_of_a]] = a_values.filter(fits).flatten().to_numpy(zero_copy_only=False)
+        for links in Csr.times(*self.byte_incidence()):
+            whole = self.a.sizes[links.rows] if additive else self.b.sizes[links.columns]
+            np.add.at(of_b, links.columns, of_a[links.rows] * links.values / whole)
+        return pc.if_else(fits, as_lists(of_b, self.b.offsets), None)
+
     def summary(self) -> Columns:
         # A token is in one group only, so each multiplication of that product makes a link of its own.
         group_link_offsets = Csr.work_offsets(*self.group_incidence())[self.a.offsets]

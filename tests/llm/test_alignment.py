@@ -160,3 +160,28 @@ def test_sparse_products_equal_dense_ones(block_work):
         blocks = sparse(left).times(sparse(right).transposed(), block_work)
         product = left @ right.T
         assert [cell for block in blocks for cell in zip(*block)] == list(zip(*product.nonzero(), product[product > 0]))
+
+
+VALUED = "doc_id BIGINT, text STRING, `a.values` ARRAY<DOUBLE>"
+
+
+@pytest.mark.parametrize("additive", [False, True])
+def test_carried_values_equal_those_spread_over_bytes_and_gathered_again(spark, additive):
+    rng, rows, expected = random.Random(8), [], []
+    for doc_id, text in enumerate([*ODD_TEXTS, *TRICKY_TEXTS, prose(rng, 30_000)]):
+        a, b = plain_tokens(text)
+        values = [rng.uniform(-9, 0) for _ in a]
+        by_byte = iter([value / len(data) ** additive for value, (_, data) in zip(values, a) for _ in data])
+        rows.append((doc_id, text, values))
+        expected.append([sum(next(by_byte) for _ in data) / (1 if additive else len(data)) for _, data in b])
+    carried = aligner(True).carry(frame(spark, VALUED, rows), "a.values", additive)
+    assert [row.b_values for row in sorted(carried.collect())] == [pytest.approx(values) for values in expected]
+    assert "Exchange" not in plan_of(carried)
+
+
+def test_values_that_do_not_fit_their_text_spoil_no_other(spark):
+    lists = [None, [1.0], [1.0, 2.0], [None, 3.0], [1.0, 2.0, 3.0]]
+    docs = frame(spark, VALUED, [(None, "the cat", values) for values in lists]).coalesce(1).withColumn("a", F.lit(0))
+    found = [row.b_values for row in aligner(True).carry(docs, "a.values").collect()]
+    assert found == [None, None, [1, 2], pytest.approx([np.nan, 3], nan_ok=True), None]
+    assert aligner(True).carry(frame(spark, VALUED, []), "a.values").count() == 0
