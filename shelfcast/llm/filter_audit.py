@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument
@@ -65,6 +65,29 @@ class FilterAudit:
         }
         return cls(scanned.select(_ROW), failing)
 
+    def save(self, path: str) -> None:
+        """Keep the id tables in the new folder ``path``, so that later reports need not read the texts again.
+
+        The filters' names are written last, so an audit that was not saved whole cannot be loaded.
+        """
+        self.rows.write.parquet(f"{path}/rows")
+        for number, ids in enumerate(self.failing.values()):
+            ids.write.parquet(f"{path}/failing_{number}")
+        self.rows.sparkSession.range(1).select(F.lit(list(self.failing)).alias("names")).write.parquet(f"{path}/names")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FilterAudit:
+        """The audit that :meth:`save` wrote."""
+        names = spark.read.parquet(f"{path}/names").first().names
+        failing = {name: spark.read.parquet(f"{path}/failing_{number}") for number, name in enumerate(names)}
+        return cls(spark.read.parquet(f"{path}/rows"), failing)
+
+    def without(self, *names: str) -> FilterAudit:
+        """The audit of the chain that is left if the filters ``names`` are given up. No text is read."""
+        if not set(names) < set(self.failing):
+            raise BadArgument(f"give up some, but not all, of the filters {', '.join(self.failing)}")
+        return FilterAudit(self.rows, {name: ids for name, ids in self.failing.items() if name not in names})
+
     def survivors(self, prefix: Iterable[str]) -> DataFrame:
         """The rows that pass all the filters named in ``prefix``."""
         return reduce(lambda rows, name: rows.join(self.failing[name], "row_id", "left_anti"), prefix, self.rows)

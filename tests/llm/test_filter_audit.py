@@ -93,3 +93,16 @@ def test_an_empty_table_has_an_empty_report_and_an_empty_chain_is_refused(spark)
     assert FilterAudit.of(nothing, {"A": filters.too_short(2)}).report({"lost": nothing}).count() == 0
     with pytest.raises(BadArgument):
         FilterAudit.of(nothing, {})
+
+
+@pytest.mark.parametrize("texts", [[*ODD_TEXTS, "one", "two # words", "#"], []])
+def test_a_saved_audit_without_a_filter_equals_an_audit_of_the_others(spark, tmp_path, texts):
+    docs, path = documents(spark, enumerate(texts), clashing="lang"), str(tmp_path / "audit")
+    others = {"too/short": filters.too_short(words=2), "copy": filters.later_copy()}
+    FilterAudit.of(docs, {"marks": filters.holds_any("#"), **others}).save(path)
+    loaded = FilterAudit.load(spark, path)
+    report = rows_of(loaded.without("marks").report())
+    assert report == rows_of(FilterAudit.of(docs, others).report()) and len(report) == (4 if texts else 0)
+    for names in (["unknown"], ["marks", *others]):
+        with pytest.raises(BadArgument):
+            loaded.without(*names)
