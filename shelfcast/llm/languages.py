@@ -10,6 +10,7 @@ is then a Spark job over those counts, and only the sums per language and piece
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -17,19 +18,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, whole_number
 from shelfcast.llm.arrays import groups
 from shelfcast.llm.byte_pairs import BytePairs
 from shelfcast.llm.piece_lattice import Lattice, PieceTrie
-from shelfcast.llm.tasks import Columns, chunk_bounds, id_and_text, map_texts, text_of
+from shelfcast.llm.tasks import Columns, arrow_schema, chunk_bounds, flat, id_and_text, map_texts, text_of
 from shelfcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_STORED = "lang STRING, log_prior DOUBLE, log_probabilities ARRAY<DOUBLE>, vocabulary_sha256 STRING"
 # The larger a chunk of texts, the fewer of its stretches are distinct.
 _CHUNK_BYTES = 4 << 20
 _LANGUAGES_AT_ONCE = 8
@@ -71,6 +73,25 @@ class LanguageModel:
                 model = replace(model, log_probabilities=_smoothed_logs(model._expected_counts(stretches)))
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet table, one row per language. Of the vocabulary it keeps just a digest."""
+        columns = {
+            "lang": list(self.languages),
+            "log_prior": self.log_priors,
+            "log_probabilities": list(self.log_probabilities),
+            "vocabulary_sha256": [_digest(self.vocabulary)] * len(self.languages),
+        }
+        spark.createDataFrame(pa.table(columns, arrow_schema(_STORED))).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, vocabulary: BytePairs) -> LanguageModel:
+        """The model that :meth:`save` wrote. Any other ``vocabulary`` than the one it was fitted on is refused."""
+        rows = spark.read.parquet(path).toArrow().sort_by("lang")
+        if set(rows["vocabulary_sha256"].to_pylist()) - {_digest(vocabulary)}:
+            raise BadArgument(f"the model at {path} was fitted on another vocabulary")
+        by_piece = flat(rows["log_probabilities"]).reshape(len(rows), len(vocabulary.ranks()))
+        return cls(vocabulary, tuple(rows["lang"].to_pylist()), rows["log_prior"].to_numpy(), by_piece)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the likeliest language ``lang_pred`` of its whole ``text``, and its probability ``score``.
 
@@ -154,6 +175,10 @@ def _smoothed_logs(counts: np.ndarray) -> np.ndarray:
     return np.log((1 - _BORROWED - _BLIND) * own + _BORROWED * own.mean(axis=0) + _BLIND / counts.shape[1])
 
 
+def _digest(vocabulary: BytePairs) -> str:
+    return hashlib.sha256(vocabulary.rank_lines).hexdigest()
+
+
 @lru_cache(maxsize=1)
 def _trie_of(vocabulary: BytePairs) -> PieceTrie:
     return PieceTrie(list(vocabulary.ranks()))

@@ -99,3 +99,14 @@ def test_no_languages_and_too_many(spark):
     assert rows_of(model.predict(documents(spark, [(1, "words")]))) == [(1, "und", 0)]
     with pytest.raises(BadArgument):
         LanguageModel.fit(frame(spark, LABELLED, [(lang, "a") for lang in "xyz"]), VOCABULARY, max_languages=2)
+
+
+@pytest.mark.parametrize("rows", [[("é", "aa aa"), ("x", "ba ba"), ("", "中文 bé"), ("x", "b")], []])
+def test_a_saved_model_predicts_the_same_and_only_with_its_own_vocabulary(spark, tmp_path, rows):
+    model, path = LanguageModel.fit(frame(spark, LABELLED, rows), VOCABULARY, 1), str(tmp_path / "model")
+    model.save(spark, path)
+    loaded, docs = LanguageModel.load(spark, path, VOCABULARY), documents(spark, enumerate(["aa", "ba", *ODD_TEXTS]))
+    assert loaded.languages == model.languages and rows_of(loaded.predict(docs)) == rows_of(model.predict(docs))
+    if rows:
+        with pytest.raises(BadArgument, match="another vocabulary"):
+            LanguageModel.load(spark, path, BytePairs(VOCABULARY.rank_lines.rpartition(b"\n")[0]))
