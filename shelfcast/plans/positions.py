@@ -22,7 +22,10 @@ def position_table(database: Database) -> Table:
 
 
 def stored_position(database: Database, day: Day) -> StockPosition:
-    """The position that :func:`settle_stock` stored for ``day``. A day without one is refused."""
+    """The position that :func:`settle_stock` stored for ``day``.
+
+    A day without one is refused. That includes a day settled before any count was taken, which leaves no rows.
+    """
     table, morning = position_table(database), parse_day(day, "position_day")
     if str(morning) not in table.dates():
         raise BadArgument(f"no stock position is stored for {morning}")
