@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument
+from shelfcast.operators.portions import deal_by_date
 from shelfcast.operators.screening import rejected_rows, screen
-from shelfcast.operators.series import stack
+from shelfcast.operators.series import SERIES, stack
 from shelfcast.sources.database import Database
-from shelfcast.sources.schemas import DIMENSIONS, MAINTAINED
+from shelfcast.sources.schemas import DATE_COLUMN, DIMENSIONS, MAINTAINED
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Table
 
@@ -22,7 +23,10 @@ def _load_table(database: Database, dimensions: dict[str, DataFrame], name: str)
     screened = materialize(screen(name, database.given(name), dimensions))
     rejected = database.save(f"quarantine/{name}", rejected_rows(screened)).read()
     table = database.table(name)
-    table.overwrite(screened.where("verdict = 'loaded'"), f"load-{table.files.change_count()}")
+    loaded = screened.where("verdict = 'loaded'").drop("copies", "verdict")
+    if name in DATE_COLUMN:
+        loaded = deal_by_date(loaded, DATE_COLUMN[name], *SERIES)
+    table.overwrite(loaded, f"load-{table.files.change_count()}", arranged=True)
     verdicts = table.read().select(F.lit("loaded").alias("verdict")).union(rejected.select("verdict"))
     return verdicts.withColumn("table_name", F.lit(name))
 

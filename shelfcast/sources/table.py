@@ -72,9 +72,9 @@ class Table:
         ]
         return self._conform(reduce(DataFrame.union, parts) if parts else self.spark.range(1).limit(0))
 
-    def overwrite(self, rows: DataFrame, name: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows, None, name)
+    def overwrite(self, rows: DataFrame, name: str | None = None, *, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table. Rows already ``arranged`` with few dates to a task are written as they lie."""
+        self._publish(rows, None, name, arranged)
 
     def put(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of just the folders they belong in."""
@@ -107,9 +107,11 @@ class Table:
         updates = materialize(self._conform(updates))
         self.rewrite(distinct_dates(updates, self.date_column), lambda stored: combine(stored, updates), name)
 
-    def _publish(self, rows: DataFrame, replacing: Iterable[str] | None, name: str | None) -> None:
+    def _publish(
+        self, rows: DataFrame, replacing: Iterable[str] | None, name: str | None, arranged: bool = False
+    ) -> None:
         rows = self._conform(rows)
-        if self.split_by:
+        if self.split_by and not arranged:
             # Gathers a small date into one file and spreads a big one over many tasks.
             rows = rows.hint("rebalance", self.date_column)
         self.files.publish(rows.write.partitionBy(*self.split_by).parquet, replacing=replacing, name=name)
