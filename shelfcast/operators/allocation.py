@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import share_of
+from shelfcast.operators.portions import Portions, deal
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.operators.warehouse import ration
 from shelfcast.sources.scratch import materialize, materialize_measuring
@@ -31,6 +32,8 @@ _CUTS = ((_SHELF, "held"), (_DOCK, "room"))
 
 # The most asks that one task answers for a dock.
 CROWD = 1_000_000
+# A round holds its rows in several sorts at once, so each counts as this many when tasks are sized.
+_ROUND_WEIGHT = 3
 
 _ASKS_AGAIN = "open_boxes > 0 AND choice < size(centres)"
 _CAN_GIVE = "held > 0 AND room > 0 AND rounds_left > 0"
@@ -67,17 +70,20 @@ class Supply:
         asks = orders.select("load_plan_date", "product_id", F.posexplode("centres").alias("rank", "centre_id"))
         held = centre_stock.selectExpr(*_SHELF, "box_count AS held")
         room = centre_capacity.selectExpr(*_DOCK, "box_count AS room")
+        figures = stack([asks, held, room])
+        by_dock = Portions.of(figures, *_DOCK)
+        totals = by_dock.aggregate(
+            figures,
+            _SHELF,
+            F.count("rank").alias("asks"),
+            F.expr("max(rank) + 1 AS rounds_left"),
+            F.expr("bigint(min(held)) AS held"),
+            F.expr("bigint(min(room)) AS room"),
+        )
         # By now a dock has one row per product.
         dock = Window.partitionBy(*_DOCK)
         shelves, found = materialize_measuring(
-            stack([asks, held, room])
-            .groupBy(*_SHELF)
-            .agg(
-                F.count("rank").alias("asks"),
-                F.expr("max(rank) + 1 AS rounds_left"),
-                F.expr("bigint(min(held)) AS held"),
-                F.expr("bigint(min(room)) AS room"),
-            )
+            by_dock.deal(totals)
             .withColumns({"room": F.min("room").over(dock), "dock_asks": F.sum("asks").over(dock)})
             .where("asks > 0"),
             busiest="coalesce(max(dock_asks), 0)",
@@ -122,7 +128,8 @@ def _answer_dock_by_dock(asks: DataFrame, shelves: DataFrame) -> DataFrame:
     """One round: ``asks`` with the ``box_count`` granted and what stays open, and ``shelves`` with what they keep."""
     whole, fraction = share_of("supply", "box_count", "asked")
     largest_first = f"ORDER BY fraction DESC, {', '.join(SERIES)}"
-    rows = stack([asks.withColumn("box_count", F.col("open_boxes")), shelves]).repartition(*_DOCK)
+    rows = stack([asks.withColumn("box_count", F.col("open_boxes")), shelves])
+    rows = deal(rows, rows.count() * _ROUND_WEIGHT, *_DOCK)
     columns = rows.columns
     for pool, limit in _CUTS:
         asked = f"sum(box_count) {_over(pool)}"

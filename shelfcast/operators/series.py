@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import each_weekday, weekday
+from shelfcast.operators.portions import Portions
 
 SERIES = ["branch_id", "product_id"]
 
@@ -55,7 +56,8 @@ def daily_figures(**tables: DataFrame) -> DataFrame:
     when a store sent several. A figure is null without a non-null count.
     """
     aggregates = (F.expr(f"{figure.combine}({figure.name})").alias(figure.name) for figure in map(_FIGURES.get, tables))
-    return _stacked_counts(tables).groupBy(*SERIES, "day").agg(*aggregates)
+    counts = _stacked_counts(tables)
+    return Portions.of(counts, *SERIES).aggregate(counts, [*SERIES, "day"], *aggregates)
 
 
 def weekly_figures(**tables: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import Database
-from shelfcast.operators import portions
+from shelfcast.operators import allocation, portions
 from shelfcast.operators.screening import screen
+from shelfcast.operators.series import daily_figures
+from shelfcast.plans.centres import distribute_shipments
 from shelfcast.plans.loading import load_database
 from shelfcast.sources.scratch import materialize
 from tests.support import assert_matches_sql, plan_of, rows_of
@@ -90,3 +92,20 @@ def test_screening_neither_aggregates_whole_files_nor_sorts(many_partitions, sal
 def test_a_load_in_many_tasks_accounts_for_every_row(awkward, awkward_dir):
     assert assert_matches_sql(load_database(awkward), "database_load", awkward_dir) > 0
     assert max(file_sizes(awkward.path_of("sale"))) < 2 * portions.TASK_ROWS
+
+
+def test_daily_figures_are_summed_in_tasks_of_bounded_size(sale):
+    days = daily_figures(sale=sale)
+    assert not aggregates_what_it_reads(days, "sale_date") and fullest_task(days) < 2 * TASK_ROWS
+
+
+def test_docks_are_answered_in_tasks_of_bounded_size(sale):
+    lines = sale.selectExpr("sale_date AS load_plan_date", "branch_id % 6 AS centre_id", "product_id", "branch_id")
+    shelves = lines.where("branch_id < 6").drop("branch_id").selectExpr("*", "15L AS held", "60L AS room")
+    answered = allocation._answer_dock_by_dock(lines.selectExpr("*", "2L AS open_boxes"), shelves)
+    assert fullest_task(answered) < 2 * TASK_ROWS
+    assert rows_of(answered.agg(F.sum("box_count"))) == [(84 * 6 * 60,)]
+
+
+def test_a_distribution_in_many_tasks_sends_the_same_boxes(awkward, awkward_dir):
+    assert assert_matches_sql(distribute_shipments(awkward).read().drop("choice"), "centre_distribution", awkward_dir)
