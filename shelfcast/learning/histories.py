@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import at_least_zero, ratio
-from shelfcast.learning.substitution import clean_history, expected_sales
+from shelfcast.learning.substitution import clean_history, disturbed_shelves, expected_sales
+from shelfcast.operators.portions import Portions, deal_by_date
 from shelfcast.operators.series import SERIES, daily_figures, stack
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize
@@ -26,8 +27,9 @@ def recorded_histories(shelf_day: DataFrame, sale: DataFrame, remain: DataFrame)
 
     Booked sales of a day add up. Reports of the study are repeats of one another, and their lowest figures hold.
     """
-    study = shelf_day.groupBy(*SERIES, F.col("shelf_date").alias("day")).agg(
-        F.min("sale_count").alias("sold"), F.min("remain_count").alias("counted")
+    reports = shelf_day.withColumnRenamed("shelf_date", "day")
+    study = Portions.of(reports, *SERIES).aggregate(
+        reports, [*SERIES, "day"], F.min("sale_count").alias("sold"), F.min("remain_count").alias("counted")
     )
     return {
         source: days.where("sold IS NOT NULL OR counted <= 0").selectExpr(
@@ -44,7 +46,8 @@ def fit_family_rates(days: DataFrame) -> DataFrame:
     A family that had none has no row. ``standard_error`` is that of the plain ratio of the two sums.
     """
     shelves = (
-        days.groupBy("family", "branch_id", "day")
+        disturbed_shelves(days)
+        .groupBy("family", "branch_id", "day")
         .agg(
             F.expr("sum(if(is_sold_out, expected - sold, NULL)) AS missed"),
             F.sum("surplus").alias("surplus"),
@@ -74,8 +77,9 @@ def clean_histories(database: Database) -> Table:
     """
     known = database["product_family"].join(database["product"], "product_id", "left_semi")
     families = known.withColumnRenamed("family_id", "family")
+    shelf_day, sale, remain = database["shelf_day"], database["sale"], database["remain"]
     all_rates, all_days = [], []
-    for source, recorded in recorded_histories(database["shelf_day"], database["sale"], database["remain"]).items():
+    for source, recorded in recorded_histories(shelf_day, sale, remain).items():
         days = expected_sales(recorded, families)
         rates = materialize(fit_family_rates(days))
         all_rates.append(rates.selectExpr(f"'{source}' AS source", "bigint(family) AS family_id", "* EXCEPT (family)"))
@@ -91,4 +95,6 @@ def clean_histories(database: Database) -> Table:
             )
         )
     database.save("models/family_substitution", stack(all_rates))
-    return database.save("clean_histories", stack(all_days), "sale_date")
+    dates = shelf_day.select("shelf_date").union(sale.select("sale_date")).union(remain.select("remain_date"))
+    cleaned = deal_by_date(stack(all_days), "sale_date", *SERIES, dates=dates)
+    return database.save("clean_histories", cleaned, "sale_date", arranged=True)

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import at_least_zero, or_zero, ratio, total
 from shelfcast.functions.dates import weekday
 from shelfcast.learning.storage import report_quality
+from shelfcast.operators.portions import deal
 from shelfcast.operators.series import SERIES, stack
-from shelfcast.operators.skew import look_up
 from shelfcast.sources.database import Database
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_measuring
 from shelfcast.sources.table import Table
 
 _SHELF = ["branch_id", "day", "family"]
+# The places in a packed week: the weekdays from 1 to 7, and 0 for a row without a date.
+_SLOTS = range(8)
 # Units that pull a day's index toward 1 where few were sold.
 _INDEX_PRIOR = 30
 # How far a product's rate is believed to stray from its family's.
@@ -57,24 +59,64 @@ def _shelf_days(sale: DataFrame, remain: DataFrame) -> DataFrame:
     )
 
 
+def _packed_weeks(days: DataFrame) -> DataFrame:
+    """One row per series and ``week``: each slot's sales, and a bit for each one ``recorded`` and ``sold_out``."""
+    return (
+        days.withColumn("slot", or_zero(weekday("day")))
+        .groupBy(*SERIES, F.expr("day - slot AS week"))
+        .agg(
+            *(F.expr(f"max(if(slot = {slot}, sold, NULL)) AS sold_{slot}") for slot in _SLOTS),
+            F.expr("bit_or(shiftleft(1, slot)) AS recorded"),
+            F.expr("bit_or(shiftleft(int(is_sold_out), slot)) AS sold_out"),
+        )
+    )
+
+
 def _usual_sales(days: DataFrame, families: DataFrame) -> DataFrame:
     """Each series' days with its ``usual`` sales for the weekday.
 
     These come from calm days, on which nothing of its family was sold out in the store. Any other
     day has the very losses and gains in it that are to be measured. A product without a family is one of its own.
+
+    The windows run over packed weeks, which leaves them up to seven times fewer rows to sort.
     """
-    series, alike = Window.partitionBy("family", *SERIES), Window.partitionBy("family", *SERIES, "dw")
-    level = F.coalesce(F.avg("calm_sales").over(series), F.avg("sold").over(series))
-    usual = (or_zero(F.sum("calm_sales").over(alike)) + F.col("level")) / (F.count("calm_sales").over(alike) + 1)
+    shelf, series = Window.partitionBy("branch_id", "week", "family"), Window.partitionBy(*SERIES, "family")
+    sales = [F.col(f"sold_{slot}") for slot in _SLOTS]
+    calm = [F.expr(f"if(getbit(disturbed, {slot}) = 0, sold_{slot}, NULL)") for slot in _SLOTS]
+
+    def tally(values: list[Column]) -> tuple[Column, Column]:
+        """The sum and the number of the known ``values`` in all the series' weeks."""
+        known = (value.isNotNull().cast("int") for value in values)
+        return F.sum(sum(map(or_zero, values), F.lit(0).cast("bigint"))).over(series), F.sum(sum(known)).over(series)
+
+    calm_units, calm_days = zip(*(tally([value]) for value in calm), strict=True)
+    usual = (at_least_zero(F.expr(f"(calm_units[{slot}] + level) / (calm_days[{slot}] + 1)")) for slot in _SLOTS)
+    weeks, found = materialize_measuring(_packed_weeks(days), days="coalesce(sum(bit_count(recorded)), 0)")
+    related = weeks.join(families, "product_id", "left").withColumn(
+        "family", F.expr("coalesce(string(family), concat('product ', product_id))")
+    )
     return (
-        days.join(families, "product_id", "left")
-        .withColumn("family", F.expr("coalesce(string(family), concat('product ', product_id))"))
-        .repartition("branch_id", "family")
-        .withColumn("is_calm", ~F.bool_or("is_sold_out").over(Window.partitionBy(*_SHELF)))
-        .withColumns({"dw": weekday("day"), "calm_sales": F.expr("if(is_calm, sold, NULL)")})
-        .withColumn("level", level)
-        .withColumn("usual", at_least_zero(usual))
-        .drop("dw", "level", "calm_sales")
+        deal(related, found.days, "branch_id", "family")
+        .withColumn("disturbed", F.bit_or("sold_out").over(shelf))
+        .withColumns(
+            {
+                "level": F.coalesce(ratio(*tally(calm)), ratio(*tally(sales))),
+                "calm_units": F.array(*calm_units),
+                "calm_days": F.array(*calm_days),
+            }
+        )
+        .withColumns({"sold": F.array(*sales), "usual": F.array(*usual)})
+        .withColumn("slot", F.explode(F.lit(list(_SLOTS))))
+        .where("getbit(recorded, slot) = 1")
+        .selectExpr(
+            *SERIES,
+            "week + slot AS day",
+            "family",
+            "sold[slot] AS sold",
+            "getbit(sold_out, slot) = 1 AS is_sold_out",
+            "getbit(disturbed, slot) = 0 AS is_calm",
+            "usual[slot] AS usual",
+        )
     )
 
 
@@ -83,7 +125,8 @@ def expected_sales(days: DataFrame, families: DataFrame) -> DataFrame:
 
     The expectation is the series' usual sales, scaled by how the product sold that day in the other
     stores, which takes out offers and holidays. ``shortfall`` is what a sold-out day lacks of it, and
-    ``surplus`` what a stocked day has beyond it; both are null if its sales are unknown.
+    ``surplus`` what a stocked day has beyond it; both are null if its sales are unknown. A day ``is_calm`` if
+    nothing of the family was sold out in the store.
     """
     days = materialize(_usual_sales(days, families))
     calm_sold, calm_usual = (F.expr(f"if(is_calm AND sold IS NOT NULL, {name}, 0)") for name in ("sold", "usual"))
@@ -93,8 +136,11 @@ def expected_sales(days: DataFrame, families: DataFrame) -> DataFrame:
         )
     )
     elsewhere = _index(F.col("chain_sold") - calm_sold, F.col("chain_usual") - calm_usual)
+    key = F.struct("product_id", "day")
+    # Knowing the key to be unique, Spark skips the join for a reader that does not use the expectation.
+    totals = chain.select(key.alias("_key"), "chain_sold", "chain_usual").dropDuplicates(["_key"])
     return (
-        look_up(days, chain, ["product_id", "day"])
+        days.join(totals, key == F.col("_key"), "left")
         .withColumn("expected", F.col("usual") * elsewhere)
         .selectExpr(
             *SERIES,
@@ -102,6 +148,7 @@ def expected_sales(days: DataFrame, families: DataFrame) -> DataFrame:
             "family",
             "sold",
             "is_sold_out",
+            "is_calm",
             "expected",
             "if(is_sold_out, greatest(expected, sold), sold) - sold AS shortfall",
             "sold - if(is_sold_out, sold, expected) AS surplus",
@@ -110,6 +157,12 @@ def expected_sales(days: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
+def disturbed_shelves(days: DataFrame) -> DataFrame:
+    """The rows of :func:`expected_sales` among which demand can move, partitioned by store, day and family."""
+    disturbed = days.where("NOT is_calm")
+    return deal(disturbed, disturbed.count(), *_SHELF)
+
+
 def fit_substitution_rates(days: DataFrame) -> DataFrame:
     """Per product that ever sold out beside a stocked relative, the share of its shortfall that moved.
 
@@ -166,13 +219,19 @@ def clean_history(days: DataFrame, rates: DataFrame, by: str = "product_id") ->
     and so do all these figures. ``rates`` has a ``substitution_rate`` for each value of the column ``by``.
     """
     shelf = Window.partitionBy(*_SHELF)
-    gained = F.sum("moved").over(shelf) * or_zero(ratio("on_offer", "offered"))
-    return (
-        days.join(rates.select(by, "substitution_rate"), by, "left")
-        .fillna(0.0, "substitution_rate")
+    rated = days.join(rates.select(by, "substitution_rate"), by, "left").fillna(0.0, "substitution_rate")
+    disturbed = (
+        disturbed_shelves(rated)
         .withColumn("offered", F.sum("on_offer").over(shelf))
         .withColumn("moved", F.expr("shortfall * if(offered > 0, substitution_rate, 0)"))
-        .withColumn("gained", F.when(F.col("sold").isNotNull(), F.least(gained, at_least_zero("sold"))))
+        .withColumn("share", F.sum("moved").over(shelf) * or_zero(ratio("on_offer", "offered")))
+    )
+    # A calm shelf has no shortfall to share out, so its rows need not meet.
+    nothing = F.when(F.col("sold").isNotNull(), 0.0)
+    calm = rated.where("is_calm").withColumns(dict.fromkeys(["shortfall", "moved", "share"], nothing))
+    return (
+        stack([disturbed, calm])
+        .withColumn("gained", F.when(F.col("sold").isNotNull(), F.least("share", at_least_zero("sold"))))
         .selectExpr(
             "day AS sale_date",
             *SERIES,

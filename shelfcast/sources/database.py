@@ -96,8 +96,8 @@ class Database:
         """Any other table in ``target``."""
         return Table(self.spark, self.path_of(name), schema, split_by)
 
-    def save(self, name: str, rows: DataFrame, *split_by: str) -> Table:
-        """Make ``rows`` the whole of the output table ``name``."""
+    def save(self, name: str, rows: DataFrame, *split_by: str, arranged: bool = False) -> Table:
+        """Make ``rows`` the whole of the output table ``name``, as :meth:`Table.overwrite` does."""
         table = self.output(name, rows.schema, *split_by)
-        table.overwrite(rows)
+        table.overwrite(rows, arranged=arranged)
         return table

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import Database
+from shelfcast.learning import substitution
 from shelfcast.operators import allocation, portions
 from shelfcast.operators.screening import screen
 from shelfcast.operators.series import daily_figures
 from shelfcast.plans.centres import distribute_shipments
 from shelfcast.plans.loading import load_database
 from shelfcast.sources.scratch import materialize
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
 TASK_ROWS = 1000
 
@@ -109,3 +110,42 @@ def test_docks_are_answered_in_tasks_of_bounded_size(sale):
 
 def test_a_distribution_in_many_tasks_sends_the_same_boxes(awkward, awkward_dir):
     assert assert_matches_sql(distribute_shipments(awkward).read().drop("choice"), "centre_distribution", awkward_dir)
+
+
+@pytest.fixture
+def shelf_days(spark, sale) -> DataFrame:
+    """Expected sales of one family, whose first product is sold out whenever it sells a single unit."""
+    days = daily_figures(sale=sale).selectExpr("*", "product_id = 0 AND sold = 1 AS is_sold_out")
+    return substitution.expected_sales(days, spark.range(5).selectExpr("id AS product_id", "1 AS family"))
+
+
+def test_only_shelves_with_a_sell_out_are_shuffled_for_cleaning(spark, shelf_days):
+    rates = spark.range(5).selectExpr("id AS product_id", "0.5D AS substitution_rate")
+    cleaned = substitution.clean_history(shelf_days, rates)
+    steps = re.findall(r"Window|Exchange hashpartitioning|Filter .*NOT is_calm", plan_of(cleaned))
+    assert "Window Exchange Filter" in " ".join(step.split()[0] for step in steps)
+    count, lost, moved = cleaned.selectExpr("count(demand_units)", "sum(lost_units)", "sum(moved_units)").first()
+    assert count == 84 * 300 and lost > 0 and moved == pytest.approx(lost / 2)
+
+
+def test_usual_sales_come_from_calm_days_of_the_same_weekday(spark):
+    days = [
+        (1, 1, "2020-01-06", 10, False),
+        (1, 1, "2020-01-12", 4, False),
+        (1, 1, "2020-01-13", 50, False),
+        (1, 1, "2020-01-14", None, False),
+        (1, 1, None, 1, False),
+        (1, 2, "2020-01-13", 3, True),
+    ]
+    usual = substitution._usual_sales(
+        frame(spark, "branch_id BIGINT, product_id BIGINT, day DATE, sold BIGINT, is_sold_out BOOLEAN", days),
+        frame(spark, "product_id BIGINT, family BIGINT", [(1, 7), (2, 7)]),
+    )
+    assert rows_of(usual.select("product_id", "day", "is_calm", "usual")) == [
+        (1, None, True, 3.0),
+        (1, "2020-01-06", True, 7.5),
+        (1, "2020-01-12", True, 4.5),
+        (1, "2020-01-13", False, 7.5),
+        (1, "2020-01-14", True, 5.0),
+        (2, "2020-01-13", False, 3.0),
+    ]
