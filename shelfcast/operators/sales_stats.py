@@ -11,6 +11,7 @@ from shelfcast.arguments import WHOLE_CHAIN, Scope, whole_number
 from shelfcast.functions.arithmetic import exact, ratio, total, truncated_mean
 from shelfcast.functions.dates import WEEKDAY_NAMES, WEEKDAYS, plan_week_start, weekday
 from shelfcast.operators.forecast import weekday_mean, weekday_tallies
+from shelfcast.operators.portions import Portions
 from shelfcast.operators.series import SERIES, timelines
 from shelfcast.operators.skew import look_up, repeat_rows, running_totals
 from shelfcast.sources.scratch import materialize
@@ -133,9 +134,6 @@ def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5, cro
     whole_number(crowd, "crowd", at_least=1)
     row = ["sale_date", *SERIES, "sale_count"]
 
-    def histogram(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
     def outlying(counted: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
         centred = with_median(counted.where(F.col("group_rows") >= min_rows), "sale_count", "median_count")
         distances = centred.withColumn("distance", F.abs(F.col("sale_count") - F.col("median_count")))
@@ -146,12 +144,12 @@ def sales_outliers(sale: DataFrame, threshold: float = 5, min_rows: int = 5, cro
         )
 
     sold = sale.where("sale_count <> 0").select(*row, weekday("sale_date").alias("dw"))
-    sizes = sold.groupBy(*_SERIES_WEEKDAY).agg(F.count("*").alias("group_rows"))
+    portions, copies = Portions.of(sold, *_SERIES_WEEKDAY), F.count("*").alias("copies")
+    sizes = portions.aggregate(sold, _SERIES_WEEKDAY, F.count("*").alias("group_rows"))
     crowded = materialize(sizes.where(F.col("group_rows") > crowd))
-    few = histogram(sold.join(crowded, _SERIES_WEEKDAY, "left_anti")).withColumn(
-        "group_rows", F.sum("copies").over(Window.partitionBy(*_SERIES_WEEKDAY))
-    )
-    many = histogram(sold.join(crowded, _SERIES_WEEKDAY))
+    others = portions.aggregate(sold.join(crowded, _SERIES_WEEKDAY, "left_anti"), sold.columns, copies)
+    few = portions.deal(others).withColumn("group_rows", F.sum("copies").over(Window.partitionBy(*_SERIES_WEEKDAY)))
+    many = sold.join(crowded, _SERIES_WEEKDAY).groupBy(*sold.columns, "group_rows").agg(copies)
     return repeat_rows(outlying(few, _median_in_one_task).union(outlying(many, _median_across_tasks)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast import Database
 from shelfcast.learning import substitution
 from shelfcast.operators import allocation, portions
+from shelfcast.operators.sales_stats import sales_outliers
 from shelfcast.operators.screening import screen
 from shelfcast.operators.series import daily_figures
 from shelfcast.plans.centres import distribute_shipments
@@ -149,3 +150,12 @@ def test_usual_sales_come_from_calm_days_of_the_same_weekday(spark):
         (1, "2020-01-14", True, 5.0),
         (2, "2020-01-13", False, 3.0),
     ]
+
+
+def test_medians_are_taken_in_as_many_tasks_as_the_sales_need(sale):
+    plan = plan_of(sales_outliers(sale))
+    assert re.search(rf"hashpartitioning\(branch_id\S+ product_id\S+ dw\S+ {portions.task_count(sale.count())}\)", plan)
+
+
+def test_outliers_found_in_many_tasks_are_the_same(awkward, awkward_dir):
+    assert assert_matches_sql(sales_outliers(awkward["sale"]), "sales_outliers", awkward_dir) > 0
