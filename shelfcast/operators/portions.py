@@ -44,6 +44,13 @@ def deal(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(_tasks(rows, row_count), *keys)
 
 
+def deal_in_order(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Like :func:`deal`, but a task gets few values of the first key. This takes a further pass over ``rows``."""
+    if row_count <= TASK_ROWS:
+        return rows.repartition(keys[0])
+    return rows.repartitionByRange(_tasks(rows, row_count), *keys)
+
+
 def deal_by_date(rows: DataFrame, day: str, *keys: str, dates: DataFrame | None = None) -> DataFrame:
     """Like :func:`deal`, but a task gets few dates and so writes few files. A big date is cut along ``keys``.
 

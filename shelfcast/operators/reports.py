@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.arguments import BadArgument, Day, Scope, parse_day, whole_number
 from shelfcast.operators.packaging import SHIPPABLE, shipment_units, shippable, with_box_size
-from shelfcast.operators.series import SERIES, daily_figures, shipments, stack
+from shelfcast.operators.series import SERIES, daily_figures, figures_by_date, shipments, stack
+from shelfcast.operators.skew import broadcast_if_few
 from shelfcast.sources.schemas import COUNT_COLUMN, DATE_COLUMN
 
 
@@ -102,8 +103,12 @@ def planning_sheet(
     branch: DataFrame,
     box_type: DataFrame,
 ) -> DataFrame:
-    """Sales, plan, stock and shipment in one row per series and day; unknown ids keep their rows."""
-    days = daily_figures(sale=sale, remain=remain, sales_plan=sales_plan, load_plan=load_plan)
+    """Sales, plan, stock and shipment in one row per series and day; unknown ids keep their rows.
+
+    The rows come arranged by date. The names, which are most of a row's bytes, are added after that shuffle.
+    """
+    days = figures_by_date(sale=sale, remain=remain, sales_plan=sales_plan, load_plan=load_plan)
+    product, branch, box_type = (broadcast_if_few(rows, rows.count()) for rows in (product, branch, box_type))
     return with_names(with_box_size(days, product, box_type), branch, product, "left").selectExpr(
         "day AS sheet_date",
         *SERIES,

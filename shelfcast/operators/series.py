@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import each_weekday, weekday
-from shelfcast.operators.portions import Portions
+from shelfcast.operators.portions import Portions, deal_in_order
 
 SERIES = ["branch_id", "product_id"]
 
@@ -48,6 +48,10 @@ def _stacked_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _daily_aggregates(kinds: Iterable[str]) -> list[Column]:
+    return [F.expr(f"{figure.combine}({figure.name})").alias(figure.name) for figure in map(_FIGURES.get, kinds)]
+
+
 def daily_figures(**tables: DataFrame) -> DataFrame:
     """One row per series and ``day`` found in any of the given tables, in a single shuffle.
 
@@ -55,9 +59,15 @@ def daily_figures(**tables: DataFrame) -> DataFrame:
     which add up a day's rows. ``remain`` gives ``counted``, the lowest count, as the cautious reading
     when a store sent several. A figure is null without a non-null count.
     """
-    aggregates = (F.expr(f"{figure.combine}({figure.name})").alias(figure.name) for figure in map(_FIGURES.get, tables))
     counts = _stacked_counts(tables)
-    return Portions.of(counts, *SERIES).aggregate(counts, [*SERIES, "day"], *aggregates)
+    return Portions.of(counts, *SERIES).aggregate(counts, [*SERIES, "day"], *_daily_aggregates(tables))
+
+
+def figures_by_date(**tables: DataFrame) -> DataFrame:
+    """:func:`daily_figures` with few dates in each partition, ready to be written as a table split by date."""
+    counts = _stacked_counts(tables)
+    portions = Portions.of(counts, "day", *SERIES, how=deal_in_order)
+    return portions.aggregate(counts, [*SERIES, "day"], *_daily_aggregates(tables))
 
 
 def weekly_figures(**tables: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def weekday_report(
 def publish_planning_sheet(database: Database) -> Table:
     """Store sales, plan, stock and shipment side by side in ``planning_sheet``."""
     tables = ("sale", "remain", "stored_sales_plan", "stored_load_plan", "product", "branch", "box_type")
-    return database.save("planning_sheet", planning_sheet(*(database[name] for name in tables)), "sheet_date")
+    sheet = planning_sheet(*(database[name] for name in tables))
+    return database.save("planning_sheet", sheet, "sheet_date", arranged=True)
 
 
 def stockout_causes(database: Database, scope: Scope = WHOLE_CHAIN) -> DataFrame:

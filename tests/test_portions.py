@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast import Database
@@ -14,6 +14,7 @@ from shelfcast.operators import allocation, portions
 from shelfcast.operators.sales_stats import sales_outliers
 from shelfcast.operators.screening import screen
 from shelfcast.operators.series import daily_figures
+from shelfcast.plans import reporting
 from shelfcast.plans.centres import distribute_shipments
 from shelfcast.plans.loading import load_database
 from shelfcast.sources.scratch import materialize
@@ -159,3 +160,12 @@ def test_medians_are_taken_in_as_many_tasks_as_the_sales_need(sale):
 
 def test_outliers_found_in_many_tasks_are_the_same(awkward, awkward_dir):
     assert assert_matches_sql(sales_outliers(awkward["sale"]), "sales_outliers", awkward_dir) > 0
+
+
+def test_the_sheet_is_shuffled_once_and_without_its_names(awkward, awkward_dir, many_partitions, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: plans.append(plan_of(out._df)) or write(out, to))
+    table = reporting.publish_planning_sheet(awkward)
+    assert re.findall(r"Join| Exchange", plans[-1]) == [*["Join"] * 4, " Exchange"]
+    assert len(file_sizes(table.path)) <= len(table.dates()) + int(re.search(r"FIRST, (\d+)\)", plans[-1])[1])
+    assert assert_matches_sql(table.read(), "planning_sheet", awkward_dir) > 0
