@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import at_least_zero, or_zero, ratio, total
 from shelfcast.functions.dates import weekday
 from shelfcast.learning.storage import report_quality
-from shelfcast.operators.portions import deal
+from shelfcast.operators.portions import Portions, deal, deal_by_date
 from shelfcast.operators.series import SERIES, stack
 from shelfcast.sources.database import Database
 from shelfcast.sources.scratch import materialize, materialize_measuring
@@ -46,17 +46,24 @@ def _index(sold: Column, usual: Column) -> Column:
     return (at_least_zero(sold) + _INDEX_PRIOR) / (at_least_zero(usual) + _INDEX_PRIOR)
 
 
+def _is_sold_out(counted: str) -> Column:
+    return F.expr(f"coalesce(min({counted}) <= 0, false) AS is_sold_out")
+
+
 def _shelf_days(sale: DataFrame, remain: DataFrame) -> DataFrame:
     """Each series' days. ``sold`` is 0 on a day without sale rows, but null if they all lack their count."""
     sales = sale.selectExpr(*SERIES, "sale_date AS day", "sale_count", "1 AS sale_row")
-    return (
-        stack([sales, remain.selectExpr(*SERIES, "remain_date AS day", "remain_count").dropna()])
-        .groupBy(*SERIES, "day")
-        .agg(
-            F.expr("if(count(sale_row) > 0, sum(sale_count), 0) AS sold"),
-            F.expr("coalesce(min(remain_count) <= 0, false) AS is_sold_out"),
-        )
-    )
+    figures = stack([sales, remain.selectExpr(*SERIES, "remain_date AS day", "remain_count").dropna()])
+    sold = F.expr("if(count(sale_row) > 0, sum(sale_count), 0) AS sold")
+    return Portions.of(figures, *SERIES).aggregate(figures, [*SERIES, "day"], sold, _is_sold_out("remain_count"))
+
+
+def _study_days(shelf_day: DataFrame) -> DataFrame:
+    """:func:`_shelf_days` for reports that hold both counts. Of a day's reports the highest sales hold."""
+    reports = shelf_day.withColumnRenamed("shelf_date", "day")
+    sold = F.expr("bigint(max(sale_count)) AS sold")
+    counted = "if(branch_id IS NULL OR product_id IS NULL OR day IS NULL, NULL, remain_count)"
+    return Portions.of(reports, *SERIES).aggregate(reports, [*SERIES, "day"], sold, _is_sold_out(counted))
 
 
 def _packed_weeks(days: DataFrame) -> DataFrame:
@@ -170,6 +177,7 @@ def fit_substitution_rates(days: DataFrame) -> DataFrame:
     chance gets 0, and a product's own slope counts as far as its precision warrants. A shelf with any
     unknown sales is left out for that day.
     """
+    days = disturbed_shelves(days)
     shelves = days.groupBy(*_SHELF).agg(
         F.sum("shortfall").alias("all_shortfall"),
         F.sum("surplus").alias("all_surplus"),
@@ -252,9 +260,10 @@ def _families(database: Database) -> DataFrame:
     return families_from_names(database["product"])
 
 
-def _learn(database: Database, days: DataFrame, model_name: str, table_name: str) -> Table:
+def _learn(database: Database, days: DataFrame, dates: DataFrame, model_name: str, table_name: str) -> Table:
     rates = database.save(f"models/{model_name}", fit_substitution_rates(days))
-    cleaned = database.save(table_name, clean_history(days, rates.read()), "sale_date")
+    history = deal_by_date(clean_history(days, rates.read()), "sale_date", *SERIES, dates=dates)
+    cleaned = database.save(table_name, history, "sale_date", arranged=True)
     totals = (total(name).alias(name) for name in ("sale_count", "lost_units", "moved_units", "gained_units"))
     report_quality(database, model_name, cleaned.read().agg(*totals))
     return cleaned
@@ -267,8 +276,10 @@ def learn_substitution(database: Database, families: DataFrame | None = None) ->
     or without it what the names say.
     """
     families = _families(database) if families is None else families
-    days = expected_sales(_shelf_days(database["sale"], database["remain"]), families)
-    return _learn(database, days, "substitution", "clean_sales")
+    sale, remain = database["sale"], database["remain"]
+    days = expected_sales(_shelf_days(sale, remain), families)
+    dates = sale.select("sale_date").union(remain.select("remain_date"))
+    return _learn(database, days, dates, "substitution", "clean_sales")
 
 
 def learn_from_shelf_study(database: Database) -> Table:
@@ -277,6 +288,5 @@ def learn_from_shelf_study(database: Database) -> Table:
     A report that was sent again is no further sale.
     """
     study = database["shelf_day"]
-    sale = study.groupBy(*SERIES, F.col("shelf_date").alias("sale_date")).agg(F.max("sale_count").alias("sale_count"))
-    days = expected_sales(_shelf_days(sale, study.withColumnRenamed("shelf_date", "remain_date")), _families(database))
-    return _learn(database, days, "shelf_substitution", "clean_shelf_sales")
+    days = expected_sales(_study_days(study), _families(database))
+    return _learn(database, days, study.select("shelf_date"), "shelf_substitution", "clean_shelf_sales")

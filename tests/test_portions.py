@@ -169,3 +169,13 @@ def test_the_sheet_is_shuffled_once_and_without_its_names(awkward, awkward_dir,
     assert re.findall(r"Join| Exchange", plans[-1]) == [*["Join"] * 4, " Exchange"]
     assert len(file_sizes(table.path)) <= len(table.dates()) + int(re.search(r"FIRST, (\d+)\)", plans[-1])[1])
     assert assert_matches_sql(table.read(), "planning_sheet", awkward_dir) > 0
+
+
+def test_a_big_date_of_the_shelf_study_is_cleaned_in_tasks_of_bounded_size(database_with):
+    shelves = [(store, product) for store in range(1500) for product in range(4)]
+    reports = [("2020-01-06", store, product, 5, (store + product) % 10) for store, product in shelves]
+    database = database_with(shelf_day=reports + reports[::7], product_family=[(product, 1) for product in range(4)])
+    table = substitution.learn_from_shelf_study(database)
+    assert max(file_sizes(table.path)) < 2 * TASK_ROWS
+    totals = table.read().selectExpr("count(*)", "sum(sale_count)", "count_if(is_sold_out)")
+    assert rows_of(totals) == [(6000, 30_000, 600)]
