@@ -11,6 +11,7 @@ from shelfcast.arguments import Day, Period, whole_number
 from shelfcast.functions.arithmetic import ratio
 from shelfcast.functions.dates import WEEKDAYS, each_weekday, plan_week_start, weekday
 from shelfcast.operators.forecast import forecast_from, history, weekday_tallies
+from shelfcast.operators.portions import Portions
 from shelfcast.operators.series import SERIES, daily_figures, stack
 
 
@@ -68,15 +69,18 @@ def history_window_backtest(sale: DataFrame, window_weeks: Sequence[int] = (2, 5
     """
     window_weeks = sorted({whole_number(weeks, "window_weeks", at_least=1) for weeks in window_weeks})
     first_origin = F.date_add(sale.agg(F.min("sale_date")).scalar(), 7 * window_weeks[-1])
-    weekly = (
-        sale.withColumn("true_dw", weekday("sale_date"))
-        .groupBy(*SERIES, plan_week_start("sale_date").alias("week_start"))
-        .agg(*weekday_tallies(), each_weekday("sum(if(true_dw = {dw}, sale_count, NULL))").alias("actual"))
+    portions = Portions.of(sale, *SERIES)
+    weekly = portions.aggregate(
+        sale.withColumn("true_dw", weekday("sale_date")),
+        [*SERIES, plan_week_start("sale_date").alias("week_start")],
+        *weekday_tallies(),
+        each_weekday("sum(if(true_dw = {dw}, sale_count, NULL))").alias("actual"),
     )
     running = {f"{tally}_{weeks}": _until(tally, weeks) for weeks in (0, *window_weeks) for tally in ("units", "basis")}
     best_first = Window.partitionBy("product_id").orderBy("abs_error", "window_days")
     return (
-        weekly.withColumns(running)
+        portions.deal(weekly)
+        .withColumns(running)
         .where(F.col("week_start") >= first_origin)
         .withColumn("dw", F.explode(F.lit(list(WEEKDAYS))))
         .withColumn("sold", F.element_at("actual", F.col("dw")))

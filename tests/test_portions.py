@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast import Database
 from shelfcast.learning import substitution
 from shelfcast.operators import allocation, portions
+from shelfcast.operators.plan_review import history_window_backtest
 from shelfcast.operators.sales_stats import sales_outliers
 from shelfcast.operators.screening import screen
 from shelfcast.operators.series import daily_figures
@@ -179,3 +180,12 @@ def test_a_big_date_of_the_shelf_study_is_cleaned_in_tasks_of_bounded_size(datab
     assert max(file_sizes(table.path)) < 2 * TASK_ROWS
     totals = table.read().selectExpr("count(*)", "sum(sale_count)", "count_if(is_sold_out)")
     assert rows_of(totals) == [(6000, 30_000, 600)]
+
+
+def test_a_backtest_deals_the_sales_to_enough_tasks_before_it_tallies_them(sale):
+    shuffles = re.findall(r"Exchange hashpartitioning\(branch_id.* (\d+)\)", plan_of(history_window_backtest(sale)))
+    assert shuffles == [str(portions.task_count(sale.count()))]
+
+
+def test_a_backtest_in_many_tasks_finds_the_same_errors(awkward, awkward_dir):
+    assert assert_matches_sql(history_window_backtest(awkward["sale"]), "history_window_backtest", awkward_dir) > 0
