@@ -71,29 +71,28 @@ def figures_by_date(**tables: DataFrame) -> DataFrame:
 
 
 def weekly_figures(**tables: DataFrame) -> DataFrame:
-    """:func:`daily_figures` packed into one row per series and ``monday``, each figure an array of seven."""
+    """:func:`daily_figures` packed into one row per series and ``monday``, each figure an array of seven.
+
+    Each series lies in one partition.
+    """
     aggregates = (
         each_weekday(f"{figure.combine}(if(dw = {{dw}}, {figure.name}, NULL))").alias(figure.name)
         for figure in map(_FIGURES.get, tables)
     )
-    return (
-        _stacked_counts(tables)
-        .withColumn("dw", weekday("day"))
-        .groupBy(*SERIES, F.expr("day - dw + 1 AS monday"))
-        .agg(*aggregates)
-    )
+    counts = _stacked_counts(tables)
+    portions, week = Portions.of(counts, *SERIES), [*SERIES, F.expr("day - weekday(day) AS monday")]
+    return portions.deal(portions.aggregate(counts.withColumn("dw", weekday("day")), week, *aggregates))
 
 
 def timelines(**tables: DataFrame) -> DataFrame:
     """:func:`daily_figures` with each series in one partition, for windows and aggregates per series.
 
-    The days travel packed as weeks, which saves up to half the shuffled bytes. It pays for dense
-    tables such as sales, not for sparse ones. Days on which all figures are null are left out.
+    The days are summed and sorted packed as weeks. That pays for dense tables such as sales, not for
+    sparse ones. Days on which all figures are null are left out.
     """
     names = [_FIGURES[kind].name for kind in tables]
     return (
         weekly_figures(**tables)
-        .repartition(*SERIES)
         .sortWithinPartitions(*SERIES, "monday")
         .selectExpr("*", "explode(sequence(0, 6)) AS offset")
         .selectExpr(*SERIES, "monday + offset AS day", *(f"{name}[offset] AS {name}" for name in names))

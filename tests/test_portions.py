@@ -14,7 +14,7 @@ from shelfcast.operators import allocation, portions
 from shelfcast.operators.plan_review import history_window_backtest
 from shelfcast.operators.sales_stats import sales_outliers
 from shelfcast.operators.screening import screen
-from shelfcast.operators.series import daily_figures
+from shelfcast.operators.series import daily_figures, timelines
 from shelfcast.plans import reporting
 from shelfcast.plans.centres import distribute_shipments
 from shelfcast.plans.loading import load_database
@@ -189,3 +189,13 @@ def test_a_backtest_deals_the_sales_to_enough_tasks_before_it_tallies_them(sale)
 
 def test_a_backtest_in_many_tasks_finds_the_same_errors(awkward, awkward_dir):
     assert assert_matches_sql(history_window_backtest(awkward["sale"]), "history_window_backtest", awkward_dir) > 0
+
+
+def test_timelines_are_built_in_one_shuffle_into_tasks_of_bounded_size(sale):
+    days = timelines(sale=sale)
+    assert not aggregates_what_it_reads(days, "sale_date") and plan_of(days).count("Exchange") == 1
+    assert fullest_task(days) < 2 * TASK_ROWS
+
+
+def test_causes_traced_in_many_tasks_are_the_same(awkward, awkward_dir):
+    assert assert_matches_sql(reporting.stockout_causes(awkward), "stockout_causes", awkward_dir) > 0
