@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.packaging import shippable
+from shelfcast.operators.portions import Portions
 from shelfcast.operators.series import SERIES, day_by_day, shipments, timelines
 from shelfcast.operators.skew import look_up, never_broadcast
 
 _OUT_DAY = ["out_date", *SERIES]
+_SHELF = ["out_date", "centre_id", "product_id"]
 
 # Nothing was sold beyond the morning's stock, and yet the shelf is empty: the ordered goods never came.
 _DELIVERY_FAILED = "ordered_units > 0 AND sold_units <= opening_stock"
@@ -63,15 +65,13 @@ def with_causes(out_days: DataFrame, routes: DataFrame, centre_stock: DataFrame)
     - ``under_ordered``: stock and order did not cover the plan.
     - ``under_forecast``: they did, but the plan was too low.
     """
-    stocked_shelves = (
-        centre_stock.groupBy(F.col("stock_date").alias("out_date"), "centre_id", "product_id")
-        .agg(F.min("on_hand_boxes").alias("held"))
-        .where("held > 0")
-    )
+    stock = centre_stock.withColumnRenamed("stock_date", "out_date")
+    held = F.min("on_hand_boxes").alias("held")
+    stocked_shelves = Portions.of(stock, *_SHELF).aggregate(stock, _SHELF, held).where("held > 0")
     reach = routes.select("branch_id", "centre_id").distinct()
     sources = look_up(out_days.where(_DELIVERY_FAILED).select(_OUT_DAY), reach, ["branch_id"])
     deliverable = (
-        look_up(sources, never_broadcast(stocked_shelves), ["out_date", "centre_id", "product_id"], "left_semi")
+        look_up(sources, never_broadcast(stocked_shelves), _SHELF, "left_semi")
         .select(*_OUT_DAY, F.lit(True).alias("was_in_a_centre"))
         .distinct()
     )

@@ -15,6 +15,7 @@ from shelfcast.operators.plan_review import history_window_backtest
 from shelfcast.operators.sales_stats import sales_outliers
 from shelfcast.operators.screening import screen
 from shelfcast.operators.series import daily_figures, timelines
+from shelfcast.operators.stockout_causes import leading_causes
 from shelfcast.plans import reporting
 from shelfcast.plans.centres import distribute_shipments
 from shelfcast.plans.loading import load_database
@@ -199,3 +200,9 @@ def test_timelines_are_built_in_one_shuffle_into_tasks_of_bounded_size(sale):
 
 def test_causes_traced_in_many_tasks_are_the_same(awkward, awkward_dir):
     assert assert_matches_sql(reporting.stockout_causes(awkward), "stockout_causes", awkward_dir) > 0
+
+
+def test_leading_causes_do_not_aggregate_whole_files_of_centre_stock(awkward, awkward_dir):
+    leading = leading_causes(reporting.stockout_causes(awkward))
+    assert not aggregates_what_it_reads(leading, "stock_date")
+    assert assert_matches_sql(leading, "leading_stockout_causes", awkward_dir) > 0
