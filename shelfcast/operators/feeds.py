Read each batch of stream_feeds_to_shipment twice, not four times

Symptom: The live run read every new file of both feeds four times, twice only to get at the few stock messages.
Evidence: Spark cannot prune a micro-batch by feed, so four stages each read all 9.6 million rows: 38.6 of the 79.0 million rows read on 0.12 GB of input.
Fix: One pass stores the stock messages and unusable lines in scratch, and their three uses read that. Only the ledger of usable lines still reads the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 1162 s, shuffle 6.79 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.58 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5640 -> 5293 s, shuffle 42.67 -> 42.69 GB, spill 2.93 -> 2.91 GB, read 33.63 -> 23.07 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1238 -> 1207 s, shuffle 6.60 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.69 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -15,6 +15,7 @@ SALE_KEY = ["sale_date", *SERIES]
 REMAIN_KEY = ["remain_date", *SERIES]
 
 _LINE_FIELDS = ["product_id", "quantity", "sold_at"]
+UNUSABLE_LINE = " OR ".join(f"{name} IS NULL" for name in _LINE_FIELDS)
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def usable_lines(lines: DataFrame) -> DataFrame:
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The other till lines, with the first ``reason`` that applies."""
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in _LINE_FIELDS))
-    return lines.where(" OR ".join(f"{name} IS NULL" for name in _LINE_FIELDS)).withColumn("reason", reason)
+    return lines.where(UNUSABLE_LINE).withColumn("reason", reason)
 
 
 def roll_up_lines(distinct_lines: DataFrame, *more: Column) -> DataFrame:

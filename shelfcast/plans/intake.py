@@ -46,13 +46,14 @@ def store_daily_sales(database: Database) -> Table:
     return database.save("daily_sales", daily_sales(lines), "sale_date")
 
 
-def book_till_lines(database: Database, lines: DataFrame | None = None) -> Table:
+def book_till_lines(database: Database, lines: DataFrame | None = None, *, unusable: DataFrame | None = None) -> Table:
     """Add till lines, by default all of ``till_line``, to the table ``sale``.
 
-    Only the dates with new lines are rewritten. A line that was booked before adds nothing.
+    Only the dates with new lines are rewritten. A line that was booked before adds nothing. A caller that has
+    already picked out the ``unusable`` ones can pass them, which spares a scan of ``lines``.
     """
     lines = database["till_line"] if lines is None else lines
-    feed_quarantine(database, "booking", "till_line").admit(unusable_lines(lines))
+    feed_quarantine(database, "booking", "till_line").admit(unusable_lines(lines if unusable is None else unusable))
     ledger, sale = line_ledger(database, "booked_lines"), database.table("sale")
     ledger.admit(usable_lines(lines))
     for batch in ledger.unbooked(sale):

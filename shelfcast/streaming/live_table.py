@@ -74,10 +74,13 @@ class LiveTable(ABC):
         """A state table to which each batch puts its rows under its ``batch`` id, replacing a first try."""
         return self.database.output(self.state(part), extended(schema, batch=BIGINT), date_column, "batch")
 
+    def arrivals(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """A micro-batch as the arguments of :meth:`update`. Each use of one reads the new files of all feeds."""
+        return {feed: rows.where(F.col("feed") == feed).select(*columns) for feed, columns in self.feeds.items()}
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = {feed: rows.where(F.col("feed") == feed).select(*columns) for feed, columns in self.feeds.items()}
         with short_lived_scratch(self.database.spark):
-            self.update(batch_id, **arrived)
+            self.update(batch_id, **self.arrivals(rows))
 
 
 def store_bucket() -> Column:

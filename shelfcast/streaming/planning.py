@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.arguments import BadArgument, Period, whole_number
 from shelfcast.functions.arithmetic import total
 from shelfcast.functions.boxes import how_many_boxes
-from shelfcast.operators.feeds import invalid_messages, newest, replace_keys, usable_lines, valid_counts
+from shelfcast.operators.feeds import UNUSABLE_LINE, invalid_messages, newest, replace_keys, usable_lines, valid_counts
 from shelfcast.operators.forecast import sales_plan
 from shelfcast.operators.loads import net_requirement
 from shelfcast.operators.packaging import SHIPPABLE, UNSHIPPABLE, round_to_boxes, with_box_size
@@ -145,8 +145,16 @@ class NextShipment(LiveTable):
         self.forecast = database.output("next_forecast", plan_row, *self.split_by)
         self.unshippable = database.output(f"quarantine/{self.name}", extended(_NEED, store_bucket=INT), *self.split_by)
 
-    def update(self, batch_id: int, till_line: DataFrame, stock_message: DataFrame) -> None:
-        sale, remain = book_till_lines(self.database, till_line), merge_stock_counts(self.database, stock_message)
+    def arrivals(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """Usable lines are the bulk of a batch. One pass stores the rest, so that its uses don't read the bulk."""
+        rest = super().arrivals(materialize(rows.where(f"feed = 'stock_message' OR {UNUSABLE_LINE}")))
+        return super().arrivals(rows) | {"stock_message": rest["stock_message"], "unusable": rest["till_line"]}
+
+    def update(
+        self, batch_id: int, till_line: DataFrame, stock_message: DataFrame, unusable: DataFrame | None = None
+    ) -> None:
+        sale = book_till_lines(self.database, till_line, unusable=unusable)
+        remain = merge_stock_counts(self.database, stock_message)
         if not (sale_dates := sale.dates()):
             return
         first_day = date.fromisoformat(sale_dates[-1]) + timedelta(1)

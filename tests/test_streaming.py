@@ -178,3 +178,39 @@ def test_a_one_store_batch_leaves_the_other_stores_forecast_and_shipment_files_a
     assert dict(rows_of(shipment.select("branch_id", "box_count"))) == dict.fromkeys(range(12), 3) | {1: 5}
     for files, table in zip(before, (job.forecast, job.table), strict=True):
         assert len(files) > 6 and len(files - set(table.read().inputFiles())) == 1
+
+
+def test_the_live_run_reads_a_first_batch_only_twice(database_with):
+    database = database_with(
+        sale=[],
+        remain=[],
+        product=[(2, None, 1)],
+        box_type=[(1, 10)],
+        till_line=[line(1, "2020-02-12 10:00"), line(2, "2020-02-12 10:00", quantity=None)],
+        stock_message=[(1, 1, 2, "20200211", 5, None, "2020-02-12 08:00")],
+    )
+    query = NextShipment(database).start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 3
+
+
+def test_the_live_run_sorts_out_copies_and_rows_with_nulls_in_any_batch(spark, database_with):
+    at = "2020-02-12 10:00"
+    lines = [line(1, at, 4), line(2, None), line(3, at, quantity=None), (4, 4, 1, None, 1, at, at)]
+    messages = [(1, 1, 2, "20200211", 9, None, at), (2, 1, None, "20200211", 9, None, at), (3, 1, 2, None, 9, None, at)]
+    database = database_with(sale=[], remain=[], product=[(2, None, 1)], box_type=[(1, 10)])
+    for copies in (2, 0, 1):
+        job = NextShipment(database_with(till_line=lines * copies, stock_message=messages * copies))
+        assert rows_of(job.catch_up()) == [("2020-02-13", 1, 2, 0, 5, 0)]
+    refused_lines, refused_messages = (
+        spark.read.parquet(database.path_of(f"quarantine/{name}")) for name in ("booking", "stock_counts")
+    )
+    assert rows_of(refused_lines.select("line_id", "reason")) == [
+        (2, "missing_sold_at"),
+        (3, "missing_quantity"),
+        (4, "missing_product_id"),
+    ]
+    assert rows_of(refused_messages.select("message_id", "reason")) == [
+        (2, "missing_product_id"),
+        (3, "unreadable_remain_day"),
+    ]
