Take the figures of weekday_sales_stats from the rows' own shuffle

Symptom: The report shuffled the sales for a summary, the summary for a join, and the sales again for that join, all before its final sort.
Evidence: A file holds few rows of any one store, product and weekday, so the summary's first step still sent 3.5 million rows (67 MB) for 6.2 million sales.
Fix: A window gets mean, minimum and maximum from one shuffle, in an order that also packs the sort's shuffle better. A count by buckets of keys finds crowded weekdays; they keep the summary and the join that can be split, at two more scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 483 -> 383 s, shuffle 3.15 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2289 -> 1836 s, shuffle 19.99 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 459 -> 387 s, shuffle 2.66 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.83 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 453 -> 470 MB.

@@ -75,6 +75,13 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str], crowd: int) -> Column:
+    """Whether a row's bucket of ``keys`` has over ``crowd`` rows beyond twice its share. This counts ``rows``."""
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    most = crowd + 2 * sum(sizes.values()) / _BUCKETS
+    return _bucket(keys).isin(sorted(bucket for bucket, size in sizes.items() if size > most))
+
+
 @dataclass(frozen=True)
 class Portions:
     """How ``row_count`` rows are dealt to tasks by ``keys``. The ``hot`` buckets of keys would overfill a task."""

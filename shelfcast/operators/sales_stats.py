@@ -11,7 +11,7 @@ from shelfcast.arguments import WHOLE_CHAIN, Scope, whole_number
 from shelfcast.functions.arithmetic import exact, ratio, total, truncated_mean
 from shelfcast.functions.dates import WEEKDAY_NAMES, WEEKDAYS, plan_week_start, weekday
 from shelfcast.operators.forecast import weekday_mean, weekday_tallies
-from shelfcast.operators.portions import Portions
+from shelfcast.operators.portions import Portions, is_crowded
 from shelfcast.operators.series import SERIES, timelines
 from shelfcast.operators.skew import look_up, repeat_rows, running_totals
 from shelfcast.sources.scratch import materialize
@@ -36,14 +36,30 @@ def sales_summary(sale: DataFrame, scope: Scope = WHOLE_CHAIN) -> DataFrame:
     )
 
 
-def weekday_sales_stats(sale: DataFrame, scope: Scope = WHOLE_CHAIN, dw: int | None = None) -> DataFrame:
-    """Every non-zero sale beside the mean, minimum and maximum of its series and weekday, newest first."""
+def weekday_sales_stats(
+    sale: DataFrame, scope: Scope = WHOLE_CHAIN, dw: int | None = None, crowd: int = 10_000
+) -> DataFrame:
+    """Every non-zero sale beside the mean, minimum and maximum of its series and weekday, newest first.
+
+    A window gets the figures from one shuffle, but needs a series' weekday in one task. So the rows are counted at
+    once, and weekdays that stand out by more than ``crowd`` rows are joined to their summary, with the same result.
+    """
     rows = scope.narrow(sale).where("sale_count <> 0")
     if dw is not None:
         rows = rows.where(F.col("dw") == whole_number(dw, "dw"))
+    crowded = is_crowded(rows, _SERIES_WEEKDAY, whole_number(crowd, "crowd", at_least=1))
+    # In this order a date's rows leave the window already sorted, which makes the final shuffle smaller.
+    alike = Window.partitionBy("dw", "product_id", "branch_id")
+    mean = truncated_mean(F.sum("sale_count").over(alike), F.count("*").over(alike))
+    figures = {
+        "avg_dw_count": mean.cast(sale.schema["sale_count"].dataType),
+        "min_dw_count": F.min("sale_count").over(alike),
+        "max_dw_count": F.max("sale_count").over(alike),
+    }
+    few, many = rows.where(~crowded), rows.where(crowded)
     return (
-        look_up(rows, sales_summary(rows), [*SERIES, "dw"])
-        .select(*sale.columns, "avg_dw_count", "min_dw_count", "max_dw_count")
+        few.withColumns(figures)
+        .unionByName(look_up(many, sales_summary(many), _SERIES_WEEKDAY).select(*sale.columns, *figures))
         # The last key lets the sort spread a flood of copies of one row over several tasks.
         .orderBy(F.desc("sale_date"), "product_id", "branch_id", "dw", F.spark_partition_id())
     )

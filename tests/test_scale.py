@@ -18,7 +18,7 @@ from shelfcast.operators.skew import BROADCAST_ROWS, broadcast_if_few, look_up,
 from shelfcast.operators.stock import counts_and_later_sales, latest_stock, stock_estimate
 from shelfcast.queries.reports import stock_plan_load_report
 from shelfcast.sources.scratch import is_unshared, materialize
-from tests.support import assert_matches_sql, data_dir, frame, plan_of, rows_of
+from tests.support import assert_matches_sql, data_dir, frame, plan_of, rows_of, shuffled_rows
 
 EAGER_SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -197,6 +197,28 @@ def test_a_hot_series_whose_rows_must_be_kept_is_split_over_tasks(settings, skew
     assert "skew=true" in plan_of(stats)
 
 
+def test_weekday_stats_shuffle_a_row_once_for_its_figures_and_once_for_the_order(many_partitions, long_history):
+    stats = weekday_sales_stats(long_history)
+    assert len(stats.collect()) == 20_000 and shuffled_rows(stats) == 2 * 20_000
+
+
+@pytest.mark.parametrize("crowd", [1, 2, 100])
+def test_weekday_stats_of_nulls_and_copies_do_not_depend_on_what_is_crowded(spark, many_partitions, crowd):
+    expected = [
+        ("2020-02-06", 4, 1, None, 7, 7, 7, 7),
+        ("2020-02-06", 4, None, 2, -1, -1, -2, -1),
+        *[("2020-02-06", None, 1, 2, 2**31 - 1, 2**31 - 1, 2**31 - 1, 2**31 - 1)] * 2,
+        *[("2020-02-06", 4, 1, 2, 5, 6, 5, 9)] * 2,
+        ("2020-01-30", 4, None, 2, -2, -1, -2, -1),
+        (None, 4, 1, 2, 9, 6, 5, 9),
+    ]
+    left_out = [("2020-02-06", 4, 1, 2, 0), ("2020-02-06", 4, 1, 2, None)]
+    sale = frame(spark, "sale", [*left_out, *(row[:5] for row in reversed(expected))])
+    stats = weekday_sales_stats(sale, crowd=crowd).collect()
+    assert [(day and str(day), *rest) for day, *rest in stats] == expected
+    assert weekday_sales_stats(sale.limit(0), crowd=crowd).count() == 0
+
+
 def test_the_versions_of_a_hot_day_are_screened_in_several_tasks(settings, many_partitions, skewed_sale):
     settings(EAGER_SKEW_SPLITTING)
     all_different = skewed_sale.withColumn("sale_count", F.hash(F.monotonically_increasing_id()))
